@@ -1,0 +1,34 @@
+"""Leaderboards and standings."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreloom.durations import HOUR
+from scoreloom.operators import leaderboards
+from scoreloom.operators.user_panes import UserPanes
+from scoreloom.sources.tables import read_events
+
+
+def user_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's all-time total, place, and gap to the next higher total."""
+    return leaderboards.rank_users(read_events(spark, data_dir))
+
+
+def hourly_team_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best teams of every hour."""
+    return leaderboards.best_teams(read_events(spark, data_dir), HOUR, size=10)
+
+
+def team_member_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's total, broken down by the users who earned it."""
+    return leaderboards.member_contributions(read_events(spark, data_dir))
+
+
+def team_standings_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's cumulative total and place after each hour, played or not."""
+    standings = leaderboards.standings(read_events(spark, data_dir), HOUR)
+    return standings.withColumnRenamed("window_score", "hour_score")
+
+
+def all_time_board_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best users at every full hour, by the totals that had been published by then."""
+    return UserPanes.of_events(read_events(spark, data_dir)).board_history(HOUR, size=10)

@@ -1,0 +1,35 @@
+"""Estimates and forecasts."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreloom.durations import DAY, HOUR
+from scoreloom.operators import sketches
+from scoreloom.operators.forecast import forecast_last_day
+from scoreloom.sources.tables import read_events
+
+
+def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events took to arrive in each hour, to tune firing periods and lateness."""
+    quantiles = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
+    delays = sketches.delay_quantiles(read_events(spark, data_dir), HOUR, quantiles)
+    return delays.withColumnRenamed("window_start", "arrival_hour")
+
+
+def active_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of distinct players behind the total of each hour and each day."""
+    return sketches.active_players(read_events(spark, data_dir), [HOUR, DAY])
+
+
+def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and teams that send at least 1% of all events, such as bots."""
+    return sketches.hot_keys(read_events(spark, data_dir), min_share=0.01)
+
+
+def user_total_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated all-time total at each percentile of users."""
+    return sketches.total_percentiles(read_events(spark, data_dir))
+
+
+def final_score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-time forecasts of the last day's hourly team totals, learned from the days before."""
+    return forecast_last_day(read_events(spark, data_dir), HOUR)

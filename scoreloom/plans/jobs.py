@@ -1,0 +1,61 @@
+"""The standard jobs, run from end to end on archived lines.
+
+The archives are known to hold invalid lines, so these runs are lenient.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoreloom.jobs import batch, streams
+from scoreloom.jobs.streams import LineInput
+from scoreloom.sources.replay import Replay, restore_log_files
+from scoreloom.sources.tables import read_table
+from scoreloom.storage.scratch import scratch_path
+
+
+def user_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's total over the log files, with the record that the job printed for it."""
+    files = restore_log_files(read_table(spark, data_dir, "score_log"))
+    totals = batch.user_scores(spark, files, scratch_path(spark), strict=False)
+    return totals.select(
+        "user_id",
+        "score",
+        F.col("first_team_id").alias("team_id"),
+        F.col("first_ts_ms").alias("ts_ms"),
+        "printed",
+    )
+
+
+def hourly_team_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's total per hour over the log files, as the bounded job stores it."""
+    files = restore_log_files(read_table(spark, data_dir, "score_log"))
+    return batch.hourly_team_scores(spark, files, scratch_path(spark), strict=False).drop("events")
+
+
+def team_scores_20s_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20-second team totals that the streaming job emits when fed the log in time order."""
+    replay = Replay.by_event_time(read_table(spark, data_dir, "score_log"))
+    job = streams.team_scores(spark, LineInput(replay.inbox, strict=False), scratch_path(spark))
+    replay.play(job.catch_up)
+    job.finish()
+    return job.results().drop("events")
+
+
+def fresh_team_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final hourly team totals of the job with early and late panes, over the live feed."""
+    replay = Replay.by_arrival(read_table(spark, data_dir, "score_feed"))
+    source = LineInput(replay.inbox, feed=True, strict=False)
+    job = streams.fresh_team_scores(spark, source, scratch_path(spark))
+    replay.play(job.catch_up)
+    job.finish()
+    return job.final_totals().drop("events")
+
+
+def all_time_user_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last publication of the all-time user job, over the live feed."""
+    replay = Replay.by_arrival(read_table(spark, data_dir, "score_feed"))
+    source = LineInput(replay.inbox, feed=True, strict=False)
+    job = streams.all_time_user_scores(spark, source, scratch_path(spark))
+    replay.play(job.catch_up)
+    job.finish()
+    return job.results().drop("events")

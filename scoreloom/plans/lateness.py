@@ -1,0 +1,78 @@
+"""Watermarks and late events: what the hourly team job keeps, drops and must remember."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoreloom.durations import HOUR, MINUTE
+from scoreloom.functions.numbers import quotient
+from scoreloom.operators import lateness
+from scoreloom.operators.capacity import state_sizes
+from scoreloom.operators.history import History
+from scoreloom.operators.settings import per_setting
+from scoreloom.pane_spec import FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
+from scoreloom.sources.tables import read_events, read_table
+from scoreloom.storage.files import write_table
+from scoreloom.storage.scratch import scratch_path
+
+
+def _history(spark: SparkSession, data_dir: str, spec: PaneSpec = FRESH_HOURLY) -> History:
+    return History.of_events(read_events(spark, data_dir), spec)
+
+
+def event_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watermark in force when each event arrived, and how far out of order it was."""
+    return lateness.watermarks(read_events(spark, data_dir))
+
+
+def late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event as on time, late or dropped; the dropped ones are stored apart for repair."""
+    output = F.when(F.col("timing") == "DROPPED", "dropped").otherwise("accepted")
+    timed = lateness.event_timings(_history(spark, data_dir)).withColumn("output", output)
+    stored = write_table(timed, scratch_path(spark), "output")
+    return stored.select("event_id", "arrival_ms", "team_id", "score", "window_start", "timing")
+
+
+def window_close_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hour closed and expired, and through which events."""
+    return lateness.close_times(_history(spark, data_dir))
+
+
+def fresh_team_final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly team totals under the allowed lateness, split into on-time, late and dropped."""
+    return lateness.scores_by_timing(_history(spark, data_dir))
+
+
+def team_scores_no_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20-second team totals on out-of-order input, when a closed window takes nothing more."""
+    history = _history(spark, data_dir, PaneSpec(TEAM_WINDOW_MS))
+    return lateness.final_scores(history).drop("spec_no")
+
+
+def team_scores_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final team totals under every valid trigger setting; rejected settings are logged."""
+    settings = read_table(spark, data_dir, "trigger_settings")
+    totals = per_setting(read_events(spark, data_dir), settings, lateness.final_scores)
+    return totals.select("setting_id", "team_id", "window_start", "score", "events")
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What hourly windows would lose under 0, 10, ... 360 minutes of allowed lateness."""
+    choices = [minutes * MINUTE for minutes in range(0, 361, 10)]
+    losses = lateness.losses_by_lateness(read_events(spark, data_dir), HOUR, choices)
+    minutes = quotient("lateness_ms", MINUTE).cast("int").alias("lateness_minutes")
+    return losses.select(minutes, "*").drop("lateness_ms")
+
+
+def early_expired_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points that teams lost because one device's fast clock expired an hour too soon."""
+    return lateness.premature_losses(_history(spark, data_dir))
+
+
+def late_winner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's winning team at closing time, after the allowed lateness and over all data."""
+    return lateness.winner_changes(_history(spark, data_dir))
+
+
+def state_size_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many team windows and user totals the streaming jobs hold, every 10 minutes."""
+    return state_sizes(_history(spark, data_dir), 10 * MINUTE)

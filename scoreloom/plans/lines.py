@@ -1,0 +1,89 @@
+"""Parsing, checking, landing and printing score lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoreloom.durations import HOUR
+from scoreloom.functions.records import printed
+from scoreloom.functions.time import event_time, window_start
+from scoreloom.jobs.batch import strict_runs
+from scoreloom.jobs.streams import LineInput, ingest
+from scoreloom.operators.file_checks import CheckedFiles, time_order_audit
+from scoreloom.operators.parsing import invalid_lines, parse_lines
+from scoreloom.schema import SCORE_FIELDS
+from scoreloom.sources.replay import Replay, restore_log_files
+from scoreloom.sources.tables import read_table
+from scoreloom.storage.files import write_records, write_table
+from scoreloom.storage.scratch import scratch_path
+
+
+def parse_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines of the feed as typed events with a timestamp."""
+    events = parse_lines(read_table(spark, data_dir, "score_feed"), strict=False)
+    return events.select("line_id", *SCORE_FIELDS, event_time("ts_ms").alias("event_time"))
+
+
+def quarantine_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid lines of the feed, stored with the reason and the field at fault."""
+    faulty = invalid_lines(read_table(spark, data_dir, "score_feed"))
+    return write_table(faulty, scratch_path(spark)).select("line_id", "line", "reason", "field_no")
+
+
+def validate_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each log file would pass a strict run and, if not, at which line it would fail."""
+    return CheckedFiles.of(read_table(spark, data_dir, "score_log")).verdicts()
+
+
+def user_scores_strict_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' totals from one strict run per log file; a file with an invalid line gives none."""
+    return strict_runs(read_table(spark, data_dir, "score_log"), scratch_path(spark))
+
+
+def strict_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line and the message with which a strict run fails, for each log file where it does."""
+    return CheckedFiles.of(read_table(spark, data_dir, "score_log")).failures()
+
+
+def ascending_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each log file departs from the ascending times that the window jobs assume."""
+    return time_order_audit(read_table(spark, data_dir, "score_log"))
+
+
+def ingest_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored event table by day, after the log files have been submitted twice."""
+    files = restore_log_files(read_table(spark, data_dir, "score_log"))
+    job = ingest(spark, LineInput(files), scratch_path(spark))
+    job.catch_up()
+    job.catch_up()
+    return (
+        job.results()
+        .groupBy("day_start")
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("score").alias("score"),
+            F.min("ts_ms").alias("min_ts_ms"),
+            F.max("ts_ms").alias("max_ts_ms"),
+        )
+    )
+
+
+def ingest_score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the landing stream stored and what it quarantined, per hour of arrival."""
+    replay = Replay.by_arrival(read_table(spark, data_dir, "score_feed"))
+    job = ingest(spark, LineInput(replay.inbox, feed=True), scratch_path(spark))
+    replay.play(job.catch_up)
+    job.finish()
+    landed = job.results().unionByName(job.quarantine(), allowMissingColumns=True)
+    return landed.groupBy(window_start("arrival_ms", HOUR).alias("arrival_hour")).agg(
+        F.count("score").alias("stored_events"),
+        F.count("reason").alias("quarantined_lines"),
+        F.zeroifnull(F.sum("score")).alias("score"),
+    )
+
+
+def render_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the event table, complete or not, exported in the printed record form."""
+    events = read_table(spark, data_dir, "score_events")
+    records = events.select("event_id", printed().alias("printed"))
+    write_records(records, scratch_path(spark))
+    return records

@@ -1,0 +1,35 @@
+"""Stored tables of totals after loads and repairs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreloom.jobs.merges import DailyTeamTotals, PublishedTeamTotals, UserTotals
+from scoreloom.operators.history import History
+from scoreloom.pane_spec import FRESH_HOURLY
+from scoreloom.sources.tables import read_events, read_table
+from scoreloom.storage.scratch import materialize, scratch_path
+
+
+def user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening totals after all events were merged in as one load, which is sent twice."""
+    table = UserTotals(spark, scratch_path(spark))
+    table.open(read_table(spark, data_dir, "opening_totals"))
+    events = read_events(spark, data_dir)
+    table.merge(events, "all-events")
+    table.merge(events, "all-events")
+    return table.outcomes("all-events")
+
+
+def hourly_team_scores_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of hourly team totals after each day's arrivals were merged into it."""
+    table = DailyTeamTotals(spark, scratch_path(spark))
+    table.merge(read_events(spark, data_dir))
+    return table.read()
+
+
+def hourly_team_scores_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that put dropped events back into the published hourly team totals."""
+    history = History.of_events(read_events(spark, data_dir), FRESH_HOURLY)
+    tallies = materialize(history.tallies().select(*PublishedTeamTotals.TALLY_COLUMNS)).frame
+    table = PublishedTeamTotals(spark, scratch_path(spark))
+    table.publish(tallies, "live")
+    return table.repair(tallies, "backfill")

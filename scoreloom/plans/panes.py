@@ -1,0 +1,68 @@
+"""Everything that the team and user jobs published, rebuilt from recorded arrival times."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreloom.operators.history import History
+from scoreloom.operators.settings import per_setting
+from scoreloom.operators.team_panes import PANE_COLUMNS, TeamPanes, count_panes
+from scoreloom.operators.user_panes import UserPanes, running_totals
+from scoreloom.pane_spec import FRESH_HOURLY, PaneSpec
+from scoreloom.sources.tables import read_events, read_table
+
+
+def _team_panes(spark: SparkSession, data_dir: str, spec: PaneSpec = FRESH_HOURLY) -> TeamPanes:
+    return TeamPanes.of(History.of_events(read_events(spark, data_dir), spec))
+
+
+def team_panes_accumulating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every early, on-time and late pane of the hourly team job, each a running total."""
+    return _team_panes(spark, data_dir).every().select(*PANE_COLUMNS)
+
+
+def team_panes_discarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pane of the hourly team job when the on-time pane resets the total."""
+    spec = replace(FRESH_HOURLY, accumulating=False)
+    return _team_panes(spark, data_dir, spec).every().select(*PANE_COLUMNS)
+
+
+def team_panes_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The on-time panes and those that bring new events, with the increase."""
+    return _team_panes(spark, data_dir).changed().select(*PANE_COLUMNS, "score_delta")
+
+
+def unreported_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late points that an hour accepted but expired before it could publish."""
+    return _team_panes(spark, data_dir).unreported().drop("spec_no")
+
+
+def team_panes_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pane under every valid trigger setting; rejected settings are logged.
+
+    An unset duration is 0, a period of 0 fires nothing, and an unset mode is discarding.
+    """
+    events, settings = read_events(spark, data_dir), read_table(spark, data_dir, "trigger_settings")
+    panes = per_setting(events, settings, lambda history: TeamPanes.of(history).every())
+    return panes.select("setting_id", *PANE_COLUMNS)
+
+
+def pane_counts_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many panes of each kind every valid accumulating setting would emit."""
+    settings = read_table(spark, data_dir, "trigger_settings").where("accumulating")
+    return per_setting(read_events(spark, data_dir), settings, count_panes)
+
+
+def all_time_user_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's all-time total as published every 10 minutes, changed or not."""
+    return UserPanes.of_events(read_events(spark, data_dir)).every()
+
+
+def all_time_user_panes_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users' 10-minute totals that bring new events, and a final one for the remainder."""
+    return UserPanes.of_events(read_events(spark, data_dir)).changed()
+
+
+def user_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's total after every single event, to trace a published score."""
+    return running_totals(read_events(spark, data_dir))

@@ -1,0 +1 @@
+SELECT * FROM ($user_panes)

@@ -1,0 +1,2 @@
+WITH lines AS (SELECT * FROM score_feed)
+SELECT * FROM ($checked_lines)

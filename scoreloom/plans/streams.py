@@ -1,0 +1,118 @@
+"""Streaming jobs over the event table, which is replayed to them in arrival order.
+
+Except for the wall-clock jobs, each is stopped between two instalments and restarted from its
+checkpoint.
+"""
+
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreloom.durations import HOUR
+from scoreloom.operators.team_panes import PANE_COLUMNS
+from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, PaneSpec
+from scoreloom.sources.files import stream_events
+from scoreloom.sources.replay import Replay
+from scoreloom.sources.tables import read_table
+from scoreloom.storage.scratch import scratch_path
+from scoreloom.streaming.job import StreamJob
+from scoreloom.streaming.live import LiveTeamPanes, LiveUserPanes, await_idle
+from scoreloom.streaming.recorded import FinalTeamTotals, RecordedTeamPanes
+from scoreloom.streaming.totals import DeduplicatedUserTotals, Leaderboards, resumed_user_totals
+from scoreloom.streaming.windows import team_window_updates
+
+Job = TypeVar("Job", bound=StreamJob)
+
+# A replay delivers days of events in seconds, so the wall-clock periods are shortened as well.
+REPLAY_SPEED = 600
+
+
+def _prepare(
+    spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], Job]
+) -> tuple[Replay, Job]:
+    replay = Replay.by_arrival(read_table(spark, data_dir, "score_events"))
+    return replay, make_job(stream_events(spark, replay.inbox), scratch_path(spark))
+
+
+def _run_to_end(
+    spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame, str], StreamJob]
+) -> DataFrame:
+    replay, job = _prepare(spark, data_dir, make_job)
+    replay.play(job.catch_up)
+    job.finish()
+    return job.results()
+
+
+def closed_team_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly team totals, each published once when it closes. The last hours stay open."""
+    replay, job = _prepare(spark, data_dir, partial(FinalTeamTotals, spec=PaneSpec(HOUR)))
+    replay.play(job.catch_up)
+    job.catch_up()
+    return job.results().select("team_id", "window_start", "window_end", "score", "events")
+
+
+def fresh_team_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table of hourly team totals; an overdue event may or may not be in it."""
+    return _run_to_end(spark, data_dir, team_window_updates)
+
+
+def team_panes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pane of the hourly team job, streamed with the recorded arrivals as its clock."""
+    panes = _run_to_end(spark, data_dir, partial(RecordedTeamPanes, spec=FRESH_HOURLY))
+    return panes.select(*PANE_COLUMNS)
+
+
+def team_panes_discarding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed panes of the hourly team job when the on-time pane resets the total."""
+    spec = replace(FRESH_HOURLY, accumulating=False)
+    return _run_to_end(spark, data_dir, partial(RecordedTeamPanes, spec=spec)).select(*PANE_COLUMNS)
+
+
+def user_totals_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table of user totals that started from the totals brought forward."""
+    opening = read_table(spark, data_dir, "opening_totals")
+    totals = _run_to_end(spark, data_dir, partial(resumed_user_totals, opening=opening))
+    return totals.withColumnRenamed("events", "new_events")
+
+
+def deduplicated_user_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User totals over a queue that repeats deliveries, with each event counted once."""
+    return _run_to_end(spark, data_dir, DeduplicatedUserTotals)
+
+
+def leaderboards_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time top hundred of users and of teams, fed by one stream."""
+    return _run_to_end(spark, data_dir, Leaderboards)
+
+
+def fresh_team_panes_live(
+    spark: SparkSession, data_dir: str, speed: int = REPLAY_SPEED
+) -> DataFrame:
+    """The panes of the hourly team job by a wall clock that runs ``speed`` times as fast."""
+    early_ms, late_ms = FRESH_HOURLY.early_ms // speed, FRESH_HOURLY.late_ms // speed
+    spec = replace(FRESH_HOURLY, early_ms=early_ms, late_ms=late_ms)
+    replay, job = _prepare(spark, data_dir, partial(LiveTeamPanes, spec=spec, trigger_ms=0))
+    with job.running() as query:
+        replay.play(lambda: await_idle(query))
+        await_idle(query, late_ms)
+        job.close_windows(query)
+    return job.results()
+
+
+def all_time_user_panes_live(
+    spark: SparkSession, data_dir: str, speed: int = REPLAY_SPEED
+) -> DataFrame:
+    """Users' periodic totals by a wall clock that runs ``speed`` times as fast.
+
+    The job runs on for one period after the input, so each user's last pane is the full total.
+    """
+    period_ms = ALL_TIME_PERIOD_MS // speed
+    make_job = partial(LiveUserPanes, period_ms=period_ms, trigger_ms=0)
+    replay, job = _prepare(spark, data_dir, make_job)
+    with job.running() as query:
+        replay.play(lambda: await_idle(query))
+        await_idle(query, period_ms)
+    return job.results()

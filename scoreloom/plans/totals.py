@@ -1,0 +1,65 @@
+"""Totals by user and team, over all time and per window. No event is late here."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoreloom.durations import DAY, HOUR, MINUTE
+from scoreloom.functions.numbers import wrap32
+from scoreloom.operators import totals
+from scoreloom.operators.duplicates import team_scores_with_repeats
+from scoreloom.pane_spec import TEAM_WINDOW_MS
+from scoreloom.sources.tables import read_events
+
+
+def user_scores_first_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's total, with the team and time of the user's earliest event."""
+    events = read_events(spark, data_dir)
+    return totals.total_scores(events, "user_id", first=totals.EARLIEST_OF_USER)
+
+
+def user_scores_wrap32(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's exact total beside the one that a 32-bit adder gives."""
+    exact = totals.total_scores(read_events(spark, data_dir), "user_id")
+    return _beside_wrapped(exact, "user_id")
+
+
+def hourly_team_scores_wrap32(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's exact hourly total beside the one that a 32-bit adder gives."""
+    exact = totals.windowed_scores(read_events(spark, data_dir), "team_id", HOUR)
+    return _beside_wrapped(exact, "team_id", "window_start")
+
+
+def _beside_wrapped(exact: DataFrame, *keys: str) -> DataFrame:
+    return exact.select(
+        *keys,
+        F.col("score").alias("exact_score"),
+        wrap32("score").alias("wrapped_score"),
+        (F.col("score") != wrap32("score")).alias("overflowed"),
+    )
+
+
+def team_all_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's all-time total and the number of players behind it."""
+    return totals.team_records(read_events(spark, data_dir))
+
+
+def user_hourly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's total per hour, and up to the end of that hour."""
+    hourly = totals.windowed_scores(read_events(spark, data_dir), "user_id", HOUR)
+    return totals.with_score_to_date(hourly.drop("events"), "user_id")
+
+
+def team_scores_multi_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team totals per 20 seconds, hour and day, for charts that zoom."""
+    events = read_events(spark, data_dir)
+    return totals.multi_window_scores(events, "team_id", [TEAM_WINDOW_MS, HOUR, DAY])
+
+
+def team_scores_trailing_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's total over the past hour, every 10 minutes."""
+    return totals.sliding_scores(read_events(spark, data_dir), "team_id", HOUR, 10 * MINUTE)
+
+
+def hourly_team_scores_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly team totals with each event counted once, beside those with all deliveries."""
+    return team_scores_with_repeats(read_events(spark, data_dir), HOUR)

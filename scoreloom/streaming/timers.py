@@ -1,0 +1,148 @@
+"""The functions that the wall-clock jobs run in Spark's Python workers.
+
+One state entry holds the timers of a bounded run of neighbouring ids. Calling Python costs far
+more than advancing a timer, so this is many times faster than one entry per team or user.
+
+The module is shipped to the workers by value and must not import the rest of the library.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql.streaming.state import GroupState
+
+STATE_SCHEMA = """timers ARRAY<STRUCT<
+    id: BIGINT, first_ts_ms: BIGINT, first_other_id: BIGINT, due_ms: BIGINT,
+    score: BIGINT, events: BIGINT, pane_index: INT, is_closed: BOOLEAN
+>>"""
+PANE_SCHEMA = """
+    id BIGINT, pane_kind STRING, pane_index INT, pane_time_ms BIGINT, score BIGINT, events BIGINT,
+    first_ts_ms BIGINT, first_other_id BIGINT
+"""
+_GAIN_COLUMNS = ("id", "first_ts_ms", "first_other_id", "score", "events")
+
+
+def combine_events(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Sum each Arrow batch by key before the shuffle, so a hot key sends one row per batch."""
+    measures = {
+        "first_ts_ms": ("ts_ms", "first"),
+        "first_other_id": ("other_id", "first"),
+        "score": ("score", "sum"),
+        "events": ("score", "count"),
+        "last_ts_ms": ("ts_ms", "max"),
+    }
+    for batch in batches:
+        events = pa.table(batch).sort_by([("ts_ms", "ascending"), ("other_id", "ascending")])
+        sums = events.group_by(keys, use_threads=False).aggregate(list(measures.values()))
+        sums = sums.select([*keys, *map("_".join, measures.values())])
+        yield from sums.rename_columns([*keys, *measures]).to_batches()
+
+
+@dataclass
+class _Timer:
+    """A running total and the time of its next periodic pane."""
+
+    id: int
+    first_ts_ms: int
+    first_other_id: int
+    due_ms: int
+    score: int = 0
+    events: int = 0
+    pane_index: int = 0
+    is_closed: bool = False
+
+    def fires(self, now_ms: int, period_ms: int) -> bool:
+        """Move on to the next period if one is due. Periods missed in an outage fire as one."""
+        if not period_ms or now_ms < self.due_ms:
+            return False
+        self.due_ms += ((now_ms - self.due_ms) // period_ms + 1) * period_ms
+        self.pane_index += 1
+        return True
+
+    def pane(self, kind: str, now_ms: int) -> tuple:
+        held = (self.score, self.events, self.first_ts_ms, self.first_other_id)
+        return (self.id, kind, self.pane_index, now_ms, *held)
+
+
+def _load(state: GroupState) -> dict[int, _Timer]:
+    return {row[0]: _Timer(*row) for row in state.get[0]} if state.exists else {}
+
+
+def _save(state: GroupState, timers: dict[int, _Timer], wake_in_ms: int) -> None:
+    state.update(([tuple(vars(timer).values()) for timer in timers.values()],))
+    state.setTimeoutDuration(max(1, wake_in_ms))
+
+
+def _absorb(timers: dict[int, _Timer], gains: Iterable[pd.DataFrame], first_due_ms: int) -> None:
+    """Add a batch's partial sums. A new timer takes the earliest event as its first."""
+    known = set(timers)
+    for frame in gains:
+        for key, *first, score, events in zip(*(frame[c].tolist() for c in _GAIN_COLUMNS)):
+            timer = timers.get(key) or timers.setdefault(key, _Timer(key, *first, first_due_ms))
+            if key not in known and first < [timer.first_ts_ms, timer.first_other_id]:
+                timer.first_ts_ms, timer.first_other_id = first
+            timer.score += score
+            timer.events += events
+
+
+def advance_users(
+    key: tuple, gains: Iterable[pd.DataFrame], state: GroupState, *, period_ms: int
+) -> Iterator[pd.DataFrame]:
+    """Add the batch to the users' totals and fire those whose period is over."""
+    now_ms, timers = state.getCurrentProcessingTimeMs(), _load(state)
+    _absorb(timers, gains, now_ms + period_ms)
+    panes = [t.pane("PERIODIC", now_ms) for t in timers.values() if t.fires(now_ms, period_ms)]
+    _save(state, timers, min(timer.due_ms for timer in timers.values()) - now_ms - 1)
+    if panes:
+        yield pd.DataFrame(panes)
+
+
+def advance_teams(
+    key: tuple,
+    gains: Iterable[pd.DataFrame],
+    state: GroupState,
+    *,
+    window_ms: int,
+    early_ms: int,
+    late_ms: int,
+    lateness_ms: int,
+    accumulating: bool,
+    end_of_input_ms: int,
+) -> Iterator[pd.DataFrame]:
+    """Advance the teams of one window by the watermark, the batch and the wall clock, in turn."""
+    now_ms, timers, panes = state.getCurrentProcessingTimeMs(), _load(state), []
+    watermark_ms, window_end = state.getCurrentWatermarkMs(), int(key[0]) + window_ms
+
+    def has_reached(time_ms: int) -> bool:
+        # A watermark of zero is Spark's way to say that there is none yet.
+        return watermark_ms > 0 and watermark_ms >= min(time_ms, end_of_input_ms)
+
+    def fire_on_time() -> None:
+        for timer in timers.values():
+            if not timer.is_closed:
+                timer.is_closed, timer.pane_index, timer.due_ms = True, 0, now_ms + late_ms
+                panes.append(timer.pane("ON_TIME", now_ms))
+                if not accumulating:
+                    timer.score = timer.events = 0
+
+    # The watermark comes from earlier batches, so it takes effect before this batch's events.
+    if has_reached(window_end):
+        fire_on_time()
+    if has_reached(window_end + lateness_ms):
+        state.remove()
+    else:
+        _absorb(timers, gains, now_ms + early_ms)
+        kind, period_ms = "EARLY", early_ms
+        if has_reached(window_end):
+            kind, period_ms = "LATE", late_ms
+            fire_on_time()
+        fired = [timer for timer in timers.values() if timer.fires(now_ms, period_ms)]
+        panes += [timer.pane(kind, now_ms) for timer in fired if timer.events]
+        # Any batch may move the watermark, so the window looks at every one.
+        _save(state, timers, wake_in_ms=1)
+    if panes:
+        yield pd.DataFrame(panes)
