@@ -1,0 +1,169 @@
+"""The command line: one sub-command for each job, and one for the ready-made queries."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreloom.durations import HOUR, parse_duration
+from scoreloom.jobs import batch, streams
+from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
+from scoreloom.plans.catalog import all_queries
+from scoreloom.session import build_session
+from scoreloom.storage.files import write_table
+from scoreloom.streaming.job import StreamJob
+from scoreloom.streaming.sinks import console
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    results = args.command(build_session(f"scoreloom {args.name}"), args)
+    if args.show:
+        _for_display(results).show(args.show, truncate=False)
+
+
+def _user_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Total each user's points over text files and write the printed records."""
+    return batch.user_scores(spark, args.input, args.output, strict=args.strict, wrap32=args.wrap32)
+
+
+def _hourly_team_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Total each team's points per hour over text files; a rerun replaces the results."""
+    options = {"window_ms": args.window, "strict": args.strict, "wrap32": args.wrap32}
+    return batch.hourly_team_scores(spark, args.input, args.output, **options)
+
+
+def _team_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream each team's total per 20 seconds, once, when the window closes."""
+    return _run(streams.team_scores(spark, _line_input(args), args.output, args.window), args)
+
+
+def _fresh_team_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream each team's hourly total early, on time and late."""
+    spec = PaneSpec(args.window, args.early, args.late, args.lateness, not args.discarding)
+    return _run(streams.fresh_team_scores(spark, _line_input(args), args.output, spec), args)
+
+
+def _all_time_user_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stream every user's all-time total every 10 minutes."""
+    make_job = streams.live_user_scores if args.own_timers else streams.all_time_user_scores
+    return _run(make_job(spark, _line_input(args), args.output, args.period), args)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land new files in an event table by day, with invalid lines in quarantine."""
+    source = streams.LineInput(args.input, args.feed, files_per_batch=args.files_per_batch)
+    return _run(streams.ingest(spark, source, args.output), args)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of Parquet tables."""
+    results = all_queries()[args.query](spark, args.data_dir)
+    return write_table(results, args.output) if args.output else results
+
+
+def _line_input(args: argparse.Namespace) -> streams.LineInput:
+    return streams.LineInput(args.input, args.feed, args.strict, args.files_per_batch)
+
+
+def _run(job: StreamJob, args: argparse.Namespace) -> DataFrame:
+    if args.run == "finish":
+        job.finish()
+    elif args.run == "catch-up":
+        job.catch_up()
+    else:
+        query = job.start()
+        if args.show:
+            console(_for_display(job.emitted()), args.show).start()
+        query.awaitTermination()
+    return job.results()
+
+
+def _for_display(rows: DataFrame) -> DataFrame:
+    return rows.select("printed") if "printed" in rows.columns else rows
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="scoreloom", description="Score analytics on Spark.")
+    commands = parser.add_subparsers(dest="name", required=True)
+
+    def add(name: str, command: Command, *option_sets: Callable) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        sub.set_defaults(command=command)
+        sub.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        for add_options in option_sets:
+            add_options(sub)
+        return sub
+
+    add("user-scores", _user_scores, _paths, _leniency, _wrapping)
+
+    sub = add("hourly-team-scores", _hourly_team_scores, _paths, _leniency, _wrapping)
+    _duration(sub, "--window", HOUR, "length of a window")
+
+    sub = add("team-scores", _team_scores, _paths, _leniency, _streaming)
+    _duration(sub, "--window", TEAM_WINDOW_MS, "length of a window")
+
+    sub = add("fresh-team-scores", _fresh_team_scores, _paths, _leniency, _streaming)
+    _duration(sub, "--window", FRESH_HOURLY.window_ms, "length of a window")
+    _duration(sub, "--early", FRESH_HOURLY.early_ms, "time between early panes; 0s for none")
+    _duration(sub, "--late", FRESH_HOURLY.late_ms, "time between late panes; 0s for none")
+    _duration(sub, "--lateness", FRESH_HOURLY.lateness_ms, "how late an event may be")
+    sub.add_argument("--discarding", action="store_true", help="reset after the on-time pane")
+
+    sub = add("all-time-user-scores", _all_time_user_scores, _paths, _leniency, _streaming)
+    _duration(sub, "--period", ALL_TIME_PERIOD_MS, "time between publications")
+    sub.add_argument("--own-timers", action="store_true", help="count from each user's first line")
+
+    add("ingest", _ingest, _paths, _streaming)
+
+    sub = add("query", _query)
+    sub.formatter_class, sub.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
+    sub.add_argument("query", choices=all_queries(), metavar="query", help="one of those below")
+    sub.add_argument("data_dir", help="folder that holds the tables")
+    sub.add_argument("--output", help="new folder for the result, as Parquet")
+    return parser
+
+
+def _paths(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("input", help="file or folder of score lines")
+    parser.add_argument("output", help="folder for the results")
+
+
+def _leniency(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--lenient", dest="strict", action="store_false", help="skip invalid lines, don't fail"
+    )
+
+
+def _wrapping(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--wrap32", action="store_true", help="let totals overflow at 32 bits")
+
+
+def _streaming(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--feed", action="store_true", help="input is the collector's Parquet feed")
+    parser.add_argument("--files-per-batch", type=int, metavar="N", help="most files in a batch")
+    parser.add_argument(
+        "--run",
+        choices=["finish", "catch-up", "follow"],
+        default="finish",
+        help="take the files that are there as the whole input (default), take them and leave "
+        "windows open for a later run, or keep waiting for new files",
+    )
+
+
+def _duration(parser: argparse.ArgumentParser, flag: str, default_ms: int, meaning: str) -> None:
+    parser.add_argument(
+        flag,
+        type=parse_duration,
+        default=default_ms,
+        metavar="DURATION",
+        help=f"{meaning} (default {default_ms // 1000}s)",
+    )
+
+
+def _query_list() -> str:
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in all_queries().items()}
+    return "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())

@@ -7,6 +7,8 @@ Exactly one ASCII white-space character stands between them. More may trail; non
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoreloom.functions.structs import record
+
 # The fields of a line, in order, with the width of each as a signed integer.
 FIELD_BITS = {"user_id": 64, "team_id": 32, "score": 32, "ts_ms": 64}
 # What separates fields: space, tab, LF, VT, FF or CR.
@@ -84,8 +86,4 @@ def fault(line: Column) -> Column:
 
 
 def _fault(reason: str, field_no: int | None, message: str) -> Column:
-    return F.struct(
-        F.lit(reason).alias("reason"),
-        F.lit(field_no).cast("int").alias("field_no"),
-        F.lit(message).alias("message"),
-    )
+    return record(reason=F.lit(reason), field_no=F.lit(field_no), message=F.lit(message))

@@ -89,4 +89,4 @@ def live_user_scores(
 
 def ingest(spark: SparkSession, source: LineInput, folder: str) -> Landing:
     """Valid lines into an event table by day, the rest into quarantine; each file once."""
-    return Landing(source.lines(spark), folder)
+    return Landing(source.lines(spark), folder, "ingest-feed" if source.feed else "ingest-log")

@@ -13,30 +13,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import add_capped, subtract_capped, sum_where
+from scoreloom.functions.numbers import Number, add_capped, number, subtract_capped, sum_where
+from scoreloom.functions.structs import record
 from scoreloom.functions.time import window_last
-from scoreloom.operators.ordered import MIN, cumulate
+from scoreloom.operators.ordered import MIN, cumulate, cumulate_in_tasks
 from scoreloom.operators.spec_set import SpecSet
 from scoreloom.operators.summaries import Summary
 from scoreloom.pane_spec import PaneSpec
 from scoreloom.schema import SCORE_FIELDS
+from scoreloom.session import max_single_task_rows
 from scoreloom.storage.scratch import Materialized, materialize
 
-WINDOW_KEY = ("spec_no", "window_start")
-TEAM_WINDOW_KEY = ("spec_no", "team_id", "window_start")
+WINDOW_KEY = ("window_start", "spec_no")
+TEAM_WINDOW_KEY = ("window_start", "team_id", "spec_no")
 
 
-def as_arrivals(events: DataFrame, id_column: str = "event_id") -> DataFrame:
-    """Events in the form that `History` takes.
+def position(arrival_ms: Number, event_id: Number) -> Column:
+    """A place in the order of arrival, as one value that can be compared."""
+    return record(arrival_ms=number(arrival_ms), event_id=number(event_id))
 
-    ``position`` is a struct that sorts in arrival order and starts with ``arrival_ms``.
-    ``events`` is the number of events that the row stands for.
-    """
-    position = F.struct("arrival_ms", F.col(id_column).alias("event_id"))
-    return events.select(position.alias("position"), *SCORE_FIELDS, F.lit(1).alias("events"))
+
+def as_arrivals(events: DataFrame) -> DataFrame:
+    """Events as `History` takes them: with a `position`, and the ``events`` a row stands for."""
+    place = position("arrival_ms", "event_id").alias("position")
+    return events.select(place, *SCORE_FIELDS, F.lit(1).alias("events"))
 
 
-def comes_before(milestone: str) -> Column:
+def _comes_before(milestone: str) -> Column:
     """Whether a row arrives before its window's ``closer`` or ``expirer``, or there is none."""
     return F.col(milestone).isNull() | (F.col("position") < F.col(milestone)["position"])
 
@@ -83,15 +86,14 @@ class History:
         """Every arrival under every spec, with its window and the flags ``on_time`` and ``kept``."""
         windowed = self.milestones.join_to(self.specs.assign_windows(self.arrivals))
         return windowed.withColumns(
-            {"on_time": comes_before("closer"), "kept": comes_before("expirer")}
+            {"on_time": _comes_before("closer"), "kept": _comes_before("expirer")}
         )
 
     def tallies(self) -> DataFrame:
         """One row per spec, team and window with events.
 
         It has ``<timing>_score`` and ``<timing>_events`` for ``on_time``, ``kept`` (on time or
-        late) and ``dropped``, the ``first`` event to arrive, the ``last_ts_ms`` and the window's
-        milestones. Spark computes only those that the caller goes on to use.
+        late) and ``dropped``.
         """
         timings = {"on_time": F.col("on_time"), "kept": F.col("kept"), "dropped": ~F.col("kept")}
         sums = [
@@ -99,17 +101,7 @@ class History:
             for timing, condition in timings.items()
             for measure in ("score", "events")
         ]
-        return (
-            self.timed_arrivals()
-            .groupBy(*TEAM_WINDOW_KEY)
-            .agg(
-                *sums,
-                F.min(F.struct("position", "user_id", "score", "ts_ms")).alias("first"),
-                F.max("ts_ms").alias("last_ts_ms"),
-                F.first("closer").alias("closer"),
-                F.first("expirer").alias("expirer"),
-            )
-        )
+        return self.timed_arrivals().groupBy(*TEAM_WINDOW_KEY).agg(*sums)
 
 
 def _span_start(specs: SpecSet) -> Column:
@@ -129,30 +121,28 @@ def _milestones(spans: Materialized, specs: SpecSet) -> Summary:
     Spans and limits are lined up from the latest time to the earliest, so that the answer is a
     running minimum.
     """
-
-    def mark(role: str, time_ms: Column, first: Column) -> Column:
-        latest_first = F.bitwise_not(time_ms).alias("latest_first")
-        return F.struct(latest_first, F.lit(role).alias("role"), first.alias("first"))
-
-    def answer(role: str) -> Column:
-        return F.min(F.when(F.col("role") == role, F.col("first_before"))).alias(role)
-
-    last_ms = window_last("ts_ms", specs.window_ms)
-    # At equal times the roles sort as listed, so a span at the limit itself is not beyond it.
-    marks = [
-        mark("closer", last_ms, F.lit(None)),
-        mark("expirer", add_capped(last_ms, specs.lateness_ms), F.lit(None)),
-        mark("span", F.col("ts_ms"), F.col("first")),
-    ]
-    span_key = [*WINDOW_KEY, "ts_ms", "weight"]
     max_windows = spans.rows * len(specs)
-    lined_up = cumulate(
-        specs.assign_windows(spans.frame).select(*span_key, F.inline(F.array(*marks))),
-        by=[],
-        order=["latest_first", "role", *span_key],
-        running={"first": MIN},
-        row_count=max_windows * len(marks),
+    # Spans grow with the time covered, not with the events, so there are mostly very few.
+    is_small = max_windows <= max_single_task_rows(spans.frame.sparkSession)
+    frame = spans.frame.coalesce(1) if is_small else spans.frame
+
+    windows = specs.assign_windows(frame).groupBy(*WINDOW_KEY).agg(F.sum("weight").alias("weight"))
+    last_ms = window_last("window_start", specs.window_ms)
+    limits = [last_ms.alias("closer"), add_capped(last_ms, specs.lateness_ms).alias("expirer")]
+    marks = (
+        windows.unpivot(windows.columns, limits, "role", "ts_ms")
+        .unionByName(frame.withColumn("role", F.lit("span")), allowMissingColumns=True)
+        .withColumn("latest_first", F.bitwise_not("ts_ms"))
     )
-    weight = sum_where(F.col("role") == "span", "weight").alias("weight")
-    windows = lined_up.groupBy(*WINDOW_KEY).agg(answer("closer"), answer("expirer"), weight)
-    return Summary(windows, WINDOW_KEY, max_windows, (spans.metrics["weight"] or 0) * len(specs))
+    # At equal times "span" sorts last, so a span at the limit itself is not beyond it.
+    order, running = ["latest_first", "role", *windows.columns], {"first": MIN}
+    if is_small:
+        lined_up = cumulate_in_tasks(marks.coalesce(1), [], order, running)
+    else:
+        lined_up = cumulate(marks, [], order, running)
+    answers = [
+        F.min(F.when(F.col("role") == role, F.col("first_before"))).alias(role)
+        for role in ("closer", "expirer")
+    ]
+    found = lined_up.where(F.col("role") != "span").groupBy(*windows.columns).agg(*answers)
+    return Summary(found, WINDOW_KEY, max_windows, (spans.metrics["weight"] or 0) * len(specs))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import add_capped, difference, number, subtract_capped
 from scoreloom.functions.time import window_end, window_start
-from scoreloom.operators.history import History
+from scoreloom.operators.history import TEAM_WINDOW_KEY, History
 from scoreloom.operators.ordered import MAX, cumulate
 from scoreloom.operators.search import with_count_below
-from scoreloom.operators.totals import total_scores
+from scoreloom.operators.totals import FirstEvent, total_scores
 from scoreloom.pane_spec import PaneSpec
 
 
@@ -46,25 +46,22 @@ def event_timings(history: History) -> DataFrame:
     )
 
 
-def kept_totals(tallies: DataFrame, window_ms: Column | int) -> DataFrame:
-    """The final total of each tally that has kept events, with the first of them to arrive."""
-    return tallies.where(F.col("kept_events") > 0).select(
+def final_scores(history: History) -> DataFrame:
+    """The total of the kept events per spec, team and window, with the first of them to arrive."""
+    first = FirstEvent(order=("position",), carry=("user_id", "ts_ms"))
+    totals = total_scores(history.timed_arrivals().where("kept"), *TEAM_WINDOW_KEY, first=first)
+    return totals.select(
         "spec_no",
         "team_id",
         "window_start",
-        window_end("window_start", window_ms).alias("window_end"),
-        F.col("kept_score").alias("score"),
-        F.col("kept_events").alias("events"),
-        F.col("first.user_id").alias("first_user_id"),
-        F.col("first.ts_ms").alias("first_ts_ms"),
+        window_end("window_start", history.specs.window_ms).alias("window_end"),
+        "score",
+        "events",
+        "first_user_id",
+        "first_ts_ms",
     )
 
 
-def final_scores(history: History) -> DataFrame:
-    """What the live job ends up with for each spec, team and window."""
-    return kept_totals(history.tallies(), history.specs.window_ms)
-
-
 def scores_by_timing(history: History) -> DataFrame:
     """Each team's points per window, split into on-time, late and dropped ones."""
     return history.tallies().select(

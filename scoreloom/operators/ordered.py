@@ -130,21 +130,22 @@ def cumulate(
     rows = rows.select(*by, *order, *running)
     columns = [*rows.columns, *(f"{name}_before" for name in running)]
     if not blocks.splits:
-        return _cumulate_within(rows, by, order, running).select(*columns)
+        return cumulate_in_tasks(rows, by, order, running).select(*columns)
 
     assigned = blocks.assign(rows)
     totals = blocks.totals(assigned, running)
     at_splits = totals.where(blocks.on_split).withColumns(
         {name: blocks.split_point[name] for name in order}
     )
-    within = _cumulate_within(assigned.where(~blocks.on_split), [*by, "_block"], order, running)
+    within = cumulate_in_tasks(assigned.where(~blocks.on_split), [*by, "_block"], order, running)
     between_splits = blocks.carry_in(within, totals, running)
     return between_splits.select(*columns).unionByName(at_splits.select(*columns))
 
 
-def _cumulate_within(
+def cumulate_in_tasks(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
 ) -> DataFrame:
+    """`cumulate` for groups that are known to be small enough for one task each."""
     window = Window.partitionBy(*by).orderBy(*order)
     ties = window.rangeBetween(Window.currentRow, Window.currentRow)
     columns = {"_leads": F.row_number().over(window) == F.rank().over(window)}

@@ -12,12 +12,18 @@ def with_count_below(
     Each halving is one projection, which keeps the search in generated code; higher-order
     array functions are interpreted and look at every element.
     """
-    found = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
+    found, sought = F.col(name), F.col("_sought")
+    rows = rows.withColumn("_sought", _computed_once(value)).withColumn(name, F.lit(0))
     for power in reversed(range(max_length.bit_length())):
-        step = 2**power
-        is_below = F.get(ascending, found + (step - 1)) < value
-        rows = rows.withColumn(name, F.when(is_below, found + step).otherwise(found))
-    # A filter on the result would be pushed through all steps and triple in size at each one.
-    # It cannot pass a generator.
-    return rows.withColumn(name, F.explode(F.array(found)))
+        further = found + 2**power
+        is_below = F.try_element_at(ascending, further) < sought
+        rows = rows.withColumn(name, F.when(is_below, further).otherwise(found))
+    return rows.withColumn(name, _computed_once(found)).drop("_sought")
+
+
+def _computed_once(value: Column) -> Column:
+    """The value behind a generator, which Spark neither inlines nor pushes filters through.
+
+    A filter on the result of the search would otherwise triple in size with every halving.
+    """
+    return F.explode(F.array(value))

@@ -36,12 +36,15 @@ class Summary:
 
     def join_to(self, rows: DataFrame) -> DataFrame:
         """Inner join on the keys: by broadcast if the summary is small, else by salted shuffle."""
+        spark = rows.sparkSession
         size = self.max_rows * _fixed_bytes(self.frame.schema) + self.extra_bytes
-        if size <= max_broadcast_bytes(rows.sparkSession):
+        if size <= max_broadcast_bytes(spark):
             return rows.join(F.broadcast(self.frame.drop("weight")), list(self.keys))
-        return self._salted_join(rows)
+        # A hash join spares sorting the rows, but cannot spill its part of the summary.
+        part_fits = size // shuffle_partitions(spark) <= max_broadcast_bytes(spark)
+        return self._salted_join(rows, "shuffle_hash" if part_fits else "merge")
 
-    def _salted_join(self, rows: DataFrame) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, strategy: str) -> DataFrame:
         """Deal the rows of each key out to as many tasks as the key has shares of the weight.
 
         Fewer than ``shares`` keys can weigh more than one share, so their list is always small
@@ -55,7 +58,7 @@ class Summary:
         salt = F.coalesce(F.floor(F.rand() * F.col("_salts")), F.lit(0))
         salted_rows = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
         repeated = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted_rows.join(repeated.hint("merge"), [*keys, "_salt"])
+        joined = salted_rows.join(repeated.hint(strategy), [*keys, "_salt"])
         return joined.drop("weight", "_salt", "_salts")
 
 

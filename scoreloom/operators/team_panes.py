@@ -11,16 +11,18 @@ slot before they are shuffled, and a pane is the running sum over the slots. So
 joined to its events, and what is sorted for one team and window is its panes, not its events.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import number, sum_where
+from scoreloom.functions.structs import record
 from scoreloom.functions.time import firings_before, window_end
-from scoreloom.operators.history import TEAM_WINDOW_KEY, History, comes_before
+from scoreloom.operators.history import TEAM_WINDOW_KEY, History
 from scoreloom.operators.ranges import explode_range
-from scoreloom.operators.summaries import Summary, summarize
+from scoreloom.operators.spec_set import SpecSet
+from scoreloom.operators.summaries import summarize
 
 EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
 
@@ -34,155 +36,207 @@ PANE_COLUMNS = (
     "score",
 )
 
-
-def pane_schedules(history: History) -> DataFrame:
-    """The tallies that have kept events, with ``opened_ms``, ``on_time_ms`` and pane counts.
-
-    A window that no event closes, or expires, does so at the last arrival.
-    """
-    specs, end_of_input = history.specs, number(history.last_arrival_ms)
-    opened_ms = F.col("first.position.arrival_ms")
-    closed_ms = F.coalesce("closer.position.arrival_ms", end_of_input)
-    expired_ms = F.coalesce("expirer.position.arrival_ms", end_of_input)
-    return (
-        history.tallies()
-        .where(F.col("kept_events") > 0)
-        .withColumns({"opened_ms": opened_ms, "on_time_ms": F.greatest(opened_ms, closed_ms)})
-        .withColumn("early_panes", firings_before("opened_ms", "on_time_ms", specs.early_ms))
-        .withColumn("late_panes", firings_before("on_time_ms", expired_ms, specs.late_ms))
+_FIRST_FIELDS = {
+    "first_event_id": "position.event_id",
+    "first_user_id": "user_id",
+    "first_score": "score",
+    "first_ts_ms": "ts_ms",
+}
+
+
+def _kept_arrivals(history: History) -> DataFrame:
+    """With ``closed_ms`` and ``expired_ms``; a missing milestone comes at the last arrival."""
+    end_of_input = number(history.last_arrival_ms)
+    times = {
+        "closed_ms": F.coalesce("closer.position.arrival_ms", end_of_input),
+        "expired_ms": F.coalesce("expirer.position.arrival_ms", end_of_input),
+    }
+    return history.timed_arrivals().where("kept").withColumns(times)
+
+
+def _schedule(specs: SpecSet) -> dict[str, Column]:
+    """When a team's ON_TIME pane fires, and how many panes fire before and after it."""
+    on_time_ms = F.greatest("opened_ms", "closed_ms")
+    return {
+        "on_time_ms": on_time_ms,
+        "early_panes": firings_before("opened_ms", on_time_ms, specs.early_ms),
+        "late_panes": firings_before(on_time_ms, "expired_ms", specs.late_ms),
+    }
+
+
+def _slot_sums(history: History) -> DataFrame:
+    """``gain`` and ``new_events`` of each slot with events, and the schedule of its window."""
+    specs, arrival_ms = history.specs, F.col("position.arrival_ms")
+    per_team = specs.assign_windows(history.arrivals).groupBy(*TEAM_WINDOW_KEY)
+    openings, _ = summarize(
+        per_team.agg(F.min(arrival_ms).alias("opened_ms"), F.count("*").alias("weight")),
+        TEAM_WINDOW_KEY,
     )
-
-
-def count_panes(history: History) -> DataFrame:
-    """How many panes of each kind every spec fires, without producing any of them."""
-    counts = ["early_panes", "on_time_panes", "late_panes"]
-    schedules = pane_schedules(history).withColumn("on_time_panes", F.lit(1))
-    every_spec = schedules.sparkSession.range(len(history.specs)).toDF("spec_no")
+    schedule = _schedule(specs)
+    early_slot = firings_before("opened_ms", arrival_ms, specs.early_ms) + 1
+    late_no = firings_before(schedule["on_time_ms"], arrival_ms, specs.late_ms) + 1
+    slot = F.when(F.col("on_time"), early_slot).otherwise(schedule["early_panes"] + 1 + late_no)
+    # With the first arrival known, the id alone picks the first event. Ordering by one number
+    # keeps this a hash aggregation; ordering by a struct would make Spark sort all events.
+    opening_id = F.when(arrival_ms == F.col("opened_ms"), F.col("position.event_id"))
     return (
-        schedules.select("spec_no", *counts)
-        .unionByName(every_spec, allowMissingColumns=True)
-        .groupBy(F.col("spec_no").cast("int").alias("spec_no"))
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+        openings.join_to(_kept_arrivals(history))
+        .groupBy(*TEAM_WINDOW_KEY, slot.alias("slot"))
+        .agg(
+            F.sum("score").alias("gain"),
+            F.sum("events").alias("new_events"),
+            *(F.min(name).alias(name) for name in ("opened_ms", "closed_ms", "expired_ms")),
+            *(F.min_by(field, opening_id).alias(name) for name, field in _FIRST_FIELDS.items()),
+        )
+        .withColumns(schedule)
     )
 
 
-def _on_time_slot() -> Column:
-    return F.col("early_panes") + 1
-
+def _with_running_totals(slots: DataFrame) -> DataFrame:
+    """Add what the window holds up to each slot, in all and in its ON_TIME pane.
 
-def _last_slot() -> Column:
-    return _on_time_slot() + F.col("late_panes")
+    If a team's first event finds the window closed, it fires the ON_TIME pane by itself.
+    """
+    in_order = Window.partitionBy(*TEAM_WINDOW_KEY).orderBy("slot")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slot, on_time_slot = F.col("slot"), F.col("early_panes") + 1
+    in_time = slot <= on_time_slot
+    running = {
+        **{name: F.first(name) for name in _FIRST_FIELDS},
+        "first_late_slot": F.min(F.when(~in_time, slot)),
+        "kept_score": F.sum("gain"),
+        "kept_events": F.sum("new_events"),
+        "on_time_score": sum_where(in_time, "gain"),
+        "on_time_events": sum_where(in_time, "new_events"),
+        "on_time_gain": sum_where(slot == on_time_slot, "gain"),
+    }
+    windowed = {name: aggregate.over(so_far) for name, aggregate in running.items()}
+
+    opened_late = (F.col("on_time_events") == 0).cast("bigint")
+    moved_score = opened_late * F.col("first_score")
+    is_first = F.equal_null(slot, "first_late_slot").cast("bigint")
+    moved = {
+        "on_time_score": F.col("on_time_score") + moved_score,
+        "on_time_gain": F.col("on_time_gain") + moved_score,
+        "on_time_events": F.col("on_time_events") + opened_late,
+        "gain": F.col("gain") - is_first * moved_score,
+        "new_events": F.col("new_events") - is_first * opened_late,
+    }
+    next_slot = F.lead(slot).over(in_order)
+    return slots.withColumns({**windowed, "next_slot": next_slot}).withColumns(moved)
 
 
 @dataclass(frozen=True)
 class TeamPanes:
     """The panes of a history.
 
-    Besides `PANE_COLUMNS`, panes have ``spec_no``, the number of ``events`` they hold, the
-    ``first_user_id`` and ``first_ts_ms`` of the window's first event, and its schedule.
+    Besides `PANE_COLUMNS`, a pane has its ``spec_no``, the number of ``events`` it holds, and
+    the ``first_user_id`` and ``first_ts_ms`` of the team's first event to arrive in the window.
+
+    Attributes:
+        slots: One row per slot with events. The last of a team's window, whose ``next_slot``
+            is null, sums up the whole window.
     """
 
-    history: History
-    schedules: Summary
+    slots: DataFrame
+    specs: SpecSet
 
     @classmethod
     def of(cls, history: History) -> "TeamPanes":
-        weight = F.col("kept_events") + F.col("dropped_events")
-        weighed = pane_schedules(history).withColumn("weight", weight)
-        schedules, _ = summarize(weighed, TEAM_WINDOW_KEY)
-        return cls(history, schedules)
+        return cls(_with_running_totals(_slot_sums(history)), history.specs)
 
     def every(self) -> DataFrame:
         """Every pane that holds events, also if nothing has changed since the one before."""
-        resets = (F.col("slot") == _on_time_slot()) & ~self.history.specs.accumulating
-        unchanged_until = F.least(F.col("next_slot") - 1, _last_slot(), F.when(resets, F.col("slot")))
-        shown = self._running().where(F.col("events") > 0).drop("score_delta")
-        return self._labelled(explode_range(shown, "slot", "slot", unchanged_until))
+        stretches = self._stretches().where(F.col("events") > 0).drop("score_delta")
+        return self._labelled(explode_range(stretches, "pane_no", "pane_no", "last_pane_no"))
 
     def changed(self) -> DataFrame:
         """The ON_TIME panes and those with new events, whose sum is ``score_delta``."""
-        return self._labelled(self._running().where(F.col("slot") <= _last_slot()))
+        fires = F.col("pane_no") <= F.col("last_pane_no")
+        return self._labelled(self._stretches().where(fires & F.col("is_news")))
 
     def unreported(self) -> DataFrame:
-        """Per team and window, the kept events that it expired without ever showing."""
-        slots = self._slots().join(self.schedules.frame, list(TEAM_WINDOW_KEY))
-        return slots.where(F.col("expirer").isNotNull() & (F.col("slot") > _last_slot())).select(
+        """Per team and window, the kept events that have fallen behind its last pane."""
+        never_fires = F.col("slot") > F.col("early_panes") + 1 + F.col("late_panes")
+        return self.slots.where(never_fires & (F.col("new_events") > 0)).select(
             *TEAM_WINDOW_KEY,
             F.col("new_events").alias("unreported_events"),
-            F.col("score_delta").alias("unreported_score"),
+            F.col("gain").alias("unreported_score"),
         )
 
-    def _slots(self) -> DataFrame:
-        """``score_delta`` and ``new_events`` of each ON_TIME slot and each slot with events."""
-        columns = [*TEAM_WINDOW_KEY, "early_panes", "slot", "score", "events"]
-        entries = self._kept_arrivals().select(*columns).union(self._seeds().select(*columns))
-        return (
-            entries.groupBy(*TEAM_WINDOW_KEY, "early_panes", "slot")
-            .agg(F.sum("score").alias("score_delta"), F.sum("events").alias("new_events"))
-            .where((F.col("new_events") > 0) | (F.col("slot") == _on_time_slot()))
-            .drop("early_panes")
-        )
+    def _stretches(self) -> DataFrame:
+        """Runs of equal panes, from ``pane_no`` to ``last_pane_no``; a run may be empty.
 
-    def _kept_arrivals(self) -> DataFrame:
-        """The kept arrivals, each with the ``slot`` of the next pane that takes its kind."""
-        specs = self.history.specs
-        times = ["weight", "opened_ms", "on_time_ms", "early_panes", "closer", "expirer"]
-        schedules = replace(self.schedules, frame=self.schedules.frame[*TEAM_WINDOW_KEY, *times])
-        arrival_ms = F.col("position.arrival_ms")
-        fired = F.when(
-            comes_before("closer"), firings_before("opened_ms", arrival_ms, specs.early_ms)
-        ).otherwise(_on_time_slot() + firings_before("on_time_ms", arrival_ms, specs.late_ms))
-        arrivals = schedules.join_to(specs.assign_windows(self.history.arrivals))
-        return arrivals.where(comes_before("expirer")).withColumn("slot", fired + 1)
-
-    def _seeds(self) -> DataFrame:
-        """Entries that give every schedule its ON_TIME slot.
-
-        If a team's first event finds the window closed, it fires the ON_TIME pane by itself.
-        The entries then move that one event there from the slot after.
+        Each slot starts a run of periodic panes. The last one also gives the ON_TIME pane,
+        which an accumulating window repeats until late events come.
         """
-        moved = (F.col("on_time_events") == 0).cast("bigint")
-
-        def entry(slot: Column, events: Column) -> Column:
-            score = events * F.col("first.score")
-            return F.struct(slot.alias("slot"), score.alias("score"), events.alias("events"))
-
-        entries = F.array(entry(_on_time_slot(), moved), entry(_on_time_slot() + 1, -moved))
-        return self.schedules.frame.select(*TEAM_WINDOW_KEY, "early_panes", F.inline(entries))
-
-    def _running(self) -> DataFrame:
-        """The slots with their schedule, what their pane holds, and the ``next_slot``."""
-        in_order = Window.partitionBy(*TEAM_WINDOW_KEY).orderBy("slot")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        is_late = F.col("slot") > _on_time_slot()
-        was_reset = is_late & ~self.history.specs.accumulating
-
-        def held(delta: str) -> Column:
-            since_reset = sum_where(is_late, delta).over(so_far)
-            return F.when(was_reset, since_reset).otherwise(F.sum(delta).over(so_far))
-
-        slots = self._slots().join(self.schedules.frame, list(TEAM_WINDOW_KEY))
-        return slots.withColumns(
-            {
-                "score": held("score_delta"),
-                "events": held("new_events"),
-                "next_slot": F.lead("slot").over(in_order),
-            }
+        slot, on_time_slot = F.col("slot"), F.col("early_panes") + 1
+        last_slot, is_late = on_time_slot + F.col("late_panes"), slot > on_time_slot
+        phase_end = F.when(is_late, last_slot).otherwise(F.col("early_panes"))
+        discarded = (is_late & ~self.specs.accumulating).cast("int")
+        periodic = record(
+            pane_no=slot,
+            last_pane_no=F.least(F.col("next_slot") - 1, phase_end),
+            score=F.col("kept_score") - discarded * F.col("on_time_score"),
+            events=F.col("kept_events") - discarded * F.col("on_time_events"),
+            score_delta="gain",
+            is_news=F.col("new_events") > 0,
         )
+        repeated_until = F.least(F.col("first_late_slot") - 1, last_slot)
+        on_time = record(
+            pane_no=on_time_slot,
+            last_pane_no=F.when(self.specs.accumulating, repeated_until).otherwise(on_time_slot),
+            score="on_time_score",
+            events="on_time_events",
+            score_delta="on_time_gain",
+            is_news=F.lit(True),
+        )
+        stretches = F.array(periodic, F.when(F.isnull("next_slot"), on_time))
+        return self.slots.select("*", F.inline(stretches))
 
-    def _labelled(self, slots: DataFrame) -> DataFrame:
-        specs = self.history.specs
-        early_no, late_no = F.col("slot"), F.col("slot") - _on_time_slot()
+    def _labelled(self, panes: DataFrame) -> DataFrame:
+        early_no = F.col("pane_no")
+        late_no = early_no - F.col("early_panes") - 1
         is_early = late_no < 0
-        early_ms = F.col("opened_ms") + early_no * specs.early_ms
-        later_ms = F.col("on_time_ms") + late_no * specs.late_ms
-        return slots.withColumns(
+        early_ms = F.col("opened_ms") + early_no * self.specs.early_ms
+        later_ms = F.col("on_time_ms") + late_no * self.specs.late_ms
+        return panes.withColumns(
             {
                 "pane_kind": F.when(is_early, EARLY).when(late_no == 0, ON_TIME).otherwise(LATE),
                 "pane_index": F.when(is_early, early_no).otherwise(late_no).cast("int"),
                 "pane_time_ms": F.when(is_early, early_ms).otherwise(later_ms),
-                "window_end": window_end("window_start", specs.window_ms),
-                "first_user_id": F.col("first.user_id"),
-                "first_ts_ms": F.col("first.ts_ms"),
+                "window_end": window_end("window_start", self.specs.window_ms),
             }
         )
+
+
+def unreported_scores(history: History) -> DataFrame:
+    """Per team and expired window, the events that it kept but never showed in a pane."""
+    behind = history.milestones.join_to(TeamPanes.of(history).unreported())
+    return behind.where(F.isnotnull("expirer")).select(
+        "spec_no", "team_id", "window_start", "unreported_events", "unreported_score"
+    )
+
+
+def count_panes(history: History) -> DataFrame:
+    """How many panes of each kind every spec fires.
+
+    Accumulating panes are counted from their schedule alone. A discarding window skips its
+    empty panes, so there the panes themselves are counted.
+    """
+    kinds = {"early_panes": EARLY, "on_time_panes": ON_TIME, "late_panes": LATE}
+    if all(spec.accumulating for spec in history.specs):
+        windows = _kept_arrivals(history).groupBy(*TEAM_WINDOW_KEY)
+        counted = windows.agg(
+            F.min("position.arrival_ms").alias("opened_ms"),
+            *(F.min(name).alias(name) for name in ("closed_ms", "expired_ms")),
+        ).withColumns({**_schedule(history.specs), "on_time_panes": F.lit(1)})
+    else:
+        ones = {name: (F.col("pane_kind") == kind).cast("int") for name, kind in kinds.items()}
+        counted = TeamPanes.of(history).every().withColumns(ones)
+    every_spec = history.arrivals.sparkSession.range(len(history.specs)).toDF("spec_no")
+    return (
+        counted.unionByName(every_spec, allowMissingColumns=True)
+        .groupBy(F.col("spec_no").cast("int").alias("spec_no"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in kinds))
+    )

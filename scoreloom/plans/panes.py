@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.history import History
 from scoreloom.operators.settings import per_setting
-from scoreloom.operators.team_panes import PANE_COLUMNS, TeamPanes, count_panes
+from scoreloom.operators.team_panes import PANE_COLUMNS, TeamPanes, count_panes, unreported_scores
 from scoreloom.operators.user_panes import UserPanes, running_totals
 from scoreloom.pane_spec import FRESH_HOURLY, PaneSpec
 from scoreloom.sources.tables import read_events, read_table
@@ -34,7 +34,8 @@ def team_panes_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreported_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late points that an hour accepted but expired before it could publish."""
-    return _team_panes(spark, data_dir).unreported().drop("spec_no")
+    history = History.of_events(read_events(spark, data_dir), FRESH_HOURLY)
+    return unreported_scores(history).drop("spec_no")
 
 
 def team_panes_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,14 +61,15 @@ def fresh_team_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_panes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pane of the hourly team job, streamed with the recorded arrivals as its clock."""
-    panes = _run_to_end(spark, data_dir, partial(RecordedTeamPanes, spec=FRESH_HOURLY))
-    return panes.select(*PANE_COLUMNS)
+    make_job = partial(RecordedTeamPanes, spec=FRESH_HOURLY, name="team-panes")
+    return _run_to_end(spark, data_dir, make_job).select(*PANE_COLUMNS)
 
 
 def team_panes_discarding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed panes of the hourly team job when the on-time pane resets the total."""
     spec = replace(FRESH_HOURLY, accumulating=False)
-    return _run_to_end(spark, data_dir, partial(RecordedTeamPanes, spec=spec)).select(*PANE_COLUMNS)
+    make_job = partial(RecordedTeamPanes, spec=spec, name="discarding-team-panes")
+    return _run_to_end(spark, data_dir, make_job).select(*PANE_COLUMNS)
 
 
 def user_totals_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:

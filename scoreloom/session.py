@@ -2,21 +2,29 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Streams plan the same steps again in every batch. Keep their generated code, and spare
+    # the calls to the JVM that record where each column was defined.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_BROADCAST_BYTES = "spark.scoreloom.maxBroadcastBytes"
+MAX_SINGLE_TASK_ROWS = "spark.scoreloom.maxSingleTaskRows"
 MIN_BLOCK_ROWS = "spark.scoreloom.minBlockRows"
 
+_settings_lock = RLock()
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session that leaves the master and all sizing to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -24,6 +32,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def max_single_task_rows(spark: SparkSession) -> int:
+    """The most windows whose milestones are worked out in one task rather than in blocks."""
+    return int(spark.conf.get(MAX_SINGLE_TASK_ROWS, "250000"))
+
+
 def min_block_rows(spark: SparkSession) -> int:
     """Ordered data is not cut into blocks that hold fewer rows than this on average."""
     return int(spark.conf.get(MIN_BLOCK_ROWS, "1000"))
@@ -36,11 +49,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

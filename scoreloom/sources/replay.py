@@ -8,42 +8,63 @@ from pyspark.sql import functions as F
 from scoreloom.functions.lines import typed_fields
 from scoreloom.storage.scratch import scratch_folder, scratch_path
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The low bits of ``monotonically_increasing_id`` number the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
+
+
+def _write_lines(rows: DataFrame, path: str) -> None:
+    """One text file per task. Readers drop a file's first byte order mark, so that is doubled."""
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    spare_mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    rows.select(F.concat_ws("", spare_mark, "line")).write.option("maxRecordsPerFile", 0).text(path)
+
+
+def _write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
 
 def restore_log_files(log: DataFrame) -> str:
     """Write archived lines out as text files again, and return their folder."""
     path = scratch_path(log.sparkSession)
-    log.select("line").write.text(path)
+    _write_lines(log, path)
     return path
 
 
 class Replay:
-    """Delivers a table to an inbox folder in instalments, in the order of a clock.
+    """Delivers a whole table to an inbox folder in instalments, in the order of a clock.
 
     No row is delivered before one with an earlier clock. Each instalment is a folder of many
     files, written in parallel and moved into the inbox as a whole.
     """
 
     def __init__(
-        self, rows: DataFrame, clock: Column, file_format: str, instalments: int = 2
+        self,
+        rows: DataFrame,
+        clock: Column,
+        write: Callable[[DataFrame, str], None],
+        instalments: int,
     ) -> None:
-        folder = scratch_folder(rows.sparkSession, "replay")
-        self._waiting = folder / "waiting"
-        self._inbox = (folder / "inbox").make()
+        self._folder = scratch_folder(rows.sparkSession, "replay")
+        self._inbox = (self._folder / "inbox").make()
+        self._write = write
         shares = [n / instalments for n in range(1, instalments)]
-        cuts = rows.select(clock.alias("clock")).approxQuantile("clock", shares, 0.01)
-        instalment = sum((F.when(clock > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
-        writer.save(self._waiting.path, file_format)
+        self._instalments = []
+        for cut in rows.select(clock.alias("clock")).approxQuantile("clock", shares, 0.01):
+            self._instalments.append(rows.where(clock <= cut))
+            rows = rows.where(clock > cut)
+        self._instalments.append(rows)
 
     @classmethod
     def by_arrival(cls, rows: DataFrame, instalments: int = 2) -> "Replay":
         """Feed lines or events as Parquet files, in the order in which they once arrived."""
-        return cls(rows, F.col("arrival_ms"), "parquet", instalments)
+        return cls(rows, F.col("arrival_ms"), _write_parquet, instalments)
 
     @classmethod
     def by_event_time(cls, log: DataFrame, instalments: int = 2) -> "Replay":
         """Log lines as text files, in ascending event time, so that none of them is late."""
-        return cls(log.select("line"), typed_fields(F.col("line"))["ts_ms"], "text", instalments)
+        ts_ms = F.zeroifnull(typed_fields(F.col("line"))["ts_ms"])
+        return cls(log, ts_ms, _write_lines, instalments)
 
     @property
     def inbox(self) -> str:
@@ -51,7 +72,9 @@ class Replay:
 
     def play(self, between: Callable[[], None]) -> None:
         """Deliver every instalment, calling ``between`` before each one but the first."""
-        for turn, number in enumerate(self._waiting.partition_values("instalment")):
-            if turn:
+        for number, rows in enumerate(self._instalments):
+            waiting = self._folder / f"instalment-{number}"
+            self._write(rows, waiting.path)
+            if number:
                 between()
-            (self._waiting / f"instalment={number}").move_to(self._inbox / f"delivery-{number}")
+            waiting.move_to(self._inbox / f"instalment-{number}")

@@ -46,6 +46,10 @@ class StoredTable:
         self._format = file_format
         self._written: list[_Version] = []
 
+    @property
+    def columns(self) -> list[str]:
+        return self._schema.names
+
     def has(self, load: str) -> bool:
         """Whether a load of this name has been stored in full."""
         return any(v.load == load and self._is_complete(v) for v in self._versions())
@@ -55,10 +59,13 @@ class StoredTable:
         return self._scan(self._current()).drop("version")
 
     def stream(self) -> DataFrame:
-        """A table that was written once, as a streaming source."""
-        (version,) = self._current()
-        reader = self._folder.spark.readStream.schema(self._schema)
-        return reader.load((self._folder / version.name).path, self._format)
+        """The rows of every write, as a stream. Those of a write that failed may come twice."""
+        return self._stream(self._folder)
+
+    def stream_load(self, load: str) -> DataFrame:
+        """Exactly the rows of one stored load, as a stream."""
+        (version,) = (version for version in self._current() if version.load == load)
+        return self._stream(self._folder / version.name)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the rows, unless the load has been stored before."""
@@ -84,7 +91,7 @@ class StoredTable:
         if self.has(load):
             return
         version = _Version(max((v.number for v in self._versions()), default=0) + 1, kind, load)
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schema.toNullable()))
+        typed = rows.select(*self.columns).to(self._schema.toNullable())
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save((self._folder / version.name).path, self._format)
         self._written.append(version)
@@ -105,6 +112,10 @@ class StoredTable:
                 break
         return current
 
+    def _stream(self, folder: Folder) -> DataFrame:
+        reader = folder.spark.readStream.schema(self._schema)
+        return reader.load(folder.make().path, self._format, recursiveFileLookup=True)
+
     def _scan(self, versions: list[_Version]) -> DataFrame:
         spark = self._folder.spark
         if not versions:
@@ -135,17 +146,16 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame:
         versions = self._current()
         rows = self._scan(versions)
-        columns = self._schema.names
         if len(versions) > 1:
             number = F.substring_index("version", ".", 1).cast("bigint")
-            newest = [F.max_by(c, number).alias(c) for c in columns if c not in self.key]
+            newest = [F.max_by(c, number).alias(c) for c in self.columns if c not in self.key]
             rows = rows.groupBy(*self.key).agg(*newest)
-        return rows.select(*columns)
+        return rows.select(*self.columns)
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Insert or overwrite the rows, one per key, unless the load has been stored before."""
         if len(self._current()) <= self._max_deltas:
             self.append(rows, load)
             return
-        changed = materialize(rows.select(*self._schema.names)).frame
+        changed = materialize(rows.select(*self.columns)).frame
         self.replace(self.read().join(changed, self.key, "left_anti").unionByName(changed), load)

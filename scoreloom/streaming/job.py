@@ -11,6 +11,7 @@ from scoreloom.session import default_settings
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import scratch_scope
 from scoreloom.storage.tables import StoredTable
+from scoreloom.streaming.sinks import FileSink
 
 # State grows with the players, so it is kept off the heap and checkpointed as a change log.
 _STATE_SETTINGS = {
@@ -25,9 +26,11 @@ class StreamJob(ABC):
     """A named stream that keeps its checkpoint and its outputs together in one folder.
 
     However it was stopped, a job that is run again on the same folder carries on without losing
-    or recounting input.
+    or recounting input. Subclasses set ``_output`` to the table that they publish.
     """
 
+    _output: StoredTable | FileSink
+
     def __init__(self, source: DataFrame, folder: str, name: str, trigger_ms: int = 0) -> None:
         require_not_negative(trigger_ms=trigger_ms)
         self.name = name
@@ -48,14 +51,22 @@ class StreamJob(ABC):
         """Work through the input that is there now, and take that as the end of the input."""
         self.catch_up()
 
-    @abstractmethod
     def results(self) -> DataFrame:
         """What the job has published so far."""
+        return self._presented(self._output.read())
+
+    def emitted(self) -> DataFrame:
+        """Every row that the started job publishes, as a stream that can feed any other sink."""
+        return self._presented(self._output.stream())
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
         """The query with its output mode and sink."""
 
+    def _presented(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with any columns that are derived on reading."""
+        return rows
+
     def _launch(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._writer().queryName(self.name).trigger(**trigger)
         with default_settings(self._spark, _STATE_SETTINGS):
@@ -87,11 +98,14 @@ class WindowJob(StreamJob):
 
 
 def once_per_batch(
-    table: StoredTable, store: Callable[[DataFrame, str], None]
+    table: StoredTable,
+    store: Callable[[DataFrame, str], None],
+    then: Callable[[str], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that calls ``store(batch, load)`` until ``table`` has the load.
+    """A ``foreachBatch`` function that is safe against Spark running a batch a second time.
 
-    ``store`` must write to ``table`` last, under that load name.
+    ``store(batch, load)`` is called unless ``table`` has the load, and must end by writing it
+    there. ``then(load)`` is called either way, for output that is derived from the table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -99,9 +113,11 @@ def once_per_batch(
         if table.has(load):
             # Spark commits a batch's state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(batch.sparkSession):
-            store(batch, load)
+        else:
+            with scratch_scope(batch.sparkSession):
+                store(batch, load)
+        if then:
+            then(load)
         table.prune()
 
     return handle

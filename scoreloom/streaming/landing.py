@@ -9,13 +9,15 @@ from scoreloom.functions.lines import fault, is_valid, typed_fields
 from scoreloom.functions.time import window_start
 from scoreloom.schema import SCORE_FIELDS
 from scoreloom.streaming.job import StreamJob
+from scoreloom.streaming.sinks import FileSink
 
 
 class Landing(StreamJob):
     """Sorts every line into ``landed/kind=events/day_start=...`` or ``landed/kind=quarantine``.
 
     Both are partitions of one file sink. So the input is read once, and a batch lands in both
-    or in neither. Columns other than ``line`` are kept on both sides.
+    or in neither. Columns other than ``line`` are kept on both sides. The job's results are
+    the events; a filter on ``day_start``, the UTC day of ``ts_ms``, skips whole folders.
     """
 
     def __init__(self, lines: DataFrame, folder: str, name: str = "landing") -> None:
@@ -32,21 +34,16 @@ class Landing(StreamJob):
                 }
             )
         )
-        super().__init__(sorted_lines.drop("valid"), folder, name)
-
-    def results(self) -> DataFrame:
-        """The event table. A filter on ``day_start``, the UTC day of ``ts_ms``, skips files."""
-        return self._landed("events").drop("line", "fault")
+        super().__init__(lines, folder, name)
+        self._output = FileSink(sorted_lines.drop("valid"), self._path("landed"))
 
     def quarantine(self) -> DataFrame:
         """The invalid lines, unchanged, with ``reason, field_no, message``."""
-        lines = self._landed("quarantine").drop(*SCORE_FIELDS, "day_start")
-        return lines.select("*", "fault.*").drop("fault")
+        lines = self._output.read().where(F.col("kind") == "quarantine")
+        return lines.select("*", "fault.*").drop("kind", "fault", "day_start", *SCORE_FIELDS)
 
-    def _landed(self, kind: str) -> DataFrame:
-        landed = self._spark.read.schema(self._source.schema).parquet(self._path("landed"))
-        return landed.where(F.col("kind") == kind).drop("kind")
+    def _presented(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("kind") == "events").drop("kind", "line", "fault")
 
     def _writer(self) -> DataStreamWriter:
-        writer = self._source.writeStream.format("parquet").partitionBy("kind", "day_start")
-        return writer.option("path", self._path("landed"))
+        return self._output.writer().partitionBy("kind", "day_start")

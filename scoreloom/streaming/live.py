@@ -24,6 +24,7 @@ from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, PaneSpec
 from scoreloom.streaming import timers
 from scoreloom.streaming.clocks import LAST_CLOCK_MS, EndOfInput, event_clock, with_watermark
 from scoreloom.streaming.job import StreamJob, WindowJob
+from scoreloom.streaming.sinks import FileSink
 
 cloudpickle.register_pickle_by_value(timers)
 
@@ -75,8 +76,6 @@ def _fired_panes(gains: DataFrame, advance: Callable, *keys: str) -> DataFrame:
 class _LivePanes(StreamJob):
     """Appends the panes of a stream with timers to a Parquet folder."""
 
-    _panes: DataFrame
-
     @contextmanager
     def running(self) -> Iterator[StreamingQuery]:
         """Run the job for the length of the block."""
@@ -90,11 +89,8 @@ class _LivePanes(StreamJob):
         with self.running() as query:
             await_idle(query)
 
-    def results(self) -> DataFrame:
-        return self._spark.read.schema(self._panes.schema).parquet(self._path("panes"))
-
     def _writer(self) -> DataStreamWriter:
-        return self._panes.writeStream.format("parquet").option("path", self._path("panes"))
+        return self._output.writer()
 
 
 class LiveTeamPanes(_LivePanes, WindowJob):
@@ -132,7 +128,8 @@ class LiveTeamPanes(_LivePanes, WindowJob):
             F.col("first_other_id").alias("first_user_id"),
             "first_ts_ms",
         )
-        self._panes = panes.withColumn("printed", printed_team_total())
+        records = panes.withColumn("printed", printed_team_total())
+        self._output = FileSink(records, self._path("panes"))
 
     def close_windows(self, query: StreamingQuery) -> None:
         """End the input of the running, idle query, and wait for its last ON_TIME panes."""
@@ -169,7 +166,8 @@ class LiveUserPanes(_LivePanes):
             F.col("first_other_id").cast("int").alias("first_team_id"),
             "first_ts_ms",
         )
-        self._panes = panes.drop("pane_kind").withColumn("printed", printed_user_total())
+        records = panes.drop("pane_kind").withColumn("printed", printed_user_total())
+        self._output = FileSink(records, self._path("panes"))
 
     def finish(self) -> None:
         """Work through the input and run for one more period, so all final totals are out."""

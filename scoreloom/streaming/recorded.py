@@ -5,35 +5,37 @@ does not depend on how the stream is cut into batches, and catching up on a back
 a live run gave. Spark's watermark cannot do that, as it only moves between batches.
 
 Each batch is put through the same operators that rebuild a whole history. What came before is
-carried over as one tally per team and open window, which stands in for all its earlier events.
+carried over as two rows per team and open window, which stand in for all its earlier events.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoreloom.functions.numbers import MIN_LONG, Number, number
+from scoreloom.functions.numbers import MIN_LONG, add_capped, number, subtract_capped
 from scoreloom.functions.records import printed_team_total
-from scoreloom.operators.history import History
-from scoreloom.operators.lateness import kept_totals
+from scoreloom.functions.structs import record
+from scoreloom.functions.time import window_end, window_last
+from scoreloom.operators.history import History, as_arrivals, position
+from scoreloom.operators.spec_set import SpecSet
 from scoreloom.operators.team_panes import ON_TIME, TeamPanes
 from scoreloom.pane_spec import PaneSpec
 from scoreloom.schema import SCORE_FIELDS
-from scoreloom.storage.scratch import materialize
 from scoreloom.storage.tables import StoredTable
 from scoreloom.streaming.job import WindowJob, once_per_batch
 
 _END_OF_INPUT = "end-of-input"
 
-# Breaks ties in arrival order: a carried first event, the rest of its tally, an event of the batch.
-_CARRIED_FIRST, _CARRIED_REST, _NEW = range(3)
-
-_POSITION = "STRUCT<arrival_ms: BIGINT, event_id: BIGINT, turn: INT>"
-_OPEN_WINDOWS = f"""
-    spec_no INT, team_id INT, window_start BIGINT, is_closed BOOLEAN,
-    first STRUCT<position: {_POSITION}, user_id: BIGINT, score: BIGINT, ts_ms: BIGINT>,
-    on_time_score BIGINT, on_time_events BIGINT, kept_score BIGINT, kept_events BIGINT,
-    last_ts_ms BIGINT, read_until {_POSITION}
+_PROGRESS = "STRUCT<arrival_ms: BIGINT, event_id: BIGINT, high_ms: BIGINT>"
+_STATE = f"""
+    team_id INT, window_start BIGINT, slot BIGINT, next_slot BIGINT, first_late_slot BIGINT,
+    opened_ms BIGINT, on_time_ms BIGINT, early_panes BIGINT, late_panes BIGINT,
+    first_event_id BIGINT, first_user_id BIGINT, first_ts_ms BIGINT,
+    gain BIGINT, new_events BIGINT, kept_score BIGINT, kept_events BIGINT,
+    on_time_score BIGINT, on_time_events BIGINT, on_time_gain BIGINT,
+    before {_PROGRESS}, after {_PROGRESS}
 """
 _FINAL_TOTALS = """
     team_id INT, window_start BIGINT, window_end BIGINT, score BIGINT, events BIGINT,
@@ -42,38 +44,21 @@ _FINAL_TOTALS = """
 _PANES = f"{_FINAL_TOTALS}, pane_kind STRING, pane_index INT, pane_time_ms BIGINT"
 
 
-def _position(arrival_ms: Number, event_id: Number, turn: int) -> Column:
-    return F.struct(
-        number(arrival_ms).alias("arrival_ms"),
-        number(event_id).alias("event_id"),
-        F.lit(turn).alias("turn"),
-    )
+class _Progress(NamedTuple):
+    """The position of the last event that was read, and the largest event time up to it."""
 
+    arrival_ms: int = MIN_LONG
+    event_id: int = MIN_LONG
+    high_ms: int = MIN_LONG
 
-def _stand_ins(tallies: DataFrame) -> DataFrame:
-    """Two arrivals per tally that have the same effect on all later panes as its events had.
-
-    The first opens the window and holds what its ON_TIME pane holds so far. The second holds
-    the late events and carries the largest event time.
-    """
-    any_on_time = F.col("on_time_events") > 0
-    score = F.when(any_on_time, F.col("on_time_score")).otherwise(F.col("first.score"))
-    events = F.when(any_on_time, F.col("on_time_events")).otherwise(1)
-
-    def arrival(at: str, turn: int, ts_ms: str, score: Column, events: Column) -> Column:
-        return F.struct(
-            _position(f"{at}.arrival_ms", f"{at}.event_id", turn).alias("position"),
-            F.col(ts_ms).alias("ts_ms"),
-            score.alias("score"),
-            events.alias("events"),
-        )
+    def past(self, events: DataFrame) -> "_Progress":
+        last, high_ms = events.agg(F.max(position("arrival_ms", "event_id")), F.max("ts_ms")).first()
+        if last is None:
+            return self
+        return _Progress(*max(self[:2], tuple(last)), max(self.high_ms, high_ms))
 
-    late_score, late_events = F.col("kept_score") - score, F.col("kept_events") - events
-    pair = F.array(
-        arrival("first.position", _CARRIED_FIRST, "first.ts_ms", score, events),
-        arrival("read_until", _CARRIED_REST, "last_ts_ms", late_score, late_events),
-    )
-    return tallies.select("team_id", "first.user_id", F.inline(pair))
+    def column(self) -> Column:
+        return record(**{name: number(value) for name, value in self._asdict().items()})
 
 
 class FinalTeamTotals(WindowJob):
@@ -82,6 +67,9 @@ class FinalTeamTotals(WindowJob):
     With no allowed lateness that is when the window closes. ``events`` must come in the order
     of ``(arrival_ms, event_id)`` from batch to batch; a straggler counts as arriving when its
     batch begins.
+
+    The state is the pane slots of the latest batch, with the progress ``before`` and ``after``
+    it. It is stored first and all output is derived from it, so a retry publishes the same.
     """
 
     def __init__(
@@ -89,52 +77,77 @@ class FinalTeamTotals(WindowJob):
     ) -> None:
         super().__init__(events.select("arrival_ms", "event_id", *SCORE_FIELDS), folder, name)
         self._spec = spec
-        self._open = StoredTable(self._spark, self._path("open-windows"), _OPEN_WINDOWS)
+        self._state = StoredTable(self._spark, self._path("state"), _STATE)
         self._finals = StoredTable(self._spark, self._path("final-totals"), _FINAL_TOTALS)
-
-    def results(self) -> DataFrame:
-        return self.final_totals()
+        self._output = self._finals
 
     def final_totals(self) -> DataFrame:
         return self._finals.read()
 
     def open_windows(self) -> DataFrame:
-        """The totals so far of the windows that still take events: all that the job remembers."""
-        return kept_totals(self._open.read(), self._spec.window_ms).drop("spec_no")
+        """The totals so far of the windows that still take events: all that is carried over."""
+        return self._windows(expired=False).select(*self._finals.columns)
 
     def _writer(self) -> DataStreamWriter:
-        return self._source.writeStream.foreachBatch(once_per_batch(self._open, self._advance))
+        handle = once_per_batch(self._state, self._advance, then=self._publish)
+        return self._source.writeStream.foreachBatch(handle)
 
     def _advance(self, batch: DataFrame, load: str) -> None:
-        carried = self._open.read()
-        before = carried.select("read_until.arrival_ms", "read_until.event_id").first()
-        before = before or Row(arrival_ms=MIN_LONG, event_id=MIN_LONG)
-        position = F.greatest(_position("arrival_ms", "event_id", _NEW), _position(*before, _NEW))
-        new = materialize(
-            batch.select(position.alias("position"), *SCORE_FIELDS, F.lit(1).alias("events")),
-            arrival_ms=F.max("position")["arrival_ms"],
-            event_id=F.max("position")["event_id"],
-        )
-        if not new.rows:
-            return
-        history = History.of_arrivals(new.frame.unionByName(_stand_ins(carried)), self._spec)
-        tallies = self._tally(history, before.arrival_ms, load)
-
-        has_expired = F.col("expirer").isNotNull()
-        self._finals.append(kept_totals(tallies.where(has_expired), self._spec.window_ms), load)
-        progress = {
-            "is_closed": F.col("closer").isNotNull(),
-            "read_until": _position(new.metrics["arrival_ms"], new.metrics["event_id"], _NEW),
-        }
-        self._open.replace(tallies.where(~has_expired).withColumns(progress), load)
-
-    def _tally(self, history: History, since_ms: int, load: str) -> DataFrame:
-        """The stored tallies of the batch's history."""
-        return materialize(history.tallies()).frame
+        before = _Progress(*self._state.read().select("after.*").first() or ())
+        batch.persist()
+        try:
+            after = before.past(batch)
+            in_order = F.greatest("position", position(before.arrival_ms, before.event_id))
+            arrivals = as_arrivals(batch).withColumn("position", in_order)
+            history = History.of_arrivals(arrivals.unionByName(self._stand_ins()), self._spec)
+            progress = {"before": before.column(), "after": after.column()}
+            self._state.replace(TeamPanes.of(history).slots.withColumns(progress), load)
+        finally:
+            batch.unpersist()
+
+    def _publish(self, load: str) -> None:
+        self._finals.append(self._windows(expired=True), load)
 
     def _drain_and_close(self) -> None:
         self.catch_up()
-        self._finals.append(self.open_windows(), _END_OF_INPUT)
+        self._finals.append(self._windows(expired=False), _END_OF_INPUT)
+
+    def _has_passed(self, progress: str, lateness_ms: int = 0) -> Column:
+        """Whether event time was so far past the window's end ``before`` or ``after`` the batch."""
+        last_ms = add_capped(window_last("window_start", self._spec.window_ms), lateness_ms)
+        return F.col(f"{progress}.high_ms") > last_ms
+
+    def _windows(self, *, expired: bool) -> DataFrame:
+        """The state's row for each team and window, with its total."""
+        chosen = F.isnull("next_slot") & (self._has_passed("after", self._spec.lateness_ms) == expired)
+        totals = {
+            "window_end": window_end("window_start", self._spec.window_ms),
+            "score": F.col("kept_score"),
+            "events": F.col("kept_events"),
+        }
+        return self._state.read().where(chosen).withColumns(totals)
+
+    def _stand_ins(self) -> DataFrame:
+        """Two arrivals per open window that act on all later panes as its events would.
+
+        The first opens the window and holds what its ON_TIME pane holds. The second holds the
+        rest and brings back the largest event time. Their ids are lowered so that, at equal
+        arrival times, all first ones come before all second ones, and those before the batch.
+        """
+        first = record(
+            position=position("opened_ms", subtract_capped("first_event_id", 2)),
+            ts_ms="first_ts_ms",
+            score="on_time_score",
+            events="on_time_events",
+        )
+        rest = record(
+            position=position("after.arrival_ms", subtract_capped("after.event_id", 1)),
+            ts_ms=F.least("after.high_ms", window_last("window_start", self._spec.window_ms)),
+            score=F.col("score") - F.col("on_time_score"),
+            events=F.col("events") - F.col("on_time_events"),
+        )
+        user_id, pair = F.col("first_user_id").alias("user_id"), F.array(first, rest)
+        return self._windows(expired=False).select("team_id", user_id, F.inline(pair))
 
 
 class RecordedTeamPanes(FinalTeamTotals):
@@ -147,27 +160,23 @@ class RecordedTeamPanes(FinalTeamTotals):
         self, events: DataFrame, folder: str, spec: PaneSpec, name: str = "fresh-team-scores"
     ) -> None:
         super().__init__(events, folder, spec, name)
-        self._panes = StoredTable(self._spark, self._path("panes"), _PANES)
+        self._output = StoredTable(self._spark, self._path("panes"), _PANES)
 
-    def results(self) -> DataFrame:
-        return self._panes.read().withColumn("printed", printed_team_total())
+    def _presented(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("printed", printed_team_total())
 
-    def _tally(self, history: History, since_ms: int, load: str) -> DataFrame:
-        panes = TeamPanes.of(history)
-        just_closed = F.col("closer").isNotNull() & (
-            F.greatest("first.position.turn", "closer.position.turn") == _NEW
-        )
-        just_fired = F.col("pane_time_ms") >= since_ms
-        is_due = F.when(F.col("pane_kind") == ON_TIME, just_closed).otherwise(just_fired)
-        self._panes.append(panes.every().where(is_due), load)
-        return panes.schedules.frame
+    def _publish(self, load: str) -> None:
+        super()._publish(load)
+        batch_start = position("before.arrival_ms", "before.event_id")
+        just_opened = position("opened_ms", "first_event_id") >= batch_start
+        on_time = self._has_passed("after") & (just_opened | ~self._has_passed("before"))
+        self._append_panes(on_time, F.col("pane_time_ms") >= F.col("before.arrival_ms"), load)
 
     def _drain_and_close(self) -> None:
         super()._drain_and_close()
-        unclosed = self._open.read().where(~F.col("is_closed"))
-        last = unclosed.select("read_until.arrival_ms").first()
-        if last:
-            label = {"pane_kind": ON_TIME, "pane_index": 0, "pane_time_ms": last.arrival_ms}
-            totals = kept_totals(unclosed, self._spec.window_ms)
-            panes = totals.withColumns({name: F.lit(value) for name, value in label.items()})
-            self._panes.append(panes, _END_OF_INPUT)
+        self._append_panes(~self._has_passed("after"), F.lit(False), _END_OF_INPUT)
+
+    def _append_panes(self, on_time_due: Column, periodic_due: Column, load: str) -> None:
+        panes = TeamPanes(self._state.read(), SpecSet(self._spec)).every()
+        is_due = F.when(F.col("pane_kind") == ON_TIME, on_time_due).otherwise(periodic_due)
+        self._output.append(panes.where(is_due), load)

@@ -17,10 +17,17 @@ STATE_SCHEMA = """timers ARRAY<STRUCT<
     id: BIGINT, first_ts_ms: BIGINT, first_other_id: BIGINT, due_ms: BIGINT,
     score: BIGINT, events: BIGINT, pane_index: INT, is_closed: BOOLEAN
 >>"""
-PANE_SCHEMA = """
-    id BIGINT, pane_kind STRING, pane_index INT, pane_time_ms BIGINT, score BIGINT, events BIGINT,
-    first_ts_ms BIGINT, first_other_id BIGINT
-"""
+_PANE_TYPES = {
+    "id": "BIGINT",
+    "pane_kind": "STRING",
+    "pane_index": "INT",
+    "pane_time_ms": "BIGINT",
+    "score": "BIGINT",
+    "events": "BIGINT",
+    "first_ts_ms": "BIGINT",
+    "first_other_id": "BIGINT",
+}
+PANE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PANE_TYPES.items())
 _GAIN_COLUMNS = ("id", "first_ts_ms", "first_other_id", "score", "events")
 
 
@@ -89,6 +96,12 @@ def _absorb(timers: dict[int, _Timer], gains: Iterable[pd.DataFrame], first_due_
             timer.events += events
 
 
+def _frames(panes: list[tuple]) -> Iterator[pd.DataFrame]:
+    # Spark pads the output with nulls, which would turn 64-bit ids into inexact floats.
+    if panes:
+        yield pd.DataFrame(panes, columns=list(_PANE_TYPES), dtype=object)
+
+
 def advance_users(
     key: tuple, gains: Iterable[pd.DataFrame], state: GroupState, *, period_ms: int
 ) -> Iterator[pd.DataFrame]:
@@ -97,8 +110,7 @@ def advance_users(
     _absorb(timers, gains, now_ms + period_ms)
     panes = [t.pane("PERIODIC", now_ms) for t in timers.values() if t.fires(now_ms, period_ms)]
     _save(state, timers, min(timer.due_ms for timer in timers.values()) - now_ms - 1)
-    if panes:
-        yield pd.DataFrame(panes)
+    yield from _frames(panes)
 
 
 def advance_teams(
@@ -144,5 +156,4 @@ def advance_teams(
         panes += [timer.pane(kind, now_ms) for timer in fired if timer.events]
         # Any batch may move the watermark, so the window looks at every one.
         _save(state, timers, wake_in_ms=1)
-    if panes:
-        yield pd.DataFrame(panes)
+    yield from _frames(panes)

@@ -27,13 +27,10 @@ class ServedTotals(StreamJob):
         self, totals: DataFrame, folder: str, key: Sequence[str], name: str, trigger_ms: int = 0
     ) -> None:
         super().__init__(totals, folder, name, trigger_ms)
-        self._table = KeyedTable(self._spark, self._path("totals"), totals.schema, key)
-
-    def results(self) -> DataFrame:
-        return self._table.read()
+        self._output = KeyedTable(self._spark, self._path("totals"), totals.schema, key)
 
     def _writer(self) -> DataStreamWriter:
-        upsert = once_per_batch(self._table, self._table.upsert)
+        upsert = once_per_batch(self._output, self._output.upsert)
         return self._source.writeStream.outputMode("update").foreachBatch(upsert)
 
 
@@ -46,7 +43,8 @@ def resumed_user_totals(events: DataFrame, folder: str, opening: DataFrame) -> S
     spark = events.sparkSession
     brought_forward = StoredTable(spark, (Folder(spark, folder) / "opening").path, _USER_TOTALS)
     brought_forward.replace(opening.withColumn("events", F.lit(0)), "opening")
-    entries = brought_forward.stream().union(events.select("user_id", "score", F.lit(1)))
+    new = events.select("user_id", "score", F.lit(1).alias("events"))
+    entries = brought_forward.stream_load("opening").unionByName(new)
     return ServedTotals(add_up(entries, "user_id"), folder, ["user_id"], "user-totals")
 
 
@@ -67,25 +65,23 @@ class PublishedUserTotals(StreamJob):
     ) -> None:
         totals = total_scores(with_heartbeat(events), "user_id", first=first)
         super().__init__(totals, folder, name, period_ms)
-        self._totals = StoredTable(self._spark, self._path("totals"), totals.schema)
+        self._output = StoredTable(self._spark, self._path("totals"), totals.schema)
         self._records = StoredTable(self._spark, self._path("records"), "printed STRING", "text")
 
-    def results(self) -> DataFrame:
-        return self._totals.read().withColumn("printed", printed_user_total())
-
     def records(self) -> DataFrame:
         """The lines of the latest publication."""
         return self._records.read()
 
     def _writer(self) -> DataStreamWriter:
-        store_totals = once_per_batch(self._totals, self._totals.replace)
-        store_records = once_per_batch(self._records, self._records.replace)
+        publish = once_per_batch(self._output, self._output.replace, then=self._print)
+        return self._source.writeStream.outputMode("complete").foreachBatch(publish)
 
-        def publish(totals: DataFrame, batch_id: int) -> None:
-            store_totals(totals, batch_id)
-            store_records(self.results(), batch_id)
+    def _presented(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("printed", printed_user_total())
 
-        return self._source.writeStream.outputMode("complete").foreachBatch(publish)
+    def _print(self, load: str) -> None:
+        self._records.replace(self.results(), load)
+        self._records.prune()
 
 
 class DeduplicatedUserTotals(StreamJob):
@@ -97,10 +93,7 @@ class DeduplicatedUserTotals(StreamJob):
 
     def __init__(self, events: DataFrame, folder: str, name: str = "deduplicated-totals") -> None:
         super().__init__(events, folder, name)
-        self._table = KeyedTable(self._spark, self._path("totals"), _USER_TOTALS, ["user_id"])
-
-    def results(self) -> DataFrame:
-        return self._table.read()
+        self._output = KeyedTable(self._spark, self._path("totals"), _USER_TOTALS, ["user_id"])
 
     def _writer(self) -> DataStreamWriter:
         # In a stream the current time is that of the batch, and the same again on a retry.
@@ -109,13 +102,13 @@ class DeduplicatedUserTotals(StreamJob):
             *of_original("user_id", "score"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
-        add = once_per_batch(self._table, self._add)
+        add = once_per_batch(self._output, self._add)
         return seen.where("is_new").writeStream.outputMode("update").foreachBatch(add)
 
     def _add(self, originals: DataFrame, load: str) -> None:
         gains = materialize(total_scores(originals, "user_id")).frame
-        before = self._table.read().join(gains, "user_id", "left_semi")
-        self._table.upsert(add_up(gains.unionByName(before), "user_id"), load)
+        before = self._output.read().join(gains, "user_id", "left_semi")
+        self._output.upsert(add_up(gains.unionByName(before), "user_id"), load)
 
 
 class Leaderboards(StreamJob):
@@ -132,17 +125,14 @@ class Leaderboards(StreamJob):
     ) -> None:
         super().__init__(events, folder, name)
         self._size = size
-        self._table = StoredTable(self._spark, self._path("boards"), self._SCHEMA)
-
-    def results(self) -> DataFrame:
-        return self._table.read()
+        self._output = StoredTable(self._spark, self._path("boards"), self._SCHEMA)
 
     def _writer(self) -> DataStreamWriter:
         ids = [F.col("user_id").alias("user"), F.col("team_id").alias("team")]
         entries = self._source.unpivot("score", ids, "board", "entry_id")
         totals = entries.groupBy("board", "entry_id").agg(F.sum("score").alias("score"))
-        refresh = once_per_batch(self._table, self._refresh)
+        refresh = once_per_batch(self._output, self._refresh)
         return totals.writeStream.outputMode("complete").foreachBatch(refresh)
 
     def _refresh(self, totals: DataFrame, load: str) -> None:
-        self._table.replace(top_entries(totals, ["board"], "entry_id", self._size), load)
+        self._output.replace(top_entries(totals, ["board"], "entry_id", self._size), load)

@@ -15,6 +15,7 @@ from scoreloom.operators.totals import EARLIEST_OF_TEAM, FirstEvent, total_score
 from scoreloom.pane_spec import FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
 from scoreloom.streaming.clocks import EndOfInput, event_clock, with_watermark
 from scoreloom.streaming.job import WindowJob
+from scoreloom.streaming.sinks import FileSink
 from scoreloom.streaming.totals import ServedTotals
 
 
@@ -49,13 +50,11 @@ class TeamWindows(WindowJob):
         self._end = EndOfInput(self._folder / "end")
         clocked = self._end.after(events.withColumn("clock", event_clock()), window_ms)
         totals = _window_totals(clocked, window_ms, 0, EARLIEST_OF_TEAM)
-        self._totals = totals.withColumn("printed", printed_team_total())
-
-    def results(self) -> DataFrame:
-        return self._spark.read.schema(self._totals.schema).parquet(self._path("windows"))
+        records = totals.withColumn("printed", printed_team_total())
+        self._output = FileSink(records, self._path("windows"))
 
     def _writer(self) -> DataStreamWriter:
-        return self._totals.writeStream.format("parquet").option("path", self._path("windows"))
+        return self._output.writer()
 
     def _drain_and_close(self) -> None:
         self.catch_up()
