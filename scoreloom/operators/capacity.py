@@ -34,7 +34,7 @@ def state_sizes(history: History, tick_ms: int) -> DataFrame:
     opened = F.struct("tick", F.col("count").alias("windows"))
     released = F.struct(F.greatest("tick", expired).alias("tick"), (-F.col("count")).alias("windows"))
     changes = (
-        history.milestones.join_to(openings)
+        history.milestones.join_to(openings, spread_by="tick")
         .select(F.inline(F.array(opened, released)))
         .unionByName(new_users.select("tick", F.lit(1).alias("users")), allowMissingColumns=True)
         .unionByName(ticks, allowMissingColumns=True)

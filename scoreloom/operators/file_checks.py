@@ -43,7 +43,7 @@ class CheckedFiles:
         """Per file: its lines, the invalid ones, and the position of the first, counted from 1."""
         reached = F.when(F.col("line_id") <= F.col("first_invalid_id"), 1)
         return (
-            self.files.join_to(self.log)
+            self._lines_with_verdict()
             .groupBy("file_name")
             .agg(
                 F.count("*").alias("line_count"),
@@ -55,15 +55,18 @@ class CheckedFiles:
 
     def failures(self) -> DataFrame:
         """For each file that fails, the line at which it does and the message it fails with."""
-        fatal = self.files.join_to(self.log).where(F.col("line_id") == F.col("first_invalid_id"))
+        fatal = self._lines_with_verdict().where(F.col("line_id") == F.col("first_invalid_id"))
         return invalid_lines(fatal.select("file_name", "invalid_lines", "line_id", "line"))
 
     def user_totals(self) -> DataFrame:
         """Each user's total in each file that has no invalid line."""
-        passing = self.files.join_to(self.log).where(F.col("invalid_lines") == 0)
+        passing = self._lines_with_verdict().where(F.col("invalid_lines") == 0)
         events = parse_lines(passing.select("file_name", "line"), strict=False)
         return total_scores(events, "file_name", "user_id").drop("events")
 
+    def _lines_with_verdict(self) -> DataFrame:
+        return self.files.join_to(self.log, spread_by="line_id")
+
 
 def time_order_audit(log: DataFrame) -> DataFrame:
     """Per file: how many valid lines lie behind an earlier line's time, and by how much at most."""

@@ -84,8 +84,8 @@ class History:
 
     def timed_arrivals(self) -> DataFrame:
         """Every arrival under every spec, with its window and the flags ``on_time`` and ``kept``."""
-        windowed = self.milestones.join_to(self.specs.assign_windows(self.arrivals))
-        return windowed.withColumns(
+        windowed = self.specs.assign_windows(self.arrivals)
+        return self.milestones.join_to(windowed, spread_by="position").withColumns(
             {"on_time": _comes_before("closer"), "kept": _comes_before("expirer")}
         )
 

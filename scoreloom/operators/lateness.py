@@ -171,6 +171,7 @@ def _with_dropping_choices(events: DataFrame, window_ms: int, choices: list[int]
     total_weight = milestones.total_weight // len(choices)
     ladder = replace(milestones, frame=per_window, keys=["window_start"], total_weight=total_weight)
     windowed = history.arrivals.withColumn("window_start", window_start("ts_ms", window_ms))
+    joined = ladder.join_to(windowed, spread_by="position")
     return with_count_below(
-        ladder.join_to(windowed), "dropped_by", F.col("position"), F.col("expirers"), len(choices)
+        joined, "dropped_by", F.col("position"), F.col("expirers"), len(choices)
     )

@@ -7,7 +7,7 @@ from scoreloom.operators.ordered import SUM, cumulate, top_entries, with_place
 from scoreloom.operators.ranges import explode_range
 from scoreloom.operators.summaries import Summary, summarize
 from scoreloom.operators.totals import total_scores, windowed_scores
-from scoreloom.storage.scratch import materialize
+from scoreloom.storage.scratch import Materialized, materialize
 
 
 def rank_users(events: DataFrame) -> DataFrame:
@@ -34,7 +34,9 @@ def member_contributions(events: DataFrame) -> DataFrame:
     teams, _ = summarize(per_team, ["team_id"])
     ranked = with_place(members.frame, ["team_id"], "score", row_count=members.rows)
     share = F.try_divide("score", "team_score").alias("score_share")
-    return teams.join_to(ranked).select("team_id", "user_id", "score", "team_score", share, "place")
+    return teams.join_to(ranked, spread_by="user_id").select(
+        "team_id", "user_id", "score", "team_score", share, "place"
+    )
 
 
 def standings(events: DataFrame, window_ms: int) -> DataFrame:
@@ -47,7 +49,7 @@ def standings(events: DataFrame, window_ms: int) -> DataFrame:
     windows = _numbered_windows(played.frame)
     by_start = Summary(windows.frame, ["window_start"], windows.rows, played.rows)
     in_order = Window.partitionBy("team_id").orderBy("window_no")
-    runs = by_start.join_to(played.frame).select(
+    runs = by_start.join_to(played.frame, spread_by="team_id").select(
         "team_id",
         "score",
         F.col("window_no").alias("played_no"),
@@ -61,12 +63,12 @@ def standings(events: DataFrame, window_ms: int) -> DataFrame:
     # A window lists at most the teams of all windows up to it.
     weighed = windows.frame.select("window_no", "window_start", F.col("so_far").alias("weight"))
     by_number = Summary(weighed, ["window_no"], windows.rows, windows.metrics["listed"] or 0)
-    listed = materialize(by_number.join_to(carried).drop("window_no"))
+    listed = materialize(by_number.join_to(carried, spread_by="team_id").drop("window_no"))
     ranked = with_place(listed.frame, ["window_start"], "total_score", row_count=listed.rows)
     return ranked.select("window_start", "team_id", "window_score", "total_score", "place")
 
 
-def _numbered_windows(played: DataFrame):
+def _numbered_windows(played: DataFrame) -> Materialized:
     """Each window's number from 0, its ``weight`` in teams, and the weight ``so_far``."""
     windows = played.groupBy("window_start").agg(F.count("*").alias("weight"), F.lit(1).alias("n"))
     numbered = cumulate(windows, [], ["window_start"], {"n": SUM, "weight": SUM}).select(

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import difference, number
+from scoreloom.functions.structs import record
 from scoreloom.functions.time import window_start
 from scoreloom.operators.totals import at_each_grain, total_scores
 
@@ -70,21 +71,17 @@ def hot_keys(events: DataFrame, min_share: float) -> DataFrame:
     the suspects are then counted, so the mass of ordinary keys is never shuffled.
     """
     columns = {"user": "user_id", "team": "team_id"}
-    counted = Observation()
-    observed = events.observe(counted, F.count("*").alias("events"))
-    suspects = observed.stat.freqItems(list(columns.values()), min_share / 2).first()
-    total_events = counted.get["events"]
+    suspects = events.stat.freqItems(list(columns.values()), min_share / 2).first()
     keys = [
-        F.struct(
-            F.lit(kind).alias("key_kind"),
-            F.when(F.col(column).isin(ids), F.col(column).cast("bigint")).alias("key_id"),
-        )
+        record(key_kind=F.lit(kind), key_id=F.when(F.col(column).isin(ids), number(column)))
         for (kind, column), ids in zip(columns.items(), suspects)
     ]
-    return (
+    counts = (
         events.select(F.inline(F.array(*keys)))
-        .where(F.col("key_id").isNotNull())
         .groupBy("key_kind", "key_id")
-        .agg(number(total_events).alias("total_events"), F.count("*").alias("events"))
-        .where(F.col("events") / F.col("total_events") >= min_share)
+        .agg(F.count("*").alias("events"))
     )
+    # A kind has one row per suspect, and one without an id for all its other keys.
+    total = F.sum("events").over(Window.partitionBy("key_kind")).alias("total_events")
+    is_hot = F.isnotnull("key_id") & (F.col("events") / F.col("total_events") >= min_share)
+    return counts.select("key_kind", "key_id", total, "events").where(is_hot)

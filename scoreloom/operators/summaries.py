@@ -34,17 +34,21 @@ class Summary:
     total_weight: int
     extra_bytes: int = 0
 
-    def join_to(self, rows: DataFrame) -> DataFrame:
-        """Inner join on the keys: by broadcast if the summary is small, else by salted shuffle."""
+    def join_to(self, rows: DataFrame, *, spread_by: str) -> DataFrame:
+        """Inner join on the keys: by broadcast if the summary is small, else by salted shuffle.
+
+        Args:
+            spread_by: A column of ``rows`` that varies within a key.
+        """
         spark = rows.sparkSession
         size = self.max_rows * _fixed_bytes(self.frame.schema) + self.extra_bytes
         if size <= max_broadcast_bytes(spark):
             return rows.join(F.broadcast(self.frame.drop("weight")), list(self.keys))
         # A hash join spares sorting the rows, but cannot spill its part of the summary.
         part_fits = size // shuffle_partitions(spark) <= max_broadcast_bytes(spark)
-        return self._salted_join(rows, "shuffle_hash" if part_fits else "merge")
+        return self._salted_join(rows, spread_by, "shuffle_hash" if part_fits else "merge")
 
-    def _salted_join(self, rows: DataFrame, strategy: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, spread_by: str, strategy: str) -> DataFrame:
         """Deal the rows of each key out to as many tasks as the key has shares of the weight.
 
         Fewer than ``shares`` keys can weigh more than one share, so their list is always small
@@ -54,8 +58,9 @@ class Summary:
         shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         salts = quotient("weight", self.total_weight // shares + 1) + 1
         hot = self.frame.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
-        # Any salt finds the same summary row, so a retried task may deal its rows differently.
-        salt = F.coalesce(F.floor(F.rand() * F.col("_salts")), F.lit(0))
+        # A task that is run again must deal its rows the same way, or some would be lost and
+        # others doubled; so the salt is not random. The partition id spreads exact copies.
+        salt = F.zeroifnull(F.pmod(F.xxhash64(F.spark_partition_id(), spread_by), "_salts"))
         salted_rows = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
         repeated = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = salted_rows.join(repeated.hint(strategy), [*keys, "_salt"])

@@ -80,7 +80,7 @@ def _slot_sums(history: History) -> DataFrame:
     # keeps this a hash aggregation; ordering by a struct would make Spark sort all events.
     opening_id = F.when(arrival_ms == F.col("opened_ms"), F.col("position.event_id"))
     return (
-        openings.join_to(_kept_arrivals(history))
+        openings.join_to(_kept_arrivals(history), spread_by="position")
         .groupBy(*TEAM_WINDOW_KEY, slot.alias("slot"))
         .agg(
             F.sum("score").alias("gain"),
@@ -212,7 +212,7 @@ class TeamPanes:
 
 def unreported_scores(history: History) -> DataFrame:
     """Per team and expired window, the events that it kept but never showed in a pane."""
-    behind = history.milestones.join_to(TeamPanes.of(history).unreported())
+    behind = history.milestones.join_to(TeamPanes.of(history).unreported(), spread_by="team_id")
     return behind.where(F.isnotnull("expirer")).select(
         "spec_no", "team_id", "window_start", "unreported_events", "unreported_score"
     )

@@ -46,7 +46,7 @@ class UserPanes:
         users, stored = summarize(per_user, ["user_id"], last_ms=F.max("last_ms"))
         pane_index = firings_before("opened_ms", "arrival_ms", period_ms) + 1
         changes = (
-            users.join_to(events)
+            users.join_to(events, spread_by="arrival_ms")
             .groupBy("user_id", "opened_ms", pane_index.alias("pane_index"))
             .agg(F.sum("score").alias("score_delta"))
             .withColumn("score", F.sum("score_delta").over(_in_firing_order()))

@@ -85,7 +85,7 @@ def test_a_hot_key_meets_its_summary_in_many_tasks(fixed_tasks):
     rows = fixed_tasks.range(60_000).selectExpr("id", "greatest(id, 30000) AS key")
     per_key = rows.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("weight"))
     summary, _ = summarize(per_key, ["key"])
-    joined = summary.join_to(rows)
+    joined = summary.join_to(rows, spread_by="id")
     assert largest_share(joined) < 3 / TASKS
     assert rows_of(joined, "id", "low") == [(n, n if n > 30_000 else 0) for n in range(60_000)]
 
