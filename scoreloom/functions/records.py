@@ -3,28 +3,40 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoreloom.functions.numbers import Number, number, wrap32
+
 # The text form of a record; the four values stand in plain decimal.
 RECORD_FORMAT = "User: {} Team: {} Score: {} Timestamp: {}"
 
 
 def printed(
-    user: str = "user_id", team: str = "team_id", score: str = "score", time: str = "ts_ms"
+    user: Number = "user_id",
+    team: Number = "team_id",
+    score: Number = "score",
+    time: Number = "ts_ms",
 ) -> Column:
-    """The named columns in the record form. A missing value is printed as ``null``.
+    """The four values in the record form. A missing value is printed as ``null``.
 
     Concatenation is several times faster than ``format_string`` and ignores the locale.
     """
     pieces = []
-    for label, name in zip(RECORD_FORMAT.split("{}"), (user, team, score, time)):
-        pieces += [F.lit(label), F.coalesce(F.col(name).cast("string"), F.lit("null"))]
+    for label, value in zip(RECORD_FORMAT.split("{}"), (user, team, score, time)):
+        pieces += [F.lit(label), F.coalesce(number(value).cast("string"), F.lit("null"))]
     return F.concat(*pieces)
 
 
-def printed_team_total() -> Column:
-    """A team's total, printed with the user and time of its first event."""
-    return printed(user="first_user_id", time="first_ts_ms")
+def printed_team_total(*, wrapped: bool = False) -> Column:
+    """A team's total, printed with the user and time of its first event.
+
+    If ``wrapped``, it is printed as a 32-bit adder gives it, for readers that must agree with one.
+    """
+    return printed(user="first_user_id", score=_shown_score(wrapped), time="first_ts_ms")
+
+
+def printed_user_total(*, wrapped: bool = False) -> Column:
+    """`printed_team_total` for a user's total, with the team and time of its first event."""
+    return printed(team="first_team_id", score=_shown_score(wrapped), time="first_ts_ms")
 
 
-def printed_user_total() -> Column:
-    """A user's total, printed with the team and time of the user's first event."""
-    return printed(team="first_team_id", time="first_ts_ms")
+def _shown_score(wrapped: bool) -> Column:
+    return wrap32("score") if wrapped else F.col("score")

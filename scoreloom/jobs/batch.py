@@ -1,4 +1,8 @@
-"""The bounded jobs over text files of score lines."""
+"""The bounded jobs over text files of score lines.
+
+A ``strict`` job fails at an invalid line; otherwise such lines are skipped. A ``wrapped`` one
+prints its totals as a 32-bit adder gives them.
+"""
 
 import logging
 import uuid
@@ -14,7 +18,6 @@ from scoreloom.operators.totals import (
     EARLIEST_OF_USER,
     total_scores,
     windowed_scores,
-    with_32_bit_scores,
 )
 from scoreloom.sources.files import read_lines
 from scoreloom.storage.files import write_records, write_table
@@ -23,6 +26,11 @@ from scoreloom.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
+_TEAM_SCORES = """
+    team_id INT, window_start BIGINT, window_end BIGINT, score BIGINT, events BIGINT,
+    first_user_id BIGINT, first_ts_ms BIGINT, printed STRING
+"""
+
 
 def user_scores(
     spark: SparkSession,
@@ -30,16 +38,16 @@ def user_scores(
     output_path: str,
     *,
     strict: bool = True,
-    wrap32: bool = False,
+    wrapped: bool = False,
 ) -> DataFrame:
     """Total each user's points, write the printed records to a new folder, and return the totals.
 
     A record shows the team and time of the user's earliest event.
     """
     events = parse_lines(read_lines(spark, input_path), strict=strict)
-    totals = total_scores(events, "user_id", first=EARLIEST_OF_USER)
-    stored = materialize(with_32_bit_scores(totals) if wrap32 else totals).frame
-    records = stored.withColumn("printed", printed_user_total())
+    # Totalled first, so that a run that fails at an invalid line leaves no output folder behind.
+    totals = materialize(total_scores(events, "user_id", first=EARLIEST_OF_USER)).frame
+    records = totals.withColumn("printed", printed_user_total(wrapped=wrapped))
     write_records(records, output_path)
     return records
 
@@ -51,7 +59,7 @@ def hourly_team_scores(
     *,
     window_ms: int = HOUR,
     strict: bool = True,
-    wrap32: bool = False,
+    wrapped: bool = False,
 ) -> DataFrame:
     """Total each team's points per window, store the totals as a table, and return it.
 
@@ -59,11 +67,14 @@ def hourly_team_scores(
     """
     events = parse_lines(read_lines(spark, input_path), strict=strict)
     totals = windowed_scores(events, "team_id", window_ms, first=EARLIEST_OF_TEAM)
-    totals = with_32_bit_scores(totals) if wrap32 else totals
-    records = totals.withColumn("printed", printed_team_total())
-    table = StoredTable(spark, output_path, records.schema)
-    table.replace(records, f"run-{uuid.uuid4().hex}")
-    return table.read()
+    records = totals.withColumn("printed", printed_team_total(wrapped=wrapped))
+    StoredTable(spark, output_path, _TEAM_SCORES).replace(records, f"run-{uuid.uuid4().hex}")
+    return stored_team_scores(spark, output_path)
+
+
+def stored_team_scores(spark: SparkSession, path: str) -> DataFrame:
+    """What the last successful run of `hourly_team_scores` stored at the path."""
+    return StoredTable(spark, path, _TEAM_SCORES).read()
 
 
 def strict_runs(log: DataFrame, report_path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Lines come as ``text`` files, one event per line, or as the collector's ``feed``: Parquet files
 that also say when each line arrived. Each function returns a job that is ready to `start`,
-`catch_up` or `finish`.
+`catch_up` or `finish`. A ``wrapped`` job prints its totals as a 32-bit adder gives them.
 """
 
 from dataclasses import dataclass
@@ -48,27 +48,43 @@ class LineInput:
 
 
 def team_scores(
-    spark: SparkSession, source: LineInput, folder: str, window_ms: int = TEAM_WINDOW_MS
+    spark: SparkSession,
+    source: LineInput,
+    folder: str,
+    window_ms: int = TEAM_WINDOW_MS,
+    *,
+    wrapped: bool = False,
 ) -> TeamWindows:
     """Each team's total per window, emitted once when the window closes."""
-    return TeamWindows(source.events(spark), folder, window_ms)
+    return TeamWindows(source.events(spark), folder, window_ms, wrapped=wrapped)
 
 
 def fresh_team_scores(
-    spark: SparkSession, source: LineInput, folder: str, spec: PaneSpec = FRESH_HOURLY
-) -> RecordedTeamPanes | LiveTeamPanes:
+    spark: SparkSession,
+    source: LineInput,
+    folder: str,
+    spec: PaneSpec = FRESH_HOURLY,
+    *,
+    wrapped: bool = False,
+) -> RecordedTeamPanes:
     """Each team's early, on-time and late totals per window.
 
     A feed is timed by its recorded arrivals. Text has none, so it is timed by the wall clock.
     """
     events = source.events(spark)
-    if source.feed:
-        return RecordedTeamPanes(events.withColumnRenamed("line_id", "event_id"), folder, spec)
-    return LiveTeamPanes(events, folder, spec)
+    if not source.feed:
+        return LiveTeamPanes(events, folder, spec, wrapped=wrapped)
+    deliveries = events.withColumnRenamed("line_id", "event_id")
+    return RecordedTeamPanes(deliveries, folder, spec, wrapped=wrapped)
 
 
 def all_time_user_scores(
-    spark: SparkSession, source: LineInput, folder: str, period_ms: int = ALL_TIME_PERIOD_MS
+    spark: SparkSession,
+    source: LineInput,
+    folder: str,
+    period_ms: int = ALL_TIME_PERIOD_MS,
+    *,
+    wrapped: bool = False,
 ) -> PublishedUserTotals:
     """All users' totals, published together every period and at the end of the input.
 
@@ -76,15 +92,21 @@ def all_time_user_scores(
     arrival order, of the earliest one.
     """
     require_not_negative(period_ms=period_ms)
+    events = source.events(spark)
     first = _FIRST_TO_ARRIVE if source.feed else EARLIEST_OF_USER
-    return PublishedUserTotals(source.events(spark), folder, period_ms, first)
+    return PublishedUserTotals(events, folder, period_ms, first=first, wrapped=wrapped)
 
 
 def live_user_scores(
-    spark: SparkSession, source: LineInput, folder: str, period_ms: int = ALL_TIME_PERIOD_MS
+    spark: SparkSession,
+    source: LineInput,
+    folder: str,
+    period_ms: int = ALL_TIME_PERIOD_MS,
+    *,
+    wrapped: bool = False,
 ) -> LiveUserPanes:
     """Each user's total, published every period counted from that user's own first line."""
-    return LiveUserPanes(source.events(spark), folder, period_ms)
+    return LiveUserPanes(source.events(spark), folder, period_ms, wrapped=wrapped)
 
 
 def ingest(spark: SparkSession, source: LineInput, folder: str) -> Landing:

@@ -52,6 +52,7 @@ class History:
         milestones: ``closer`` and ``expirer``, each ``(position, user_id)`` or null, of every
             window that has events.
         first_arrival_ms, last_arrival_ms: The span of the arrivals; None if there are none.
+        high_ms: The largest event time, likewise.
     """
 
     arrivals: DataFrame
@@ -59,6 +60,7 @@ class History:
     milestones: Summary
     first_arrival_ms: int | None
     last_arrival_ms: int | None
+    high_ms: int | None
 
     @classmethod
     def of_events(cls, events: DataFrame, *specs: PaneSpec) -> "History":
@@ -73,17 +75,19 @@ class History:
             arrivals.groupBy(_span_start(spec_set).alias("ts_ms")).agg(
                 F.min(F.struct("position", "user_id")).alias("first"),
                 F.max("position.arrival_ms").alias("last_arrival_ms"),
+                F.max("ts_ms").alias("high_ms"),
                 F.count("*").alias("weight"),
             ),
             first_ms=F.min("first.position.arrival_ms"),
             last_ms=F.max("last_arrival_ms"),
+            high_ms=F.max("high_ms"),
             weight=F.sum("weight"),
         )
-        first_ms, last_ms = spans.metrics["first_ms"], spans.metrics["last_ms"]
-        return cls(arrivals, spec_set, _milestones(spans, spec_set), first_ms, last_ms)
+        extremes = (spans.metrics[name] for name in ("first_ms", "last_ms", "high_ms"))
+        return cls(arrivals, spec_set, _milestones(spans, spec_set), *extremes)
 
     def timed_arrivals(self) -> DataFrame:
-        """Every arrival under every spec, with its window and the flags ``on_time`` and ``kept``."""
+        """Every arrival under every spec, with its window and flags ``on_time`` and ``kept``."""
         windowed = self.specs.assign_windows(self.arrivals)
         return self.milestones.join_to(windowed, spread_by="position").withColumns(
             {"on_time": _comes_before("closer"), "kept": _comes_before("expirer")}

@@ -12,6 +12,7 @@ joined to its events, and what is sorted for one team and window is its panes, n
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ _FIRST_FIELDS = {
     "first_event_id": "position.event_id",
     "first_user_id": "user_id",
     "first_score": "score",
+    "first_events": "events",
     "first_ts_ms": "ts_ms",
 }
 
@@ -114,18 +116,32 @@ def _with_running_totals(slots: DataFrame) -> DataFrame:
 
     opened_late = (F.col("on_time_events") == 0).cast("bigint")
     moved_score = opened_late * F.col("first_score")
+    moved_events = opened_late * F.col("first_events")
     is_first = F.equal_null(slot, "first_late_slot").cast("bigint")
     moved = {
         "on_time_score": F.col("on_time_score") + moved_score,
         "on_time_gain": F.col("on_time_gain") + moved_score,
-        "on_time_events": F.col("on_time_events") + opened_late,
+        "on_time_events": F.col("on_time_events") + moved_events,
         "gain": F.col("gain") - is_first * moved_score,
-        "new_events": F.col("new_events") - is_first * opened_late,
+        "new_events": F.col("new_events") - is_first * moved_events,
     }
     next_slot = F.lead(slot).over(in_order)
     return slots.withColumns({**windowed, "next_slot": next_slot}).withColumns(moved)
 
 
+def _on_time_pane() -> dict[str, Column]:
+    """The ON_TIME pane, as a run of one, from the last slot of a team's window."""
+    on_time_slot = F.col("early_panes") + 1
+    return {
+        "pane_no": on_time_slot,
+        "last_pane_no": on_time_slot,
+        "score": F.col("on_time_score"),
+        "events": F.col("on_time_events"),
+        "score_delta": F.col("on_time_gain"),
+        "is_news": F.lit(True),
+    }
+
+
 @dataclass(frozen=True)
 class TeamPanes:
     """The panes of a history.
@@ -134,8 +150,16 @@ class TeamPanes:
     the ``first_user_id`` and ``first_ts_ms`` of the team's first event to arrive in the window.
 
     Attributes:
-        slots: One row per slot with events. The last of a team's window, whose ``next_slot``
-            is null, sums up the whole window.
+        slots: One row per slot with events, with at least the columns of `SLOT_SCHEMA`. The
+            last of a team's window, whose ``next_slot`` is null, sums up the whole window.
+    """
+
+    SLOT_SCHEMA: ClassVar[str] = """
+        team_id INT, window_start BIGINT, slot BIGINT, next_slot BIGINT, first_late_slot BIGINT,
+        opened_ms BIGINT, on_time_ms BIGINT, early_panes BIGINT, late_panes BIGINT,
+        first_event_id BIGINT, first_user_id BIGINT, first_ts_ms BIGINT,
+        gain BIGINT, new_events BIGINT, kept_score BIGINT, kept_events BIGINT,
+        on_time_score BIGINT, on_time_events BIGINT, on_time_gain BIGINT
     """
 
     slots: DataFrame
@@ -147,13 +171,21 @@ class TeamPanes:
 
     def every(self) -> DataFrame:
         """Every pane that holds events, also if nothing has changed since the one before."""
-        stretches = self._stretches().where(F.col("events") > 0).drop("score_delta")
-        return self._labelled(explode_range(stretches, "pane_no", "pane_no", "last_pane_no"))
+        runs = self._runs().drop("score_delta")
+        return self._labelled(explode_range(runs, "pane_no", "pane_no", "last_pane_no"))
 
     def changed(self) -> DataFrame:
         """The ON_TIME panes and those with new events, whose sum is ``score_delta``."""
-        fires = F.col("pane_no") <= F.col("last_pane_no")
-        return self._labelled(self._stretches().where(fires & F.col("is_news")))
+        return self._labelled(self._runs().where("is_news"))
+
+    def without_repeats(self) -> DataFrame:
+        """The ON_TIME panes, and of each run of equal periodic panes only the last."""
+        runs = self._runs().drop("score_delta")
+        return self._labelled(runs.withColumn("pane_no", F.col("last_pane_no")))
+
+    def on_time(self) -> DataFrame:
+        """The ON_TIME pane of every team and window."""
+        return self._labelled(self.slots.where(F.isnull("next_slot")).withColumns(_on_time_pane()))
 
     def unreported(self) -> DataFrame:
         """Per team and window, the kept events that have fallen behind its last pane."""
@@ -164,35 +196,38 @@ class TeamPanes:
             F.col("gain").alias("unreported_score"),
         )
 
-    def _stretches(self) -> DataFrame:
-        """Runs of equal panes, from ``pane_no`` to ``last_pane_no``; a run may be empty.
+    def _runs(self) -> DataFrame:
+        """Runs of equal panes that hold events, each from ``pane_no`` to ``last_pane_no``.
 
-        Each slot starts a run of periodic panes. The last one also gives the ON_TIME pane,
-        which an accumulating window repeats until late events come.
+        Every slot starts a run of periodic panes. The last one of a window also gives the
+        ON_TIME pane, and the LATE panes that repeat it until late events come.
         """
-        slot, on_time_slot = F.col("slot"), F.col("early_panes") + 1
+        slot, on_time = F.col("slot"), _on_time_pane()
+        on_time_slot = on_time["pane_no"]
         last_slot, is_late = on_time_slot + F.col("late_panes"), slot > on_time_slot
         phase_end = F.when(is_late, last_slot).otherwise(F.col("early_panes"))
         discarded = (is_late & ~self.specs.accumulating).cast("int")
-        periodic = record(
-            pane_no=slot,
-            last_pane_no=F.least(F.col("next_slot") - 1, phase_end),
-            score=F.col("kept_score") - discarded * F.col("on_time_score"),
-            events=F.col("kept_events") - discarded * F.col("on_time_events"),
-            score_delta="gain",
-            is_news=F.col("new_events") > 0,
-        )
-        repeated_until = F.least(F.col("first_late_slot") - 1, last_slot)
-        on_time = record(
-            pane_no=on_time_slot,
-            last_pane_no=F.when(self.specs.accumulating, repeated_until).otherwise(on_time_slot),
-            score="on_time_score",
-            events="on_time_events",
-            score_delta="on_time_gain",
-            is_news=F.lit(True),
+        periodic = {
+            "pane_no": slot,
+            "last_pane_no": F.least(F.col("next_slot") - 1, phase_end),
+            "score": F.col("kept_score") - discarded * F.col("on_time_score"),
+            "events": F.col("kept_events") - discarded * F.col("on_time_events"),
+            "score_delta": F.col("gain"),
+            "is_news": F.col("new_events") > 0,
+        }
+        repeats = on_time | {
+            "pane_no": on_time_slot + 1,
+            "last_pane_no": F.least(F.col("first_late_slot") - 1, last_slot),
+            "is_news": F.lit(False),
+        }
+        is_last = F.isnull("next_slot")
+        runs = F.array(
+            record(**periodic),
+            F.when(is_last, record(**on_time)),
+            F.when(is_last & self.specs.accumulating, record(**repeats)),
         )
-        stretches = F.array(periodic, F.when(F.isnull("next_slot"), on_time))
-        return self.slots.select("*", F.inline(stretches))
+        fires = (F.col("pane_no") <= F.col("last_pane_no")) & (F.col("events") > 0)
+        return self.slots.select("*", F.inline(runs)).where(fires)
 
     def _labelled(self, panes: DataFrame) -> DataFrame:
         early_no = F.col("pane_no")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.durations import require_positive
-from scoreloom.functions.numbers import add_capped, number, subtract_capped, wrap32
+from scoreloom.functions.numbers import add_capped, number, subtract_capped
 from scoreloom.functions.time import window_end, window_start
 
 
@@ -50,11 +50,6 @@ def add_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
     return totals.groupBy(*keys).agg(F.sum("score").alias("score"), F.sum("events").alias("events"))
 
 
-def with_32_bit_scores(totals: DataFrame) -> DataFrame:
-    """Wrap ``score`` as a 32-bit adder would, for consumers that must agree with one."""
-    return totals.withColumn("score", wrap32("score").cast("bigint"))
-
-
 def windowed_scores(
     events: DataFrame,
     key: str,
@@ -105,7 +100,7 @@ def with_score_to_date(windowed: DataFrame, key: str) -> DataFrame:
     return windowed.withColumn("score_to_date", F.sum("score").over(so_far))
 
 
-def team_records(events: DataFrame) -> DataFrame:
+def team_totals(events: DataFrame) -> DataFrame:
     """Each team's all-time total, its exact number of players and the span of its event times."""
     return events.groupBy("team_id").agg(
         F.sum("score").alias("score"),

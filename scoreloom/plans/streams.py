@@ -1,9 +1,9 @@
 """Streaming jobs over the event table, which is replayed to them in arrival order.
 
-Except for the wall-clock jobs, each is stopped between two instalments and restarted from its
-checkpoint.
+Each is stopped between two instalments and restarted from its checkpoint.
 """
 
+import time
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -11,7 +11,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.durations import HOUR
+from scoreloom.durations import HOUR, SECOND
 from scoreloom.operators.team_panes import PANE_COLUMNS
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, PaneSpec
 from scoreloom.sources.files import stream_events
@@ -19,7 +19,7 @@ from scoreloom.sources.replay import Replay
 from scoreloom.sources.tables import read_table
 from scoreloom.storage.scratch import scratch_path
 from scoreloom.streaming.job import StreamJob
-from scoreloom.streaming.live import LiveTeamPanes, LiveUserPanes, await_idle
+from scoreloom.streaming.live import LiveTeamPanes, LiveUserPanes
 from scoreloom.streaming.recorded import FinalTeamTotals, RecordedTeamPanes
 from scoreloom.streaming.totals import DeduplicatedUserTotals, Leaderboards, resumed_user_totals
 from scoreloom.streaming.windows import team_window_updates
@@ -95,11 +95,14 @@ def fresh_team_panes_live(
     """The panes of the hourly team job by a wall clock that runs ``speed`` times as fast."""
     early_ms, late_ms = FRESH_HOURLY.early_ms // speed, FRESH_HOURLY.late_ms // speed
     spec = replace(FRESH_HOURLY, early_ms=early_ms, late_ms=late_ms)
-    replay, job = _prepare(spark, data_dir, partial(LiveTeamPanes, spec=spec, trigger_ms=0))
-    with job.running() as query:
-        replay.play(lambda: await_idle(query))
-        await_idle(query, late_ms)
-        job.close_windows(query)
+    replay, job = _prepare(spark, data_dir, partial(LiveTeamPanes, spec=spec))
+
+    def catch_up_and_wait() -> None:
+        job.catch_up()
+        time.sleep(late_ms / SECOND)
+
+    replay.play(catch_up_and_wait)
+    job.finish()
     return job.results()
 
 
@@ -110,10 +113,5 @@ def all_time_user_panes_live(
 
     The job runs on for one period after the input, so each user's last pane is the full total.
     """
-    period_ms = ALL_TIME_PERIOD_MS // speed
-    make_job = partial(LiveUserPanes, period_ms=period_ms, trigger_ms=0)
-    replay, job = _prepare(spark, data_dir, make_job)
-    with job.running() as query:
-        replay.play(lambda: await_idle(query))
-        await_idle(query, period_ms)
-    return job.results()
+    make_job = partial(LiveUserPanes, period_ms=ALL_TIME_PERIOD_MS // speed)
+    return _run_to_end(spark, data_dir, make_job)

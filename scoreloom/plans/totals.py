@@ -40,7 +40,7 @@ def _beside_wrapped(exact: DataFrame, *keys: str) -> DataFrame:
 
 def team_all_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's all-time total and the number of players behind it."""
-    return totals.team_records(read_events(spark, data_dir))
+    return totals.team_totals(read_events(spark, data_dir))
 
 
 def user_hourly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

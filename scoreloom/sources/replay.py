@@ -35,7 +35,7 @@ class Replay:
     """Delivers a whole table to an inbox folder in instalments, in the order of a clock.
 
     No row is delivered before one with an earlier clock. Each instalment is a folder of many
-    files, written in parallel and moved into the inbox as a whole.
+    files, written in parallel, so the job that reads the inbox runs between deliveries.
     """
 
     def __init__(
@@ -45,8 +45,7 @@ class Replay:
         write: Callable[[DataFrame, str], None],
         instalments: int,
     ) -> None:
-        self._folder = scratch_folder(rows.sparkSession, "replay")
-        self._inbox = (self._folder / "inbox").make()
+        self._inbox = scratch_folder(rows.sparkSession, "inbox")
         self._write = write
         shares = [n / instalments for n in range(1, instalments)]
         self._instalments = []
@@ -73,8 +72,6 @@ class Replay:
     def play(self, between: Callable[[], None]) -> None:
         """Deliver every instalment, calling ``between`` before each one but the first."""
         for number, rows in enumerate(self._instalments):
-            waiting = self._folder / f"instalment-{number}"
-            self._write(rows, waiting.path)
             if number:
                 between()
-            waiting.move_to(self._inbox / f"instalment-{number}")
+            self._write(rows, (self._inbox / f"instalment-{number}").path)

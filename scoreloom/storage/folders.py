@@ -36,11 +36,6 @@ class Folder:
         system.mkdirs(path)
         return self
 
-    def move_to(self, target: "Folder") -> None:
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
-            raise OSError(f"could not move {self.path} to {target.path}")
-
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller made in this run."""
         system, path = self._resolve()

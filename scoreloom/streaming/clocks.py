@@ -1,23 +1,34 @@
-"""Spark's watermark for score events, and two signals that move a stream on without events."""
+"""The clocks of a stream, and two signals that move a stream on without events."""
+
+import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.durations import interval, require_not_negative
+from scoreloom.durations import SECOND, interval, require_not_negative
 from scoreloom.storage.folders import Folder
 
-# The start of the year 2200, well within the range of both Spark's and pandas' timestamps.
+# The start of the year 2200, later than any honest event and well within Spark's timestamps.
 LAST_CLOCK_MS = 7_258_118_400_000
 
 
-def event_clock(time_ms: str = "ts_ms") -> Column:
+def wall_clock_ms() -> int:
+    return int(time.time() * SECOND)
+
+
+def batch_time_ms() -> Column:
+    """When the current batch began. Spark checkpoints it, so it is the same again on a retry."""
+    return F.unix_millis(F.current_timestamp())
+
+
+def event_clock() -> Column:
     """Event time as a timestamp that Spark's watermark can follow.
 
     That watermark starts at 1970 and would drop earlier times on sight, so times outside 1970
     to 2200 are pinned to the nearer end. Their windows are still told apart by ``ts_ms``; they
     just close together with the first or the last window of that range.
     """
-    return F.timestamp_millis(F.least(F.greatest(time_ms, F.lit(0)), F.lit(LAST_CLOCK_MS)))
+    return F.timestamp_millis(F.least(F.greatest("ts_ms", F.lit(0)), F.lit(LAST_CLOCK_MS)))
 
 
 def with_watermark(rows: DataFrame, lateness_ms: int = 0) -> DataFrame:

@@ -1,102 +1,39 @@
 """Panes by the wall clock, which keep firing while no input comes.
 
-Each team window and each user has a timer of its own that starts with its first event. Timers
-are looked at once per batch, so ``trigger_ms`` is how late a pane can be.
+Each team window and each user has a timer of its own that starts with its first event. A timer
+is only its start time: whether it is due is arithmetic, so no Python code runs per key.
+
+Timers are looked at once per batch, so ``trigger_ms`` is how late a pane can be. Periods that
+pass unseen, in an outage or a slow batch, fire as one pane.
 """
 
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import asdict
-from datetime import datetime
-from functools import partial
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
 from scoreloom.durations import SECOND, require_positive
-from scoreloom.functions.records import printed_team_total, printed_user_total
-from scoreloom.functions.time import window_end, window_start
+from scoreloom.functions.numbers import number, quotient
+from scoreloom.functions.records import printed_user_total
+from scoreloom.operators.history import History
+from scoreloom.operators.team_panes import TeamPanes
+from scoreloom.operators.totals import FirstEvent, total_scores
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, PaneSpec
-from scoreloom.streaming import timers
-from scoreloom.streaming.clocks import LAST_CLOCK_MS, EndOfInput, event_clock, with_watermark
-from scoreloom.streaming.job import StreamJob, WindowJob
-from scoreloom.streaming.sinks import FileSink
-
-cloudpickle.register_pickle_by_value(timers)
-
-DEFAULT_TRIGGER_MS = 10 * SECOND
-# Ids that differ only in this many low bits share a state entry: 1,024 of them at most.
-_NEIGHBOUR_BITS = 10
-_POLL_SECONDS = 0.05
-_PANE_FIELDS = ("pane_kind", "pane_index", "pane_time_ms", "score", "events")
-
-
-def await_idle(query: StreamingQuery, after_ms: int = 0) -> None:
-    """Wait until the query has run out of input, and has run a batch ``after_ms`` after that.
+from scoreloom.schema import SCORE_FIELDS
+from scoreloom.storage.tables import StoredTable
+from scoreloom.streaming.clocks import batch_time_ms, wall_clock_ms, with_heartbeat
+from scoreloom.streaming.job import StreamJob, once_per_batch
+from scoreloom.streaming.recorded import Clocks, RecordedTeamPanes
 
-    A query with timers never stops by itself, so ``processAllAvailable`` would wait for ever.
-    """
-    idle_since = _await_empty_batch(query, time.time())
-    _await_empty_batch(query, idle_since + after_ms / SECOND)
-
-
-def _await_empty_batch(query: StreamingQuery, not_before: float) -> float:
-    while not query.awaitTermination(_POLL_SECONDS):
-        progress = query.lastProgress
-        if progress and progress.numInputRows == 0:
-            began = datetime.fromisoformat(progress.timestamp).timestamp()
-            if began >= not_before:
-                return began
-    raise RuntimeError(f"{query.name} was stopped before it ran out of input")
-
-
-def _combined(events: DataFrame, *keys: str) -> DataFrame:
-    """Partial sums of ``(keys, other_id, score, ts_ms)`` rows, made without a shuffle."""
-    names = [*keys, "first_ts_ms", "first_other_id", "score", "events", "last_ts_ms"]
-    widened = events.select(*(F.col(name).cast("bigint") for name in events.columns))
-    schema = ", ".join(f"{name} BIGINT" for name in names)
-    return widened.mapInArrow(partial(timers.combine_events, keys=list(keys)), schema)
-
-
-def _fired_panes(gains: DataFrame, advance: Callable, *keys: str) -> DataFrame:
-    neighbours = gains.withColumn("neighbourhood", F.shiftright("id", _NEIGHBOUR_BITS))
-    return neighbours.groupBy(*keys, "neighbourhood").applyInPandasWithState(
-        lambda key, frames, state: advance(key, frames, state),
-        timers.PANE_SCHEMA,
-        timers.STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
-    )
-
-
-class _LivePanes(StreamJob):
-    """Appends the panes of a stream with timers to a Parquet folder."""
-
-    @contextmanager
-    def running(self) -> Iterator[StreamingQuery]:
-        """Run the job for the length of the block."""
-        query = self.start()
-        try:
-            yield query
-        finally:
-            query.stop()
-
-    def catch_up(self) -> None:
-        with self.running() as query:
-            await_idle(query)
-
-    def _writer(self) -> DataStreamWriter:
-        return self._output.writer()
+DEFAULT_TRIGGER_MS = 30 * SECOND
 
 
-class LiveTeamPanes(_LivePanes, WindowJob):
-    """Early, on-time and late team totals: periods by the wall clock, closing by the watermark.
+class LiveTeamPanes(RecordedTeamPanes):
+    """Early, on-time and late team totals, for events that carry no arrival time.
 
-    Events of one batch count as arriving together, and the earliest of them as the first.
+    The events of a batch all arrive when it is run, in ascending event time.
     """
 
     def __init__(
@@ -104,72 +41,84 @@ class LiveTeamPanes(_LivePanes, WindowJob):
         events: DataFrame,
         folder: str,
         spec: PaneSpec = FRESH_HOURLY,
-        trigger_ms: int = DEFAULT_TRIGGER_MS,
+        *,
         name: str = "live-team-scores",
+        trigger_ms: int = DEFAULT_TRIGGER_MS,
+        wrapped: bool = False,
     ) -> None:
-        super().__init__(events, folder, name, trigger_ms)
-        self._end = EndOfInput(self._folder / "end")
-        keyed = events.select(
-            window_start("ts_ms", spec.window_ms).alias("window_start"),
-            F.col("team_id").alias("id"),
-            F.col("user_id").alias("other_id"),
-            "score",
-            "ts_ms",
-        )
-        gains = _combined(keyed, "window_start", "id").withColumn("clock", event_clock("last_ts_ms"))
-        watched = with_watermark(self._end.after(gains, beyond_ms=1))
-        without_marker = watched.where(F.unix_millis("clock") <= LAST_CLOCK_MS)
-        advance = partial(timers.advance_teams, **asdict(spec), end_of_input_ms=LAST_CLOCK_MS + 1)
-        panes = _fired_panes(without_marker, advance, "window_start").select(
-            F.col("id").cast("int").alias("team_id"),
-            window_start("first_ts_ms", spec.window_ms).alias("window_start"),
-            window_end("first_ts_ms", spec.window_ms).alias("window_end"),
-            *_PANE_FIELDS,
-            F.col("first_other_id").alias("first_user_id"),
-            "first_ts_ms",
-        )
-        records = panes.withColumn("printed", printed_team_total())
-        self._output = FileSink(records, self._path("panes"))
-
-    def close_windows(self, query: StreamingQuery) -> None:
-        """End the input of the running, idle query, and wait for its last ON_TIME panes."""
-        self._end.announce()
-        await_idle(query)
-
-    def _drain_and_close(self) -> None:
-        with self.running() as query:
-            await_idle(query)
-            self.close_windows(query)
-
-
-class LiveUserPanes(_LivePanes):
-    """Each user's all-time total, every period of wall-clock time from the user's first event."""
+        beating = with_heartbeat(events.select(*SCORE_FIELDS))
+        super().__init__(beating, folder, spec, name=name, trigger_ms=trigger_ms, wrapped=wrapped)
+
+    def _history(self, batch: DataFrame, before: Clocks) -> History:
+        now_ms = max(wall_clock_ms(), before.arrival_ms)
+        stamped = batch.withColumns({"arrival_ms": number(now_ms), "event_id": F.col("ts_ms")})
+        return replace(super()._history(stamped, before), last_arrival_ms=now_ms)
+
+    def _fired(self, panes: TeamPanes) -> DataFrame:
+        return panes.without_repeats()
+
+
+class LiveUserPanes(StreamJob):
+    """Appends each user's all-time total every period, counted from the user's first event.
+
+    The totals and the timers' start times live in Spark's state store. The job itself only
+    notes when it last looked at them.
+    """
+
+    _SCHEMA = """
+        user_id BIGINT, pane_index INT, pane_time_ms BIGINT, score BIGINT, events BIGINT,
+        first_team_id INT, first_ts_ms BIGINT
+    """
+    _FIRST_FIELDS = ("arrival_ms", "ts_ms", "team_id")
 
     def __init__(
         self,
         events: DataFrame,
         folder: str,
         period_ms: int = ALL_TIME_PERIOD_MS,
-        trigger_ms: int = DEFAULT_TRIGGER_MS,
+        *,
         name: str = "live-user-scores",
+        trigger_ms: int = DEFAULT_TRIGGER_MS,
+        wrapped: bool = False,
     ) -> None:
         require_positive(period_ms=period_ms)
-        super().__init__(events, folder, name, trigger_ms)
+        super().__init__(with_heartbeat(events), folder, name, trigger_ms)
         self._period_ms = period_ms
-        keyed = events.select(
-            F.col("user_id").alias("id"), F.col("team_id").alias("other_id"), "score", "ts_ms"
-        )
-        advance = partial(timers.advance_users, period_ms=period_ms)
-        panes = _fired_panes(_combined(keyed, "id"), advance).select(
-            F.col("id").alias("user_id"),
-            *_PANE_FIELDS,
-            F.col("first_other_id").cast("int").alias("first_team_id"),
-            "first_ts_ms",
-        )
-        records = panes.drop("pane_kind").withColumn("printed", printed_user_total())
-        self._output = FileSink(records, self._path("panes"))
+        self._wrapped = wrapped
+        self._looks = StoredTable(self._spark, self._path("clock"), "last_ms BIGINT, now_ms BIGINT")
+        self._output = StoredTable(self._spark, self._path("panes"), self._SCHEMA)
 
     def finish(self) -> None:
-        """Work through the input and run for one more period, so all final totals are out."""
-        with self.running() as query:
-            await_idle(query, self._period_ms)
+        """Work through the input and let one more period pass, so all final totals are out."""
+        self.catch_up()
+        time.sleep(self._period_ms / SECOND)
+        self.catch_up()
+
+    def _presented(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("printed", printed_user_total(wrapped=self._wrapped))
+
+    def _writer(self) -> DataStreamWriter:
+        stamped = self._source.withColumn("arrival_ms", batch_time_ms())
+        first = FirstEvent(order=self._FIRST_FIELDS, carry=self._FIRST_FIELDS)
+        totals = total_scores(stamped, "user_id", first=first)
+        fire = once_per_batch(self._output, self._fire)
+        return totals.writeStream.outputMode("complete").foreachBatch(fire)
+
+    def _fire(self, totals: DataFrame, load: str) -> None:
+        look = self._look_at_clock(load)
+        pane = {"pane_index": self._periods_until(look.now_ms), "pane_time_ms": number(look.now_ms)}
+        is_due = F.col("pane_index") > self._periods_until(look.last_ms)
+        self._output.append(totals.withColumns(pane).where(is_due), load)
+
+    def _look_at_clock(self, load: str) -> Row:
+        """The times of this batch and of the one before. A retry gets the same answer."""
+        last = self._looks.read().agg(F.max("now_ms").alias("last_ms"))
+        now_ms = F.greatest("last_ms", number(wall_clock_ms()))
+        self._looks.replace(last.withColumn("now_ms", now_ms), load)
+        self._looks.prune()
+        return self._looks.read().first()
+
+    def _periods_until(self, time_ms: int | None) -> Column:
+        """The whole periods from a user's first arrival until the time; 0 if that is earlier."""
+        elapsed_ms = F.greatest(number(time_ms) - F.col("first_arrival_ms"), F.lit(0))
+        return quotient(elapsed_ms, self._period_ms)

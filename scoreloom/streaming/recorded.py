@@ -2,106 +2,114 @@
 
 These jobs close and expire windows at the very event that passes their end, so their output
 does not depend on how the stream is cut into batches, and catching up on a backlog gives what
-a live run gave. Spark's watermark cannot do that, as it only moves between batches.
+a live run gave. Spark's watermark cannot do that, as it only moves between batches; nor can
+per-key state, as one team's event closes the windows of all others.
 
-Each batch is put through the same operators that rebuild a whole history. What came before is
-carried over as two rows per team and open window, which stand in for all its earlier events.
+So each batch is put through the same operators that rebuild a whole history, and a table of
+the open windows is carried from one batch to the next.
 """
 
+from abc import abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoreloom.functions.numbers import MIN_LONG, add_capped, number, subtract_capped
+from scoreloom.functions.numbers import MIN_LONG, Number, add_capped, number
 from scoreloom.functions.records import printed_team_total
 from scoreloom.functions.structs import record
 from scoreloom.functions.time import window_end, window_last
 from scoreloom.operators.history import History, as_arrivals, position
+from scoreloom.operators.lateness import final_scores
 from scoreloom.operators.spec_set import SpecSet
 from scoreloom.operators.team_panes import ON_TIME, TeamPanes
 from scoreloom.pane_spec import PaneSpec
-from scoreloom.schema import SCORE_FIELDS
 from scoreloom.storage.tables import StoredTable
 from scoreloom.streaming.job import WindowJob, once_per_batch
 
 _END_OF_INPUT = "end-of-input"
 
-_PROGRESS = "STRUCT<arrival_ms: BIGINT, event_id: BIGINT, high_ms: BIGINT>"
-_STATE = f"""
-    team_id INT, window_start BIGINT, slot BIGINT, next_slot BIGINT, first_late_slot BIGINT,
-    opened_ms BIGINT, on_time_ms BIGINT, early_panes BIGINT, late_panes BIGINT,
-    first_event_id BIGINT, first_user_id BIGINT, first_ts_ms BIGINT,
-    gain BIGINT, new_events BIGINT, kept_score BIGINT, kept_events BIGINT,
-    on_time_score BIGINT, on_time_events BIGINT, on_time_gain BIGINT,
-    before {_PROGRESS}, after {_PROGRESS}
-"""
-_FINAL_TOTALS = """
+_CLOCKS = "STRUCT<arrival_ms: BIGINT, high_ms: BIGINT>"
+_TOTALS = """
     team_id INT, window_start BIGINT, window_end BIGINT, score BIGINT, events BIGINT,
     first_user_id BIGINT, first_ts_ms BIGINT
 """
-_PANES = f"{_FINAL_TOTALS}, pane_kind STRING, pane_index INT, pane_time_ms BIGINT"
+_PANES = f"{_TOTALS}, pane_kind STRING, pane_index INT, pane_time_ms BIGINT"
+
+# The two smallest event ids are reserved for the rows that stand in for earlier batches.
+_OPENING_ID, _REMAINDER_ID, _LOWEST_EVENT_ID = range(MIN_LONG, MIN_LONG + 3)
 
 
-class _Progress(NamedTuple):
-    """The position of the last event that was read, and the largest event time up to it."""
+class Clocks(NamedTuple):
+    """How far a stream has come: its latest arrival time and its largest event time."""
 
     arrival_ms: int = MIN_LONG
-    event_id: int = MIN_LONG
     high_ms: int = MIN_LONG
 
-    def past(self, events: DataFrame) -> "_Progress":
-        last, high_ms = events.agg(F.max(position("arrival_ms", "event_id")), F.max("ts_ms")).first()
-        if last is None:
+    def moved_by(self, history: History) -> "Clocks":
+        if history.high_ms is None:
             return self
-        return _Progress(*max(self[:2], tuple(last)), max(self.high_ms, high_ms))
+        return Clocks(*map(max, self, (history.last_arrival_ms, history.high_ms)))
 
     def column(self) -> Column:
-        return record(**{name: number(value) for name, value in self._asdict().items()})
+        return record(arrival_ms=number(self.arrival_ms), high_ms=number(self.high_ms))
 
 
-class FinalTeamTotals(WindowJob):
-    """Appends each team's final total once, when its window expires, and forgets the window.
+class _CarriedWindows(WindowJob):
+    """Carries open windows over, and appends a team's final total when its window expires.
 
-    With no allowed lateness that is when the window closes. ``events`` must come in the order
-    of ``(arrival_ms, event_id)`` from batch to batch; a straggler counts as arriving when its
-    batch begins.
+    ``events`` must come in the order of ``(arrival_ms, event_id)`` from batch to batch; within
+    a batch order is free. A straggler counts as arriving when its batch begins.
 
-    The state is the pane slots of the latest batch, with the progress ``before`` and ``after``
-    it. It is stored first and all output is derived from it, so a retry publishes the same.
+    The state sums up the windows that were open during the latest batch, each row with the
+    `Clocks` ``before`` and ``after`` that batch. It is stored first and all output is derived
+    from it, so a batch that is run again publishes the same.
     """
 
+    _STATE_COLUMNS: str
+
     def __init__(
-        self, events: DataFrame, folder: str, spec: PaneSpec, name: str = "final-team-scores"
+        self, events: DataFrame, folder: str, spec: PaneSpec, name: str, trigger_ms: int = 0
     ) -> None:
-        super().__init__(events.select("arrival_ms", "event_id", *SCORE_FIELDS), folder, name)
+        super().__init__(events, folder, name, trigger_ms)
         self._spec = spec
-        self._state = StoredTable(self._spark, self._path("state"), _STATE)
-        self._finals = StoredTable(self._spark, self._path("final-totals"), _FINAL_TOTALS)
-        self._output = self._finals
+        state_schema = f"{self._STATE_COLUMNS}, before {_CLOCKS}, after {_CLOCKS}"
+        self._state = StoredTable(self._spark, self._path("state"), state_schema)
+        self._finals = StoredTable(self._spark, self._path("final-totals"), _TOTALS)
 
     def final_totals(self) -> DataFrame:
+        """The totals of the windows that have expired, or that the end of the input closed."""
         return self._finals.read()
 
     def open_windows(self) -> DataFrame:
         """The totals so far of the windows that still take events: all that is carried over."""
         return self._windows(expired=False).select(*self._finals.columns)
 
+    @abstractmethod
+    def _history(self, batch: DataFrame, before: Clocks) -> History:
+        """The batch as a history in which events are kept or dropped as in the whole stream."""
+
+    @abstractmethod
+    def _next_state(self, history: History) -> DataFrame:
+        """The state after the batch, without the clocks."""
+
+    @abstractmethod
+    def _totals(self, state: DataFrame) -> DataFrame:
+        """One row of the state per team and window, with the columns of a final total."""
+
     def _writer(self) -> DataStreamWriter:
         handle = once_per_batch(self._state, self._advance, then=self._publish)
         return self._source.writeStream.foreachBatch(handle)
 
     def _advance(self, batch: DataFrame, load: str) -> None:
-        before = _Progress(*self._state.read().select("after.*").first() or ())
+        stored = self._state.read().select("after.*").first()
+        before = Clocks(*stored) if stored else Clocks()
         batch.persist()
         try:
-            after = before.past(batch)
-            in_order = F.greatest("position", position(before.arrival_ms, before.event_id))
-            arrivals = as_arrivals(batch).withColumn("position", in_order)
-            history = History.of_arrivals(arrivals.unionByName(self._stand_ins()), self._spec)
-            progress = {"before": before.column(), "after": after.column()}
-            self._state.replace(TeamPanes.of(history).slots.withColumns(progress), load)
+            history = self._history(batch, before)
+            clocks = {"before": before.column(), "after": before.moved_by(history).column()}
+            self._state.replace(self._next_state(history).withColumns(clocks), load)
         finally:
             batch.unpersist()
 
@@ -109,74 +117,136 @@ class FinalTeamTotals(WindowJob):
         self._finals.append(self._windows(expired=True), load)
 
     def _drain_and_close(self) -> None:
-        self.catch_up()
-        self._finals.append(self._windows(expired=False), _END_OF_INPUT)
-
-    def _has_passed(self, progress: str, lateness_ms: int = 0) -> Column:
-        """Whether event time was so far past the window's end ``before`` or ``after`` the batch."""
-        last_ms = add_capped(window_last("window_start", self._spec.window_ms), lateness_ms)
-        return F.col(f"{progress}.high_ms") > last_ms
+        # Once the open windows are published, another batch would publish some of them again.
+        if not self._finals.has(_END_OF_INPUT):
+            self.catch_up()
+            self._finals.append(self._windows(expired=False), _END_OF_INPUT)
 
     def _windows(self, *, expired: bool) -> DataFrame:
-        """The state's row for each team and window, with its total."""
-        chosen = F.isnull("next_slot") & (self._has_passed("after", self._spec.lateness_ms) == expired)
-        totals = {
-            "window_end": window_end("window_start", self._spec.window_ms),
-            "score": F.col("kept_score"),
-            "events": F.col("kept_events"),
+        has_expired = self._has_expired("window_start", "after.high_ms")
+        return self._totals(self._state.read()).where(has_expired if expired else ~has_expired)
+
+    def _has_closed(self, time_ms: str, high_ms: Number) -> Column:
+        """Whether the largest event time has closed the window that holds ``time_ms``."""
+        return number(high_ms) > window_last(time_ms, self._spec.window_ms)
+
+    def _has_expired(self, time_ms: str, high_ms: Number) -> Column:
+        last_ms = window_last(time_ms, self._spec.window_ms)
+        return number(high_ms) > add_capped(last_ms, self._spec.lateness_ms)
+
+
+class FinalTeamTotals(_CarriedWindows):
+    """Appends each team's total once, when its window expires, and forgets the window.
+
+    With no allowed lateness that is when the window closes.
+    """
+
+    _STATE_COLUMNS = _TOTALS
+
+    def __init__(
+        self, events: DataFrame, folder: str, spec: PaneSpec, name: str = "final-team-scores"
+    ) -> None:
+        super().__init__(events, folder, spec, name)
+        self._output = self._finals
+
+    def _history(self, batch: DataFrame, before: Clocks) -> History:
+        in_open_windows = batch.where(~self._has_expired("ts_ms", before.high_ms))
+        return History.of_events(in_open_windows, self._spec)
+
+    def _next_state(self, history: History) -> DataFrame:
+        carried = self.open_windows().withColumn("is_new", F.lit(False))
+        gains = final_scores(history).drop("spec_no").withColumn("is_new", F.lit(True))
+        sums = [F.sum(name).alias(name) for name in ("score", "events")]
+        first = [F.min_by(name, "is_new").alias(name) for name in ("first_user_id", "first_ts_ms")]
+        windows = carried.unionByName(gains).groupBy("team_id", "window_start", "window_end")
+        return windows.agg(*sums, *first)
+
+    def _totals(self, state: DataFrame) -> DataFrame:
+        return state
+
+
+class RecordedTeamPanes(_CarriedWindows):
+    """Appends every early, on-time and late pane, once, as it falls due.
+
+    A periodic pane is due as soon as any team's event has arrived after its time.
+    """
+
+    _STATE_COLUMNS = TeamPanes.SLOT_SCHEMA
+
+    def __init__(
+        self,
+        events: DataFrame,
+        folder: str,
+        spec: PaneSpec,
+        *,
+        name: str = "fresh-team-scores",
+        trigger_ms: int = 0,
+        wrapped: bool = False,
+    ) -> None:
+        super().__init__(events, folder, spec, name, trigger_ms)
+        self._output = StoredTable(self._spark, self._path("panes"), _PANES)
+        self._wrapped = wrapped
+
+    def _presented(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("printed", printed_team_total(wrapped=self._wrapped))
+
+    def _history(self, batch: DataFrame, before: Clocks) -> History:
+        behind_stand_ins = {
+            "arrival_ms": F.greatest("arrival_ms", number(before.arrival_ms)),
+            "event_id": F.greatest("event_id", number(_LOWEST_EVENT_ID)),
         }
-        return self._state.read().where(chosen).withColumns(totals)
+        arrivals = as_arrivals(batch.withColumns(behind_stand_ins))
+        return History.of_arrivals(arrivals.unionByName(self._stand_ins()), self._spec)
 
     def _stand_ins(self) -> DataFrame:
         """Two arrivals per open window that act on all later panes as its events would.
 
         The first opens the window and holds what its ON_TIME pane holds. The second holds the
-        rest and brings back the largest event time. Their ids are lowered so that, at equal
-        arrival times, all first ones come before all second ones, and those before the batch.
+        remainder and brings back both clocks, as far as its own window can show event time.
         """
-        first = record(
-            position=position("opened_ms", subtract_capped("first_event_id", 2)),
+        opening = record(
+            position=position("opened_ms", _OPENING_ID),
             ts_ms="first_ts_ms",
             score="on_time_score",
             events="on_time_events",
         )
-        rest = record(
-            position=position("after.arrival_ms", subtract_capped("after.event_id", 1)),
+        remainder = record(
+            position=position("after.arrival_ms", _REMAINDER_ID),
             ts_ms=F.least("after.high_ms", window_last("window_start", self._spec.window_ms)),
             score=F.col("score") - F.col("on_time_score"),
             events=F.col("events") - F.col("on_time_events"),
         )
-        user_id, pair = F.col("first_user_id").alias("user_id"), F.array(first, rest)
+        user_id, pair = F.col("first_user_id").alias("user_id"), F.array(opening, remainder)
         return self._windows(expired=False).select("team_id", user_id, F.inline(pair))
 
+    def _next_state(self, history: History) -> DataFrame:
+        return TeamPanes.of(history).slots
 
-class RecordedTeamPanes(FinalTeamTotals):
-    """Also appends every early, on-time and late pane, once, as it falls due.
-
-    A periodic pane is due as soon as any team's event has arrived after its time.
-    """
-
-    def __init__(
-        self, events: DataFrame, folder: str, spec: PaneSpec, name: str = "fresh-team-scores"
-    ) -> None:
-        super().__init__(events, folder, spec, name)
-        self._output = StoredTable(self._spark, self._path("panes"), _PANES)
-
-    def _presented(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("printed", printed_team_total())
+    def _totals(self, state: DataFrame) -> DataFrame:
+        totals = {
+            "window_end": window_end("window_start", self._spec.window_ms),
+            "score": F.col("kept_score"),
+            "events": F.col("kept_events"),
+        }
+        return state.where(F.isnull("next_slot")).withColumns(totals)
 
     def _publish(self, load: str) -> None:
         super()._publish(load)
-        batch_start = position("before.arrival_ms", "before.event_id")
-        just_opened = position("opened_ms", "first_event_id") >= batch_start
-        on_time = self._has_passed("after") & (just_opened | ~self._has_passed("before"))
-        self._append_panes(on_time, F.col("pane_time_ms") >= F.col("before.arrival_ms"), load)
+        was_closed = self._has_closed("window_start", "before.high_ms")
+        was_shown = was_closed & (F.col("first_event_id") == _OPENING_ID)
+        on_time_due = self._has_closed("window_start", "after.high_ms") & ~was_shown
+        periodic_due = F.col("pane_time_ms") >= F.col("before.arrival_ms")
+        is_due = F.when(F.col("pane_kind") == ON_TIME, on_time_due).otherwise(periodic_due)
+        self._output.append(self._fired(self._stored_panes()).where(is_due), load)
 
     def _drain_and_close(self) -> None:
         super()._drain_and_close()
-        self._append_panes(~self._has_passed("after"), F.lit(False), _END_OF_INPUT)
+        is_pending = ~self._has_closed("window_start", "after.high_ms")
+        self._output.append(self._stored_panes().on_time().where(is_pending), _END_OF_INPUT)
 
-    def _append_panes(self, on_time_due: Column, periodic_due: Column, load: str) -> None:
-        panes = TeamPanes(self._state.read(), SpecSet(self._spec)).every()
-        is_due = F.when(F.col("pane_kind") == ON_TIME, on_time_due).otherwise(periodic_due)
-        self._output.append(panes.where(is_due), load)
+    def _stored_panes(self) -> TeamPanes:
+        return TeamPanes(self._state.read(), SpecSet(self._spec))
+
+    def _fired(self, panes: TeamPanes) -> DataFrame:
+        """Which panes this job publishes once they are due."""
+        return panes.every()

@@ -14,7 +14,7 @@ from scoreloom.pane_spec import ALL_TIME_PERIOD_MS
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize
 from scoreloom.storage.tables import KeyedTable, StoredTable
-from scoreloom.streaming.clocks import with_heartbeat
+from scoreloom.streaming.clocks import batch_time_ms, with_heartbeat
 from scoreloom.streaming.job import StreamJob, once_per_batch
 
 _USER_TOTALS = "user_id BIGINT, score BIGINT, events BIGINT"
@@ -60,11 +60,14 @@ class PublishedUserTotals(StreamJob):
         events: DataFrame,
         folder: str,
         period_ms: int = ALL_TIME_PERIOD_MS,
+        *,
         first: FirstEvent = EARLIEST_OF_USER,
         name: str = "all-time-user-scores",
+        wrapped: bool = False,
     ) -> None:
         totals = total_scores(with_heartbeat(events), "user_id", first=first)
         super().__init__(totals, folder, name, period_ms)
+        self._wrapped = wrapped
         self._output = StoredTable(self._spark, self._path("totals"), totals.schema)
         self._records = StoredTable(self._spark, self._path("records"), "printed STRING", "text")
 
@@ -77,7 +80,7 @@ class PublishedUserTotals(StreamJob):
         return self._source.writeStream.outputMode("complete").foreachBatch(publish)
 
     def _presented(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("printed", printed_user_total())
+        return rows.withColumn("printed", printed_user_total(wrapped=self._wrapped))
 
     def _print(self, load: str) -> None:
         self._records.replace(self.results(), load)
@@ -96,8 +99,7 @@ class DeduplicatedUserTotals(StreamJob):
         self._output = KeyedTable(self._spark, self._path("totals"), _USER_TOTALS, ["user_id"])
 
     def _writer(self) -> DataStreamWriter:
-        # In a stream the current time is that of the batch, and the same again on a retry.
-        stamped = self._source.withColumn("batch_time", F.current_timestamp())
+        stamped = self._source.withColumn("batch_time", batch_time_ms())
         seen = stamped.groupBy("event_id").agg(
             *of_original("user_id", "score"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),

@@ -43,14 +43,16 @@ class TeamWindows(WindowJob):
         events: DataFrame,
         folder: str,
         window_ms: int = TEAM_WINDOW_MS,
+        *,
         name: str = "team-scores",
+        wrapped: bool = False,
     ) -> None:
         require_positive(window_ms=window_ms)
         super().__init__(events, folder, name)
         self._end = EndOfInput(self._folder / "end")
         clocked = self._end.after(events.withColumn("clock", event_clock()), window_ms)
         totals = _window_totals(clocked, window_ms, 0, EARLIEST_OF_TEAM)
-        records = totals.withColumn("printed", printed_team_total())
+        records = totals.withColumn("printed", printed_team_total(wrapped=wrapped))
         self._output = FileSink(records, self._path("windows"))
 
     def _writer(self) -> DataStreamWriter:
