@@ -27,12 +27,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _user_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Total each user's points over text files and write the printed records."""
-    return batch.user_scores(spark, args.input, args.output, strict=args.strict, wrap32=args.wrap32)
+    options = {"strict": args.strict, "wrapped": args.wrap32}
+    return batch.user_scores(spark, args.input, args.output, **options)
 
 
 def _hourly_team_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Total each team's points per hour over text files; a rerun replaces the results."""
-    options = {"window_ms": args.window, "strict": args.strict, "wrap32": args.wrap32}
+    options = {"window_ms": args.window, "strict": args.strict, "wrapped": args.wrap32}
     return batch.hourly_team_scores(spark, args.input, args.output, **options)
 
 
