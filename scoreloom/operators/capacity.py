@@ -1,9 +1,10 @@
 """How much state the streaming jobs hold over time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.durations import require_positive
+from scoreloom.functions.structs import record
 from scoreloom.functions.time import tick_at_or_after
 from scoreloom.operators.history import TEAM_WINDOW_KEY, WINDOW_KEY, History
 from scoreloom.operators.ordered import SUM, cumulate
@@ -16,23 +17,17 @@ def state_sizes(history: History, tick_ms: int) -> DataFrame:
     that sees it expired; the sizes are the running sums of these changes.
     """
     require_positive(tick_ms=tick_ms)
-    span = range(0)
-    if history.last_arrival_ms is not None:
-        span = range(-(-history.first_arrival_ms // tick_ms), history.last_arrival_ms // tick_ms + 1)
+    span = _ticks_within(history, tick_ms)
     ticks = history.arrivals.sparkSession.range(span.start, span.stop).toDF("tick")
-
-    def tick_of(arrival_ms: Column) -> Column:
-        return tick_at_or_after(arrival_ms, tick_ms).alias("tick")
-
-    first_seen = tick_of(F.min("position.arrival_ms"))
+    first_seen = tick_at_or_after(F.min("arrival_ms"), tick_ms).alias("tick")
     new_users = history.arrivals.groupBy("user_id").agg(first_seen)
-    new_windows = history.specs.assign_windows(history.arrivals).groupBy(*TEAM_WINDOW_KEY)
-    openings = new_windows.agg(first_seen).groupBy(*WINDOW_KEY, "tick").count()
+    new_windows = history.windowed_arrivals().groupBy(*TEAM_WINDOW_KEY).agg(first_seen)
+    openings = new_windows.groupBy(*WINDOW_KEY, "tick").count()
 
     # Events that find their window expired are released at once; other windows may never be.
-    expired = F.coalesce(tick_of(F.col("expirer.position.arrival_ms")), F.lit(span.stop))
-    opened = F.struct("tick", F.col("count").alias("windows"))
-    released = F.struct(F.greatest("tick", expired).alias("tick"), (-F.col("count")).alias("windows"))
+    expired = F.coalesce(tick_at_or_after("expired_at_ms", tick_ms), F.lit(span.stop))
+    opened = record(tick="tick", windows="count")
+    released = record(tick=F.greatest("tick", expired), windows=-F.col("count"))
     changes = (
         history.milestones.join_to(openings, spread_by="tick")
         .select(F.inline(F.array(opened, released)))
@@ -43,6 +38,13 @@ def state_sizes(history: History, tick_ms: int) -> DataFrame:
         .agg(F.sum("windows").alias("windows"), F.sum("users").alias("users"))
     )
     running = {"windows": SUM, "users": SUM}
-    sizes = cumulate(changes, [], ["tick"], running, layout=ticks, row_count=len(span))
-    held = [(F.zeroifnull(f"{n}_before") + F.zeroifnull(n)).alias(f"{n}_held") for n in running]
+    sizes = cumulate(changes, ["tick"], running, layout=ticks, row_count=len(span))
+    held = [F.zeroifnull(f"{name}_so_far").alias(f"{name}_held") for name in running]
     return sizes.select((F.col("tick") * tick_ms).alias("tick_ms"), *held)
+
+
+def _ticks_within(history: History, tick_ms: int) -> range:
+    """The numbers of the ticks from the first arrival to the last."""
+    if history.last_arrival_ms is None:
+        return range(0)
+    return range(-(-history.first_arrival_ms // tick_ms), history.last_arrival_ms // tick_ms + 1)

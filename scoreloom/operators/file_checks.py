@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.lines import is_valid
+from scoreloom.functions.lines import is_valid, typed_fields
 from scoreloom.functions.numbers import difference
 from scoreloom.operators.ordered import MAX, cumulate
-from scoreloom.operators.parsing import invalid_lines, parse_lines
+from scoreloom.operators.parsing import parse_lines, with_faults
 from scoreloom.operators.summaries import Summary, summarize
 from scoreloom.operators.totals import total_scores
 
@@ -22,7 +22,6 @@ class CheckedFiles:
 
     log: DataFrame
     files: Summary
-    failed_count: int
 
     @classmethod
     def of(cls, log: DataFrame) -> "CheckedFiles":
@@ -36,8 +35,11 @@ class CheckedFiles:
                 F.min("invalid_id").alias("first_invalid_id"),
             )
         )
-        files, stored = summarize(per_file, ["file_name"], failed=F.count("first_invalid_id"))
-        return cls(log, files, stored.metrics["failed"])
+        return cls(log, summarize(per_file, ["file_name"], failed=F.count("first_invalid_id")))
+
+    @property
+    def failed_count(self) -> int:
+        return self.files.metrics["failed"]
 
     def verdicts(self) -> DataFrame:
         """Per file: its lines, the invalid ones, and the position of the first, counted from 1."""
@@ -56,12 +58,12 @@ class CheckedFiles:
     def failures(self) -> DataFrame:
         """For each file that fails, the line at which it does and the message it fails with."""
         fatal = self._lines_with_verdict().where(F.col("line_id") == F.col("first_invalid_id"))
-        return invalid_lines(fatal.select("file_name", "invalid_lines", "line_id", "line"))
+        return with_faults(fatal.select("file_name", "invalid_lines", "line_id", "line"))
 
     def user_totals(self) -> DataFrame:
         """Each user's total in each file that has no invalid line."""
         passing = self._lines_with_verdict().where(F.col("invalid_lines") == 0)
-        events = parse_lines(passing.select("file_name", "line"), strict=False)
+        events = passing.withColumns(typed_fields(F.col("line")))
         return total_scores(events, "file_name", "user_id").drop("events")
 
     def _lines_with_verdict(self) -> DataFrame:
@@ -71,7 +73,7 @@ class CheckedFiles:
 def time_order_audit(log: DataFrame) -> DataFrame:
     """Per file: how many valid lines lie behind an earlier line's time, and by how much at most."""
     events = parse_lines(log, strict=False)
-    lines = cumulate(events, ["file_name"], ["line_id"], {"ts_ms": MAX}, layout=log)
+    lines = cumulate(events, ["line_id", "ts_ms"], {"ts_ms": MAX}, by="file_name", layout=log)
     behind_ms = F.greatest(difference("ts_ms_before", "ts_ms"), F.lit(0))
     return lines.groupBy("file_name").agg(
         F.count("*").alias("events"),

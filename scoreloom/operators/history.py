@@ -2,10 +2,10 @@
 
 A live job's watermark is the largest event time so far, across all teams, and it moves with
 every single event. Following it row by row would take a sort of the whole table. But all that
-matters for a window is two rows: its *closer*, the first to arrive with a time at or past the
-window's end, and its *expirer*, the first with a time at least the allowed lateness past it.
-Those come out of an ordinary aggregation, and every event is then on time, late or dropped by
-how its own position compares with theirs.
+matters for a window is two rows, its milestones: the *closer*, the first to arrive with a time at
+or past the window's end, and the *expirer*, the first with a time at least the allowed lateness
+past it. Those come out of an ordinary aggregation, and every event is then on time, late or
+dropped by whether it arrived before them.
 """
 
 from dataclasses import dataclass
@@ -13,35 +13,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import Number, add_capped, number, subtract_capped, sum_where
-from scoreloom.functions.structs import record
+from scoreloom.functions.numbers import add_capped, subtract_capped, sum_where
 from scoreloom.functions.time import window_last
 from scoreloom.operators.ordered import MIN, cumulate, cumulate_in_tasks
 from scoreloom.operators.spec_set import SpecSet
 from scoreloom.operators.summaries import Summary
 from scoreloom.pane_spec import PaneSpec
-from scoreloom.schema import SCORE_FIELDS
+from scoreloom.schema import ARRIVAL_ORDER, SCORE_FIELDS
 from scoreloom.session import max_single_task_rows
 from scoreloom.storage.scratch import Materialized, materialize
 
 WINDOW_KEY = ("window_start", "spec_no")
-TEAM_WINDOW_KEY = ("window_start", "team_id", "spec_no")
-
-
-def position(arrival_ms: Number, event_id: Number) -> Column:
-    """A place in the order of arrival, as one value that can be compared."""
-    return record(arrival_ms=number(arrival_ms), event_id=number(event_id))
+TEAM_WINDOW_KEY = ("team_id", "window_start", "spec_no")
 
 
 def as_arrivals(events: DataFrame) -> DataFrame:
-    """Events as `History` takes them: with a `position`, and the ``events`` a row stands for."""
-    place = position("arrival_ms", "event_id").alias("position")
-    return events.select(place, *SCORE_FIELDS, F.lit(1).alias("events"))
-
-
-def _comes_before(milestone: str) -> Column:
-    """Whether a row arrives before its window's ``closer`` or ``expirer``, or there is none."""
-    return F.col(milestone).isNull() | (F.col("position") < F.col(milestone)["position"])
+    """Events as `History` takes them: with the number of ``events`` that a row stands for."""
+    return events.select(*ARRIVAL_ORDER, *SCORE_FIELDS, F.lit(1).alias("events"))
 
 
 @dataclass(frozen=True)
@@ -49,8 +37,9 @@ class History:
     """Arrivals together with the milestones of their windows under one or more pane specs.
 
     Attributes:
-        milestones: ``closer`` and ``expirer``, each ``(position, user_id)`` or null, of every
-            window that has events.
+        milestones: For every window with events, the arrival time and event id of its closer
+            (``closed_at_ms``, ``closed_by``) and its expirer (``expired_at_ms``, ``expired_by``,
+            and ``expired_by_user``). They are null if no event came that far.
         first_arrival_ms, last_arrival_ms: The span of the arrivals; None if there are none.
         high_ms: The largest event time, likewise.
     """
@@ -73,12 +62,12 @@ class History:
         spec_set = SpecSet(*specs)
         spans = materialize(
             arrivals.groupBy(_span_start(spec_set).alias("ts_ms")).agg(
-                F.min(F.struct("position", "user_id")).alias("first"),
-                F.max("position.arrival_ms").alias("last_arrival_ms"),
+                F.min(F.struct(*ARRIVAL_ORDER, "user_id")).alias("first"),
+                F.max("arrival_ms").alias("last_arrival_ms"),
                 F.max("ts_ms").alias("high_ms"),
                 F.count("*").alias("weight"),
             ),
-            first_ms=F.min("first.position.arrival_ms"),
+            first_ms=F.min("first.arrival_ms"),
             last_ms=F.max("last_arrival_ms"),
             high_ms=F.max("high_ms"),
             weight=F.sum("weight"),
@@ -86,12 +75,21 @@ class History:
         extremes = (spans.metrics[name] for name in ("first_ms", "last_ms", "high_ms"))
         return cls(arrivals, spec_set, _milestones(spans, spec_set), *extremes)
 
+    def windowed_arrivals(self) -> DataFrame:
+        """Every arrival once per spec, with its ``spec_no`` and ``window_start``."""
+        return self.specs.assign_windows(self.arrivals)
+
+    def with_timing(self, windowed: DataFrame) -> DataFrame:
+        """Add to windowed arrivals their milestones and the flags ``on_time`` and ``kept``."""
+        flags = {
+            "on_time": _arrives_before("closed_at_ms", "closed_by"),
+            "kept": _arrives_before("expired_at_ms", "expired_by"),
+        }
+        return self.milestones.join_to(windowed, spread_by="event_id").withColumns(flags)
+
     def timed_arrivals(self) -> DataFrame:
-        """Every arrival under every spec, with its window and flags ``on_time`` and ``kept``."""
-        windowed = self.specs.assign_windows(self.arrivals)
-        return self.milestones.join_to(windowed, spread_by="position").withColumns(
-            {"on_time": _comes_before("closer"), "kept": _comes_before("expirer")}
-        )
+        """Every arrival under every spec, `with_timing`."""
+        return self.with_timing(self.windowed_arrivals())
 
     def tallies(self) -> DataFrame:
         """One row per spec, team and window with events.
@@ -108,6 +106,13 @@ class History:
         return self.timed_arrivals().groupBy(*TEAM_WINDOW_KEY).agg(*sums)
 
 
+def _arrives_before(milestone_ms: str, milestone_id: str) -> Column:
+    """Whether the row comes before the milestone in the order of arrival, or there is none."""
+    arrival_ms, limit_ms = F.col("arrival_ms"), F.col(milestone_ms)
+    wins_tie = (arrival_ms == limit_ms) & (F.col("event_id") < F.col(milestone_id))
+    return limit_ms.isNull() | (arrival_ms < limit_ms) | wins_tie
+
+
 def _span_start(specs: SpecSet) -> Column:
     """The latest time, at or before ``ts_ms``, at which some window closes or expires.
 
@@ -141,12 +146,22 @@ def _milestones(spans: Materialized, specs: SpecSet) -> Summary:
     # At equal times "span" sorts last, so a span at the limit itself is not beyond it.
     order, running = ["latest_first", "role", *windows.columns], {"first": MIN}
     if is_small:
-        lined_up = cumulate_in_tasks(marks.coalesce(1), [], order, running)
+        lined_up = cumulate_in_tasks(marks.coalesce(1), order, running)
     else:
-        lined_up = cumulate(marks, [], order, running)
-    answers = [
-        F.min(F.when(F.col("role") == role, F.col("first_before"))).alias(role)
-        for role in ("closer", "expirer")
-    ]
-    found = lined_up.where(F.col("role") != "span").groupBy(*windows.columns).agg(*answers)
+        lined_up = cumulate(marks, order, running)
+
+    def of(role: str, field: str) -> Column:
+        return F.min(F.when(F.col("role") == role, F.col(f"first_before.{field}")))
+
+    found = (
+        lined_up.where(F.col("role") != "span")
+        .groupBy(*windows.columns)
+        .agg(
+            of("closer", "arrival_ms").alias("closed_at_ms"),
+            of("closer", "event_id").alias("closed_by"),
+            of("expirer", "arrival_ms").alias("expired_at_ms"),
+            of("expirer", "event_id").alias("expired_by"),
+            of("expirer", "user_id").alias("expired_by_user"),
+        )
+    )
     return Summary(found, WINDOW_KEY, max_windows, (spans.metrics["weight"] or 0) * len(specs))

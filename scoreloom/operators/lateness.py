@@ -6,13 +6,15 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import add_capped, difference, number, subtract_capped
+from scoreloom.functions.numbers import add_capped, difference, number, subtract_capped, sum_where
+from scoreloom.functions.structs import record
 from scoreloom.functions.time import window_end, window_start
 from scoreloom.operators.history import TEAM_WINDOW_KEY, History
 from scoreloom.operators.ordered import MAX, cumulate
 from scoreloom.operators.search import with_count_below
 from scoreloom.operators.totals import FirstEvent, total_scores
 from scoreloom.pane_spec import PaneSpec
+from scoreloom.schema import ARRIVAL_ORDER, SCORE_FIELDS
 
 
 def watermarks(events: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def watermarks(events: DataFrame) -> DataFrame:
     The watermark is one millisecond short of the largest event time among earlier deliveries.
     Exact copies of a delivery make one row.
     """
-    deliveries = cumulate(events, [], ["arrival_ms", "event_id"], {"ts_ms": MAX})
+    deliveries = cumulate(events, [*ARRIVAL_ORDER, "ts_ms"], {"ts_ms": MAX})
     return deliveries.select(
         "event_id",
         "arrival_ms",
@@ -35,20 +37,13 @@ def event_timings(history: History) -> DataFrame:
     """Every event with its window and its ``timing``: ON_TIME, LATE or DROPPED."""
     timing = F.when(F.col("on_time"), "ON_TIME").when(F.col("kept"), "LATE").otherwise("DROPPED")
     return history.timed_arrivals().select(
-        "position.event_id",
-        "position.arrival_ms",
-        "user_id",
-        "team_id",
-        "score",
-        "ts_ms",
-        "window_start",
-        timing.alias("timing"),
+        "event_id", "arrival_ms", *SCORE_FIELDS, "window_start", timing.alias("timing")
     )
 
 
 def final_scores(history: History) -> DataFrame:
     """The total of the kept events per spec, team and window, with the first of them to arrive."""
-    first = FirstEvent(order=("position",), carry=("user_id", "ts_ms"))
+    first = FirstEvent(order=ARRIVAL_ORDER, carry=("user_id", "ts_ms"))
     totals = total_scores(history.timed_arrivals().where("kept"), *TEAM_WINDOW_KEY, first=first)
     return totals.select(
         "spec_no",
@@ -82,10 +77,10 @@ def close_times(history: History) -> DataFrame:
     return history.milestones.frame.select(
         "window_start",
         window_end("window_start", history.specs.window_ms).alias("window_end"),
-        F.col("closer.position.arrival_ms").alias("closed_at_ms"),
-        F.col("closer.position.event_id").alias("closed_by"),
-        F.col("expirer.position.arrival_ms").alias("expired_at_ms"),
-        F.col("expirer.position.event_id").alias("expired_by"),
+        "closed_at_ms",
+        "closed_by",
+        "expired_at_ms",
+        "expired_by",
     )
 
 
@@ -96,7 +91,7 @@ def premature_losses(history: History) -> DataFrame:
     """
     specs = history.specs
     deadline = add_capped(window_end("window_start", specs.window_ms), specs.lateness_ms)
-    in_time = F.col("position.arrival_ms") < deadline
+    in_time = F.col("arrival_ms") < deadline
     return (
         history.timed_arrivals()
         .where(in_time & ~F.col("kept"))
@@ -104,8 +99,8 @@ def premature_losses(history: History) -> DataFrame:
         .agg(
             F.sum("events").alias("lost_events"),
             F.sum("score").alias("lost_score"),
-            F.min("expirer.user_id").alias("culprit_user_id"),
-            F.min("expirer.position.arrival_ms").alias("expired_at_ms"),
+            F.min("expired_by_user").alias("culprit_user_id"),
+            F.min("expired_at_ms").alias("expired_at_ms"),
         )
     )
 
@@ -133,45 +128,47 @@ def losses_by_lateness(events: DataFrame, window_ms: int, choices_ms: Sequence[i
     """What each choice of allowed lateness would keep and drop.
 
     An event that one choice drops is dropped by all smaller ones too. So each event is looked
-    at once, to count the choices that drop it, and the report is a running sum over that count.
+    at once, to count the choices that drop it, and the report is made from a histogram of that.
     """
     choices = sorted(set(choices_ms))
     graded = _with_dropping_choices(events, window_ms, choices)
     groups = total_scores(graded, "team_id", "window_start", "dropped_by")
     worst = F.max("dropped_by").over(Window.partitionBy("team_id", "window_start"))
-    every_count = events.sparkSession.range(len(choices) + 1).toDF("dropped_by")
+    # One empty bar gives every choice its row even if there are no events.
+    empty_bar = events.sparkSession.range(1, numPartitions=1).toDF("dropped_by")
     histogram = (
         groups.withColumn("windows", (F.col("dropped_by") == worst).cast("int"))
-        .unionByName(every_count, allowMissingColumns=True)
+        .unionByName(empty_bar, allowMissingColumns=True)
         .groupBy("dropped_by")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("events", "score", "windows")))
     )
-    # The histogram has one row per choice, so it may be windowed as a whole.
-    kept = Window.orderBy("dropped_by")
-    dropped = Window.orderBy(F.desc("dropped_by")).rowsBetween(Window.unboundedPreceding, -1)
-    choice = F.get(F.array(*map(number, choices)), F.col("dropped_by").cast("int"))
-    return histogram.select(
-        choice.alias("lateness_ms"),
-        F.sum("events").over(kept).alias("kept_events"),
-        F.sum("events").over(dropped).alias("dropped_events"),
-        F.sum("score").over(dropped).alias("dropped_score"),
-        F.sum("windows").over(dropped).alias("affected_windows"),
-    ).where(F.col("lateness_ms").isNotNull())
+    each_choice = F.posexplode(F.array(*map(number, choices))).alias("choice_no", "lateness_ms")
+    is_dropped = F.col("choice_no") < F.col("dropped_by")
+    return (
+        histogram.select("*", each_choice)
+        .groupBy("lateness_ms")
+        .agg(
+            sum_where(~is_dropped, "events").alias("kept_events"),
+            sum_where(is_dropped, "events").alias("dropped_events"),
+            sum_where(is_dropped, "score").alias("dropped_score"),
+            sum_where(is_dropped, "windows").alias("affected_windows"),
+        )
+    )
 
 
 def _with_dropping_choices(events: DataFrame, window_ms: int, choices: list[int]) -> DataFrame:
     """The arrivals with ``dropped_by``: how many of their window's expirers came before them."""
     history = History.of_events(events, *(PaneSpec(window_ms, lateness_ms=ms) for ms in choices))
     milestones = history.milestones
+    expirer = record(arrival_ms="expired_at_ms", event_id="expired_by")
+    expirers = F.collect_list(F.when(F.isnotnull("expired_at_ms"), expirer))
     per_window = milestones.frame.groupBy("window_start").agg(
-        F.sort_array(F.collect_list("expirer.position")).alias("expirers"),
-        F.max("weight").alias("weight"),
+        F.sort_array(expirers).alias("expirers"), F.max("weight").alias("weight")
     )
     # The bound of one row per window and choice also covers the arrays that now hold them.
     total_weight = milestones.total_weight // len(choices)
     ladder = replace(milestones, frame=per_window, keys=["window_start"], total_weight=total_weight)
     windowed = history.arrivals.withColumn("window_start", window_start("ts_ms", window_ms))
-    joined = ladder.join_to(windowed, spread_by="position")
-    return with_count_below(
-        joined, "dropped_by", F.col("position"), F.col("expirers"), len(choices)
-    )
+    joined = ladder.join_to(windowed, spread_by="event_id")
+    place = F.struct(*ARRIVAL_ORDER)
+    return with_count_below(joined, "dropped_by", place, F.col("expirers"), len(choices))

@@ -13,7 +13,7 @@ from scoreloom.storage.scratch import Materialized, materialize
 def rank_users(events: DataFrame) -> DataFrame:
     """Every user's all-time total, place, and gap to the next higher total. Ties share a place."""
     totals = materialize(total_scores(events, "user_id").drop("events"))
-    ranked = with_place(totals.frame, [], "score", row_count=totals.rows)
+    ranked = with_place(totals.frame, "score", row_count=totals.rows)
     gap = F.col("next_higher") - F.col("score")
     return ranked.select("user_id", "score", "place", gap.alias("points_behind"))
 
@@ -31,8 +31,8 @@ def member_contributions(events: DataFrame) -> DataFrame:
     per_team = members.frame.groupBy("team_id").agg(
         F.sum("score").alias("team_score"), F.count("*").alias("weight")
     )
-    teams, _ = summarize(per_team, ["team_id"])
-    ranked = with_place(members.frame, ["team_id"], "score", row_count=members.rows)
+    teams = summarize(per_team, ["team_id"])
+    ranked = with_place(members.frame, "score", by="team_id", row_count=members.rows)
     share = F.try_divide("score", "team_score").alias("score_share")
     return teams.join_to(ranked, spread_by="user_id").select(
         "team_id", "user_id", "score", "team_score", share, "place"
@@ -64,17 +64,17 @@ def standings(events: DataFrame, window_ms: int) -> DataFrame:
     weighed = windows.frame.select("window_no", "window_start", F.col("so_far").alias("weight"))
     by_number = Summary(weighed, ["window_no"], windows.rows, windows.metrics["listed"] or 0)
     listed = materialize(by_number.join_to(carried, spread_by="team_id").drop("window_no"))
-    ranked = with_place(listed.frame, ["window_start"], "total_score", row_count=listed.rows)
+    ranked = with_place(listed.frame, "total_score", by="window_start", row_count=listed.rows)
     return ranked.select("window_start", "team_id", "window_score", "total_score", "place")
 
 
 def _numbered_windows(played: DataFrame) -> Materialized:
     """Each window's number from 0, its ``weight`` in teams, and the weight ``so_far``."""
     windows = played.groupBy("window_start").agg(F.count("*").alias("weight"), F.lit(1).alias("n"))
-    numbered = cumulate(windows, [], ["window_start"], {"n": SUM, "weight": SUM}).select(
+    numbered = cumulate(windows, ["window_start", "weight"], {"n": SUM, "weight": SUM}).select(
         "window_start",
         F.zeroifnull("n_before").alias("window_no"),
         "weight",
-        (F.zeroifnull("weight_before") + F.col("weight")).alias("so_far"),
+        F.col("weight_so_far").alias("so_far"),
     )
     return materialize(numbered, listed=F.sum("so_far"))

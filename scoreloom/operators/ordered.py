@@ -1,27 +1,16 @@
 """Running aggregates and ranks over groups of any size, up to a whole table.
 
-A window function sorts each group in one task. Here the rows are instead cut into blocks at
-sampled split points of ``(group, order)``. Every block is windowed by itself and then corrected
-by the aggregate of the blocks before it. The sample only decides where the cuts fall, never the
-result. Since it follows the data, a hot group or a hot stretch of time gets more cuts, and rows
-that tie on a split point form a block of their own that needs no sorting at all.
+A window function sorts each group in one task. Here a hot group is cut into `Blocks` instead.
+Every block is windowed by itself and then corrected by the aggregate of the blocks before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from scoreloom.functions.numbers import quotient
-from scoreloom.operators.search import with_count_below
-from scoreloom.session import min_block_rows, shuffle_partitions
-
-_BLOCKS_PER_PARTITION = 16
-_MAX_BLOCKS = 100_000
+from scoreloom.operators.blocks import BLOCK, Blocks
 
 
 @dataclass(frozen=True)
@@ -36,156 +25,84 @@ SUM = Running(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 MIN = Running(F.min, F.least)
 MAX = Running(F.max, F.greatest)
 
+Aggregates = Mapping[str, Running]
 
-class _Blocks:
-    """Split points of ``(by, order)``. Odd blocks are the points, even ones lie between them."""
-
-    def __init__(
-        self, layout: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int | None
-    ) -> None:
-        spark = layout.sparkSession
-        self._by, self._key = list(by), F.struct(*by, *order)
-        row_count = layout.count() if row_count is None else row_count
-        wanted = min(
-            row_count // min_block_rows(spark),
-            _BLOCKS_PER_PARTITION * shuffle_partitions(spark),
-            _MAX_BLOCKS,
-        )
-        self.splits = 0
-        if wanted:
-            keys = layout.select(*by, *order)
-            points = F.sort_array(F.collect_set(self._key))
-            sample = keys.sample(wanted / row_count, seed=0)
-            self.splits, text = sample.select(F.size(points), F.to_json(points)).first()
-            self._points = F.from_json(F.lit(text), ArrayType(keys.schema))
-
-    @property
-    def on_split(self) -> Column:
-        return F.col("_block").bitwiseAND(1) == 1
-
-    @property
-    def split_point(self) -> Column:
-        return F.get(self._points, quotient("_block", 2).cast("int"))
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``_block``, and ``_cut`` to say whether the row's group holds a split point."""
-        rows = with_count_below(rows, "_block", self._key, self._points, self.splits)
-        below, above = (F.get(self._points, F.col("_block") + side) for side in (-1, 0))
-        block = 2 * F.col("_block") + above.eqNullSafe(self._key).cast("int")
-        cut = self._in_group(below) | self._in_group(above)
-        return rows.withColumns({"_block": block, "_cut": cut})
-
-    def totals(self, assigned: DataFrame, running: Mapping[str, Running]) -> DataFrame:
-        """Per block of each cut group: every aggregate, and ``_before`` it, that of earlier blocks.
-
-        There are at most three such rows for each split point, whatever the size of the input.
-        """
-        earlier = _rows_before(Window.partitionBy(*self._by).orderBy("_block"))
-        own = [how.aggregate(name).alias(name) for name, how in running.items()]
-        before = {f"{n}_before": how.aggregate(n).over(earlier) for n, how in running.items()}
-        return assigned.where("_cut").groupBy(*self._by, "_block").agg(*own).withColumns(before)
-
-    def carry_in(
-        self, windowed: DataFrame, totals: DataFrame, running: Mapping[str, Running]
-    ) -> DataFrame:
-        """Widen the ``_before`` columns from the row's block to its whole group."""
-        block = F.struct(*self._by, "_block")
-        carry = F.struct(*(F.col(f"{name}_before").alias(name) for name in running))
-        carries = totals.select(block.alias("_block"), carry.alias("_carry"))
-        joined = windowed.withColumn("_block", block).join(F.broadcast(carries), "_block", "left")
-        widened = {
-            f"{name}_before": how.combine(F.col("_carry")[name], F.col(f"{name}_before"))
-            for name, how in running.items()
-        }
-        return joined.withColumns(widened)
-
-    def _in_group(self, point: Column) -> Column:
-        same = (point[name].eqNullSafe(F.col(name)) for name in self._by)
-        return reduce(and_, same, point.isNotNull())
-
-
-def _rows_before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+_SUFFIXES = ("before", "so_far")
 
 
 def cumulate(
     rows: DataFrame,
-    by: Sequence[str],
     order: Sequence[str],
-    running: Mapping[str, Running],
+    running: Aggregates,
     *,
+    by: str | None = None,
     layout: DataFrame | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
-    """One row per distinct ``(by, order)``, with running aggregates, in a single shuffle.
+    """One row per distinct ``(by, order)``, with running aggregates. Rows are shuffled once.
 
-    For each column named in ``running``, the result has its aggregate over the rows at that
-    place, and ``<name>_before``, its aggregate over all earlier rows of the group (null if none).
+    For each column named in ``running``, the result has ``<name>_before``, its aggregate over
+    all earlier rows of the group (null if there are none), and ``<name>_so_far``, which also
+    takes in the rows at that very place.
 
     Args:
         layout: A frame that is cheaper to scan than ``rows`` and whose keys are spread alike.
         row_count: The number of rows in the layout, or a bound on it, if already known.
     """
-    blocks = _Blocks(rows if layout is None else layout, by, order, row_count)
-    rows = rows.select(*by, *order, *running)
-    columns = [*rows.columns, *(f"{name}_before" for name in running)]
-    if not blocks.splits:
-        return cumulate_in_tasks(rows, by, order, running).select(*columns)
+    group = [by] if by else []
+    blocks = Blocks.sampled(rows if layout is None else layout, by, order, row_count)
+    if blocks is None:
+        return cumulate_in_tasks(rows, order, running, group)
 
     assigned = blocks.assign(rows)
-    totals = blocks.totals(assigned, running)
-    at_splits = totals.where(blocks.on_split).withColumns(
-        {name: blocks.split_point[name] for name in order}
-    )
-    within = cumulate_in_tasks(assigned.where(~blocks.on_split), [*by, "_block"], order, running)
-    between_splits = blocks.carry_in(within, totals, running)
-    return between_splits.select(*columns).unionByName(at_splits.select(*columns))
+    totals = _block_totals(assigned.where(blocks.is_cut), group, running)
+    within = cumulate_in_tasks(assigned.where(~blocks.on_split), order, running, [BLOCK, *group])
+    between_splits = _carry_in(within, totals, running, _SUFFIXES)
+    places = {name: blocks.split_point[name] for name in order}
+    at_splits = totals.where(blocks.on_split).withColumns(places)
+    return between_splits.unionByName(at_splits).drop(BLOCK)
 
 
 def cumulate_in_tasks(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+    rows: DataFrame, order: Sequence[str], running: Aggregates, group: Sequence[str] = ()
 ) -> DataFrame:
     """`cumulate` for groups that are known to be small enough for one task each."""
-    window = Window.partitionBy(*by).orderBy(*order)
-    ties = window.rangeBetween(Window.currentRow, Window.currentRow)
-    columns = {"_leads": F.row_number().over(window) == F.rank().over(window)}
-    for name, how in running.items():
-        columns[f"{name}_before"] = how.aggregate(name).over(_rows_before(window))
-        columns[name] = how.aggregate(name).over(ties)
-    return rows.withColumns(columns).where("_leads")
+    so_far = Window.partitionBy(*group).orderBy(*order)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    aggregates = [
+        how.aggregate(name).over(frame).alias(f"{name}_{suffix}")
+        for name, how in running.items()
+        for suffix, frame in zip(_SUFFIXES, (before, so_far))
+    ]
+    leads_its_ties = (F.row_number().over(so_far) == F.rank().over(so_far)).alias("_leads")
+    return rows.select(*group, *order, *aggregates, leads_its_ties).where("_leads").drop("_leads")
 
 
 def with_place(
-    rows: DataFrame, by: Sequence[str], score: str, *, row_count: int | None = None
+    rows: DataFrame, score: str, *, by: str | None = None, row_count: int | None = None
 ) -> DataFrame:
     """Rank all rows of each group by a whole-number score, best first.
 
     Adds ``place``, 1 plus the number of rows that score strictly higher, and ``next_higher``,
     the lowest of those scores (null at place 1). ``rows`` is read more than once.
     """
-    columns = rows.columns
+    columns, group = rows.columns, [by] if by else []
     rows = rows.withColumns({"_order": -F.col(score), "_count": F.lit(1), "_low": F.col(score)})
     running = {"_count": SUM, "_low": MIN}
-    blocks = _Blocks(rows, by, ["_order"], row_count)
-    if blocks.splits:
+    blocks = Blocks.sampled(rows, by, ["_order"], row_count)
+    if blocks is None:
+        ranked = _higher_within(rows, group, running)
+    else:
         assigned = blocks.assign(rows)
+        totals = _block_totals(assigned.where(blocks.is_cut), group, running)
         # Rows that tie on a split point share their place, so any number of tasks may hold them.
         salted = assigned.withColumn("_salt", F.when(blocks.on_split, F.hash(*columns)))
-        within = _higher_within(salted, [*by, "_block", "_salt"], running)
-        ranked = blocks.carry_in(within, blocks.totals(assigned, running), running)
-    else:
-        ranked = _higher_within(rows, by, running)
+        within = _higher_within(salted, [BLOCK, *group, "_salt"], running)
+        ranked = _carry_in(within, totals, running, ["before"])
     place = F.zeroifnull("_count_before") + 1
     return ranked.select(*columns, place.alias("place"), F.col("_low_before").alias("next_higher"))
 
 
-def _higher_within(rows: DataFrame, by: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
-    higher = Window.partitionBy(*by).orderBy("_order").rangeBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {f"{name}_before": how.aggregate(name).over(higher) for name, how in running.items()}
-    )
-
-
 def top_entries(rows: DataFrame, by: Sequence[str], entry: str, size: int) -> DataFrame:
     """The ``size`` best rows of each group by ``score``, ties to the smaller entry, with ``place``.
 
@@ -194,3 +111,32 @@ def top_entries(rows: DataFrame, by: Sequence[str], entry: str, size: int) -> Da
     """
     best_first = Window.partitionBy(*by).orderBy(F.desc("score"), entry)
     return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= size)
+
+
+def _higher_within(rows: DataFrame, group: Sequence[str], running: Aggregates) -> DataFrame:
+    best_first = Window.partitionBy(*group).orderBy("_order")
+    higher = best_first.rangeBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {f"{name}_before": how.aggregate(name).over(higher) for name, how in running.items()}
+    )
+
+
+def _block_totals(cut_rows: DataFrame, group: Sequence[str], running: Aggregates) -> DataFrame:
+    """The running aggregates over whole blocks: two rows per split point, for any input size."""
+    aggregates = [how.aggregate(name).alias(name) for name, how in running.items()]
+    per_block = cut_rows.groupBy(*group, BLOCK).agg(*aggregates)
+    return cumulate_in_tasks(per_block, [BLOCK], running, group)
+
+
+def _carry_in(
+    windowed: DataFrame, totals: DataFrame, running: Aggregates, suffixes: Sequence[str]
+) -> DataFrame:
+    """Widen running aggregates from the row's block to its whole group."""
+    carry = F.struct(*(F.col(f"{name}_before").alias(name) for name in running)).alias("_carry")
+    joined = windowed.join(F.broadcast(totals.select(BLOCK, carry)), BLOCK, "left")
+    widened = {
+        f"{name}_{suffix}": how.combine(F.col("_carry")[name], F.col(f"{name}_{suffix}"))
+        for name, how in running.items()
+        for suffix in suffixes
+    }
+    return joined.withColumns(widened).drop("_carry")

@@ -25,10 +25,13 @@ def parse_lines(lines: DataFrame, *, strict: bool = True) -> DataFrame:
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
-    """The lines that `parse_lines` does not accept, with ``reason, field_no, message``."""
-    line = F.col("line")
-    faulty = lines.where(~is_valid(line)).withColumn("fault", fault(line))
-    return faulty.select(*lines.columns, "fault.*")
+    """The lines that `parse_lines` does not accept, `with_faults`."""
+    return with_faults(lines.where(~is_valid(F.col("line"))))
+
+
+def with_faults(lines: DataFrame) -> DataFrame:
+    """Add ``reason, field_no, message``, which are null for a valid line."""
+    return lines.withColumn("fault", fault(F.col("line"))).select(*lines.columns, "fault.*")
 
 
 def complete_events(events: DataFrame) -> DataFrame:

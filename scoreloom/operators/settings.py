@@ -1,9 +1,10 @@
-"""Run an operator under every row of a table of trigger settings."""
+"""Trigger settings typed in by operators, and how to run an operator under all of them."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +20,39 @@ _DEFAULTS = {"window_ms": 0, "early_ms": 0, "late_ms": 0, "lateness_ms": 0, "acc
 _SETTINGS_PER_PASS = 32
 
 
-def accepted_settings(settings: DataFrame) -> Iterator[tuple[int, PaneSpec]]:
-    """``(setting_id, spec)`` for each valid setting. Rejected ones are logged with the reason.
+@dataclass(frozen=True)
+class TriggerSettings:
+    """Validated settings by ``setting_id``: the spec of a good one, the fault of a bad one."""
 
-    Settings are configuration, typed in by hand, and become constants of the query plan.
-    """
-    for row in settings.fillna(_DEFAULTS).toLocalIterator():
-        try:
-            spec = PaneSpec(**{name: row[name] for name in _DEFAULTS})
-        except ValueError as reason:
-            logger.warning("trigger setting %d is rejected: %s", row.setting_id, reason)
-        else:
-            yield row.setting_id, spec
+    accepted: dict[int, PaneSpec]
+    rejected: dict[int, str]
+
+    @classmethod
+    def of_table(cls, settings: DataFrame) -> "TriggerSettings":
+        """Apply the defaults, validate each row, and log a warning for every rejected one.
+
+        Settings are configuration, typed in by hand, and become constants of the query plan.
+        """
+        accepted, rejected = {}, {}
+        for row in settings.fillna(_DEFAULTS).toLocalIterator():
+            try:
+                accepted[row.setting_id] = PaneSpec(**{name: row[name] for name in _DEFAULTS})
+            except ValueError as fault:
+                rejected[row.setting_id] = str(fault)
+                logger.warning("trigger setting %d is rejected: %s", row.setting_id, fault)
+        return cls(accepted, rejected)
+
+    @property
+    def accumulating(self) -> dict[int, PaneSpec]:
+        return {setting: spec for setting, spec in self.accepted.items() if spec.accumulating}
 
 
 def per_setting(
-    events: DataFrame, settings: DataFrame, operator: Callable[[History], DataFrame]
+    events: DataFrame, specs: Mapping[int, PaneSpec], operator: Callable[[History], DataFrame]
 ) -> DataFrame:
-    """The operator's rows under all accepted settings, with ``setting_id`` for ``spec_no``.
+    """The operator's rows under all the specs, with their ``setting_id`` for ``spec_no``.
 
-    Settings share their passes over the events, a few dozen at a time.
+    Specs share their passes over the events, a few dozen at a time.
     """
 
     def run(page: dict[int, PaneSpec], source: DataFrame) -> DataFrame:
@@ -46,11 +60,8 @@ def per_setting(
         setting_id = F.get(F.array(*map(number, page)), "spec_no").alias("setting_id")
         return result.select(setting_id, *result.drop("spec_no").columns)
 
-    accepted = accepted_settings(settings)
-    results = []
-    while page := dict(islice(accepted, _SETTINGS_PER_PASS)):
-        results.append(run(page, events))
-    if not results:
+    if not specs:
         # Any spec gives the columns of the empty result.
         return run({0: FRESH_HOURLY}, events.limit(0)).limit(0)
-    return reduce(DataFrame.unionByName, results)
+    pages = map(dict, batched(specs.items(), _SETTINGS_PER_PASS))
+    return reduce(DataFrame.unionByName, [run(page, events) for page in pages])

@@ -12,8 +12,9 @@ from scoreloom.operators.totals import at_each_grain, total_scores
 
 # A quantile is off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 5_000
-# 2**14 registers give a distinct count a standard error of about 0.8%.
-_REGISTER_BITS = 14
+# A distinct count keeps the 2**14 smallest hashes. It is exact up to that many players, and
+# beyond has a standard error of about 0.8%.
+_KEPT_HASHES_LOG2 = 14
 
 
 def delay_quantiles(
@@ -43,7 +44,8 @@ def active_players(events: DataFrame, windows_ms: Sequence[int]) -> DataFrame:
     """Events, points and estimated distinct ``players`` per window, at several lengths.
 
     Only the shortest windows look at events. The longer ones, which must be multiples of it,
-    merge their sketches.
+    merge their sketches. A theta sketch depends on the set of players alone, so neither the order
+    of the rows nor their repetition changes an estimate; with ``hll_sketch_agg`` both would.
     """
     finest_ms = min(windows_ms)
     if any(window_ms % finest_ms for window_ms in windows_ms):
@@ -51,15 +53,16 @@ def active_players(events: DataFrame, windows_ms: Sequence[int]) -> DataFrame:
     finest = events.groupBy(window_start("ts_ms", finest_ms).alias("start")).agg(
         F.count("*").alias("events"),
         F.sum("score").alias("score"),
-        F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("players"),
+        F.theta_sketch_agg("user_id", _KEPT_HASHES_LOG2).alias("players"),
     )
+    merged = F.theta_union_agg("players", _KEPT_HASHES_LOG2)
     return (
         at_each_grain(finest, "start", windows_ms)
         .groupBy("window_ms", "window_start")
         .agg(
             F.sum("events").alias("events"),
             F.sum("score").alias("score"),
-            F.hll_sketch_estimate(F.hll_union_agg("players")).alias("players"),
+            F.theta_sketch_estimate(merged).alias("players"),
         )
     )
 

@@ -4,8 +4,9 @@ This is the scalable form of an aggregate over ``Window.partitionBy(key)``, whic
 rows of a hot key to one task.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import DataType, StructType
 
 from scoreloom.functions.numbers import quotient
 from scoreloom.session import max_broadcast_bytes, shuffle_partitions
-from scoreloom.storage.scratch import Materialized, materialize
+from scoreloom.storage.scratch import materialize
 
 _SHARES_PER_PARTITION = 8
 
@@ -26,6 +27,7 @@ class Summary:
         max_rows: An upper bound on the rows of ``frame``.
         total_weight: An upper bound on the sum of ``weight``.
         extra_bytes: An upper bound on the bytes in all strings and arrays of ``frame``.
+        metrics: Any aggregates over ``frame`` that `summarize` was asked to take.
     """
 
     frame: DataFrame
@@ -33,6 +35,7 @@ class Summary:
     max_rows: int
     total_weight: int
     extra_bytes: int = 0
+    metrics: Mapping[str, Any] = field(default_factory=dict)
 
     def join_to(self, rows: DataFrame, *, spread_by: str) -> DataFrame:
         """Inner join on the keys: by broadcast if the summary is small, else by salted shuffle.
@@ -67,15 +70,13 @@ class Summary:
         return joined.drop("weight", "_salt", "_salts")
 
 
-def summarize(
-    frame: DataFrame, keys: Sequence[str], **metrics: Column
-) -> tuple[Summary, Materialized]:
+def summarize(frame: DataFrame, keys: Sequence[str], **metrics: Column) -> Summary:
     """Store a per-key aggregate that has a ``weight`` column, and measure it on the way."""
     texts = [F.octet_length(name) for name, kind in frame.dtypes if kind == "string"]
     text_bytes = F.sum(sum(map(F.zeroifnull, texts), F.lit(0)))
     stored = materialize(frame, weight=F.sum("weight"), text_bytes=text_bytes, **metrics)
     weight, extra_bytes = stored.metrics["weight"] or 0, stored.metrics["text_bytes"] or 0
-    return Summary(stored.frame, keys, stored.rows, weight, extra_bytes), stored
+    return Summary(stored.frame, keys, stored.rows, weight, extra_bytes, stored.metrics)
 
 
 def _fixed_bytes(kind: DataType) -> int:

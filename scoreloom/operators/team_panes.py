@@ -1,14 +1,15 @@
 """The early, on-time and late panes of team windows, rebuilt from a `History`.
 
-A team's panes in one window are numbered in firing order; that number is the pane's *slot*::
+A team's window runs two timers, one while it is open and one after it has closed::
 
-    first arrival         closer's arrival               expirer's arrival
-         |---- 1 ---- 2 --------| 3 -------- 4 -------- 5 -----|   6
-             EARLY  EARLY    ON_TIME       LATE       LATE      never fires
+    opened_ms                 on_time_ms                       expired_ms
+        |------ 1 ------ 2 -------0--------- 1 --------- 2 --------|
+              EARLY    EARLY   ON_TIME      LATE        LATE
 
-Which slot first shows an event is plain arithmetic on its arrival time. Events are summed per
-slot before they are shuffled, and a pane is the running sum over the slots. So no pane is ever
-joined to its events, and what is sorted for one team and window is its panes, not its events.
+Which firing first shows an event is plain arithmetic on its arrival time. So events are summed
+per firing before they are shuffled. Such a sum is a *step* of the window's total, and a pane is
+the running sum over the steps. No pane is ever joined to its events, and what is sorted for one
+team and window is its steps, however many events it has.
 """
 
 from dataclasses import dataclass
@@ -37,109 +38,7 @@ PANE_COLUMNS = (
     "score",
 )
 
-_FIRST_FIELDS = {
-    "first_event_id": "position.event_id",
-    "first_user_id": "user_id",
-    "first_score": "score",
-    "first_events": "events",
-    "first_ts_ms": "ts_ms",
-}
-
-
-def _kept_arrivals(history: History) -> DataFrame:
-    """With ``closed_ms`` and ``expired_ms``; a missing milestone comes at the last arrival."""
-    end_of_input = number(history.last_arrival_ms)
-    times = {
-        "closed_ms": F.coalesce("closer.position.arrival_ms", end_of_input),
-        "expired_ms": F.coalesce("expirer.position.arrival_ms", end_of_input),
-    }
-    return history.timed_arrivals().where("kept").withColumns(times)
-
-
-def _schedule(specs: SpecSet) -> dict[str, Column]:
-    """When a team's ON_TIME pane fires, and how many panes fire before and after it."""
-    on_time_ms = F.greatest("opened_ms", "closed_ms")
-    return {
-        "on_time_ms": on_time_ms,
-        "early_panes": firings_before("opened_ms", on_time_ms, specs.early_ms),
-        "late_panes": firings_before(on_time_ms, "expired_ms", specs.late_ms),
-    }
-
-
-def _slot_sums(history: History) -> DataFrame:
-    """``gain`` and ``new_events`` of each slot with events, and the schedule of its window."""
-    specs, arrival_ms = history.specs, F.col("position.arrival_ms")
-    per_team = specs.assign_windows(history.arrivals).groupBy(*TEAM_WINDOW_KEY)
-    openings, _ = summarize(
-        per_team.agg(F.min(arrival_ms).alias("opened_ms"), F.count("*").alias("weight")),
-        TEAM_WINDOW_KEY,
-    )
-    schedule = _schedule(specs)
-    early_slot = firings_before("opened_ms", arrival_ms, specs.early_ms) + 1
-    late_no = firings_before(schedule["on_time_ms"], arrival_ms, specs.late_ms) + 1
-    slot = F.when(F.col("on_time"), early_slot).otherwise(schedule["early_panes"] + 1 + late_no)
-    # With the first arrival known, the id alone picks the first event. Ordering by one number
-    # keeps this a hash aggregation; ordering by a struct would make Spark sort all events.
-    opening_id = F.when(arrival_ms == F.col("opened_ms"), F.col("position.event_id"))
-    return (
-        openings.join_to(_kept_arrivals(history), spread_by="position")
-        .groupBy(*TEAM_WINDOW_KEY, slot.alias("slot"))
-        .agg(
-            F.sum("score").alias("gain"),
-            F.sum("events").alias("new_events"),
-            *(F.min(name).alias(name) for name in ("opened_ms", "closed_ms", "expired_ms")),
-            *(F.min_by(field, opening_id).alias(name) for name, field in _FIRST_FIELDS.items()),
-        )
-        .withColumns(schedule)
-    )
-
-
-def _with_running_totals(slots: DataFrame) -> DataFrame:
-    """Add what the window holds up to each slot, in all and in its ON_TIME pane.
-
-    If a team's first event finds the window closed, it fires the ON_TIME pane by itself.
-    """
-    in_order = Window.partitionBy(*TEAM_WINDOW_KEY).orderBy("slot")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slot, on_time_slot = F.col("slot"), F.col("early_panes") + 1
-    in_time = slot <= on_time_slot
-    running = {
-        **{name: F.first(name) for name in _FIRST_FIELDS},
-        "first_late_slot": F.min(F.when(~in_time, slot)),
-        "kept_score": F.sum("gain"),
-        "kept_events": F.sum("new_events"),
-        "on_time_score": sum_where(in_time, "gain"),
-        "on_time_events": sum_where(in_time, "new_events"),
-        "on_time_gain": sum_where(slot == on_time_slot, "gain"),
-    }
-    windowed = {name: aggregate.over(so_far) for name, aggregate in running.items()}
-
-    opened_late = (F.col("on_time_events") == 0).cast("bigint")
-    moved_score = opened_late * F.col("first_score")
-    moved_events = opened_late * F.col("first_events")
-    is_first = F.equal_null(slot, "first_late_slot").cast("bigint")
-    moved = {
-        "on_time_score": F.col("on_time_score") + moved_score,
-        "on_time_gain": F.col("on_time_gain") + moved_score,
-        "on_time_events": F.col("on_time_events") + moved_events,
-        "gain": F.col("gain") - is_first * moved_score,
-        "new_events": F.col("new_events") - is_first * moved_events,
-    }
-    next_slot = F.lead(slot).over(in_order)
-    return slots.withColumns({**windowed, "next_slot": next_slot}).withColumns(moved)
-
-
-def _on_time_pane() -> dict[str, Column]:
-    """The ON_TIME pane, as a run of one, from the last slot of a team's window."""
-    on_time_slot = F.col("early_panes") + 1
-    return {
-        "pane_no": on_time_slot,
-        "last_pane_no": on_time_slot,
-        "score": F.col("on_time_score"),
-        "events": F.col("on_time_events"),
-        "score_delta": F.col("on_time_gain"),
-        "is_news": F.lit(True),
-    }
+_FIRST_FIELDS = ("event_id", "user_id", "ts_ms")
 
 
 @dataclass(frozen=True)
@@ -150,96 +49,83 @@ class TeamPanes:
     the ``first_user_id`` and ``first_ts_ms`` of the team's first event to arrive in the window.
 
     Attributes:
-        slots: One row per slot with events, with at least the columns of `SLOT_SCHEMA`. The
-            last of a team's window, whose ``next_slot`` is null, sums up the whole window.
+        steps: One row for every ON_TIME pane and for every other firing that has new events, with
+            at least the columns of `STEP_SCHEMA`. A step may lie beyond its timer's last firing.
+            The last of a team's window, whose ``next_index`` is null, sums up the whole window.
     """
 
-    SLOT_SCHEMA: ClassVar[str] = """
-        team_id INT, window_start BIGINT, slot BIGINT, next_slot BIGINT, first_late_slot BIGINT,
-        opened_ms BIGINT, on_time_ms BIGINT, early_panes BIGINT, late_panes BIGINT,
+    STEP_SCHEMA: ClassVar[str] = """
+        team_id INT, window_start BIGINT, is_closed BOOLEAN, pane_index BIGINT, next_index BIGINT,
+        opened_ms BIGINT, on_time_ms BIGINT, expired_ms BIGINT,
         first_event_id BIGINT, first_user_id BIGINT, first_ts_ms BIGINT,
-        gain BIGINT, new_events BIGINT, kept_score BIGINT, kept_events BIGINT,
-        on_time_score BIGINT, on_time_events BIGINT, on_time_gain BIGINT
+        gain BIGINT, score_delta BIGINT, new_events BIGINT, kept_score BIGINT, kept_events BIGINT,
+        on_time_score BIGINT, on_time_events BIGINT
     """
 
-    slots: DataFrame
+    steps: DataFrame
     specs: SpecSet
 
     @classmethod
     def of(cls, history: History) -> "TeamPanes":
-        return cls(_with_running_totals(_slot_sums(history)), history.specs)
+        steps = _with_on_time_steps(_sums_per_firing(history))
+        return cls(_with_running_totals(steps, history.specs), history.specs)
 
     def every(self) -> DataFrame:
         """Every pane that holds events, also if nothing has changed since the one before."""
         runs = self._runs().drop("score_delta")
-        return self._labelled(explode_range(runs, "pane_no", "pane_no", "last_pane_no"))
+        return self._labelled(explode_range(runs, "pane_index", "pane_index", "last_index"))
 
     def changed(self) -> DataFrame:
         """The ON_TIME panes and those with new events, whose sum is ``score_delta``."""
-        return self._labelled(self._runs().where("is_news"))
+        return self._labelled(self._runs().where(_is_on_time() | (F.col("new_events") > 0)))
 
     def without_repeats(self) -> DataFrame:
         """The ON_TIME panes, and of each run of equal periodic panes only the last."""
-        runs = self._runs().drop("score_delta")
-        return self._labelled(runs.withColumn("pane_no", F.col("last_pane_no")))
+        runs, last = self._runs().drop("score_delta"), F.col("last_index")
+        ends = F.array_distinct(F.array(F.when(_is_on_time(), 0).otherwise(last), last))
+        return self._labelled(runs.withColumn("pane_index", F.explode(ends)))
 
     def on_time(self) -> DataFrame:
         """The ON_TIME pane of every team and window."""
-        return self._labelled(self.slots.where(F.isnull("next_slot")).withColumns(_on_time_pane()))
+        return self._labelled(self._runs().where(_is_on_time()))
 
     def unreported(self) -> DataFrame:
-        """Per team and window, the kept events that have fallen behind its last pane."""
-        never_fires = F.col("slot") > F.col("early_panes") + 1 + F.col("late_panes")
-        return self.slots.where(never_fires & (F.col("new_events") > 0)).select(
+        """Per team and window, the kept events that arrived after its last pane."""
+        never_fires = F.col("is_closed") & (F.col("pane_index") > _late_panes(self.specs))
+        return self.steps.where(never_fires & (F.col("new_events") > 0)).select(
             *TEAM_WINDOW_KEY,
             F.col("new_events").alias("unreported_events"),
             F.col("gain").alias("unreported_score"),
         )
 
     def _runs(self) -> DataFrame:
-        """Runs of equal panes that hold events, each from ``pane_no`` to ``last_pane_no``.
+        """The steps that fire, with the ``score`` and ``events`` they show up to ``last_index``.
 
-        Every slot starts a run of periodic panes. The last one of a window also gives the
-        ON_TIME pane, and the LATE panes that repeat it until late events come.
+        Once a discarding window has fired on time it is empty, and silent until late events come.
         """
-        slot, on_time = F.col("slot"), _on_time_pane()
-        on_time_slot = on_time["pane_no"]
-        last_slot, is_late = on_time_slot + F.col("late_panes"), slot > on_time_slot
-        phase_end = F.when(is_late, last_slot).otherwise(F.col("early_panes"))
-        discarded = (is_late & ~self.specs.accumulating).cast("int")
-        periodic = {
-            "pane_no": slot,
-            "last_pane_no": F.least(F.col("next_slot") - 1, phase_end),
-            "score": F.col("kept_score") - discarded * F.col("on_time_score"),
-            "events": F.col("kept_events") - discarded * F.col("on_time_events"),
-            "score_delta": F.col("gain"),
-            "is_news": F.col("new_events") > 0,
-        }
-        repeats = on_time | {
-            "pane_no": on_time_slot + 1,
-            "last_pane_no": F.least(F.col("first_late_slot") - 1, last_slot),
-            "is_news": F.lit(False),
-        }
-        is_last = F.isnull("next_slot")
-        runs = F.array(
-            record(**periodic),
-            F.when(is_last, record(**on_time)),
-            F.when(is_last & self.specs.accumulating, record(**repeats)),
+        index, discarding = F.col("pane_index"), ~self.specs.accumulating
+        last_firing = (
+            F.when(~F.col("is_closed"), _early_panes(self.specs))
+            .when(_is_on_time() & discarding, 0)
+            .otherwise(_late_panes(self.specs))
         )
-        fires = (F.col("pane_no") <= F.col("last_pane_no")) & (F.col("events") > 0)
-        return self.slots.select("*", F.inline(runs)).where(fires)
+        was_reset = F.col("is_closed") & (index > 0) & discarding
+        shown = {"last_index": F.least(F.nullifzero("next_index") - 1, last_firing)}
+        for measure in ("score", "events"):
+            discarded = F.when(was_reset, F.col(f"on_time_{measure}")).otherwise(0)
+            shown[measure] = F.col(f"kept_{measure}") - discarded
+        fires = (index <= F.col("last_index")) & (F.col("events") > 0)
+        return self.steps.withColumns(shown).where(fires)
 
     def _labelled(self, panes: DataFrame) -> DataFrame:
-        early_no = F.col("pane_no")
-        late_no = early_no - F.col("early_panes") - 1
-        is_early = late_no < 0
-        early_ms = F.col("opened_ms") + early_no * self.specs.early_ms
-        later_ms = F.col("on_time_ms") + late_no * self.specs.late_ms
+        index, is_open = F.col("pane_index"), ~F.col("is_closed")
+        early_ms = F.col("opened_ms") + index * self.specs.early_ms
+        later_ms = F.col("on_time_ms") + index * self.specs.late_ms
         return panes.withColumns(
             {
-                "pane_kind": F.when(is_early, EARLY).when(late_no == 0, ON_TIME).otherwise(LATE),
-                "pane_index": F.when(is_early, early_no).otherwise(late_no).cast("int"),
-                "pane_time_ms": F.when(is_early, early_ms).otherwise(later_ms),
+                "pane_kind": F.when(is_open, EARLY).when(_is_on_time(), ON_TIME).otherwise(LATE),
+                "pane_index": index.cast("int"),
+                "pane_time_ms": F.when(is_open, early_ms).otherwise(later_ms),
                 "window_end": window_end("window_start", self.specs.window_ms),
             }
         )
@@ -248,7 +134,7 @@ class TeamPanes:
 def unreported_scores(history: History) -> DataFrame:
     """Per team and expired window, the events that it kept but never showed in a pane."""
     behind = history.milestones.join_to(TeamPanes.of(history).unreported(), spread_by="team_id")
-    return behind.where(F.isnotnull("expirer")).select(
+    return behind.where(F.isnotnull("expired_at_ms")).select(
         "spec_no", "team_id", "window_start", "unreported_events", "unreported_score"
     )
 
@@ -256,22 +142,131 @@ def unreported_scores(history: History) -> DataFrame:
 def count_panes(history: History) -> DataFrame:
     """How many panes of each kind every spec fires.
 
-    Accumulating panes are counted from their schedule alone. A discarding window skips its
-    empty panes, so there the panes themselves are counted.
+    Accumulating panes are counted from their timers alone. A discarding window skips its empty
+    panes, so there the panes themselves are counted.
     """
-    kinds = {"early_panes": EARLY, "on_time_panes": ON_TIME, "late_panes": LATE}
-    if all(spec.accumulating for spec in history.specs):
-        windows = _kept_arrivals(history).groupBy(*TEAM_WINDOW_KEY)
-        counted = windows.agg(
-            F.min("position.arrival_ms").alias("opened_ms"),
-            *(F.min(name).alias(name) for name in ("closed_ms", "expired_ms")),
-        ).withColumns({**_schedule(history.specs), "on_time_panes": F.lit(1)})
+    specs = history.specs
+    if all(spec.accumulating for spec in specs):
+        per_window = history.timed_arrivals().where("kept").groupBy(*TEAM_WINDOW_KEY)
+        windows = per_window.agg(F.min("arrival_ms").alias("opened_ms"), *_milestone_times())
+        rows = windows.withColumns(_timer_ends(history))
+        counts = [_early_panes(specs), F.lit(1), _late_panes(specs)]
     else:
-        ones = {name: (F.col("pane_kind") == kind).cast("int") for name, kind in kinds.items()}
-        counted = TeamPanes.of(history).every().withColumns(ones)
-    every_spec = history.arrivals.sparkSession.range(len(history.specs)).toDF("spec_no")
+        rows = TeamPanes.of(history).every()
+        counts = [(F.col("pane_kind") == kind).cast("int") for kind in (EARLY, ON_TIME, LATE)]
+    names = ("early_panes", "on_time_panes", "late_panes")
+    every_spec = rows.sparkSession.range(len(specs), numPartitions=1).toDF("spec_no")
     return (
-        counted.unionByName(every_spec, allowMissingColumns=True)
+        rows.withColumns(dict(zip(names, counts)))
+        .unionByName(every_spec, allowMissingColumns=True)
         .groupBy(F.col("spec_no").cast("int").alias("spec_no"))
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in kinds))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
+    )
+
+
+def _is_on_time() -> Column:
+    return F.col("pane_index") == 0
+
+
+def _early_panes(specs: SpecSet) -> Column:
+    return firings_before("opened_ms", "on_time_ms", specs.early_ms)
+
+
+def _late_panes(specs: SpecSet) -> Column:
+    return firings_before("on_time_ms", "expired_ms", specs.late_ms)
+
+
+def _milestone_times() -> list[Column]:
+    """Aggregates that carry a window's milestone times, which all of its rows share."""
+    return [F.min(name).alias(name) for name in ("closed_at_ms", "expired_at_ms")]
+
+
+def _timer_ends(history: History) -> dict[str, Column]:
+    """When a team's two timers stop. A missing milestone comes at the last arrival."""
+    end_of_input = number(history.last_arrival_ms)
+    return {
+        "on_time_ms": F.greatest("opened_ms", F.coalesce("closed_at_ms", end_of_input)),
+        "expired_ms": F.coalesce("expired_at_ms", end_of_input),
+    }
+
+
+def _sums_per_firing(history: History) -> DataFrame:
+    """The ``gain`` and ``new_events`` that each firing of each team's timers would bring.
+
+    The sum that holds the team's first event has that event's fields as ``first_<field>``.
+    """
+    specs, windowed = history.specs, history.windowed_arrivals()
+    per_window = windowed.groupBy(*TEAM_WINDOW_KEY)
+    openings = summarize(
+        per_window.agg(F.min("arrival_ms").alias("opened_ms"), F.count("*").alias("weight")),
+        TEAM_WINDOW_KEY,
+    )
+    kept = history.with_timing(openings.join_to(windowed, spread_by="event_id")).where("kept")
+
+    timer_ends, is_closed = _timer_ends(history), ~F.col("on_time")
+    early_missed = firings_before("opened_ms", "arrival_ms", specs.early_ms)
+    late_missed = firings_before(timer_ends["on_time_ms"], "arrival_ms", specs.late_ms)
+    index = F.when(is_closed, late_missed).otherwise(early_missed) + 1
+    # With the first arrival known, the id alone picks the first event. Ordering by one number
+    # keeps this a hash aggregation; ordering by a struct would make Spark sort all events.
+    opening_id = F.when(F.col("arrival_ms") == F.col("opened_ms"), F.col("event_id"))
+    first_fields = (*_FIRST_FIELDS, "score", "events")
+    return (
+        kept.groupBy(*TEAM_WINDOW_KEY, is_closed.alias("is_closed"), index.alias("pane_index"))
+        .agg(
+            F.sum("score").alias("gain"),
+            F.sum("events").alias("new_events"),
+            F.min("opened_ms").alias("opened_ms"),
+            *_milestone_times(),
+            *(F.min_by(field, opening_id).alias(f"first_{field}") for field in first_fields),
+        )
+        .withColumns(timer_ends)
+    )
+
+
+def _with_on_time_steps(sums: DataFrame) -> DataFrame:
+    """Give every team's window the step of its ON_TIME pane.
+
+    That step brings nothing new, unless the team's first event found the window closed. Then one
+    copy of that event fires the pane by itself, and so moves to this step.
+    """
+    has_first = F.isnotnull("first_event_id")
+    opened_late = has_first & F.col("is_closed")
+    lone_score = F.when(opened_late, F.col("first_score")).otherwise(0)
+    lone_events = F.when(opened_late, F.col("first_events")).otherwise(0)
+    own_step = {
+        "is_closed": F.col("is_closed"),
+        "pane_index": F.col("pane_index"),
+        "gain": F.col("gain") - lone_score,
+        "new_events": F.col("new_events") - lone_events,
+    }
+    own = record(**own_step)
+    on_time = record(
+        is_closed=F.lit(True), pane_index=F.lit(0), gain=lone_score, new_events=lone_events
+    )
+    steps = F.when(has_first, F.array(own, on_time)).otherwise(F.array(own))
+    return sums.select(*(name for name in sums.columns if name not in own_step), F.inline(steps))
+
+
+def _with_running_totals(steps: DataFrame, specs: SpecSet) -> DataFrame:
+    """Add what the window holds up to each step, in all and in its ON_TIME pane."""
+    in_order = Window.partitionBy(*TEAM_WINDOW_KEY).orderBy("is_closed", "pane_index")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_on_time = ~F.col("is_closed") | _is_on_time()
+    running = {
+        **{f"first_{field}": F.first(f"first_{field}") for field in _FIRST_FIELDS},
+        "kept_score": F.sum("gain"),
+        "kept_events": F.sum("new_events"),
+        "on_time_score": sum_where(in_on_time, "gain"),
+        "on_time_events": sum_where(in_on_time, "new_events"),
+    }
+    # What came after the last EARLY pane is news in the ON_TIME pane.
+    missed_early = F.col("is_closed") | (F.col("pane_index") > _early_panes(specs))
+    on_time_news = sum_where(missed_early, "gain").over(so_far)
+    return steps.withColumns(
+        {
+            **{name: aggregate.over(so_far) for name, aggregate in running.items()},
+            "score_delta": F.when(_is_on_time(), on_time_news).otherwise(F.col("gain")),
+            "next_index": F.lead("pane_index").over(in_order),
+        }
     )

@@ -16,6 +16,7 @@ from scoreloom.operators.ordered import SUM, cumulate, top_entries
 from scoreloom.operators.ranges import explode_range
 from scoreloom.operators.summaries import summarize
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS
+from scoreloom.schema import ARRIVAL_ORDER
 
 
 def _in_firing_order() -> WindowSpec:
@@ -43,7 +44,7 @@ class UserPanes:
             F.max("arrival_ms").alias("last_ms"),
             F.count("*").alias("weight"),
         )
-        users, stored = summarize(per_user, ["user_id"], last_ms=F.max("last_ms"))
+        users = summarize(per_user, ["user_id"], last_ms=F.max("last_ms"))
         pane_index = firings_before("opened_ms", "arrival_ms", period_ms) + 1
         changes = (
             users.join_to(events, spread_by="arrival_ms")
@@ -52,7 +53,7 @@ class UserPanes:
             .withColumn("score", F.sum("score_delta").over(_in_firing_order()))
             .withColumn("next_index", F.lead("pane_index").over(_in_firing_order()))
         )
-        return cls(changes, period_ms, stored.metrics["last_ms"])
+        return cls(changes, period_ms, users.metrics["last_ms"])
 
     def every(self) -> DataFrame:
         """Every pane that fires up to the last arrival, changed or not."""
@@ -106,11 +107,10 @@ class UserPanes:
 
 def running_totals(events: DataFrame) -> DataFrame:
     """Each user's total after every delivery; exact copies of a delivery make one entry."""
-    ledger = cumulate(events, ["user_id"], ["arrival_ms", "event_id"], {"score": SUM})
-    return ledger.select(
+    return cumulate(events, ARRIVAL_ORDER, {"score": SUM}, by="user_id").select(
         "event_id",
         "arrival_ms",
         "user_id",
-        F.col("score").alias("score_delta"),
-        (F.zeroifnull("score_before") + F.col("score")).alias("running_score"),
+        (F.col("score_so_far") - F.zeroifnull("score_before")).alias("score_delta"),
+        F.col("score_so_far").alias("running_score"),
     )

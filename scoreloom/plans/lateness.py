@@ -8,7 +8,7 @@ from scoreloom.functions.numbers import quotient
 from scoreloom.operators import lateness
 from scoreloom.operators.capacity import state_sizes
 from scoreloom.operators.history import History
-from scoreloom.operators.settings import per_setting
+from scoreloom.operators.settings import TriggerSettings, per_setting
 from scoreloom.pane_spec import FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
 from scoreloom.sources.tables import read_events, read_table
 from scoreloom.storage.files import write_table
@@ -50,8 +50,8 @@ def team_scores_no_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_scores_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final team totals under every valid trigger setting; rejected settings are logged."""
-    settings = read_table(spark, data_dir, "trigger_settings")
-    totals = per_setting(read_events(spark, data_dir), settings, lateness.final_scores)
+    settings = TriggerSettings.of_table(read_table(spark, data_dir, "trigger_settings"))
+    totals = per_setting(read_events(spark, data_dir), settings.accepted, lateness.final_scores)
     return totals.select("setting_id", "team_id", "window_start", "score", "events")
 
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.history import History
-from scoreloom.operators.settings import per_setting
+from scoreloom.operators.settings import TriggerSettings, per_setting
 from scoreloom.operators.team_panes import PANE_COLUMNS, TeamPanes, count_panes, unreported_scores
 from scoreloom.operators.user_panes import UserPanes, running_totals
 from scoreloom.pane_spec import FRESH_HOURLY, PaneSpec
@@ -43,15 +43,16 @@ def team_panes_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An unset duration is 0, a period of 0 fires nothing, and an unset mode is discarding.
     """
-    events, settings = read_events(spark, data_dir), read_table(spark, data_dir, "trigger_settings")
-    panes = per_setting(events, settings, lambda history: TeamPanes.of(history).every())
+    settings = TriggerSettings.of_table(read_table(spark, data_dir, "trigger_settings"))
+    events = read_events(spark, data_dir)
+    panes = per_setting(events, settings.accepted, lambda history: TeamPanes.of(history).every())
     return panes.select("setting_id", *PANE_COLUMNS)
 
 
 def pane_counts_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many panes of each kind every valid accumulating setting would emit."""
-    settings = read_table(spark, data_dir, "trigger_settings").where("accumulating")
-    return per_setting(read_events(spark, data_dir), settings, count_panes)
+    settings = TriggerSettings.of_table(read_table(spark, data_dir, "trigger_settings"))
+    return per_setting(read_events(spark, data_dir), settings.accumulating, count_panes)
 
 
 def all_time_user_panes(spark: SparkSession, data_dir: str) -> DataFrame:

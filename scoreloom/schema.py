@@ -1,6 +1,8 @@
 """The fixed schemas of the score tables. Nothing is ever inferred from the data."""
 
 SCORE_FIELDS = ("user_id", "team_id", "score", "ts_ms")
+# Rows that are equal in both of these are exact copies of one delivery.
+ARRIVAL_ORDER = ("arrival_ms", "event_id")
 
 TABLE_SCHEMAS = {
     "score_log": "line_id BIGINT, file_name STRING, line STRING",

@@ -20,7 +20,7 @@ from scoreloom.functions.numbers import MIN_LONG, Number, add_capped, number
 from scoreloom.functions.records import printed_team_total
 from scoreloom.functions.structs import record
 from scoreloom.functions.time import window_end, window_last
-from scoreloom.operators.history import History, as_arrivals, position
+from scoreloom.operators.history import History, as_arrivals
 from scoreloom.operators.lateness import final_scores
 from scoreloom.operators.spec_set import SpecSet
 from scoreloom.operators.team_panes import ON_TIME, TeamPanes
@@ -171,7 +171,7 @@ class RecordedTeamPanes(_CarriedWindows):
     A periodic pane is due as soon as any team's event has arrived after its time.
     """
 
-    _STATE_COLUMNS = TeamPanes.SLOT_SCHEMA
+    _STATE_COLUMNS = TeamPanes.STEP_SCHEMA
 
     def __init__(
         self,
@@ -205,13 +205,15 @@ class RecordedTeamPanes(_CarriedWindows):
         remainder and brings back both clocks, as far as its own window can show event time.
         """
         opening = record(
-            position=position("opened_ms", _OPENING_ID),
+            arrival_ms="opened_ms",
+            event_id=number(_OPENING_ID),
             ts_ms="first_ts_ms",
             score="on_time_score",
             events="on_time_events",
         )
         remainder = record(
-            position=position("after.arrival_ms", _REMAINDER_ID),
+            arrival_ms="after.arrival_ms",
+            event_id=number(_REMAINDER_ID),
             ts_ms=F.least("after.high_ms", window_last("window_start", self._spec.window_ms)),
             score=F.col("score") - F.col("on_time_score"),
             events=F.col("events") - F.col("on_time_events"),
@@ -220,7 +222,7 @@ class RecordedTeamPanes(_CarriedWindows):
         return self._windows(expired=False).select("team_id", user_id, F.inline(pair))
 
     def _next_state(self, history: History) -> DataFrame:
-        return TeamPanes.of(history).slots
+        return TeamPanes.of(history).steps
 
     def _totals(self, state: DataFrame) -> DataFrame:
         totals = {
@@ -228,7 +230,7 @@ class RecordedTeamPanes(_CarriedWindows):
             "score": F.col("kept_score"),
             "events": F.col("kept_events"),
         }
-        return state.where(F.isnull("next_slot")).withColumns(totals)
+        return state.where(F.isnull("next_index")).withColumns(totals)
 
     def _publish(self, load: str) -> None:
         super()._publish(load)

@@ -10,7 +10,7 @@ from scoreloom import FRESH_HOURLY, PaneSpec
 from scoreloom.durations import HOUR, MINUTE
 from scoreloom.operators.history import History
 from scoreloom.operators.lateness import event_timings, final_scores, watermarks
-from scoreloom.operators.settings import accepted_settings, per_setting
+from scoreloom.operators.settings import TriggerSettings, per_setting
 from scoreloom.operators.team_panes import TeamPanes, count_panes, unreported_scores
 from scoreloom.operators.user_panes import UserPanes
 from tests.event_by_event import PANE_FIELDS, TOTAL_FIELDS, EventByEvent
@@ -95,8 +95,9 @@ def test_all_specs_agree_with_an_event_by_event_run(spark, seed, count):
 def test_settings_get_defaults_and_bad_ones_are_reported(spark, caplog):
     rows = [(1, 20, None, None, None, None), (2, 20, 1, -1, 1, True), (3, None, 1, 1, 1, True)]
     with caplog.at_level(logging.WARNING):
-        accepted = list(accepted_settings(frame_of(spark, rows, "trigger_settings")))
-    assert accepted == [(1, PaneSpec(20))]
+        settings = TriggerSettings.of_table(frame_of(spark, rows, "trigger_settings"))
+    assert settings.accepted == {1: PaneSpec(20)}
+    assert settings.rejected.keys() == {2, 3}
     assert sorted(caplog.messages) == [
         "trigger setting 2 is rejected: late_ms must not be negative, got -1",
         "trigger setting 3 is rejected: window_ms must be positive, got 0",
@@ -107,7 +108,8 @@ def test_settings_get_defaults_and_bad_ones_are_reported(spark, caplog):
 def test_any_number_of_settings_is_evaluated(spark, count):
     events = random_events(seed=3, count=50)
     settings = frame_of(spark, [(-n, 10, 0, 0, n, True) for n in range(count)], "trigger_settings")
-    totals = per_setting(frame_of(spark, events), settings, final_scores)
+    accepted = TriggerSettings.of_table(settings).accepted
+    totals = per_setting(frame_of(spark, events), accepted, final_scores)
     runs = {-n: EventByEvent(events, PaneSpec(10, lateness_ms=n)) for n in range(count)}
     expected = [(setting, *row) for setting, run in runs.items() for row in run.totals]
     assert rows_of(totals, "setting_id", *TOTAL_FIELDS) == in_order(expected)

@@ -48,14 +48,14 @@ def test_running_aggregates_equal_brute_force(either_spark):
     rows = skewed_rows()
     frame = either_spark.createDataFrame(rows, "key STRING, at BIGINT, total INT")
     running = {"total": SUM, "peak": MAX}
-    actual = cumulate(frame.withColumn("peak", F.col("total")), ["key"], ["at"], running)
+    actual = cumulate(frame.withColumn("peak", F.col("total")), ["at"], running, by="key")
 
     expected = []
     for key, at in {row[:2] for row in rows}:
-        own = [value for k, a, value in rows if (k, a) == (key, at)]
+        so_far = [value for k, a, value in rows if k == key and a <= at]
         earlier = [value for k, a, value in rows if k == key and a < at]
-        before = (sum(earlier), max(earlier)) if earlier else (None, None)
-        expected.append((key, at, sum(own), max(own), *before))
+        total_before, peak_before = (sum(earlier), max(earlier)) if earlier else (None, None)
+        expected.append((key, at, total_before, sum(so_far), peak_before, max(so_far)))
     assert rows_of(actual) == in_order(expected)
 
 
@@ -67,24 +67,24 @@ def test_places_equal_brute_force(either_spark):
     for key, number, score in rows:
         higher = [other for k, _, other in rows if k == key and other > score]
         expected.append((key, number, score, len(higher) + 1, min(higher, default=None)))
-    assert rows_of(with_place(frame, ["key"], "score")) == in_order(expected)
+    assert rows_of(with_place(frame, "score", by="key")) == in_order(expected)
 
 
 def test_a_hot_key_at_one_instant_is_cumulated_in_many_tasks(fixed_tasks):
     rows = fixed_tasks.range(200_000).selectExpr("greatest(id, 100000) AS key", "0 AS at", "id")
-    ledger = cumulate(rows.withColumn("n", F.lit(1)), ["key"], ["at", "id"], {"n": SUM})
+    ledger = cumulate(rows.withColumn("n", F.lit(1)), ["at", "id"], {"n": SUM}, by="key")
     assert largest_share(ledger) < 3 / TASKS
 
 
 def test_a_huge_tie_is_ranked_in_many_tasks(fixed_tasks):
     rows = fixed_tasks.range(200_000).selectExpr("id", "greatest(id, 100000) AS score")
-    assert largest_share(with_place(rows, [], "score")) < 3 / TASKS
+    assert largest_share(with_place(rows, "score")) < 3 / TASKS
 
 
 def test_a_hot_key_meets_its_summary_in_many_tasks(fixed_tasks):
     rows = fixed_tasks.range(60_000).selectExpr("id", "greatest(id, 30000) AS key")
     per_key = rows.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("weight"))
-    summary, _ = summarize(per_key, ["key"])
+    summary = summarize(per_key, ["key"])
     joined = summary.join_to(rows, spread_by="id")
     assert largest_share(joined) < 3 / TASKS
     assert rows_of(joined, "id", "low") == [(n, n if n > 30_000 else 0) for n in range(60_000)]
