@@ -18,6 +18,12 @@ def parse_duration(text: str) -> int:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def format_duration(duration_ms: int) -> str:
+    """The shortest text that `parse_duration` takes for the duration."""
+    unit = max((unit for unit, ms in _UNITS.items() if duration_ms % ms == 0), key=_UNITS.get)
+    return f"{duration_ms // _UNITS[unit]}{unit}" if duration_ms else "0s"
+
+
 def interval(duration_ms: int) -> str:
     """A duration in the form that Spark's windows, watermarks and triggers take."""
     return f"{duration_ms} milliseconds"

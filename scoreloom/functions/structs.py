@@ -6,4 +6,5 @@ from pyspark.sql import functions as F
 
 def record(**fields: Column | str) -> Column:
     """A struct with the given fields, in order; a string is the name of a column."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    parts = (part for name, value in fields.items() for part in (F.lit(name), value))
+    return F.named_struct(*parts)

@@ -1,4 +1,4 @@
-"""The bounded jobs over text files of score lines.
+"""The bounded jobs, from score lines or events to files.
 
 A ``strict`` job fails at an invalid line; otherwise such lines are skipped. A ``wrapped`` one
 prints its totals as a 32-bit adder gives them.
@@ -8,21 +8,26 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.durations import HOUR
-from scoreloom.functions.records import printed_team_total, printed_user_total
+from scoreloom.functions.records import printed, printed_team_total, printed_user_total
 from scoreloom.operators.file_checks import CheckedFiles
-from scoreloom.operators.parsing import parse_lines
+from scoreloom.operators.history import History
+from scoreloom.operators.lateness import event_timings
+from scoreloom.operators.parsing import invalid_lines, parse_lines
 from scoreloom.operators.totals import (
     EARLIEST_OF_TEAM,
     EARLIEST_OF_USER,
     total_scores,
     windowed_scores,
 )
+from scoreloom.pane_spec import FRESH_HOURLY, PaneSpec
 from scoreloom.sources.files import read_lines
 from scoreloom.storage.files import write_records, write_table
+from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize
-from scoreloom.storage.tables import StoredTable
+from scoreloom.storage.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -56,8 +61,8 @@ def hourly_team_scores(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    *,
     window_ms: int = HOUR,
+    *,
     strict: bool = True,
     wrapped: bool = False,
 ) -> DataFrame:
@@ -68,13 +73,14 @@ def hourly_team_scores(
     events = parse_lines(read_lines(spark, input_path), strict=strict)
     totals = windowed_scores(events, "team_id", window_ms, first=EARLIEST_OF_TEAM)
     records = totals.withColumn("printed", printed_team_total(wrapped=wrapped))
-    StoredTable(spark, output_path, _TEAM_SCORES).replace(records, f"run-{uuid.uuid4().hex}")
-    return stored_team_scores(spark, output_path)
+    table = VersionedTable(Folder(spark, output_path), _TEAM_SCORES)
+    table.replace(records, f"run-{uuid.uuid4().hex}")
+    return table.read()
 
 
 def stored_team_scores(spark: SparkSession, path: str) -> DataFrame:
     """What the last successful run of `hourly_team_scores` stored at the path."""
-    return StoredTable(spark, path, _TEAM_SCORES).read()
+    return VersionedTable(Folder(spark, path), _TEAM_SCORES).read()
 
 
 def strict_runs(log: DataFrame, report_path: str) -> DataFrame:
@@ -87,3 +93,27 @@ def strict_runs(log: DataFrame, report_path: str) -> DataFrame:
     if checked.failed_count:
         logger.warning("%d files fail a strict run; see %s", checked.failed_count, report_path)
     return checked.user_totals()
+
+
+def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:
+    """Store the invalid lines, unchanged and with their faults, and return the stored table."""
+    return write_table(invalid_lines(lines), output_path)
+
+
+def export_records(events: DataFrame, output_path: str) -> DataFrame:
+    """Write every event, complete or not, as a line of text; return the lines by ``event_id``."""
+    records = events.select("event_id", printed().alias("printed"))
+    write_records(records, output_path)
+    return records
+
+
+def split_late_events(
+    events: DataFrame, output_path: str, spec: PaneSpec = FRESH_HOURLY
+) -> DataFrame:
+    """Store events with their timing under ``output=accepted`` and ``output=dropped``.
+
+    Both are written in one pass. Returns the stored rows of both.
+    """
+    timed = event_timings(History.of_events(events, spec))
+    output = F.when(F.col("timing") == "DROPPED", "dropped").otherwise("accepted")
+    return write_table(timed.withColumn("output", output), output_path, "output")

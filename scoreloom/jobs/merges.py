@@ -3,15 +3,21 @@
 Every load has a name. One that is submitted again, or resumed after a stop, counts once.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.durations import DAY, HOUR
 from scoreloom.functions.numbers import number
 from scoreloom.functions.time import window_start
+from scoreloom.operators.history import History
 from scoreloom.operators.totals import FirstEvent, total_scores
+from scoreloom.pane_spec import FRESH_HOURLY, PaneSpec
+from scoreloom.schema import ARRIVAL_ORDER
 from scoreloom.storage.files import write_table
-from scoreloom.storage.scratch import scratch_folder
+from scoreloom.storage.folders import Folder
+from scoreloom.storage.scratch import materialize, scratch_folder
 from scoreloom.storage.tables import KeyedTable
 
 
@@ -22,13 +28,15 @@ class UserTotals:
         user_id BIGINT, team_id INT, score BIGINT, ts_ms BIGINT, first_load STRING, last_load STRING
     """
     _OPENING = "opening"
-    _FIRST_TO_ARRIVE = FirstEvent(order=("arrival_ms", "event_id"), carry=("team_id", "ts_ms"))
+    _FIRST_TO_ARRIVE = FirstEvent(order=ARRIVAL_ORDER, carry=("team_id", "ts_ms"))
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["user_id"])
+        self._table = KeyedTable(Folder(spark, path), self._SCHEMA, ["user_id"])
 
     def open(self, opening_totals: DataFrame) -> None:
-        """Start the table from the totals brought forward."""
+        """Start the table from the totals brought forward, unless that has been done before."""
+        if not (self._table.is_new() or self._table.has(self._OPENING)):
+            raise ValueError("opening totals must be stored before the first load")
         loads = dict.fromkeys(["first_load", "last_load"], F.lit(self._OPENING))
         self._table.replace(opening_totals.withColumns(loads), self._OPENING)
 
@@ -72,7 +80,7 @@ class DailyTeamTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str, window_ms: int = HOUR) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["team_id", "window_start"])
+        self._table = KeyedTable(Folder(spark, path), self._SCHEMA, ["team_id", "window_start"])
         self._window_ms = window_ms
 
     def merge(self, events: DataFrame) -> None:
@@ -95,7 +103,7 @@ class DailyTeamTotals:
         return self._table.read()
 
     def _merge_day(self, gains: DataFrame, load: str) -> None:
-        before = self.read().join(gains, self._table.key, "left_semi")
+        before = self._table.read(keys=gains)
         sums = [F.sum(name).alias(name) for name in ("score", "events", "loads")]
         latest = F.max("last_load_start").alias("last_load_start")
         merged = gains.unionByName(before).groupBy(*self._table.key).agg(*sums, latest)
@@ -103,44 +111,40 @@ class DailyTeamTotals:
 
 
 class PublishedTeamTotals:
-    """The totals that a live job published, and their repair with the events it dropped.
-
-    Both steps take the tallies of a `History`, of which they read `TALLY_COLUMNS`.
-    """
+    """The totals that a live job published, and their repair with the events it dropped."""
 
-    TALLY_COLUMNS = (
-        "team_id",
-        "window_start",
-        "kept_score",
-        "kept_events",
-        "dropped_score",
-        "dropped_events",
-    )
     _SCHEMA = "team_id INT, window_start BIGINT, score BIGINT"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["team_id", "window_start"])
+        self._table = KeyedTable(Folder(spark, path), self._SCHEMA, ["team_id", "window_start"])
 
-    def publish(self, tallies: DataFrame, load: str) -> None:
-        """Store the sums of the kept events."""
-        kept = tallies.where(F.col("kept_events") > 0)
-        self._table.upsert(kept.withColumnRenamed("kept_score", "score"), load)
+    def publish(self, totals: DataFrame, load: str) -> None:
+        """Store a live job's totals, one ``score`` per team and window."""
+        self._table.upsert(totals, load)
 
-    def repair(self, tallies: DataFrame, load: str) -> DataFrame:
-        """Upsert the full totals of the windows that lost events, and list the corrections.
+    def backfill(self, events: DataFrame, spec: PaneSpec = FRESH_HOURLY) -> DataFrame:
+        """Bring the table to the full totals of a whole history, and list what had been lost.
 
-        Totals are set, not added to, so a repair can be repeated even under another name.
+        A table that is still empty first gets the totals that the live job published. Only rows
+        that differ from their full total are written, so a second backfill changes nothing.
         """
         published = F.when(F.col("kept_events") > 0, F.col("kept_score"))
-        corrections = tallies.where(F.col("dropped_events") > 0).select(
-            "team_id",
-            "window_start",
-            published.alias("published_score"),
-            (F.col("kept_score") + F.col("dropped_score")).alias("corrected_score"),
-            F.col("dropped_events").alias("recovered_events"),
-        )
-        self._table.upsert(corrections.withColumnRenamed("corrected_score", "score"), load)
-        return corrections
+        tallies = History.of_events(events, spec).tallies()
+        windows = materialize(
+            tallies.select(
+                *self._table.key,
+                published.alias("published_score"),
+                (F.col("kept_score") + F.col("dropped_score")).alias("corrected_score"),
+                F.col("dropped_events").alias("recovered_events"),
+            )
+        ).frame
+        if self._table.is_new():
+            live = windows.withColumnRenamed("published_score", "score")
+            self.publish(live.where(F.isnotnull("score")), "live")
+        full = windows.withColumnRenamed("corrected_score", "score")
+        outdated = full.join(self.read(), self._table.columns, "left_anti")
+        self._table.upsert(outdated, f"backfill-{uuid.uuid4().hex}")
+        return windows.where(F.col("recovered_events") > 0)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -20,7 +20,7 @@ def of_original(*names: str) -> list[Column]:
 
 
 def team_scores_with_repeats(events: DataFrame, window_ms: int) -> DataFrame:
-    """Per team and window: ``score`` of the originals, ``raw_score`` of all, and the ``repeats``."""
+    """Per team and window: ``score`` of the originals, ``raw_score`` of all, and ``repeats``."""
     fields = ["team_id", "window_start", "score"]
     deliveries = events.withColumn("window_start", window_start("ts_ms", window_ms))
     originals = deliveries.groupBy("event_id").agg(*of_original(*fields))

@@ -73,7 +73,9 @@ class CheckedFiles:
 def time_order_audit(log: DataFrame) -> DataFrame:
     """Per file: how many valid lines lie behind an earlier line's time, and by how much at most."""
     events = parse_lines(log, strict=False)
-    lines = cumulate(events, ["line_id", "ts_ms"], {"ts_ms": MAX}, by="file_name", layout=log)
+    lines = cumulate(
+        events, ["line_id"], {"ts_ms": MAX}, by="file_name", keep=["ts_ms"], layout=log
+    )
     behind_ms = F.greatest(difference("ts_ms_before", "ts_ms"), F.lit(0))
     return lines.groupBy("file_name").agg(
         F.count("*").alias("events"),

@@ -23,7 +23,7 @@ def watermarks(events: DataFrame) -> DataFrame:
     The watermark is one millisecond short of the largest event time among earlier deliveries.
     Exact copies of a delivery make one row.
     """
-    deliveries = cumulate(events, [*ARRIVAL_ORDER, "ts_ms"], {"ts_ms": MAX})
+    deliveries = cumulate(events, ARRIVAL_ORDER, {"ts_ms": MAX}, keep=["ts_ms"])
     return deliveries.select(
         "event_id",
         "arrival_ms",

@@ -71,7 +71,8 @@ def standings(events: DataFrame, window_ms: int) -> DataFrame:
 def _numbered_windows(played: DataFrame) -> Materialized:
     """Each window's number from 0, its ``weight`` in teams, and the weight ``so_far``."""
     windows = played.groupBy("window_start").agg(F.count("*").alias("weight"), F.lit(1).alias("n"))
-    numbered = cumulate(windows, ["window_start", "weight"], {"n": SUM, "weight": SUM}).select(
+    running = {"n": SUM, "weight": SUM}
+    numbered = cumulate(windows, ["window_start"], running, keep=["weight"]).select(
         "window_start",
         F.zeroifnull("n_before").alias("window_no"),
         "weight",

@@ -36,6 +36,7 @@ def cumulate(
     running: Aggregates,
     *,
     by: str | None = None,
+    keep: Sequence[str] = (),
     layout: DataFrame | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
@@ -46,17 +47,19 @@ def cumulate(
     takes in the rows at that very place.
 
     Args:
+        keep: Other columns for the result. Rows at the same place must agree on them.
         layout: A frame that is cheaper to scan than ``rows`` and whose keys are spread alike.
         row_count: The number of rows in the layout, or a bound on it, if already known.
     """
     group = [by] if by else []
     blocks = Blocks.sampled(rows if layout is None else layout, by, order, row_count)
     if blocks is None:
-        return cumulate_in_tasks(rows, order, running, group)
+        return cumulate_in_tasks(rows, order, running, group, keep)
 
     assigned = blocks.assign(rows)
-    totals = _block_totals(assigned.where(blocks.is_cut), group, running)
-    within = cumulate_in_tasks(assigned.where(~blocks.on_split), order, running, [BLOCK, *group])
+    totals = _block_totals(assigned.where(blocks.is_cut), group, running, keep)
+    to_sort = assigned.where(~blocks.on_split)
+    within = cumulate_in_tasks(to_sort, order, running, [BLOCK, *group], keep)
     between_splits = _carry_in(within, totals, running, _SUFFIXES)
     places = {name: blocks.split_point[name] for name in order}
     at_splits = totals.where(blocks.on_split).withColumns(places)
@@ -64,7 +67,11 @@ def cumulate(
 
 
 def cumulate_in_tasks(
-    rows: DataFrame, order: Sequence[str], running: Aggregates, group: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    running: Aggregates,
+    group: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """`cumulate` for groups that are known to be small enough for one task each."""
     so_far = Window.partitionBy(*group).orderBy(*order)
@@ -75,7 +82,8 @@ def cumulate_in_tasks(
         for suffix, frame in zip(_SUFFIXES, (before, so_far))
     ]
     leads_its_ties = (F.row_number().over(so_far) == F.rank().over(so_far)).alias("_leads")
-    return rows.select(*group, *order, *aggregates, leads_its_ties).where("_leads").drop("_leads")
+    windowed = rows.select(*group, *order, *keep, *aggregates, leads_its_ties)
+    return windowed.where("_leads").drop("_leads")
 
 
 def with_place(
@@ -121,11 +129,17 @@ def _higher_within(rows: DataFrame, group: Sequence[str], running: Aggregates) -
     )
 
 
-def _block_totals(cut_rows: DataFrame, group: Sequence[str], running: Aggregates) -> DataFrame:
+def _block_totals(
+    cut_rows: DataFrame, group: Sequence[str], running: Aggregates, keep: Sequence[str] = ()
+) -> DataFrame:
     """The running aggregates over whole blocks: two rows per split point, for any input size."""
-    aggregates = [how.aggregate(name).alias(name) for name, how in running.items()]
-    per_block = cut_rows.groupBy(*group, BLOCK).agg(*aggregates)
-    return cumulate_in_tasks(per_block, [BLOCK], running, group)
+    kept = {f"_kept_{name}": name for name in keep}
+    per_block = cut_rows.groupBy(*group, BLOCK).agg(
+        *(how.aggregate(name).alias(name) for name, how in running.items()),
+        *(F.first(name).alias(alias) for alias, name in kept.items()),
+    )
+    totals = cumulate_in_tasks(per_block, [BLOCK], running, group, list(kept))
+    return totals.withColumnsRenamed(kept)
 
 
 def _carry_in(

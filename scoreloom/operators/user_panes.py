@@ -18,6 +18,8 @@ from scoreloom.operators.summaries import summarize
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS
 from scoreloom.schema import ARRIVAL_ORDER
 
+PERIODIC, FINAL = "PERIODIC", "FINAL"
+
 
 def _in_firing_order() -> WindowSpec:
     return Window.partitionBy("user_id").orderBy("pane_index")
@@ -72,7 +74,7 @@ class UserPanes:
         return self.changes.select(
             "user_id",
             F.col("pane_index").cast("int"),
-            F.when(due_ms <= end_of_input, "PERIODIC").otherwise("FINAL").alias("pane_kind"),
+            F.when(due_ms <= end_of_input, PERIODIC).otherwise(FINAL).alias("pane_kind"),
             F.least(due_ms, end_of_input).alias("pane_time_ms"),
             "score",
             "score_delta",

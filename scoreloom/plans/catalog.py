@@ -7,12 +7,20 @@ from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.plans import boards, estimates, jobs, lateness, lines, merges, panes, streams, totals
+from scoreloom.plans.boards import queries as boards
+from scoreloom.plans.estimates import queries as estimates
+from scoreloom.plans.jobs import queries as jobs
+from scoreloom.plans.lateness import queries as lateness
+from scoreloom.plans.lines import queries as lines
+from scoreloom.plans.merges import queries as merges
+from scoreloom.plans.panes import queries as panes
+from scoreloom.plans.streams import queries as streams
+from scoreloom.plans.totals import queries as totals
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (jobs, lines, totals, merges, lateness, panes, streams, boards, estimates)
-_SQL = files("scoreloom.plans") / "sql"
+_SHARED_SQL = files("scoreloom.plans") / "shared_sql"
 
 
 def all_queries() -> dict[str, Query]:
@@ -29,13 +37,13 @@ def plain_sql() -> dict[str, str]:
     """DuckDB SQL for the queries whose result is fixed, over views named like the tables.
 
     The SQL follows each definition row by row, with no regard for scale, and the tests hold the
-    queries to it. ``$name`` in a file stands for the text of ``sql/common/name.sql``.
+    queries to it. ``$name`` in a file stands for the text of ``shared_sql/name.sql``.
     """
-    texts = {name: _SQL / f"{name}.sql" for name in all_queries()}
+    texts = {name: files(query.__module__) / f"{name}.sql" for name, query in all_queries().items()}
     return {name: _expand(file.read_text()) for name, file in texts.items() if file.is_file()}
 
 
 def _expand(text: str) -> str:
     template = Template(text)
-    parts = {name: _SQL / "common" / f"{name}.sql" for name in template.get_identifiers()}
+    parts = {name: _SHARED_SQL / f"{name}.sql" for name in template.get_identifiers()}
     return template.substitute({name: _expand(file.read_text()) for name, file in parts.items()})

@@ -1,17 +1,16 @@
 """Watermarks and late events: what the hourly team job keeps, drops and must remember."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoreloom.durations import HOUR, MINUTE
 from scoreloom.functions.numbers import quotient
+from scoreloom.jobs.batch import split_late_events
 from scoreloom.operators import lateness
 from scoreloom.operators.capacity import state_sizes
 from scoreloom.operators.history import History
 from scoreloom.operators.settings import TriggerSettings, per_setting
 from scoreloom.pane_spec import FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
 from scoreloom.sources.tables import read_events, read_table
-from scoreloom.storage.files import write_table
 from scoreloom.storage.scratch import scratch_path
 
 
@@ -26,9 +25,7 @@ def event_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event as on time, late or dropped; the dropped ones are stored apart for repair."""
-    output = F.when(F.col("timing") == "DROPPED", "dropped").otherwise("accepted")
-    timed = lateness.event_timings(_history(spark, data_dir)).withColumn("output", output)
-    stored = write_table(timed, scratch_path(spark), "output")
+    stored = split_late_events(read_events(spark, data_dir), scratch_path(spark))
     return stored.select("event_id", "arrival_ms", "team_id", "score", "window_start", "timing")
 
 

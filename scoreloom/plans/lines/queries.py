@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.durations import HOUR
-from scoreloom.functions.records import printed
 from scoreloom.functions.time import event_time, window_start
-from scoreloom.jobs.batch import strict_runs
+from scoreloom.jobs.batch import export_records, quarantine_lines, strict_runs
 from scoreloom.jobs.streams import LineInput, ingest
 from scoreloom.operators.file_checks import CheckedFiles, time_order_audit
-from scoreloom.operators.parsing import invalid_lines, parse_lines
+from scoreloom.operators.parsing import parse_lines
 from scoreloom.schema import SCORE_FIELDS
 from scoreloom.sources.replay import Replay, restore_log_files
 from scoreloom.sources.tables import read_table
-from scoreloom.storage.files import write_records, write_table
 from scoreloom.storage.scratch import scratch_path
 
 
@@ -25,8 +23,8 @@ def parse_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid lines of the feed, stored with the reason and the field at fault."""
-    faulty = invalid_lines(read_table(spark, data_dir, "score_feed"))
-    return write_table(faulty, scratch_path(spark)).select("line_id", "line", "reason", "field_no")
+    stored = quarantine_lines(read_table(spark, data_dir, "score_feed"), scratch_path(spark))
+    return stored.select("line_id", "line", "reason", "field_no")
 
 
 def validate_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +81,4 @@ def ingest_score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the event table, complete or not, exported in the printed record form."""
-    events = read_table(spark, data_dir, "score_events")
-    records = events.select("event_id", printed().alias("printed"))
-    write_records(records, scratch_path(spark))
-    return records
+    return export_records(read_table(spark, data_dir, "score_events"), scratch_path(spark))

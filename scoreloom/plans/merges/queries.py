@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.merges import DailyTeamTotals, PublishedTeamTotals, UserTotals
-from scoreloom.operators.history import History
-from scoreloom.pane_spec import FRESH_HOURLY
 from scoreloom.sources.tables import read_events, read_table
-from scoreloom.storage.scratch import materialize, scratch_path
+from scoreloom.storage.scratch import scratch_path
 
 
 def user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +26,4 @@ def hourly_team_scores_daily_merge(spark: SparkSession, data_dir: str) -> DataFr
 
 def hourly_team_scores_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that put dropped events back into the published hourly team totals."""
-    history = History.of_events(read_events(spark, data_dir), FRESH_HOURLY)
-    tallies = materialize(history.tallies().select(*PublishedTeamTotals.TALLY_COLUMNS)).frame
-    table = PublishedTeamTotals(spark, scratch_path(spark))
-    table.publish(tallies, "live")
-    return table.repair(tallies, "backfill")
+    return PublishedTeamTotals(spark, scratch_path(spark)).backfill(read_events(spark, data_dir))

@@ -96,12 +96,7 @@ def fresh_team_panes_live(
     early_ms, late_ms = FRESH_HOURLY.early_ms // speed, FRESH_HOURLY.late_ms // speed
     spec = replace(FRESH_HOURLY, early_ms=early_ms, late_ms=late_ms)
     replay, job = _prepare(spark, data_dir, partial(LiveTeamPanes, spec=spec))
-
-    def catch_up_and_wait() -> None:
-        job.catch_up()
-        time.sleep(late_ms / SECOND)
-
-    replay.play(catch_up_and_wait)
+    replay.play(partial(_catch_up_and_wait, job, late_ms))
     job.finish()
     return job.results()
 
@@ -111,7 +106,16 @@ def all_time_user_panes_live(
 ) -> DataFrame:
     """Users' periodic totals by a wall clock that runs ``speed`` times as fast.
 
-    The job runs on for one period after the input, so each user's last pane is the full total.
+    The job fires once more after the input has dried up, so each user's last pane is the total.
     """
-    make_job = partial(LiveUserPanes, period_ms=ALL_TIME_PERIOD_MS // speed)
-    return _run_to_end(spark, data_dir, make_job)
+    period_ms = ALL_TIME_PERIOD_MS // speed
+    replay, job = _prepare(spark, data_dir, partial(LiveUserPanes, period_ms=period_ms))
+    replay.play(partial(_catch_up_and_wait, job, period_ms))
+    _catch_up_and_wait(job, period_ms)
+    job.catch_up()
+    return job.results()
+
+
+def _catch_up_and_wait(job: StreamJob, period_ms: int) -> None:
+    job.catch_up()
+    time.sleep(period_ms / SECOND)

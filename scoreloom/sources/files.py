@@ -1,6 +1,6 @@
 """Files of score lines and score events, read at once or as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -9,6 +9,18 @@ from scoreloom.schema import TABLE_SCHEMAS
 
 # Only a line feed ends a line. A carriage return stays in it, where it counts as white space.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# The low bits of ``monotonically_increasing_id`` number the rows of a task.
+_ROW_BITS = 33
+
+
+def row_in_task() -> Column:
+    """The number of the row among those of its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+
+
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Parquet files with the columns of the named table of the game."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -16,6 +28,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _named_lines(spark.read.text(path, **_TEXT_OPTIONS))
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` with a ``line_id`` that rises, with gaps, within each file.
+
+    A large file is read in parts by many tasks. The id is made of the KiB at which the part
+    starts and the line's number in its task, which serves files of up to 1 TiB without a shuffle.
+    """
+    part = F.shiftright("_metadata.file_block_start", 10)
+    line_id = (part * 2**_ROW_BITS + row_in_task()).alias("line_id")
+    return _named_lines(spark.read.text(path, **_TEXT_OPTIONS), line_id)
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` as a stream that takes up new files, oldest first."""
     return _named_lines(_file_stream(spark, files_per_batch).text(path, **_TEXT_OPTIONS))
@@ -46,6 +69,6 @@ def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStream
     return reader
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, *leading: Column) -> DataFrame:
     file_name = F.col("_metadata.file_path").alias("file_name")
-    return text.select(file_name, F.col("value").alias("line"))
+    return text.select(*leading, file_name, F.col("value").alias("line"))

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.lines import typed_fields
+from scoreloom.sources.files import row_in_task
 from scoreloom.storage.scratch import scratch_folder, scratch_path
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# The low bits of ``monotonically_increasing_id`` number the rows of a task.
-_ROW_IN_TASK = 2**33 - 1
 
 
 def _write_lines(rows: DataFrame, path: str) -> None:
     """One text file per task. Readers drop a file's first byte order mark, so that is doubled."""
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    opens_file = row_in_task() == 0
     spare_mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     rows.select(F.concat_ws("", spare_mark, "line")).write.option("maxRecordsPerFile", 0).text(path)
 

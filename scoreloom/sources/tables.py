@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.parsing import complete_events
-from scoreloom.schema import TABLE_SCHEMAS
+from scoreloom.sources.files import read_parquet
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

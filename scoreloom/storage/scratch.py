@@ -29,11 +29,15 @@ def _shared_root(spark: SparkSession) -> Folder:
     return Folder(spark, tempfile.gettempdir())
 
 
+def _new_folder(spark: SparkSession, label: str) -> Folder:
+    parent = _enclosing.get() or _shared_root(spark)
+    return (parent / f"scoreloom-{label}-{uuid.uuid4().hex}").make()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, empty folder that lasts until the application or the `scratch_scope` ends."""
-    enclosing = _enclosing.get()
-    folder = ((enclosing or _shared_root(spark)) / f"scoreloom-{label}-{uuid.uuid4().hex}").make()
-    if enclosing is None:
+    folder = _new_folder(spark, label)
+    if _enclosing.get() is None:
         folder.remove_at_exit()
     return folder
 
@@ -46,7 +50,7 @@ def scratch_path(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block, so endless streams don't pile them up."""
-    folder = scratch_folder(spark, "scope")
+    folder = _new_folder(spark, "scope")
     token = _enclosing.set(folder)
     try:
         yield

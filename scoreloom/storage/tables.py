@@ -1,16 +1,17 @@
-"""Parquet tables that take each named load exactly once.
+"""Parquet folders that take each named load exactly once.
 
-Every write goes to a new folder, ``version=<number>.<kind>.<load>``, and counts only once Spark
-has put its ``_SUCCESS`` marker there. A write that dies half-way is therefore invisible, a load
-that is submitted again is recognised by its name, and nothing is ever written over. A table
-has one writer at a time.
+Every write goes to a new subfolder and counts only once Spark has put its ``_SUCCESS`` marker
+there. A write that dies half-way is therefore invisible, a load that is submitted again is
+recognised by its name, and nothing is ever written over. A table has one writer at a time.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,110 +22,155 @@ _LOAD_NAME = r"[\w-]+"
 _VERSION_NAME = re.compile(rf"version=([0-9]+)\.(full|delta)\.({_LOAD_NAME})")
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    load: str
-
-    @property
-    def name(self) -> str:
-        return f"version={self.number:010d}.{self.kind}.{self.load}"
-
-
-class StoredTable:
-    """A table whose rows are added to, or replaced as a whole, one load at a time."""
+class StoredTable(ABC):
+    """A folder with one subfolder for every attempt to write a load."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        file_format: str = "parquet",
+        self, folder: Folder, schema: StructType | str, file_format: str = "parquet"
     ) -> None:
-        self._folder = Folder(spark, path)
+        self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
-        self._written: list[_Version] = []
 
     @property
     def columns(self) -> list[str]:
         return self._schema.names
 
+    @abstractmethod
     def has(self, load: str) -> bool:
         """Whether a load of this name has been stored in full."""
-        return any(v.load == load and self._is_complete(v) for v in self._versions())
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as it stands now; later writes don't change the returned frame."""
-        return self._scan(self._current()).drop("version")
 
     def stream(self) -> DataFrame:
         """The rows of every write, as a stream. Those of a write that failed may come twice."""
         return self._stream(self._folder)
 
-    def stream_load(self, load: str) -> DataFrame:
-        """Exactly the rows of one stored load, as a stream."""
-        (version,) = (version for version in self._current() if version.load == load)
-        return self._stream(self._folder / version.name)
+    def _save(self, rows: DataFrame, name: str) -> None:
+        typed = rows.select(*self.columns).to(self._schema.toNullable())
+        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save((self._folder / name).path, self._format)
+
+    def _is_complete(self, name: str) -> bool:
+        return (self._folder / name / "_SUCCESS").exists()
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        spark = self._folder.spark
+        if not names:
+            return spark.createDataFrame([], self._schema).limit(0)
+        reader = spark.read.schema(self._schema).option("basePath", self._folder.path)
+        return reader.load([(self._folder / name).path for name in names], self._format)
+
+    def _stream(self, folder: Folder) -> DataFrame:
+        reader = folder.spark.readStream.schema(self._schema)
+        return reader.load(folder.make().path, self._format, recursiveFileLookup=True)
+
+
+class AppendedTable(StoredTable):
+    """A table that only grows, by subfolders ``load=<load>.<attempt>``.
+
+    An append never lists the table, so it costs the same however long a stream has been running.
+    """
+
+    def has(self, load: str) -> bool:
+        return self._is_complete(self._attempt(load))
+
+    def read(self) -> DataFrame:
+        complete = [name for name in self._folder.names() if self._is_complete(name)]
+        return self._scan(complete).select(*self.columns)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the rows, unless the load has been stored before."""
-        self._write(rows, "delta", load)
+        attempt = self._attempt(load)
+        if not self._is_complete(attempt):
+            self._save(rows, attempt)
+
+    def stream_load(self, load: str) -> DataFrame:
+        """Exactly the rows of one stored load, as a stream."""
+        return self._stream(self._folder / self._attempt(load))
+
+    def _attempt(self, load: str) -> str:
+        """The subfolder that holds the load or, if none does, the first unused one."""
+        names = (f"load={_checked(load)}.{number}" for number in count(1))
+        return next(n for n in names if self._is_complete(n) or not (self._folder / n).exists())
+
+
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    load: str
+
+    @property
+    def name(self) -> str:
+        return f"version={self.number:010d}.{self.kind}.{self.load}"
+
+
+class VersionedTable(StoredTable):
+    """A table that loads replace as a whole, by subfolders ``version=<number>.<kind>.<load>``.
+
+    Args:
+        keep: Remove what this object wrote before its last so many replacements. The names of
+            those loads are forgotten too, which suits streams: they only repeat their last batch.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        file_format: str = "parquet",
+        *,
+        keep: int | None = None,
+    ) -> None:
+        super().__init__(folder, schema, file_format)
+        self._keep = keep
+        self._written: list[_Version] = []
+
+    def has(self, load: str) -> bool:
+        return any(v.load == load and self._is_complete(v.name) for v in self._versions())
+
+    def is_new(self) -> bool:
+        """Whether no load has been stored yet."""
+        return not self._current()
+
+    def read(self) -> DataFrame:
+        return self._scan(self._current()).select(*self.columns)
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make the rows the whole table, unless the load has been stored before."""
         self._write(rows, "full", load)
 
-    def prune(self, generations: int = 3) -> None:
-        """Remove the versions that this object wrote before its last few replacements.
-
-        Their load names are forgotten with them. That suits streams, which only ever repeat
-        their latest batch.
-        """
-        full = [version for version in self._written if version.kind == "full"]
-        while len(full) >= generations and self._written[0] < full[-generations]:
-            (self._folder / self._written.pop(0).name).remove()
-
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
-        if not re.fullmatch(_LOAD_NAME, load):
-            raise ValueError(f"a load name takes letters, digits, '_' and '-', got {load!r}")
-        if self.has(load):
+        if self.has(_checked(load)):
             return
         version = _Version(max((v.number for v in self._versions()), default=0) + 1, kind, load)
-        typed = rows.select(*self.columns).to(self._schema.toNullable())
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save((self._folder / version.name).path, self._format)
-        self._written.append(version)
+        self._save(rows, version.name)
+        if self._keep:
+            self._written.append(version)
+            self._remove_own_old_versions()
+
+    def _remove_own_old_versions(self) -> None:
+        full = [version for version in self._written if version.kind == "full"]
+        while len(full) >= self._keep and self._written[0] < full[-self._keep]:
+            (self._folder / self._written.pop(0).name).remove()
 
     def _versions(self) -> list[_Version]:
         matches = map(_VERSION_NAME.fullmatch, self._folder.names())
         return [_Version(int(match[1]), match[2], match[3]) for match in matches if match]
 
-    def _is_complete(self, version: _Version) -> bool:
-        return (self._folder / version.name / "_SUCCESS").exists()
-
-    def _current(self) -> list[_Version]:
-        """The complete versions from the latest replacement on."""
+    def _current(self) -> list[str]:
+        """The complete subfolders from the latest replacement on."""
         current = []
-        for version in filter(self._is_complete, reversed(self._versions())):
-            current.append(version)
-            if version.kind == "full":
-                break
+        for version in reversed(self._versions()):
+            if self._is_complete(version.name):
+                current.append(version.name)
+                if version.kind == "full":
+                    break
         return current
 
-    def _stream(self, folder: Folder) -> DataFrame:
-        reader = folder.spark.readStream.schema(self._schema)
-        return reader.load(folder.make().path, self._format, recursiveFileLookup=True)
-
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        spark = self._folder.spark
-        if not versions:
-            return spark.createDataFrame([], self._schema).limit(0)
-        reader = spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.load([(self._folder / v.name).path for v in versions], self._format)
 
-
-class KeyedTable(StoredTable):
+class KeyedTable(VersionedTable):
     """A table with one row per key, changed by upserts.
 
     An upsert writes the changed rows only, and a read takes the newest row of each key. After
@@ -133,19 +179,23 @@ class KeyedTable(StoredTable):
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        folder: Folder,
         schema: StructType | str,
         key: Sequence[str],
+        *,
         max_deltas: int = 16,
+        keep: int | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(folder, schema, keep=keep)
         self.key = list(key)
         self._max_deltas = max_deltas
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now, or only its rows whose keys are in the given frame."""
         versions = self._current()
         rows = self._scan(versions)
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
         if len(versions) > 1:
             number = F.substring_index("version", ".", 1).cast("bigint")
             newest = [F.max_by(c, number).alias(c) for c in self.columns if c not in self.key]
@@ -155,7 +205,14 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Insert or overwrite the rows, one per key, unless the load has been stored before."""
         if len(self._current()) <= self._max_deltas:
-            self.append(rows, load)
-            return
-        changed = materialize(rows.select(*self.columns)).frame
-        self.replace(self.read().join(changed, self.key, "left_anti").unionByName(changed), load)
+            self._write(rows, "delta", load)
+        elif not self.has(load):
+            changed = materialize(rows.select(*self.columns)).frame
+            unchanged = self.read().join(changed, self.key, "left_anti")
+            self.replace(unchanged.unionByName(changed), load)
+
+
+def _checked(load: str) -> str:
+    if not re.fullmatch(_LOAD_NAME, load):
+        raise ValueError(f"a load name takes letters, digits, '_' and '-', got {load!r}")
+    return load

@@ -1,7 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint and the ways to run them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,10 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from scoreloom.durations import interval, require_not_negative
 from scoreloom.session import default_settings
 from scoreloom.storage.folders import Folder
-from scoreloom.storage.scratch import scratch_scope
 from scoreloom.storage.tables import StoredTable
 from scoreloom.streaming.sinks import FileSink
 
+# The name of the load that a job stores when it is finished.
+END_OF_INPUT = "end-of-input"
+# How many versions of a replaced table a running job keeps, for readers that are still at one.
+KEPT_VERSIONS = 3
+
 # State grows with the players, so it is kept off the heap and checkpointed as a change log.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,11 +46,11 @@ class StreamJob(ABC):
 
     def start(self) -> StreamingQuery:
         """Run until the returned query is stopped."""
-        return self._launch(processingTime=interval(self._trigger_ms))
+        return self._launch(self._writer(), processingTime=interval(self._trigger_ms))
 
     def catch_up(self) -> None:
         """Work through the input that is there now, then stop. More may come later."""
-        self._launch(availableNow=True).awaitTermination()
+        self._run_to_end(self._writer())
 
     def finish(self) -> None:
         """Work through the input that is there now, and take that as the end of the input."""
@@ -69,13 +72,13 @@ class StreamJob(ABC):
         """The stored rows with any columns that are derived on reading."""
         return rows
 
-    def _launch(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self._writer().queryName(self.name).trigger(**trigger)
-        with default_settings(self._spark, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=self._path("checkpoint"))
+    def _run_to_end(self, writer: DataStreamWriter) -> None:
+        self._launch(writer, availableNow=True).awaitTermination()
 
-    def _path(self, name: str) -> str:
-        return (self._folder / name).path
+    def _launch(self, writer: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
+        named = writer.queryName(self.name).trigger(**trigger)
+        with default_settings(self._spark, _STATE_SETTINGS):
+            return named.start(checkpointLocation=(self._folder / "checkpoint").path)
 
 
 class WindowJob(StreamJob):
@@ -90,36 +93,10 @@ class WindowJob(StreamJob):
     def _drain_and_close(self) -> None:
         """Take the remaining input and close all windows. Must be safe to repeat."""
 
-    def _launch(self, **trigger: str | bool) -> StreamingQuery:
+    def _launch(self, writer: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
         if self._is_finished():
             raise RuntimeError(f"{self.name} has seen the end of its input; use a new folder")
-        return super()._launch(**trigger)
+        return super()._launch(writer, **trigger)
 
     def _is_finished(self) -> bool:
         return (self._folder / "finished").exists()
-
-
-def once_per_batch(
-    table: StoredTable,
-    store: Callable[[DataFrame, str], None],
-    then: Callable[[str], None] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that is safe against Spark running a batch a second time.
-
-    ``store(batch, load)`` is called unless ``table`` has the load, and must end by writing it
-    there. ``then(load)`` is called either way, for output that is derived from the table.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
-        if table.has(load):
-            # Spark commits a batch's state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            with scratch_scope(batch.sparkSession):
-                store(batch, load)
-        if then:
-            then(load)
-        table.prune()
-
-    return handle

@@ -35,7 +35,7 @@ class Landing(StreamJob):
             )
         )
         super().__init__(lines, folder, name)
-        self._output = FileSink(sorted_lines.drop("valid"), self._path("landed"))
+        self._output = FileSink(sorted_lines.drop("valid"), self._folder / "landed")
 
     def quarantine(self) -> DataFrame:
         """The invalid lines, unchanged, with ``reason, field_no, message``."""

@@ -3,11 +3,10 @@
 Each team window and each user has a timer of its own that starts with its first event. A timer
 is only its start time: whether it is due is arithmetic, so no Python code runs per key.
 
-Timers are looked at once per batch, so ``trigger_ms`` is how late a pane can be. Periods that
-pass unseen, in an outage or a slow batch, fire as one pane.
+Timers are looked at once per batch, so ``trigger_ms`` is how late a pane can be; it is shortened
+to the shortest period. Periods that pass unseen, in an outage or a slow batch, fire as one pane.
 """
 
-import time
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row
@@ -20,12 +19,14 @@ from scoreloom.functions.records import printed_user_total
 from scoreloom.operators.history import History
 from scoreloom.operators.team_panes import TeamPanes
 from scoreloom.operators.totals import FirstEvent, total_scores
+from scoreloom.operators.user_panes import FINAL, PERIODIC
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, PaneSpec
 from scoreloom.schema import SCORE_FIELDS
-from scoreloom.storage.tables import StoredTable
+from scoreloom.storage.tables import AppendedTable, VersionedTable
 from scoreloom.streaming.clocks import batch_time_ms, wall_clock_ms, with_heartbeat
-from scoreloom.streaming.job import StreamJob, once_per_batch
+from scoreloom.streaming.job import END_OF_INPUT, KEPT_VERSIONS, WindowJob
 from scoreloom.streaming.recorded import Clocks, RecordedTeamPanes
+from scoreloom.streaming.sinks import once_per_batch
 
 DEFAULT_TRIGGER_MS = 30 * SECOND
 
@@ -47,6 +48,7 @@ class LiveTeamPanes(RecordedTeamPanes):
         wrapped: bool = False,
     ) -> None:
         beating = with_heartbeat(events.select(*SCORE_FIELDS))
+        trigger_ms = min([trigger_ms, *filter(None, [spec.early_ms, spec.late_ms])])
         super().__init__(beating, folder, spec, name=name, trigger_ms=trigger_ms, wrapped=wrapped)
 
     def _history(self, batch: DataFrame, before: Clocks) -> History:
@@ -58,17 +60,18 @@ class LiveTeamPanes(RecordedTeamPanes):
         return panes.without_repeats()
 
 
-class LiveUserPanes(StreamJob):
+class LiveUserPanes(WindowJob):
     """Appends each user's all-time total every period, counted from the user's first event.
 
     The totals and the timers' start times live in Spark's state store. The job itself only
-    notes when it last looked at them.
+    notes when it last looked at them. Finishing it gives every user a ``FINAL`` pane at once.
     """
 
     _SCHEMA = """
-        user_id BIGINT, pane_index INT, pane_time_ms BIGINT, score BIGINT, events BIGINT,
-        first_team_id INT, first_ts_ms BIGINT
+        user_id BIGINT, pane_kind STRING, pane_index INT, pane_time_ms BIGINT, score BIGINT,
+        events BIGINT, first_team_id INT, first_ts_ms BIGINT
     """
+    _LOOK_SCHEMA = "last_ms BIGINT, now_ms BIGINT"
     _FIRST_FIELDS = ("arrival_ms", "ts_ms", "team_id")
 
     def __init__(
@@ -82,43 +85,53 @@ class LiveUserPanes(StreamJob):
         wrapped: bool = False,
     ) -> None:
         require_positive(period_ms=period_ms)
-        super().__init__(with_heartbeat(events), folder, name, trigger_ms)
+        stamped = with_heartbeat(events).withColumn("arrival_ms", batch_time_ms())
+        first = FirstEvent(order=self._FIRST_FIELDS, carry=self._FIRST_FIELDS)
+        totals = total_scores(stamped, "user_id", first=first)
+        super().__init__(totals, folder, name, min(trigger_ms, period_ms))
         self._period_ms = period_ms
         self._wrapped = wrapped
-        self._looks = StoredTable(self._spark, self._path("clock"), "last_ms BIGINT, now_ms BIGINT")
-        self._output = StoredTable(self._spark, self._path("panes"), self._SCHEMA)
-
-    def finish(self) -> None:
-        """Work through the input and let one more period pass, so all final totals are out."""
-        self.catch_up()
-        time.sleep(self._period_ms / SECOND)
-        self.catch_up()
+        self._looks = VersionedTable(self._folder / "clock", self._LOOK_SCHEMA, keep=KEPT_VERSIONS)
+        self._output = AppendedTable(self._folder / "panes", self._SCHEMA)
 
     def _presented(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("printed", printed_user_total(wrapped=self._wrapped))
 
     def _writer(self) -> DataStreamWriter:
-        stamped = self._source.withColumn("arrival_ms", batch_time_ms())
-        first = FirstEvent(order=self._FIRST_FIELDS, carry=self._FIRST_FIELDS)
-        totals = total_scores(stamped, "user_id", first=first)
-        fire = once_per_batch(self._output, self._fire)
-        return totals.writeStream.outputMode("complete").foreachBatch(fire)
+        return self._all_totals().foreachBatch(once_per_batch(self._output, self._fire_due))
 
-    def _fire(self, totals: DataFrame, load: str) -> None:
+    def _drain_and_close(self) -> None:
+        if not self._output.has(END_OF_INPUT):
+            self.catch_up()
+            fire = once_per_batch(self._output, self._fire_all, load=END_OF_INPUT)
+            self._run_to_end(self._all_totals().foreachBatch(fire))
+
+    def _all_totals(self) -> DataStreamWriter:
+        return self._source.writeStream.outputMode("complete")
+
+    def _fire_due(self, totals: DataFrame, load: str) -> None:
         look = self._look_at_clock(load)
-        pane = {"pane_index": self._periods_until(look.now_ms), "pane_time_ms": number(look.now_ms)}
-        is_due = F.col("pane_index") > self._periods_until(look.last_ms)
-        self._output.append(totals.withColumns(pane).where(is_due), load)
+        periods = self._periods_until(look.now_ms)
+        due = totals.where(periods > self._periods_until(look.last_ms))
+        self._output.append(_as_panes(due, PERIODIC, periods, look.now_ms), load)
+
+    def _fire_all(self, totals: DataFrame, load: str) -> None:
+        now_ms = self._look_at_clock(load).now_ms
+        self._output.append(_as_panes(totals, FINAL, self._periods_until(now_ms) + 1, now_ms), load)
 
     def _look_at_clock(self, load: str) -> Row:
         """The times of this batch and of the one before. A retry gets the same answer."""
         last = self._looks.read().agg(F.max("now_ms").alias("last_ms"))
         now_ms = F.greatest("last_ms", number(wall_clock_ms()))
         self._looks.replace(last.withColumn("now_ms", now_ms), load)
-        self._looks.prune()
         return self._looks.read().first()
 
     def _periods_until(self, time_ms: int | None) -> Column:
         """The whole periods from a user's first arrival until the time; 0 if that is earlier."""
         elapsed_ms = F.greatest(number(time_ms) - F.col("first_arrival_ms"), F.lit(0))
         return quotient(elapsed_ms, self._period_ms)
+
+
+def _as_panes(totals: DataFrame, kind: str, index: Column, time_ms: int) -> DataFrame:
+    labels = {"pane_kind": F.lit(kind), "pane_index": index, "pane_time_ms": number(time_ms)}
+    return totals.withColumns(labels)

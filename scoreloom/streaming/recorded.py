@@ -25,10 +25,9 @@ from scoreloom.operators.lateness import final_scores
 from scoreloom.operators.spec_set import SpecSet
 from scoreloom.operators.team_panes import ON_TIME, TeamPanes
 from scoreloom.pane_spec import PaneSpec
-from scoreloom.storage.tables import StoredTable
-from scoreloom.streaming.job import WindowJob, once_per_batch
-
-_END_OF_INPUT = "end-of-input"
+from scoreloom.storage.tables import AppendedTable, VersionedTable
+from scoreloom.streaming.job import END_OF_INPUT, KEPT_VERSIONS, WindowJob
+from scoreloom.streaming.sinks import once_per_batch
 
 _CLOCKS = "STRUCT<arrival_ms: BIGINT, high_ms: BIGINT>"
 _TOTALS = """
@@ -75,8 +74,8 @@ class _CarriedWindows(WindowJob):
         super().__init__(events, folder, name, trigger_ms)
         self._spec = spec
         state_schema = f"{self._STATE_COLUMNS}, before {_CLOCKS}, after {_CLOCKS}"
-        self._state = StoredTable(self._spark, self._path("state"), state_schema)
-        self._finals = StoredTable(self._spark, self._path("final-totals"), _TOTALS)
+        self._state = VersionedTable(self._folder / "state", state_schema, keep=KEPT_VERSIONS)
+        self._finals = AppendedTable(self._folder / "final-totals", _TOTALS)
 
     def final_totals(self) -> DataFrame:
         """The totals of the windows that have expired, or that the end of the input closed."""
@@ -118,9 +117,9 @@ class _CarriedWindows(WindowJob):
 
     def _drain_and_close(self) -> None:
         # Once the open windows are published, another batch would publish some of them again.
-        if not self._finals.has(_END_OF_INPUT):
+        if not self._finals.has(END_OF_INPUT):
             self.catch_up()
-            self._finals.append(self._windows(expired=False), _END_OF_INPUT)
+            self._finals.append(self._windows(expired=False), END_OF_INPUT)
 
     def _windows(self, *, expired: bool) -> DataFrame:
         has_expired = self._has_expired("window_start", "after.high_ms")
@@ -184,7 +183,7 @@ class RecordedTeamPanes(_CarriedWindows):
         wrapped: bool = False,
     ) -> None:
         super().__init__(events, folder, spec, name, trigger_ms)
-        self._output = StoredTable(self._spark, self._path("panes"), _PANES)
+        self._output = AppendedTable(self._folder / "panes", _PANES)
         self._wrapped = wrapped
 
     def _presented(self, rows: DataFrame) -> DataFrame:
@@ -244,7 +243,7 @@ class RecordedTeamPanes(_CarriedWindows):
     def _drain_and_close(self) -> None:
         super()._drain_and_close()
         is_pending = ~self._has_closed("window_start", "after.high_ms")
-        self._output.append(self._stored_panes().on_time().where(is_pending), _END_OF_INPUT)
+        self._output.append(self._stored_panes().on_time().where(is_pending), END_OF_INPUT)
 
     def _stored_panes(self) -> TeamPanes:
         return TeamPanes(self._state.read(), SpecSet(self._spec))

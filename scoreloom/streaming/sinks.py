@@ -1,15 +1,21 @@
-"""Sinks for streams that only ever append."""
+"""Where the rows of a stream go."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from scoreloom.storage.folders import Folder
+from scoreloom.storage.scratch import scratch_path, scratch_scope
+from scoreloom.storage.tables import StoredTable
 
 
 class FileSink:
-    """A Parquet folder that gets each row of a stream exactly once."""
+    """A Parquet folder that gets each row of an append-only stream exactly once."""
 
-    def __init__(self, rows: DataFrame, path: str) -> None:
+    def __init__(self, rows: DataFrame, folder: Folder) -> None:
         self._rows = rows
-        self._path = path
+        self._path = folder.path
 
     def writer(self) -> DataStreamWriter:
         return self._rows.writeStream.format("parquet").option("path", self._path)
@@ -21,6 +27,37 @@ class FileSink:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._path)
 
 
-def console(rows: DataFrame, rows_per_batch: int) -> DataStreamWriter:
-    """A writer that shows each batch on the standard output, for a person to watch."""
-    return rows.writeStream.format("console").options(numRows=rows_per_batch, truncate=False)
+def once_per_batch(
+    table: StoredTable,
+    store: Callable[[DataFrame, str], None],
+    *,
+    then: Callable[[str], None] | None = None,
+    load: str | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that is safe against Spark running a batch a second time.
+
+    Args:
+        store: Called with the batch and the name of its load, unless ``table`` has that load.
+            It must end by writing the load there.
+        then: Called with the name either way, for output that is derived from the table.
+        load: A fixed name for the load. By default each batch has its own.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = load or f"batch-{batch_id}"
+        if table.has(name):
+            # Spark commits a batch's state only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            with scratch_scope(batch.sparkSession):
+                store(batch, name)
+        if then:
+            then(name)
+
+    return handle
+
+
+def show_on_console(rows: DataFrame, rows_per_batch: int) -> StreamingQuery:
+    """Start showing each batch on the standard output, for a person to watch."""
+    writer = rows.writeStream.format("console").options(numRows=rows_per_batch, truncate=False)
+    return writer.start(checkpointLocation=scratch_path(rows.sparkSession))

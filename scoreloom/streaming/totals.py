@@ -13,9 +13,10 @@ from scoreloom.operators.totals import EARLIEST_OF_USER, FirstEvent, add_up, tot
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize
-from scoreloom.storage.tables import KeyedTable, StoredTable
+from scoreloom.storage.tables import AppendedTable, KeyedTable, VersionedTable
 from scoreloom.streaming.clocks import batch_time_ms, with_heartbeat
-from scoreloom.streaming.job import StreamJob, once_per_batch
+from scoreloom.streaming.job import KEPT_VERSIONS, StreamJob
+from scoreloom.streaming.sinks import once_per_batch
 
 _USER_TOTALS = "user_id BIGINT, score BIGINT, events BIGINT"
 
@@ -27,7 +28,7 @@ class ServedTotals(StreamJob):
         self, totals: DataFrame, folder: str, key: Sequence[str], name: str, trigger_ms: int = 0
     ) -> None:
         super().__init__(totals, folder, name, trigger_ms)
-        self._output = KeyedTable(self._spark, self._path("totals"), totals.schema, key)
+        self._output = KeyedTable(self._folder / "totals", totals.schema, key, keep=KEPT_VERSIONS)
 
     def _writer(self) -> DataStreamWriter:
         upsert = once_per_batch(self._output, self._output.upsert)
@@ -40,9 +41,8 @@ def resumed_user_totals(events: DataFrame, folder: str, opening: DataFrame) -> S
     Those are stored once in the job's folder and enter the stream as a second source. The
     checkpoint remembers that they were read, so a restart does not add them again.
     """
-    spark = events.sparkSession
-    brought_forward = StoredTable(spark, (Folder(spark, folder) / "opening").path, _USER_TOTALS)
-    brought_forward.replace(opening.withColumn("events", F.lit(0)), "opening")
+    brought_forward = AppendedTable(Folder(events.sparkSession, folder) / "opening", _USER_TOTALS)
+    brought_forward.append(opening.withColumn("events", F.lit(0)), "opening")
     new = events.select("user_id", "score", F.lit(1).alias("events"))
     entries = brought_forward.stream_load("opening").unionByName(new)
     return ServedTotals(add_up(entries, "user_id"), folder, ["user_id"], "user-totals")
@@ -68,8 +68,10 @@ class PublishedUserTotals(StreamJob):
         totals = total_scores(with_heartbeat(events), "user_id", first=first)
         super().__init__(totals, folder, name, period_ms)
         self._wrapped = wrapped
-        self._output = StoredTable(self._spark, self._path("totals"), totals.schema)
-        self._records = StoredTable(self._spark, self._path("records"), "printed STRING", "text")
+        self._output = VersionedTable(self._folder / "totals", totals.schema, keep=KEPT_VERSIONS)
+        self._records = VersionedTable(
+            self._folder / "records", "printed STRING", "text", keep=KEPT_VERSIONS
+        )
 
     def records(self) -> DataFrame:
         """The lines of the latest publication."""
@@ -84,7 +86,6 @@ class PublishedUserTotals(StreamJob):
 
     def _print(self, load: str) -> None:
         self._records.replace(self.results(), load)
-        self._records.prune()
 
 
 class DeduplicatedUserTotals(StreamJob):
@@ -96,7 +97,9 @@ class DeduplicatedUserTotals(StreamJob):
 
     def __init__(self, events: DataFrame, folder: str, name: str = "deduplicated-totals") -> None:
         super().__init__(events, folder, name)
-        self._output = KeyedTable(self._spark, self._path("totals"), _USER_TOTALS, ["user_id"])
+        self._output = KeyedTable(
+            self._folder / "totals", _USER_TOTALS, ["user_id"], keep=KEPT_VERSIONS
+        )
 
     def _writer(self) -> DataStreamWriter:
         stamped = self._source.withColumn("batch_time", batch_time_ms())
@@ -109,7 +112,7 @@ class DeduplicatedUserTotals(StreamJob):
 
     def _add(self, originals: DataFrame, load: str) -> None:
         gains = materialize(total_scores(originals, "user_id")).frame
-        before = self._output.read().join(gains, "user_id", "left_semi")
+        before = self._output.read(keys=gains)
         self._output.upsert(add_up(gains.unionByName(before), "user_id"), load)
 
 
@@ -127,7 +130,7 @@ class Leaderboards(StreamJob):
     ) -> None:
         super().__init__(events, folder, name)
         self._size = size
-        self._output = StoredTable(self._spark, self._path("boards"), self._SCHEMA)
+        self._output = VersionedTable(self._folder / "boards", self._SCHEMA, keep=KEPT_VERSIONS)
 
     def _writer(self) -> DataStreamWriter:
         ids = [F.col("user_id").alias("user"), F.col("team_id").alias("team")]

@@ -53,7 +53,7 @@ class TeamWindows(WindowJob):
         clocked = self._end.after(events.withColumn("clock", event_clock()), window_ms)
         totals = _window_totals(clocked, window_ms, 0, EARLIEST_OF_TEAM)
         records = totals.withColumn("printed", printed_team_total(wrapped=wrapped))
-        self._output = FileSink(records, self._path("windows"))
+        self._output = FileSink(records, self._folder / "windows")
 
     def _writer(self) -> DataStreamWriter:
         return self._output.writer()

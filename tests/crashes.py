@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scoreloom.storage.tables import StoredTable
+from scoreloom.storage.tables import AppendedTable
 
 
 def forget_last_commit(job_folder: str) -> None:
@@ -21,7 +21,7 @@ def forget_last_commit(job_folder: str) -> None:
 @contextmanager
 def crash_at_append(number: int):
     """Make the job in the block fail at its ``number``-th append to a stored table."""
-    append, calls = StoredTable.append, []
+    append, calls = AppendedTable.append, []
 
     def failing(*args):
         calls.append(args)
@@ -29,6 +29,6 @@ def crash_at_append(number: int):
             raise OSError("made-up failure")
         append(*args)
 
-    with patch.object(StoredTable, "append", failing):
+    with patch.object(AppendedTable, "append", failing):
         with pytest.raises(StreamingQueryException, match="made-up failure"):
             yield

@@ -13,7 +13,7 @@ from scoreloom.schema import TABLE_SCHEMAS
 MIN_INT, MAX_INT = -(2**31), 2**31 - 1
 MIN_LONG, MAX_LONG = -(2**63), 2**63 - 1
 
-_ARROW_TYPES = {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string(), "BOOLEAN": pa.bool_()}
+_ARROW_TYPES = {"BIGINT": "int64", "INT": "int32", "STRING": "string", "BOOLEAN": "bool"}
 
 # Deliberately corrupted lines, made up for the tests.
 BROKEN_LINES = [
@@ -39,6 +39,10 @@ class Event(NamedTuple):
     arrival_ms: int
 
 
+def scored(user_id, score, *, event_id=0, team_id=1, ts_ms=0, arrival_ms=0) -> Event:
+    return Event(event_id, user_id, team_id, score, ts_ms, arrival_ms)
+
+
 def random_events(seed: int, count: int, tick_ms: int = 1, ticks: int = 200) -> list[Event]:
     """Events in arrival order whose times lie on a coarse grid around zero.
 
@@ -49,7 +53,8 @@ def random_events(seed: int, count: int, tick_ms: int = 1, ticks: int = 200) ->
     events = []
     for event_id in rng.sample(range(-count, count), count):
         arrival = rng.randrange(-ticks // 4, 3 * ticks // 4)
-        delay = rng.choices([0, 1, rng.randrange(10), rng.randrange(45), -14], [50, 20, 20, 15, 1])[0]
+        delays = [0, 1, rng.randrange(10), rng.randrange(45), -14]
+        delay = rng.choices(delays, [50, 20, 20, 15, 1])[0]
         user = rng.choice([0, rng.randrange(40), rng.randrange(40)])
         event = Event(
             event_id=event_id,

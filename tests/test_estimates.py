@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.durations import DAY, HOUR, MINUTE
 from scoreloom.operators.forecast import forecast_last_day, relative_error
-from scoreloom.plans import estimates
+from scoreloom.operators.sketches import active_players
+from scoreloom.plans.estimates import queries as estimates
 from scoreloom.sources.tables import read_events
 from tests.samples import Event, frame_of, rows_of
 from tests.sql import connect
@@ -80,6 +81,18 @@ def test_active_players(spark, data):
         assert abs(players - exact) <= max(2, 0.05 * exact)
 
 
+def test_estimated_players_depend_on_neither_order_nor_repeats(spark):
+    events = spark.range(90_000).selectExpr("id AS user_id", "1 AS score", "id % 3 AS ts_ms")
+    again = events.union(events.where("user_id % 7 = 0")).repartition(5)
+
+    def players(rows):
+        return rows_of(active_players(rows, [1, 3]), "window_ms", "window_start", "players")
+
+    estimated = players(events.coalesce(1))
+    assert players(again) == estimated
+    assert [n / size for size, _, n in estimated] == pytest.approx([30_000] * 4, rel=0.05)
+
+
 def test_hot_keys(spark, data):
     data_dir, events = data
     counts = Counter(key for e in events for key in (("user", e.user_id), ("team", e.team_id)))

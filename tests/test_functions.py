@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom import PaneSpec
-from scoreloom.durations import parse_duration
+from scoreloom.durations import format_duration, parse_duration
 from scoreloom.functions.numbers import difference, wrap32
 from scoreloom.functions.records import printed
 from scoreloom.functions.time import (
@@ -80,6 +80,7 @@ def test_printed_records_spell_out_missing_values(spark):
 def test_durations_need_a_unit():
     durations = ["250ms", "20s", "5m", "2h", "1d", "-1s"]
     assert list(map(parse_duration, durations)) == [250, 20e3, 300e3, 7200e3, 86400e3, -1e3]
+    assert [format_duration(parse_duration(text)) for text in durations] == durations
     with pytest.raises(ValueError, match="whole number"):
         parse_duration("20")
 

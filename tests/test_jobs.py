@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from scoreloom.cli import main
+from scoreloom.durations import HOUR, MINUTE
 from scoreloom.jobs import batch
-from tests.samples import MAX_INT, frame_of, rows_of
+from tests.samples import MAX_INT, Event, frame_of, rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -18,6 +19,12 @@ def records_in(text: str) -> list[str]:
     return sorted(line.strip("| ") for line in text.splitlines() if "User: " in line)
 
 
+def table_in(text: str, *columns: str) -> list[str]:
+    """The given columns of a table that was shown, each row as its values with blanks between."""
+    header, *rows = (line.replace("|", " ").split() for line in text.splitlines() if "|" in line)
+    return sorted(" ".join(row[header.index(name)] for name in columns) for row in rows)
+
+
 def written(folder: str) -> list[str]:
     return records_in("".join(file.read_text() for file in Path(folder).glob("part-*")))
 
@@ -51,15 +58,23 @@ def test_a_rerun_replaces_the_hourly_totals_unless_it_fails(spark, inbox, folder
     inbox.add_lines("torn")
     with pytest.raises(PySparkException, match="Unknown input format"):
         main(["hourly-team-scores", inbox.path, folder])
-    assert rows_of(totals, "window_start", "score", "first_user_id") == [(-3600000, 0, 3), (0, 3, 1)]
+    assert rows_of(totals, "window_start", "score", "first_user_id") == [(-HOUR, 0, 3), (0, 3, 1)]
+    assert rows_of(batch.stored_team_scores(spark, folder)) == rows_of(totals)
 
 
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
-        (["team-scores"], [(1, 7, MAX_INT, 1000), (1, 7, 5, 3600000), (1, 8, 1, 25000), (2, 7, 4, 26000)]),
+        (
+            ["team-scores"],
+            [(1, 7, MAX_INT, 1000), (1, 7, 5, 3600000), (1, 8, 1, 25000), (2, 7, 4, 26000)],
+        ),
         (["fresh-team-scores"], [(1, 7, MAX_INT + 4, 1000), (1, 7, 5, 3600000), (1, 8, 1, 25000)]),
         (["all-time-user-scores"], [(1, 7, MAX_INT + 6, 1000), (2, 7, 4, 26000)]),
+        (
+            ["all-time-user-scores", "--own-timers", "--wrap32"],
+            [(1, 7, -2147483643, 1000), (2, 7, 4, 26000)],
+        ),
     ],
 )
 def test_streaming_jobs_run_over_a_single_file_to_its_end(inbox, folder, capsys, command, expected):
@@ -85,6 +100,65 @@ def test_strict_runs_report_every_failed_file(spark, folder):
     ]
 
 
+def test_text_files_are_checked_before_a_strict_run(spark, inbox, folder):
+    inbox.add_lines(*LINES)
+    inbox.add_lines(*LINES[:2], "torn", *LINES[2:], "")
+    main(["check-files", inbox.path, folder])
+    verdicts = rows_of(spark.read.parquet(folder).drop("file_name"))
+    assert verdicts == [(4, 0, None, True), (6, 2, 3, False)]
+
+
+# The first event is delivered twice, the third is late, the fifth too late, the last incomplete.
+EVENTS = [
+    Event(1, 1, 7, 1, ts_ms=0, arrival_ms=0),
+    Event(1, 1, 7, 1, ts_ms=0, arrival_ms=1),
+    Event(2, 2, 8, 10, ts_ms=HOUR, arrival_ms=6 * MINUTE),
+    Event(3, 1, 7, 100, ts_ms=5, arrival_ms=7 * MINUTE),
+    Event(4, 2, 8, 20, ts_ms=3 * HOUR, arrival_ms=8 * MINUTE),
+    Event(5, 1, 7, 1000, ts_ms=9, arrival_ms=9 * MINUTE),
+    Event(6, None, 7, 5, ts_ms=9, arrival_ms=9 * MINUTE),
+]
+
+
+@pytest.mark.parametrize(
+    ("command", "columns", "expected"),
+    [
+        ("split-late", "output", ["accepted"] * 5 + ["dropped"]),
+        ("backfill", "published_score corrected_score", ["102 1102"]),
+        ("merge-user-totals may --opening {}", "score outcome", ["1152 updated", "30 inserted"]),
+        ("merge-team-totals", "team_id score", ["7 1102", "8 10", "8 20"]),
+        ("final-team-totals", "team_id score", ["7 2", "8 10"]),
+        ("serve-team-totals --lateness 3h", "team_id score", ["7 1102", "8 10", "8 20"]),
+        ("serve-user-totals {}", "user_id score", ["1 1152", "2 30"]),
+        ("serve-deduplicated", "user_id score", ["1 1101", "2 30"]),
+        ("leaderboards --size 1", "board entry_id", ["team 7", "user 1"]),
+    ],
+)
+def test_jobs_over_typed_events(inbox, folder, tmp_path, capsys, command, columns, expected):
+    inbox.add_rows(EVENTS)
+    write_tables(tmp_path, opening_totals=[(1, 7, 50, 0)])
+    name, *options = command.format(tmp_path / "opening_totals.parquet").split()
+    main([name, inbox.path, folder, *options])
+    assert table_in(capsys.readouterr().out, *columns.split()) == expected
+
+
+def test_team_panes_are_printed_as_far_as_they_are_due(inbox, folder, capsys):
+    inbox.add_rows(EVENTS)
+    main(["team-panes", inbox.path, folder])
+    early_and_on_time = ["User: 1 Team: 7 Score: 2 Timestamp: 0"] * 2
+    second_hour = f"User: 2 Team: 8 Score: 10 Timestamp: {HOUR}"
+    assert records_in(capsys.readouterr().out) == [*early_and_on_time, second_hour]
+
+
+def test_every_event_is_exported(inbox, folder):
+    inbox.add_rows(EVENTS[-2:])
+    main(["export", inbox.path, folder])
+    assert written(folder) == [
+        "User: 1 Team: 7 Score: 1000 Timestamp: 9",
+        "User: null Team: 7 Score: 5 Timestamp: 9",
+    ]
+
+
 def test_a_ready_made_query_can_be_stored(spark, sample_dir, folder):
     main(["query", "hourly_team_leaderboard", sample_dir, "--output", folder, "--show", "0"])
     assert spark.read.parquet(folder).columns == ["window_start", "place", "team_id", "score"]

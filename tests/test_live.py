@@ -1,127 +1,112 @@
 """Wall-clock panes: the timer rules on a scripted clock, and the jobs on the real one."""
 
-from dataclasses import asdict
-from itertools import groupby
+import time
 
-import pandas as pd
-import pyarrow as pa
 import pytest
 
 from scoreloom import PaneSpec
-from scoreloom.plans.streams import all_time_user_panes_live, fresh_team_panes_live
-from scoreloom.plans.totals import user_scores_first_event
+from scoreloom.functions.numbers import number
+from scoreloom.plans.streams.queries import all_time_user_panes_live, fresh_team_panes_live
+from scoreloom.plans.totals.queries import user_scores_first_event
 from scoreloom.sources.files import stream_events
-from scoreloom.streaming import timers
-from scoreloom.streaming.live import LiveTeamPanes, await_idle
-from tests.samples import MAX_INT, Event, rows_of
+from scoreloom.streaming import live
+from scoreloom.streaming.live import LiveTeamPanes, LiveUserPanes
+from tests.crashes import crash_at_append, forget_last_commit
+from tests.samples import MAX_INT, in_order, rows_of, scored
 
 
-class ScriptedState:
-    """Stands in for Spark's ``GroupState``, with both clocks set by the test."""
+@pytest.fixture
+def set_clock(monkeypatch):
+    """Stops the wall clock at a given time for the live jobs that are made afterwards."""
 
-    def __init__(self):
-        self.get, self.now_ms, self.watermark_ms = None, 0, 0
+    def stop_at(now_ms):
+        monkeypatch.setattr(live, "wall_clock_ms", lambda: now_ms)
+        monkeypatch.setattr(live, "batch_time_ms", lambda: number(now_ms))
 
-    @property
-    def exists(self):
-        return self.get is not None
-
-    def update(self, value):
-        self.get = value
-
-    def remove(self):
-        self.get = None
-
-    def setTimeoutDuration(self, duration_ms):
-        assert duration_ms > 0
-
-    def getCurrentProcessingTimeMs(self):
-        return self.now_ms
-
-    def getCurrentWatermarkMs(self):
-        return self.watermark_ms
-
-
-def play(advance, script, **settings):
-    """``(time, id, kind, index, score)`` of the panes from ``(time, watermark, gains)`` steps."""
-    state, panes = ScriptedState(), []
-    for state.now_ms, state.watermark_ms, scores in script:
-        columns = {"id": list(scores), "score": list(scores.values())}
-        gains = pd.DataFrame({**columns, "events": 1, "first_ts_ms": 0, "first_other_id": 0})
-        for frame in advance((0, 0), [gains], state, **settings):
-            panes += [(at, id_, kind, n, score) for id_, kind, n, at, score, *_ in frame.values]
-    return panes, state
+    return stop_at
 
 
 @pytest.mark.parametrize(
     ("accumulating", "late_panes"),
     [
-        (True, [(22, 1, "LATE", 1, 7), (22, 2, "LATE", 1, 10), (25, 3, "LATE", 1, 50)]),
-        (False, [(22, 1, "LATE", 1, 4)]),
+        (True, [(24, 1, 1, 3), (34, 1, 2, 7), (35, 3, 1, 50), (46, 2, 1, 10)]),
+        (False, [(34, 1, 2, 4)]),
     ],
 )
-def test_team_timers_go_through_early_on_time_and_late(accumulating, late_panes):
-    script = [
-        (0, 0, {1: 1}),
-        (3, 50, {2: 10}),
-        (5, 50, {}),
-        (10, 99, {1: 2}),
-        (12, 100, {1: 4}),
-        (15, 100, {3: 50}),
-        (22, 299, {}),
-        (25, 299, {}),
-        (40, 300, {1: 8}),
-    ]
+def test_team_timers_go_through_early_on_time_and_late(
+    spark, inbox, folder, set_clock, accumulating, late_panes
+):
+    # The (team, score, event time) of what arrives at each time.
+    script = {
+        0: [(1, 1, 10)],
+        12: [],
+        14: [(2, 10, 100), (1, 2, 99)],
+        25: [(1, 4, 20), (3, 50, 30)],
+        36: [(4, 100, 300)],
+        50: [(1, 8, 40)],
+    }
     spec = PaneSpec(100, early_ms=5, late_ms=10, lateness_ms=200, accumulating=accumulating)
-    panes, state = play(timers.advance_teams, script, **asdict(spec), end_of_input_ms=10**6)
-    assert panes == [
-        (5, 1, "EARLY", 1, 1),
-        (10, 1, "EARLY", 2, 3),
-        (10, 2, "EARLY", 1, 10),
-        (12, 1, "ON_TIME", 0, 3),
-        (12, 2, "ON_TIME", 0, 10),
-        (15, 3, "ON_TIME", 0, 50),
-        *late_panes,
-    ]
-    assert not state.exists
-
-
-def test_user_timers_keep_their_rhythm_after_an_outage():
-    script = [(1, 0, {1: 5}), (10, 0, {}), (11, 0, {1: 1}), (58, 0, {}), (60, 0, {}), (61, 0, {})]
-    panes, _ = play(timers.advance_users, script, period_ms=10)
-    assert [(at, n, score) for at, _, _, n, score in panes] == [(11, 1, 6), (58, 2, 6), (61, 3, 6)]
-
-
-def test_a_hot_key_leaves_a_task_as_one_row_per_batch():
-    events = {"id": [1, 1, 1], "other_id": [9, 8, 7], "score": [MAX_INT] * 3, "ts_ms": [2, 2, 3]}
-    (sums,) = timers.combine_events([pa.record_batch(events)], ["id"])
-    assert [tuple(row.values()) for row in sums.to_pylist()] == [(1, 2, 8, 3 * MAX_INT, 3, 3)]
-
-
-def test_team_panes_fire_without_input_and_carry_on_after_a_restart(spark, inbox, folder):
-    spec = PaneSpec(1000, early_ms=100, late_ms=100, lateness_ms=2000, accumulating=True)
-    job = LiveTeamPanes(stream_events(spark, inbox.path), folder, spec, trigger_ms=0)
-
-    def send(query, score, ts_ms):
-        inbox.add_rows([Event(0, 5, 7, score, ts_ms, 0)])
-        await_idle(query, after_ms=100)
-
-    with job.running() as query:
-        send(query, 1, ts_ms=10)
-    with job.running() as query:
-        send(query, 2, ts_ms=1000)
-        send(query, 4, ts_ms=20)
+    for now_ms, arrivals in script.items():
+        set_clock(now_ms)
+        if arrivals:
+            inbox.add_rows([scored(9, won, team_id=team, ts_ms=ts) for team, won, ts in arrivals])
+        job = LiveTeamPanes(stream_events(spark, inbox.path), folder, spec)
+        run = job.finish if now_ms == max(script) else job.catch_up
+        run()
+
+    def panes(kind):
+        of_kind = job.results().where(f"pane_kind = '{kind}'")
+        return rows_of(of_kind, "pane_time_ms", "team_id", "pane_index", "score")
+
+    assert panes("EARLY") == [(10, 1, 2, 1), (24, 2, 2, 10), (34, 2, 4, 10), (46, 4, 2, 100)]
+    assert panes("ON_TIME") == [(14, 1, 0, 3), (25, 3, 0, 50), (36, 2, 0, 10), (50, 4, 0, 100)]
+    assert panes("LATE") == late_panes
+    assert rows_of(job.final_totals(), "team_id", "score") == [(1, 7), (2, 10), (3, 50), (4, 100)]
+    assert rows_of(job.open_windows(), "window_start") == [(100,), (300,)]
+
+
+def test_user_timers_keep_their_rhythm_through_outages_and_crashes(spark, inbox, folder, set_clock):
+    def job_at(now_ms, *events):
+        set_clock(now_ms)
+        if events:
+            inbox.add_rows(list(events))
+        return LiveUserPanes(stream_events(spark, inbox.path), folder, period_ms=10)
+
+    job_at(1, scored(1, MAX_INT)).catch_up()
+    job_at(10, scored(2, 3)).catch_up()
+    with crash_at_append(1):
+        job_at(11, scored(1, 1)).catch_up()
+    job_at(12).catch_up()
+    job_at(58).catch_up()
+    forget_last_commit(folder)
+    job = job_at(61, scored(2, 4))
+    job.finish()
     job.finish()
 
-    panes = rows_of(job.results(), "window_start", "pane_time_ms", "pane_kind", "score")
-    phases = [phase for phase, _ in groupby((start, kind, score) for start, _, kind, score in panes)]
-    assert [phase for phase in phases if phase != (0, "LATE", 1)] == [
-        (0, "EARLY", 1),
-        (0, "ON_TIME", 1),
-        (0, "LATE", 5),
-        (1000, "EARLY", 2),
-        (1000, "ON_TIME", 2),
-    ]
+    big = MAX_INT + 1
+    periodic = [(11, 1, 1, big), (58, 1, 5, big), (58, 2, 4, 3), (61, 1, 6, big), (61, 2, 5, 7)]
+    final = [(61, 1, 7, big), (61, 2, 6, 7)]
+    expected = [("PERIODIC", *pane) for pane in periodic] + [("FINAL", *pane) for pane in final]
+    columns = ("pane_kind", "pane_time_ms", "user_id", "pane_index", "score")
+    assert rows_of(job.results(), *columns) == in_order(expected)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "timers"), [(LiveTeamPanes, PaneSpec(1000, early_ms=100)), (LiveUserPanes, 100)]
+)
+def test_a_running_job_keeps_firing_while_no_input_comes(spark, inbox, folder, make_job, timers):
+    inbox.add_rows([scored(1, 5)])
+    job = make_job(stream_events(spark, inbox.path), folder, timers)
+    started_ms, query = live.wall_clock_ms(), job.start()
+    try:
+        deadline = time.monotonic() + 120
+        while job.results().count() < 2:
+            assert time.monotonic() < deadline and not query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    indexes, times, scores = zip(*rows_of(job.results(), "pane_index", "pane_time_ms", "score"))
+    assert len(set(indexes)) == len(indexes) and set(scores) == {5}
+    assert started_ms < times[0] < times[1] <= live.wall_clock_ms()
 
 
 def test_every_live_team_window_has_exactly_one_on_time_pane(spark, awkward_dir):
@@ -133,7 +118,7 @@ def test_every_live_team_window_has_exactly_one_on_time_pane(spark, awkward_dir)
 
 def test_each_users_last_live_pane_is_the_all_time_total(spark, awkward_dir):
     panes = all_time_user_panes_live(spark, awkward_dir)
-    in_order = rows_of(panes, "user_id", "pane_index", "score", "events")
-    last = {user_id: (user_id, score, events) for user_id, _, score, events in in_order}
+    by_firing = rows_of(panes, "user_id", "pane_index", "score", "events")
+    last = {user_id: (user_id, score, events) for user_id, _, score, events in by_firing}
     totals = user_scores_first_event(spark, awkward_dir)
     assert list(last.values()) == rows_of(totals, "user_id", "score", "events")

@@ -26,14 +26,15 @@ SPECS = [
 
 def arriving(spark, *rows):
     """One team's events from ``(minute of arrival, event time, score)``."""
-    events = [Event(n, 1, 1, score, ts, minute * MINUTE) for n, (minute, ts, score) in enumerate(rows)]
+    events = [Event(n, 1, 1, score, ts, at * MINUTE) for n, (at, ts, score) in enumerate(rows)]
     return frame_of(spark, events)
 
 
 def first_hour(events, spec=FRESH_HOURLY):
     """``(minute, kind, index, score)`` of the panes of the window that starts at zero."""
     panes = TeamPanes.of(History.of_events(events, spec)).every().where("window_start = 0")
-    return rows_of(panes.selectExpr("pane_time_ms / 60000 AS minute", "pane_kind", "pane_index", "score"))
+    timed = panes.withColumn("minute", panes.pane_time_ms / MINUTE)
+    return rows_of(timed, "minute", "pane_kind", "pane_index", "score")
 
 
 def test_unchanged_panes_repeat_until_the_input_ends(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from scoreloom.operators.parsing import invalid_lines, parse_lines
-from scoreloom.sources.files import read_lines
+from scoreloom.sources.files import read_lines, read_log
 from scoreloom.sources.replay import restore_log_files
 from tests.samples import MAX_INT, MAX_LONG, MIN_INT, MIN_LONG, in_order, rows_of
 
@@ -70,7 +70,7 @@ def test_range_check_holds_around_every_digit_of_the_limits(spark):
         values, field = [1, 2, 3, 4], rng.randrange(4)
         reach = 10 ** rng.randrange(20 if widths[field] == 64 else 11)
         values[field] = rng.choice([-1, 1]) * 2 ** (widths[field] - 1) + rng.randint(-reach, reach)
-        lines.append(" ".join(f"{value:{rng.choice('+-')}0{rng.randrange(25)}d}" for value in values))
+        lines.append(" ".join(f"{v:{rng.choice('+-')}0{rng.randrange(25)}d}" for v in values))
 
     def fits(line):
         return all(-(2 ** (b - 1)) <= int(v) < 2 ** (b - 1) for v, b in zip(line.split(), widths))
@@ -105,6 +105,18 @@ def test_only_a_line_feed_ends_a_line(spark, tmp_path):
     assert lines == [("",), ("1\r2 3 4\r",), ("5 6 7 8",)]
 
 
+def test_line_ids_rise_within_files_that_many_tasks_read(spark, inbox):
+    files = [[f"{file} 1 1 {n}" for n in range(count)] for file, count in enumerate([3000, 5, 700])]
+    for lines in files:
+        inbox.add_lines(*lines)
+    small_tasks = spark.newSession()
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    small_tasks.conf.set("spark.sql.files.openCostInBytes", 0)
+    rows = rows_of(read_log(small_tasks, inbox.path), "file_name", "line_id", "line")
+    assert [line for *_, line in rows] == [line for lines in files for line in lines]
+    assert len({row[:2] for row in rows}) == len(rows)
+
+
 def test_archived_lines_survive_the_trip_through_text_files(spark):
     marked = ["\N{BYTE ORDER MARK}1 2 3 4", "\N{BYTE ORDER MARK}"] * 20
     lines = [*marked, *VALID, *(line for line in INVALID if line is not None)]

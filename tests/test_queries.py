@@ -1,8 +1,12 @@
-"""Every query with a fixed result returns what its plain SQL says."""
+"""Every query with a fixed result returns what its plain SQL says, by a plan that scales."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from scoreloom.plans.catalog import all_queries, plain_sql
 from tests.samples import write_tables
@@ -11,16 +15,27 @@ from tests.sql import assert_matches_sql
 QUERIES, SQL = all_queries(), plain_sql()
 
 
+class Outcome(NamedTuple):
+    frame: DataFrame
+    rows: pa.Table
+
+
 def run_all(spark, data_dir, names):
-    """Each query's result as a future. Small queries are mostly planning, so they run abreast."""
+    """Each query's outcome as a future. Small queries are mostly planning, so they run abreast."""
 
     def run(name):
-        return QUERIES[name](spark, data_dir).toArrow()
+        frame = QUERIES[name](spark, data_dir)
+        return Outcome(frame, frame.toArrow())
 
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 
+def plan_of(frame, capsys) -> str:
+    frame.explain("formatted")
+    return capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def on_sample(spark, sample_dir):
     return run_all(spark, sample_dir, SQL)
@@ -43,19 +58,33 @@ def on_empty(spark, empty_dir):
 
 @pytest.mark.parametrize("name", SQL)
 def test_sample_tables(on_sample, sample_dir, name):
-    assert_matches_sql(on_sample[name].result(), SQL[name], sample_dir)
+    assert_matches_sql(on_sample[name].result().rows, SQL[name], sample_dir)
+
+
+def test_no_plan_pairs_all_rows_or_leaves_the_jvm(on_sample, capsys):
+    for name, outcome in on_sample.items():
+        plan = plan_of(outcome.result().frame, capsys)
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan), name
+
+
+def test_totals_are_pruned_filtered_and_summed_before_their_one_shuffle(spark, sample_dir, capsys):
+    plan = plan_of(QUERIES["team_scores_multi_window"](spark, sample_dir), capsys)
+    assert "ReadSchema: struct<user_id:bigint,team_id:int,score:int,ts_ms:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(user_id)" in plan
+    assert "partial_sum" in plan
+    assert plan.count("hashpartitioning") == 1
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_awkward_tables_on_the_paths_for_large_data(on_awkward, awkward_dir, name):
-    result = on_awkward[name].result()
+    result = on_awkward[name].result().rows
     assert result.num_rows > 0
     assert_matches_sql(result, SQL[name], awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_tables_without_events(on_empty, empty_dir, name):
-    result = on_empty[name].result()
+    result = on_empty[name].result().rows
     if name in SQL:
         assert_matches_sql(result, SQL[name], empty_dir)
     else:

@@ -91,7 +91,8 @@ def test_a_hot_key_meets_its_summary_in_many_tasks(fixed_tasks):
 
 
 def test_top_entries_break_ties_towards_the_smaller_id(spark):
-    rows = spark.createDataFrame([(1, 9, 5), (1, 8, 5), (1, 7, -1), (2, 7, 0)], "g INT, id INT, score INT")
+    entries = [(1, 9, 5), (1, 8, 5), (1, 7, -1), (2, 7, 0)]
+    rows = spark.createDataFrame(entries, "g INT, id INT, score INT")
     assert rows_of(top_entries(rows, ["g"], "id", 2), "g", "place", "id") == [
         (1, 1, 8),
         (1, 2, 9),
@@ -101,4 +102,5 @@ def test_top_entries_break_ties_towards_the_smaller_id(spark):
 
 def test_ranges_may_be_empty_or_longer_than_a_chunk(spark):
     rows = spark.createDataFrame([(5, 4), (-3, 10_000)], "low BIGINT, high BIGINT")
-    assert rows_of(explode_range(rows, "n", "low", "high"), "n") == [(n,) for n in range(-3, 10_001)]
+    unrolled = explode_range(rows, "n", "low", "high")
+    assert rows_of(unrolled, "n") == [(n,) for n in range(-3, 10_001)]

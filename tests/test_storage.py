@@ -1,4 +1,4 @@
-"""Versioned tables, scratch space, and the loads that are merged into stored totals."""
+"""Stored tables take each load once, and scratch space lies where all executors reach it."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,13 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from scoreloom import PaneSpec
-from scoreloom.durations import DAY, HOUR
-from scoreloom.jobs.merges import DailyTeamTotals, PublishedTeamTotals, UserTotals
-from scoreloom.operators.history import History
+from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize, scratch_folder, scratch_scope
-from scoreloom.storage.tables import KeyedTable, StoredTable
-from tests.samples import MAX_INT, Event, frame_of, rows_of
+from scoreloom.storage.tables import AppendedTable, KeyedTable, VersionedTable
+from tests.samples import rows_of
 
 SCHEMA = "key INT, value INT"
 
@@ -23,43 +20,59 @@ def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), SCHEMA).coalesce(1)
 
 
-def test_a_load_counts_once_and_a_failed_one_not_at_all(spark, folder):
-    table = StoredTable(spark, folder, SCHEMA)
+@pytest.fixture(params=[(AppendedTable, "append"), (VersionedTable, "replace")])
+def open_table(request, spark, folder):
+    """Opens the same table anew, and gives it together with its way of taking a load."""
+    table_class, method = request.param
+
+    def reopen():
+        table = table_class(Folder(spark, folder), SCHEMA)
+        return table, getattr(table, method)
+
+    return reopen
+
+
+def test_a_load_counts_once_and_a_failed_one_not_at_all(spark, open_table):
+    table, write = open_table()
     assert rows_of(table.read()) == []
-    table.append(pairs(spark, (1, 1)), "monday")
+    write(pairs(spark, (1, 1)), "monday")
     with pytest.raises(PySparkException):
         failing = F.raise_error("made-up failure").cast("int")
-        table.replace(pairs(spark, (2, 2)).withColumn("value", failing), "tuesday")
+        write(pairs(spark, (2, 2)).withColumn("value", failing), "tuesday")
     assert rows_of(table.read()) == [(1, 1)]
 
-    table.replace(pairs(spark, (2, 2)), "tuesday")
-    StoredTable(spark, folder, SCHEMA).append(pairs(spark, (1, 1)), "monday")
-    assert rows_of(table.read()) == [(2, 2)]
+    write(pairs(spark, (2, 2)), "tuesday")
+    table, write = open_table()
+    write(pairs(spark, (1, 1)), "monday")
+    earlier = [(1, 1)] if isinstance(table, AppendedTable) else []
+    assert rows_of(table.read()) == [*earlier, (2, 2)]
 
 
-def test_files_without_the_success_marker_are_invisible(spark, folder):
-    table = StoredTable(spark, folder, SCHEMA)
-    table.append(pairs(spark, (1, 1)), "monday")
+def test_files_without_the_success_marker_are_invisible(spark, open_table, folder):
+    table, write = open_table()
+    write(pairs(spark, (1, 1)), "monday")
     next(Path(folder).glob("*/_SUCCESS")).unlink()
     assert not table.has("monday")
-    table.append(pairs(spark, (1, 1)), "monday")
+    write(pairs(spark, (1, 1)), "monday")
     assert rows_of(table.read()) == [(1, 1)]
 
 
-def test_a_load_name_cannot_leave_the_table_folder(spark, folder):
+def test_a_load_name_cannot_leave_the_table_folder(spark, open_table):
+    _, write = open_table()
     with pytest.raises(ValueError, match="load name"):
-        StoredTable(spark, folder, SCHEMA).append(pairs(spark, (1, 1)), "../elsewhere")
+        write(pairs(spark, (1, 1)), "../elsewhere")
 
 
-def test_upserts_survive_rewrites_and_pruning_spares_what_others_wrote(spark, folder):
-    KeyedTable(spark, folder, SCHEMA, ["key"]).upsert(pairs(spark, (-1, 0), (0, 0)), "earlier-run")
-    table = KeyedTable(spark, folder, SCHEMA, ["key"], max_deltas=1)
+def test_upserts_survive_rewrites_and_clean_up_spares_what_others_wrote(spark, folder):
+    place = Folder(spark, folder)
+    KeyedTable(place, SCHEMA, ["key"]).upsert(pairs(spark, (-1, 0), (0, 0)), "earlier-run")
+    table = KeyedTable(place, SCHEMA, ["key"], max_deltas=1, keep=1)
     expected = {-1: 0, 0: 0}
     for load, (key, value) in enumerate([(1, 1), (0, None), (1, 2), (2, 3)]):
         table.upsert(pairs(spark, (key, value)), f"load-{load}")
-        table.prune(generations=1)
         expected[key] = value
         assert dict(rows_of(table.read())) == expected
+        assert rows_of(table.read(keys=pairs(spark, (key, 9), (77, 9)))) == [(key, value)]
     kept = sorted(path.name.split(".")[-1] for path in Path(folder).iterdir())
     assert kept == ["earlier-run", "load-3"]
 
@@ -78,41 +91,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
-
-
-def test_user_totals_take_each_load_once(spark, folder):
-    totals = UserTotals(spark, folder)
-    opening = frame_of(spark, [(1, None, MAX_INT, None), (2, 5, 3, 9)], "opening_totals")
-    first = frame_of(spark, [Event(1, 1, 7, 1, 0, 0), Event(3, 3, 8, 2, 5, 1), Event(2, 3, 9, 2, 4, 2)])
-    second = frame_of(spark, [Event(4, 3, 1, 0, 0, 9), Event(5, 4, 1, 6, 7, 9)])
-    for events, load in [(first, "first"), (second, "second"), (first, "first")]:
-        totals.open(opening)
-        totals.merge(events, load)
-    assert rows_of(totals.outcomes("second")) == [
-        (1, None, MAX_INT + 1, None, "unchanged"),
-        (2, 5, 3, 9, "unchanged"),
-        (3, 8, 4, 5, "updated"),
-        (4, 1, 6, 7, "inserted"),
-    ]
-
-
-def test_a_daily_load_writes_only_the_hours_it_touches(spark, folder):
-    monday = [Event(1, 1, 7, 1, 0, 10), Event(2, 1, 7, 2, HOUR, 20)]
-    tuesday = [Event(3, 1, 7, 4, 5, DAY)]
-    totals = DailyTeamTotals(spark, folder)
-    totals.merge(frame_of(spark, monday))
-    totals.merge(frame_of(spark, monday + tuesday))
-    assert rows_of(totals.read()) == [(7, 0, 5, 2, 2, DAY), (7, HOUR, 2, 1, 1, 0)]
-    assert spark.read.parquet(str(max(Path(folder).iterdir()))).count() == 1
-
-
-def test_a_repair_adds_unpublished_windows_and_can_be_repeated(spark, folder):
-    rows = [(7, 1, 5), (7, 2, 10), (7, 4, 6), (8, 8, 7)]
-    events = [Event(n, 1, team, score, ts_ms, n) for n, (team, score, ts_ms) in enumerate(rows)]
-    tallies = History.of_events(frame_of(spark, events), PaneSpec(10)).tallies()
-    totals = PublishedTeamTotals(spark, folder)
-    totals.publish(tallies, "live")
-    assert rows_of(totals.read()) == [(7, 0, 1), (7, 10, 2)]
-    for load in ("repair", "repair-again"):
-        assert rows_of(totals.repair(tallies, load)) == [(7, 0, 1, 5, 1), (8, 0, None, 8, 1)]
-        assert rows_of(totals.read()) == [(7, 0, 5), (7, 10, 2), (8, 0, 8)]

@@ -10,19 +10,15 @@ from scoreloom.durations import DAY
 from scoreloom.jobs import streams
 from scoreloom.jobs.streams import LineInput
 from scoreloom.plans.catalog import plain_sql
-from scoreloom.plans.streams import fresh_team_updates_stream
+from scoreloom.plans.streams.queries import fresh_team_updates_stream
 from scoreloom.sources.files import stream_events
 from scoreloom.streaming.totals import DeduplicatedUserTotals, Leaderboards, resumed_user_totals
 from scoreloom.streaming.windows import team_window_updates
 from tests.crashes import forget_last_commit
-from tests.samples import MAX_INT, MAX_LONG, Event, frame_of, rows_of
+from tests.samples import MAX_INT, MAX_LONG, frame_of, rows_of, scored
 from tests.sql import connect
 
 
-def scored(user_id, score, *, event_id=0, team_id=1, ts_ms=0, arrival_ms=0):
-    return Event(event_id, user_id, team_id, score, ts_ms, arrival_ms)
-
-
 def test_team_windows_are_emitted_once_as_they_close(spark, inbox, folder):
     def job():
         return streams.team_scores(spark, LineInput(inbox.path), folder)
@@ -59,7 +55,8 @@ def test_a_negative_period_is_rejected(spark, inbox, folder):
 
 def test_all_time_totals_are_published_for_idle_users_and_survive_restarts(spark, inbox, folder):
     job = streams.all_time_user_scores(spark, LineInput(inbox.path, feed=True), folder, 100)
-    inbox.add_rows([(9, 1, f"1 7 {MAX_INT} 50"), (1, 2, "1 8 1 40"), (2, 2, "2 7 3 0")], "score_feed")
+    feed = [(9, 1, f"1 7 {MAX_INT} 50"), (1, 2, "1 8 1 40"), (2, 2, "2 7 3 0")]
+    inbox.add_rows(feed, "score_feed")
     job.catch_up()
     forget_last_commit(folder)
     inbox.add_rows([(3, 3, "1 9 5 -1")], "score_feed")
@@ -80,7 +77,8 @@ def test_all_time_totals_are_published_for_idle_users_and_survive_restarts(spark
 
 
 def test_window_updates_are_upserted_and_expired_windows_forgotten(spark, inbox, folder):
-    job = team_window_updates(stream_events(spark, inbox.path), folder, PaneSpec(10, lateness_ms=20))
+    spec = PaneSpec(10, lateness_ms=20)
+    job = team_window_updates(stream_events(spark, inbox.path), folder, spec)
     for batch in [(5, 29), (6, 30), (7, 11)]:
         inbox.add_rows([scored(1, 1, ts_ms=ts_ms) for ts_ms in batch])
         job.catch_up()
@@ -167,5 +165,6 @@ def test_published_records_can_be_followed_as_a_stream(spark, inbox, folder, tmp
     job.finish()
     seen = []
     follower = job.emitted().writeStream.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
-    follower.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "c")).awaitTermination()
+    query = follower.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "follower"))
+    query.awaitTermination()
     assert {row.printed for row in seen} == {"User: 1 Team: 2 Score: 3 Timestamp: 4"}
