@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.blocks import BLOCK, Blocks
+from scoreloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ def cumulate(
         return cumulate_in_tasks(rows, order, running, group, keep)
 
     assigned = blocks.assign(rows)
-    totals = _block_totals(assigned.where(blocks.is_cut), group, running, keep)
+    # Stored because they are used twice, which would otherwise scan the rows twice.
+    totals = materialize(_block_totals(assigned.where(blocks.is_cut), group, running, keep)).frame
     to_sort = assigned.where(~blocks.on_split)
     within = cumulate_in_tasks(to_sort, order, running, [BLOCK, *group], keep)
     between_splits = _carry_in(within, totals, running, _SUFFIXES)
