@@ -4,6 +4,10 @@ A line is four decimal integers, each with an optional sign and any number of le
 Exactly one ASCII white-space character stands between them. More may trail; none may lead.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,39 +21,19 @@ SEPARATOR = r"\s"
 UNKNOWN_FORMAT = "Unknown input format."
 
 _SQL_TYPES = {32: "int", 64: "bigint"}
-_ANY_INTEGER = r"[+-]?[0-9]+"
-
-
-def _digits_up_to(limit: int) -> str:
-    """A pattern for the numbers 0 to ``limit``: shorter, smaller at some digit, or equal."""
-    digits = str(limit)
-    shorter = f"[0-9]{{1,{len(digits) - 1}}}+"
-    smaller = [
-        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
-        for place, digit in enumerate(digits)
-        if digit != "0"
-    ]
-    return f"0*(?:{'|'.join([shorter, *smaller, digits])})"
-
-
-def _integer_of(bits: int) -> str:
-    """A pattern for the integers of a signed width."""
-    limit = 2 ** (bits - 1)
-    return rf"(?>(?:\+?{_digits_up_to(limit - 1)}|-{_digits_up_to(limit)})(?![0-9]))"
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+_ANY_INTEGER = r"[+-]?[0-9]++"
 
 
 def is_valid(line: Column) -> Column:
     """Whether the line is a score line; false for null.
 
-    The ranges are part of the pattern. So one pass over the text checks all four fields, also
-    those that a query never reads and whose casts Spark prunes away.
+    Nearly all lines have numbers that are visibly small enough, and one pattern settles those.
+    Only the others are split and cast to see whether their numbers fit.
     """
-    fields = SEPARATOR.join(_integer_of(bits) for bits in FIELD_BITS.values())
-    return line.isNotNull() & _matches(line, f"{fields}{SEPARATOR}*+")
+    plainly_valid = _has_fields(line, map(_small_integer, FIELD_BITS.values()))
+    all_integers = _has_fields(line, [_ANY_INTEGER] * len(FIELD_BITS))
+    all_fit = reduce(and_, (value.isNotNull() for value in typed_fields(line).values()))
+    return F.when(plainly_valid, True).when(all_integers, all_fit).otherwise(False)
 
 
 def typed_fields(line: Column) -> dict[str, Column]:
@@ -76,14 +60,24 @@ def fault(line: Column) -> Column:
     for field_no, (name, bits) in enumerate(FIELD_BITS.items(), start=1):
         token = F.get(tokens, field_no - 1)
         verdict = verdict.when(
-            ~_matches(token, _ANY_INTEGER),
+            ~token.rlike(rf"\A{_ANY_INTEGER}\z"),
             _fault("not_integer", field_no, f"{name} is not an integer."),
         ).when(
-            ~_matches(token, _integer_of(bits)),
+            token.try_cast(_SQL_TYPES[bits]).isNull(),
             _fault("out_of_range", field_no, f"{name} does not fit {bits} bits."),
         )
     return verdict
 
 
+def _has_fields(line: Column, patterns: Iterable[str]) -> Column:
+    return line.rlike(rf"\A{SEPARATOR.join(patterns)}{SEPARATOR}*+\z")
+
+
+def _small_integer(bits: int) -> str:
+    """A pattern for integers with fewer digits than a width's limit, or a smaller first one."""
+    first, *others = str(2 ** (bits - 1))
+    return f"[+-]?[0-{int(first) - 1}]?[0-9]{{1,{len(others)}}}+"
+
+
 def _fault(reason: str, field_no: int | None, message: str) -> Column:
     return record(reason=F.lit(reason), field_no=F.lit(field_no), message=F.lit(message))

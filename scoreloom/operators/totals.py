@@ -1,7 +1,7 @@
 """Score totals by any key, over all time or per window.
 
 All of these are partial aggregations, so a hot key is summed within each task before the
-shuffle. Sums are exact in 64 bits; `with_32_bit_scores` gives the wrapped ones.
+shuffle. Sums are exact in 64 bits; `wrap32` gives the wrapped ones.
 """
 
 from collections.abc import Sequence
@@ -61,9 +61,14 @@ def windowed_scores(
     """`total_scores` per key and tumbling window ``[window_start, window_end)`` of ``ts_ms``."""
     require_positive(window_ms=window_ms)
     start = window_start("ts_ms", window_ms).alias("window_start")
-    totals = total_scores(events, key, start, value=value, first=first)
+    return with_window_end(total_scores(events, key, start, value=value, first=first), window_ms)
+
+
+def with_window_end(totals: DataFrame, window_ms: int) -> DataFrame:
+    """Add the exclusive ``window_end`` right after ``window_start``."""
+    place = totals.columns.index("window_start") + 1
     end = window_end("window_start", window_ms).alias("window_end")
-    return totals.select(key, "window_start", end, *totals.columns[2:])
+    return totals.select(*totals.columns[:place], end, *totals.columns[place:])
 
 
 def at_each_grain(rows: DataFrame, time: str, windows_ms: Sequence[int]) -> DataFrame:

@@ -10,6 +10,8 @@ from scoreloom.sources.files import row_in_task
 from scoreloom.storage.scratch import scratch_folder, scratch_path
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The share of the rows that is looked at to decide where one instalment ends and the next begins.
+_CUT_SAMPLE = 0.05
 
 
 def _write_lines(rows: DataFrame, path: str) -> None:
@@ -47,8 +49,9 @@ class Replay:
         self._inbox = scratch_folder(rows.sparkSession, "inbox")
         self._write = write
         shares = [n / instalments for n in range(1, instalments)]
+        readings = rows.sample(_CUT_SAMPLE, seed=0).select(clock.alias("clock"))
         self._instalments = []
-        for cut in rows.select(clock.alias("clock")).approxQuantile("clock", shares, 0.01):
+        for cut in readings.approxQuantile("clock", shares, 0.01):
             self._instalments.append(rows.where(clock <= cut))
             rows = rows.where(clock > cut)
         self._instalments.append(rows)

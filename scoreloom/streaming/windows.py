@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scoreloom.durations import interval, require_positive
 from scoreloom.functions.records import printed_team_total
-from scoreloom.functions.time import window_end, window_start
-from scoreloom.operators.totals import EARLIEST_OF_TEAM, FirstEvent, total_scores
+from scoreloom.functions.time import window_start
+from scoreloom.operators.totals import EARLIEST_OF_TEAM, FirstEvent, total_scores, with_window_end
 from scoreloom.pane_spec import FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
 from scoreloom.streaming.clocks import EndOfInput, event_clock, with_watermark
 from scoreloom.streaming.job import WindowJob
@@ -22,14 +22,14 @@ from scoreloom.streaming.totals import ServedTotals
 def _window_totals(
     clocked: DataFrame, window_ms: int, lateness_ms: int, first: FirstEvent | None = None
 ) -> DataFrame:
-    return total_scores(
+    totals = total_scores(
         with_watermark(clocked, lateness_ms),
         "team_id",
         window_start("ts_ms", window_ms).alias("window_start"),
-        window_end("ts_ms", window_ms).alias("window_end"),
         F.window("clock", interval(window_ms)),
         first=first,
-    ).drop("window")
+    )
+    return with_window_end(totals.drop("window"), window_ms)
 
 
 class TeamWindows(WindowJob):

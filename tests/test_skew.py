@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom.operators.blocks import Blocks
 from scoreloom.operators.ordered import MAX, SUM, cumulate, top_entries, with_place
 from scoreloom.operators.ranges import explode_range
 from scoreloom.operators.summaries import summarize
@@ -90,6 +91,17 @@ def test_a_hot_key_meets_its_summary_in_many_tasks(fixed_tasks):
     assert rows_of(joined, "id", "low") == [(n, n if n > 30_000 else 0) for n in range(60_000)]
 
 
+def test_a_mass_of_exact_copies_meets_its_summary_in_many_tasks(fixed_tasks):
+    rows = fixed_tasks.range(60_000, numPartitions=128).selectExpr("greatest(id, 30000) AS key")
+    summary = summarize(rows.groupBy("key").agg(F.count("*").alias("weight")), ["key"])
+    assert largest_share(summary.join_to(rows, spread_by="key")) < 3 / TASKS
+
+
+def test_evenly_spread_groups_are_not_cut(fixed_tasks):
+    rows = fixed_tasks.range(1_000_000).selectExpr("id % 5000 AS key", "id")
+    assert Blocks.sampled(rows, "key", ["id"]) is None
+
+
 def test_top_entries_break_ties_towards_the_smaller_id(spark):
     entries = [(1, 9, 5), (1, 8, 5), (1, 7, -1), (2, 7, 0)]
     rows = spark.createDataFrame(entries, "g INT, id INT, score INT")
