@@ -39,6 +39,7 @@ PANE_COLUMNS = (
 )
 
 _FIRST_FIELDS = ("event_id", "user_id", "ts_ms")
+_MEASURES = ("score", "events")
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ class TeamPanes:
         )
         was_reset = F.col("is_closed") & (index > 0) & discarding
         shown = {"last_index": F.least(F.nullifzero("next_index") - 1, last_firing)}
-        for measure in ("score", "events"):
+        for measure in _MEASURES:
             discarded = F.when(was_reset, F.col(f"on_time_{measure}")).otherwise(0)
             shown[measure] = F.col(f"kept_{measure}") - discarded
         fires = (index <= F.col("last_index")) & (F.col("events") > 0)
@@ -193,7 +194,9 @@ def _timer_ends(history: History) -> dict[str, Column]:
 def _sums_per_firing(history: History) -> DataFrame:
     """The ``gain`` and ``new_events`` that each firing of each team's timers would bring.
 
-    The sum that holds the team's first event has that event's fields as ``first_<field>``.
+    Exactly one sum holds the events of the team's first millisecond, and has the fields of the
+    very first as ``first_<field>``. If the window is closed by the end of that millisecond, it is
+    the sum of the first LATE firing; ``punctual_<measure>`` is the part that beat the closer.
     """
     specs, windowed = history.specs, history.windowed_arrivals()
     per_window = windowed.groupBy(*TEAM_WINDOW_KEY)
@@ -203,19 +206,21 @@ def _sums_per_firing(history: History) -> DataFrame:
     )
     kept = history.with_timing(openings.join_to(windowed, spread_by="event_id")).where("kept")
 
-    timer_ends, is_closed = _timer_ends(history), ~F.col("on_time")
+    timer_ends, on_time = _timer_ends(history), F.col("on_time")
+    is_closed = ~on_time | F.equal_null("opened_ms", "closed_at_ms")
     early_missed = firings_before("opened_ms", "arrival_ms", specs.early_ms)
     late_missed = firings_before(timer_ends["on_time_ms"], "arrival_ms", specs.late_ms)
     index = F.when(is_closed, late_missed).otherwise(early_missed) + 1
     # With the first arrival known, the id alone picks the first event. Ordering by one number
     # keeps this a hash aggregation; ordering by a struct would make Spark sort all events.
     opening_id = F.when(F.col("arrival_ms") == F.col("opened_ms"), F.col("event_id"))
-    first_fields = (*_FIRST_FIELDS, "score", "events")
+    first_fields = (*_FIRST_FIELDS, *_MEASURES)
     return (
         kept.groupBy(*TEAM_WINDOW_KEY, is_closed.alias("is_closed"), index.alias("pane_index"))
         .agg(
             F.sum("score").alias("gain"),
             F.sum("events").alias("new_events"),
+            *(sum_where(on_time, name).alias(f"punctual_{name}") for name in _MEASURES),
             F.min("opened_ms").alias("opened_ms"),
             *_milestone_times(),
             *(F.min_by(field, opening_id).alias(f"first_{field}") for field in first_fields),
@@ -227,25 +232,26 @@ def _sums_per_firing(history: History) -> DataFrame:
 def _with_on_time_steps(sums: DataFrame) -> DataFrame:
     """Give every team's window the step of its ON_TIME pane.
 
-    That step brings nothing new, unless the team's first event found the window closed. Then one
-    copy of that event fires the pane by itself, and so moves to this step.
+    That step brings nothing new, unless the team's first sum is that of a LATE firing. Then its
+    punctual events move to this step or, if it has none, one copy of its first event does.
     """
-    has_first = F.isnotnull("first_event_id")
-    opened_late = has_first & F.col("is_closed")
-    lone_score = F.when(opened_late, F.col("first_score")).otherwise(0)
-    lone_events = F.when(opened_late, F.col("first_events")).otherwise(0)
-    own_step = {
+    is_first = F.isnotnull("first_event_id")
+    score, events = (
+        F.when(~(is_first & F.col("is_closed")), 0)
+        .when(F.col("punctual_events") > 0, F.col(f"punctual_{name}"))
+        .otherwise(F.col(f"first_{name}"))
+        for name in _MEASURES
+    )
+    remainder = {
         "is_closed": F.col("is_closed"),
         "pane_index": F.col("pane_index"),
-        "gain": F.col("gain") - lone_score,
-        "new_events": F.col("new_events") - lone_events,
+        "gain": F.col("gain") - score,
+        "new_events": F.col("new_events") - events,
     }
-    own = record(**own_step)
-    on_time = record(
-        is_closed=F.lit(True), pane_index=F.lit(0), gain=lone_score, new_events=lone_events
-    )
-    steps = F.when(has_first, F.array(own, on_time)).otherwise(F.array(own))
-    return sums.select(*(name for name in sums.columns if name not in own_step), F.inline(steps))
+    own = record(**remainder)
+    on_time = record(is_closed=F.lit(True), pane_index=F.lit(0), gain=score, new_events=events)
+    steps = F.when(is_first, F.array(own, on_time)).otherwise(F.array(own))
+    return sums.select(*(name for name in sums.columns if name not in remainder), F.inline(steps))
 
 
 def _with_running_totals(steps: DataFrame, specs: SpecSet) -> DataFrame:

@@ -19,7 +19,7 @@ from tests.samples import MAX_LONG, MIN_LONG, Event, frame_of, in_order, random_
 SPECS = [
     PaneSpec(window_ms, *periods, lateness_ms, accumulating)
     for window_ms, periods, lateness_ms, accumulating in product(
-        (7, 20), ((0, 0), (1, 4), (5, 0), (0, 3)), (0, 9, 40), (True, False)
+        (2, 7, 20), ((0, 0), (1, 4), (5, 0), (0, 3)), (0, 9, 40), (True, False)
     )
 ]
 
@@ -58,6 +58,11 @@ def test_one_copy_of_a_late_first_event_fires_the_on_time_pane(spark):
     assert first_hour(events) == [(3, "ON_TIME", 0, 7), (13, "LATE", 1, 14)]
 
 
+def test_a_window_may_open_close_and_take_a_late_event_in_one_millisecond(spark):
+    events = arriving(spark, (0, 10, 1), (0, 10, 2), (0, HOUR, 1), (0, 20, 4), (11, HOUR, 1))
+    assert first_hour(events) == [(0, "ON_TIME", 0, 3), (10, "LATE", 1, 7)]
+
+
 def test_windows_close_and_expire_to_the_millisecond(spark):
     times = [HOUR - 1, 0, HOUR, 0, 3 * HOUR - 1, 0, 3 * HOUR, 0]
     events = arriving(spark, *((0, time, 1) for time in times))
@@ -73,9 +78,9 @@ def test_forged_times_at_the_ends_of_the_range_fail_nothing(spark):
     assert rows_of(watermarks(events), "behind_ms") == [(0,), (0,), (0,), (MAX_LONG,)]
 
 
-@pytest.mark.parametrize(("seed", "count"), [(1, 60), (2, 700)])
-def test_all_specs_agree_with_an_event_by_event_run(spark, seed, count):
-    events = random_events(seed, count)
+@pytest.mark.parametrize(("seed", "count", "ticks"), [(1, 60, 200), (2, 700, 200), (3, 900, 30)])
+def test_all_specs_agree_with_an_event_by_event_run(spark, seed, count, ticks):
+    events = random_events(seed, count, ticks=ticks)
     runs = [EventByEvent(events, spec) for spec in SPECS]
     history = History.of_events(frame_of(spark, events), *SPECS)
     panes = TeamPanes.of(history)
