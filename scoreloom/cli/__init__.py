@@ -51,4 +51,6 @@ def _run_stream(job: StreamJob, args: argparse.Namespace) -> DataFrame:
 
 
 def _for_display(rows: DataFrame) -> DataFrame:
-    return rows.select("printed") if "printed" in rows.columns else rows
+    """Rows that have a printed record are shown by that and their kind of pane alone."""
+    brief = [name for name in ("pane_kind", "printed") if name in rows.columns]
+    return rows.select(*brief) if "printed" in brief else rows

@@ -176,10 +176,14 @@ def serve_deduplicated(spark: SparkSession, args: Namespace) -> StreamJob:
     return DeduplicatedUserTotals(_event_stream(spark, args), args.output)
 
 
-@command(opt.EVENT_STREAM | {"--size": {"type": int, "default": 100, "help": "places on a board"}})
+@command(
+    opt.EVENT_STREAM
+    | {"--size": {"type": int, "default": 100, "help": "places on a board"}}
+    | opt.duration("--period", ALL_TIME_PERIOD_MS, "time between refreshes")
+)
 def leaderboards(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep the boards of the all-time best users and teams."""
-    return Leaderboards(_event_stream(spark, args), args.output, args.size)
+    return Leaderboards(_event_stream(spark, args), args.output, args.size, args.period)
 
 
 def _query_list() -> str:

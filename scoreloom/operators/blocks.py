@@ -60,7 +60,9 @@ class Blocks:
         if not wanted:
             return None
         keys = rows.select(by, *order) if by else rows.select(*order)
-        points = [tuple(key) for key in keys.sample(wanted / row_count, seed=0).collect()]
+        sample = keys.sample(wanted / row_count, seed=0).orderBy(F.xxhash64(*keys.columns))
+        # The limit makes the number of points a hard bound, not only an expected one.
+        points = [tuple(key) for key in sample.limit(2 * wanted).collect()]
         if by:
             sizes = Counter(point[0] for point in points)
             hot_size = _HOT_FILL * len(points) / partitions

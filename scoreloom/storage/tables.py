@@ -5,6 +5,7 @@ there. A write that dies half-way is therefore invisible, a load that is submitt
 recognised by its name, and nothing is ever written over. A table has one writer at a time.
 """
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _LOAD_NAME = r"[\w-]+"
 _VERSION_NAME = re.compile(rf"version=([0-9]+)\.(full|delta)\.({_LOAD_NAME})")
 
@@ -143,6 +146,7 @@ class VersionedTable(StoredTable):
 
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
         if self.has(_checked(load)):
+            logger.warning("%s already has the load %s, which is skipped", self._folder.path, load)
             return
         version = _Version(max((v.number for v in self._versions()), default=0) + 1, kind, load)
         self._save(rows, version.name)
@@ -204,9 +208,9 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Insert or overwrite the rows, one per key, unless the load has been stored before."""
-        if len(self._current()) <= self._max_deltas:
+        if len(self._current()) <= self._max_deltas or self.has(load):
             self._write(rows, "delta", load)
-        elif not self.has(load):
+        else:
             changed = materialize(rows.select(*self.columns)).frame
             unchanged = self.read().join(changed, self.key, "left_anti")
             self.replace(unchanged.unionByName(changed), load)

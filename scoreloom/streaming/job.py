@@ -1,6 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint and the ways to run them."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +13,8 @@ from scoreloom.storage.folders import Folder
 from scoreloom.storage.tables import StoredTable
 from scoreloom.streaming.sinks import FileSink
 
+logger = logging.getLogger(__name__)
+
 # The name of the load that a job stores when it is finished.
 END_OF_INPUT = "end-of-input"
 # How many versions of a replaced table a running job keeps, for readers that are still at one.
@@ -32,17 +36,30 @@ class StreamJob(ABC):
 
     However it was stopped, a job that is run again on the same folder carries on without losing
     or recounting input. Subclasses set ``_output`` to the table that they publish.
+
+    Args:
+        trigger_ms: The time from one batch to the next, once the job is started.
+        fixed: The settings that give the job's state its meaning. A folder that was used under
+            another name or with other such settings is refused.
     """
 
     _output: StoredTable | FileSink
 
-    def __init__(self, source: DataFrame, folder: str, name: str, trigger_ms: int = 0) -> None:
+    def __init__(
+        self,
+        source: DataFrame,
+        folder: str,
+        name: str,
+        trigger_ms: int = 0,
+        *,
+        fixed: Sequence[int] = (),
+    ) -> None:
         require_not_negative(trigger_ms=trigger_ms)
         self.name = name
         self._source = source
-        self._spark = source.sparkSession
-        self._folder = Folder(self._spark, folder)
+        self._folder = Folder(source.sparkSession, folder)
         self._trigger_ms = trigger_ms
+        self._owner = "_".join([name, *map(str, fixed)])
 
     def start(self) -> StreamingQuery:
         """Run until the returned query is stopped."""
@@ -73,19 +90,33 @@ class StreamJob(ABC):
         return rows
 
     def _run_to_end(self, writer: DataStreamWriter) -> None:
-        self._launch(writer, availableNow=True).awaitTermination()
+        query = self._launch(writer, availableNow=True)
+        query.awaitTermination()
+        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in operators):
+            logger.warning("%s dropped events that came after their window had expired", self.name)
 
     def _launch(self, writer: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
+        self._claim_folder()
         named = writer.queryName(self.name).trigger(**trigger)
-        with default_settings(self._spark, _STATE_SETTINGS):
+        with default_settings(self._folder.spark, _STATE_SETTINGS):
             return named.start(checkpointLocation=(self._folder / "checkpoint").path)
 
+    def _claim_folder(self) -> None:
+        owners = self._folder / "owner"
+        if others := set(owners.names()) - {self._owner}:
+            raise ValueError(f"{self._folder.path} belongs to {min(others)}, not to {self._owner}")
+        (owners / self._owner).make()
+
 
 class WindowJob(StreamJob):
     """A job whose open windows the end of the input closes. After that it takes no more."""
 
     def finish(self) -> None:
-        if not self._is_finished():
+        self._claim_folder()
+        if self._is_finished():
+            logger.warning("%s was finished before and reads no more input", self.name)
+        else:
             self._drain_and_close()
             (self._folder / "finished").make()
 

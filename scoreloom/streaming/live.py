@@ -88,7 +88,7 @@ class LiveUserPanes(WindowJob):
         stamped = with_heartbeat(events).withColumn("arrival_ms", batch_time_ms())
         first = FirstEvent(order=self._FIRST_FIELDS, carry=self._FIRST_FIELDS)
         totals = total_scores(stamped, "user_id", first=first)
-        super().__init__(totals, folder, name, min(trigger_ms, period_ms))
+        super().__init__(totals, folder, name, min(trigger_ms, period_ms), fixed=[period_ms])
         self._period_ms = period_ms
         self._wrapped = wrapped
         self._looks = VersionedTable(self._folder / "clock", self._LOOK_SCHEMA, keep=KEPT_VERSIONS)

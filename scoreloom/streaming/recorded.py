@@ -10,6 +10,7 @@ the open windows is carried from one batch to the next.
 """
 
 from abc import abstractmethod
+from dataclasses import astuple
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +72,7 @@ class _CarriedWindows(WindowJob):
     def __init__(
         self, events: DataFrame, folder: str, spec: PaneSpec, name: str, trigger_ms: int = 0
     ) -> None:
-        super().__init__(events, folder, name, trigger_ms)
+        super().__init__(events, folder, name, trigger_ms, fixed=astuple(spec))
         self._spec = spec
         state_schema = f"{self._STATE_COLUMNS}, before {_CLOCKS}, after {_CLOCKS}"
         self._state = VersionedTable(self._folder / "state", state_schema, keep=KEPT_VERSIONS)

@@ -25,9 +25,16 @@ class ServedTotals(StreamJob):
     """Upserts the changed rows of a streaming aggregation into a serving table."""
 
     def __init__(
-        self, totals: DataFrame, folder: str, key: Sequence[str], name: str, trigger_ms: int = 0
+        self,
+        totals: DataFrame,
+        folder: str,
+        key: Sequence[str],
+        name: str,
+        trigger_ms: int = 0,
+        *,
+        fixed: Sequence[int] = (),
     ) -> None:
-        super().__init__(totals, folder, name, trigger_ms)
+        super().__init__(totals, folder, name, trigger_ms, fixed=fixed)
         self._output = KeyedTable(self._folder / "totals", totals.schema, key, keep=KEPT_VERSIONS)
 
     def _writer(self) -> DataStreamWriter:
@@ -119,16 +126,22 @@ class DeduplicatedUserTotals(StreamJob):
 class Leaderboards(StreamJob):
     """Keeps the all-time best users and teams, as ``board`` 'user' and 'team', from one stream.
 
-    Points can be lost, so an idle entry may return to a board. Each refresh therefore ranks all
-    totals in the state, of which every task passes on only its own best.
+    Points can be lost, so an idle entry may return to a board. The refresh in each period
+    therefore ranks all totals in the state, of which every task passes on only its own best.
     """
 
     _SCHEMA = "board STRING, place INT, entry_id BIGINT, score BIGINT"
 
     def __init__(
-        self, events: DataFrame, folder: str, size: int = 100, name: str = "leaderboards"
+        self,
+        events: DataFrame,
+        folder: str,
+        size: int = 100,
+        period_ms: int = ALL_TIME_PERIOD_MS,
+        *,
+        name: str = "leaderboards",
     ) -> None:
-        super().__init__(events, folder, name)
+        super().__init__(events, folder, name, period_ms)
         self._size = size
         self._output = VersionedTable(self._folder / "boards", self._SCHEMA, keep=KEPT_VERSIONS)
 

@@ -48,7 +48,7 @@ class TeamWindows(WindowJob):
         wrapped: bool = False,
     ) -> None:
         require_positive(window_ms=window_ms)
-        super().__init__(events, folder, name)
+        super().__init__(events, folder, name, fixed=[window_ms])
         self._end = EndOfInput(self._folder / "end")
         clocked = self._end.after(events.withColumn("clock", event_clock()), window_ms)
         totals = _window_totals(clocked, window_ms, 0, EARLIEST_OF_TEAM)
@@ -70,4 +70,5 @@ def team_window_updates(
     """A job that upserts changed window totals every ``early_ms`` until the window expires."""
     clocked = events.withColumn("clock", event_clock())
     totals = _window_totals(clocked, spec.window_ms, spec.lateness_ms)
-    return ServedTotals(totals, folder, ["team_id", "window_start"], "team-updates", spec.early_ms)
+    key = ["team_id", "window_start"]
+    return ServedTotals(totals, folder, key, "team-updates", spec.early_ms, fixed=[spec.window_ms])

@@ -1,5 +1,6 @@
 """The jobs as a user runs them, from the command line. All lines are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ LINES = (f"1 7 {MAX_INT} 1000", "1 8 1 25000", "2 7 4 26000", "1 7 5 3600000")
 
 
 def records_in(text: str) -> list[str]:
-    return sorted(line.strip("| ") for line in text.splitlines() if "User: " in line)
+    return sorted(re.findall("User: .*[0-9]", text))
 
 
 def table_in(text: str, *columns: str) -> list[str]:

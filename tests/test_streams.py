@@ -48,6 +48,15 @@ def test_streams_are_strict_by_default(spark, inbox, folder, make_job):
     assert job.results().count() == 0
 
 
+def test_a_folder_is_refused_to_another_job_or_another_window_length(spark, inbox, folder):
+    source = LineInput(inbox.path)
+    streams.team_scores(spark, source, folder, window_ms=10).catch_up()
+    with pytest.raises(ValueError, match="belongs to team-scores_10"):
+        streams.team_scores(spark, source, folder, window_ms=20).catch_up()
+    with pytest.raises(ValueError, match="belongs to team-scores_10"):
+        streams.ingest(spark, source, folder).catch_up()
+
+
 def test_a_negative_period_is_rejected(spark, inbox, folder):
     with pytest.raises(ValueError, match="period_ms"):
         streams.all_time_user_scores(spark, LineInput(inbox.path), folder, period_ms=-1)
@@ -76,7 +85,7 @@ def test_all_time_totals_are_published_for_idle_users_and_survive_restarts(spark
     ]
 
 
-def test_window_updates_are_upserted_and_expired_windows_forgotten(spark, inbox, folder):
+def test_window_updates_are_upserted_and_expired_windows_forgotten(spark, inbox, folder, caplog):
     spec = PaneSpec(10, lateness_ms=20)
     job = team_window_updates(stream_events(spark, inbox.path), folder, spec)
     for batch in [(5, 29), (6, 30), (7, 11)]:
@@ -85,6 +94,7 @@ def test_window_updates_are_upserted_and_expired_windows_forgotten(spark, inbox,
     assert rows_of(job.results(), "window_start", "events") == [(0, 2), (10, 1), (20, 1), (30, 1)]
     state = spark.read.format("statestore").load(f"{folder}/checkpoint")
     assert state.count() == 3
+    assert caplog.text.count("team-updates dropped events") == 1
 
 
 def test_window_updates_count_all_but_some_overdue_events(spark, awkward_dir):
