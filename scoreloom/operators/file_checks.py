@@ -67,7 +67,7 @@ class CheckedFiles:
         return total_scores(events, "file_name", "user_id").drop("events")
 
     def _lines_with_verdict(self) -> DataFrame:
-        return self.files.join_to(self.log, spread_by="line_id")
+        return self.files.join_to(self.log)
 
 
 def time_order_audit(log: DataFrame) -> DataFrame:

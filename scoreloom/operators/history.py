@@ -85,7 +85,7 @@ class History:
             "on_time": _arrives_before("closed_at_ms", "closed_by"),
             "kept": _arrives_before("expired_at_ms", "expired_by"),
         }
-        return self.milestones.join_to(windowed, spread_by="event_id").withColumns(flags)
+        return self.milestones.join_to(windowed).withColumns(flags)
 
     def timed_arrivals(self) -> DataFrame:
         """Every arrival under every spec, `with_timing`."""

@@ -1,7 +1,6 @@
 """Reports on late events: how late they were, what was dropped, and what that changed."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +11,14 @@ from scoreloom.functions.time import window_end, window_start
 from scoreloom.operators.history import TEAM_WINDOW_KEY, History
 from scoreloom.operators.ordered import MAX, cumulate
 from scoreloom.operators.search import with_count_below
+from scoreloom.operators.summaries import Summary
 from scoreloom.operators.totals import FirstEvent, total_scores
 from scoreloom.pane_spec import PaneSpec
 from scoreloom.schema import ARRIVAL_ORDER, SCORE_FIELDS
 
+# What a pair of 64-bit numbers takes in an array, at most.
+_BYTES_PER_EXPIRER = 48
+
 
 def watermarks(events: DataFrame) -> DataFrame:
     """The watermark that each delivery met, and how far its time lay behind the largest so far.
@@ -165,10 +168,14 @@ def _with_dropping_choices(events: DataFrame, window_ms: int, choices: list[int]
     per_window = milestones.frame.groupBy("window_start").agg(
         F.sort_array(expirers).alias("expirers"), F.max("weight").alias("weight")
     )
-    # The bound of one row per window and choice also covers the arrays that now hold them.
-    total_weight = milestones.total_weight // len(choices)
-    ladder = replace(milestones, frame=per_window, keys=["window_start"], total_weight=total_weight)
+    ladder = Summary(
+        per_window,
+        ["window_start"],
+        max_rows=milestones.max_rows // len(choices),
+        total_weight=milestones.total_weight // len(choices),
+        extra_row_bytes=_BYTES_PER_EXPIRER * len(choices),
+    )
     windowed = history.arrivals.withColumn("window_start", window_start("ts_ms", window_ms))
-    joined = ladder.join_to(windowed, spread_by="event_id")
+    joined = ladder.join_to(windowed)
     place = F.struct(*ARRIVAL_ORDER)
     return with_count_below(joined, "dropped_by", place, F.col("expirers"), len(choices))

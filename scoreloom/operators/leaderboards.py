@@ -34,7 +34,7 @@ def member_contributions(events: DataFrame) -> DataFrame:
     teams = summarize(per_team, ["team_id"])
     ranked = with_place(members.frame, "score", by="team_id", row_count=members.rows)
     share = F.try_divide("score", "team_score").alias("score_share")
-    return teams.join_to(ranked, spread_by="user_id").select(
+    return teams.join_to(ranked).select(
         "team_id", "user_id", "score", "team_score", share, "place"
     )
 
@@ -49,7 +49,7 @@ def standings(events: DataFrame, window_ms: int) -> DataFrame:
     windows = _numbered_windows(played.frame)
     by_start = Summary(windows.frame, ["window_start"], windows.rows, played.rows)
     in_order = Window.partitionBy("team_id").orderBy("window_no")
-    runs = by_start.join_to(played.frame, spread_by="team_id").select(
+    runs = by_start.join_to(played.frame).select(
         "team_id",
         "score",
         F.col("window_no").alias("played_no"),
@@ -63,7 +63,7 @@ def standings(events: DataFrame, window_ms: int) -> DataFrame:
     # A window lists at most the teams of all windows up to it.
     weighed = windows.frame.select("window_no", "window_start", F.col("so_far").alias("weight"))
     by_number = Summary(weighed, ["window_no"], windows.rows, windows.metrics["listed"] or 0)
-    listed = materialize(by_number.join_to(carried, spread_by="team_id").drop("window_no"))
+    listed = materialize(by_number.join_to(carried).drop("window_no"))
     ranked = with_place(listed.frame, "total_score", by="window_start", row_count=listed.rows)
     return ranked.select("window_start", "team_id", "window_score", "total_score", "place")
 

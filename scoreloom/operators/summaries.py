@@ -10,12 +10,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
-from scoreloom.functions.numbers import quotient
 from scoreloom.session import max_broadcast_bytes, shuffle_partitions
 from scoreloom.storage.scratch import materialize
 
+# Bytes that Spark takes for a row, and for each of its fields apart from any text or array.
+_ROW_BYTES, _FIELD_BYTES = 16, 8
+# A key that is shuffled fills at most one part in this many of an average partition.
 _SHARES_PER_PARTITION = 8
 
 
@@ -26,7 +27,7 @@ class Summary:
     Attributes:
         max_rows: An upper bound on the rows of ``frame``.
         total_weight: An upper bound on the sum of ``weight``.
-        extra_bytes: An upper bound on the bytes in all strings and arrays of ``frame``.
+        extra_row_bytes: An upper bound on the bytes in the texts and arrays of one row.
         metrics: Any aggregates over ``frame`` that `summarize` was asked to take.
     """
 
@@ -34,53 +35,36 @@ class Summary:
     keys: Sequence[str]
     max_rows: int
     total_weight: int
-    extra_bytes: int = 0
+    extra_row_bytes: int = 0
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
-    def join_to(self, rows: DataFrame, *, spread_by: str) -> DataFrame:
-        """Inner join on the keys: by broadcast if the summary is small, else by salted shuffle.
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """Inner join on the keys that never shuffles the rows of a hot key.
 
-        Args:
-            spread_by: A column of ``rows`` that varies within a key.
+        A summary within the broadcast limit is broadcast whole. Of a larger one only the heavy
+        keys are, and the rows of all other keys go through a shuffle, where they spread evenly.
         """
-        spark = rows.sparkSession
-        size = self.max_rows * _fixed_bytes(self.frame.schema) + self.extra_bytes
-        if size <= max_broadcast_bytes(spark):
-            return rows.join(F.broadcast(self.frame.drop("weight")), list(self.keys))
+        keys, partitions = list(self.keys), shuffle_partitions(rows.sparkSession)
+        row_bytes = _ROW_BYTES + _FIELD_BYTES * len(self.frame.columns) + self.extra_row_bytes
+        fitting_rows = max_broadcast_bytes(rows.sparkSession) // row_bytes
+        if self.max_rows <= fitting_rows:
+            return rows.join(F.broadcast(self.frame.drop("weight")), keys)
+
+        # Fewer than ``shares`` keys can weigh more than one share, which bounds this broadcast.
+        shares = max(fitting_rows, _SHARES_PER_PARTITION * partitions)
+        is_heavy = F.col("weight") > self.total_weight // shares
+        heavy = F.broadcast(self.frame.where(is_heavy).drop("weight"))
         # A hash join spares sorting the rows, but cannot spill its part of the summary.
-        part_fits = size // shuffle_partitions(spark) <= max_broadcast_bytes(spark)
-        return self._salted_join(rows, spread_by, "shuffle_hash" if part_fits else "merge")
-
-    def _salted_join(self, rows: DataFrame, spread_by: str, strategy: str) -> DataFrame:
-        """Deal the rows of each key out to as many tasks as the key has shares of the weight.
-
-        Fewer than ``shares`` keys can weigh more than one share, so their list is always small
-        enough to broadcast, and only their summary rows are repeated.
-        """
-        keys = list(self.keys)
-        shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        salts = quotient("weight", self.total_weight // shares + 1) + 1
-        hot = self.frame.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
-        # A task that is run again must deal its rows the same way, or some would be lost and
-        # others doubled; so the salt is not random. The partition id spreads exact copies.
-        salt = F.zeroifnull(F.pmod(F.xxhash64(F.spark_partition_id(), spread_by), "_salts"))
-        salted_rows = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
-        repeated = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted_rows.join(repeated.hint(strategy), [*keys, "_salt"])
-        return joined.drop("weight", "_salt", "_salts")
+        strategy = "shuffle_hash" if self.max_rows <= fitting_rows * partitions else "merge"
+        light = self.frame.where(~is_heavy).drop("weight").hint(strategy)
+        of_light_keys = rows.join(heavy, keys, "left_anti")
+        return rows.join(heavy, keys).unionByName(of_light_keys.join(light, keys))
 
 
 def summarize(frame: DataFrame, keys: Sequence[str], **metrics: Column) -> Summary:
     """Store a per-key aggregate that has a ``weight`` column, and measure it on the way."""
     texts = [F.octet_length(name) for name, kind in frame.dtypes if kind == "string"]
-    text_bytes = F.sum(sum(map(F.zeroifnull, texts), F.lit(0)))
+    text_bytes = F.max(sum(map(F.zeroifnull, texts), F.lit(0)))
     stored = materialize(frame, weight=F.sum("weight"), text_bytes=text_bytes, **metrics)
-    weight, extra_bytes = stored.metrics["weight"] or 0, stored.metrics["text_bytes"] or 0
-    return Summary(stored.frame, keys, stored.rows, weight, extra_bytes, stored.metrics)
-
-
-def _fixed_bytes(kind: DataType) -> int:
-    """Bytes that a value takes in a Spark row: a word for each field and for each null mask."""
-    if isinstance(kind, StructType):
-        return 16 + sum(_fixed_bytes(field.dataType) for field in kind)
-    return 8
+    weight, extra_row_bytes = stored.metrics["weight"] or 0, stored.metrics["text_bytes"] or 0
+    return Summary(stored.frame, keys, stored.rows, weight, extra_row_bytes, stored.metrics)

@@ -134,7 +134,7 @@ class TeamPanes:
 
 def unreported_scores(history: History) -> DataFrame:
     """Per team and expired window, the events that it kept but never showed in a pane."""
-    behind = history.milestones.join_to(TeamPanes.of(history).unreported(), spread_by="team_id")
+    behind = history.milestones.join_to(TeamPanes.of(history).unreported())
     return behind.where(F.isnotnull("expired_at_ms")).select(
         "spec_no", "team_id", "window_start", "unreported_events", "unreported_score"
     )
@@ -204,7 +204,7 @@ def _sums_per_firing(history: History) -> DataFrame:
         per_window.agg(F.min("arrival_ms").alias("opened_ms"), F.count("*").alias("weight")),
         TEAM_WINDOW_KEY,
     )
-    kept = history.with_timing(openings.join_to(windowed, spread_by="event_id")).where("kept")
+    kept = history.with_timing(openings.join_to(windowed)).where("kept")
 
     timer_ends, on_time = _timer_ends(history), F.col("on_time")
     is_closed = ~on_time | F.equal_null("opened_ms", "closed_at_ms")

@@ -83,18 +83,18 @@ def test_a_huge_tie_is_ranked_in_many_tasks(fixed_tasks):
 
 
 def test_a_hot_key_meets_its_summary_in_many_tasks(fixed_tasks):
-    rows = fixed_tasks.range(60_000).selectExpr("id", "greatest(id, 30000) AS key")
+    rows = fixed_tasks.range(60_000, numPartitions=8).selectExpr("id", "greatest(id, 30000) AS key")
     per_key = rows.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("weight"))
     summary = summarize(per_key, ["key"])
-    joined = summary.join_to(rows, spread_by="id")
+    joined = summary.join_to(rows)
     assert largest_share(joined) < 3 / TASKS
     assert rows_of(joined, "id", "low") == [(n, n if n > 30_000 else 0) for n in range(60_000)]
 
 
 def test_a_mass_of_exact_copies_meets_its_summary_in_many_tasks(fixed_tasks):
-    rows = fixed_tasks.range(60_000, numPartitions=128).selectExpr("greatest(id, 30000) AS key")
+    rows = fixed_tasks.range(60_000, numPartitions=8).selectExpr("greatest(id, 30000) AS key")
     summary = summarize(rows.groupBy("key").agg(F.count("*").alias("weight")), ["key"])
-    assert largest_share(summary.join_to(rows, spread_by="key")) < 3 / TASKS
+    assert largest_share(summary.join_to(rows)) < 3 / TASKS
 
 
 def test_evenly_spread_groups_are_not_cut(fixed_tasks):
