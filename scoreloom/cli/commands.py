@@ -90,6 +90,13 @@ def check_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(CheckedFiles.of(read_log(spark, args.input)).verdicts(), args.output)
 
 
+@command(opt.LINES | opt.NEW_FOLDER)
+def strict_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Total users' points per text file; a file with an invalid line is reported instead."""
+    totals = batch.strict_runs(read_log(spark, args.input), f"{args.output}/failures")
+    return write_table(totals, f"{args.output}/totals")
+
+
 @command(opt.LINES | opt.JOB_FOLDER | opt.FEED | opt.streaming("catch-up"))
 def ingest(spark: SparkSession, args: Namespace) -> StreamJob:
     """Land new files in an event table by day, with invalid lines in quarantine."""

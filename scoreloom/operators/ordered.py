@@ -116,8 +116,8 @@ def with_place(
 def top_entries(rows: DataFrame, by: Sequence[str], entry: str, size: int) -> DataFrame:
     """The ``size`` best rows of each group by ``score``, ties to the smaller entry, with ``place``.
 
-    Spark applies the limit in every task before the shuffle, so a group sends at most ``size``
-    rows per task.
+    Spark applies a limit of up to 1000 in every task before the shuffle, so a group sends at most
+    ``size`` rows per task.
     """
     best_first = Window.partitionBy(*by).orderBy(F.desc("score"), entry)
     return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= size)

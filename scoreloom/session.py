@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Streams plan the same steps again in every batch. Keep their generated code, and spare
-    # the calls to the JVM that record where each column was defined.
+    # Streams plan the same steps again in every batch. Keep their generated code, also from one
+    # run of a stream to the next, which would otherwise get a class loader of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spares the calls to the JVM that record where each column was defined.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

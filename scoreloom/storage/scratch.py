@@ -24,7 +24,7 @@ def _shared_root(spark: SparkSession) -> Folder:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return Folder(spark, root)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Folder(spark, tempfile.gettempdir())
 

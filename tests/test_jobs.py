@@ -109,6 +109,14 @@ def test_text_files_are_checked_before_a_strict_run(spark, inbox, folder):
     assert verdicts == [(4, 0, None, True), (6, 2, 3, False)]
 
 
+def test_a_failing_text_file_does_not_stop_the_others(spark, inbox, folder):
+    inbox.add_lines("1 2 3 4", "1 2 3 4")
+    inbox.add_lines("5 6 7 8", "torn", "")
+    main(["strict-runs", inbox.path, folder])
+    assert rows_of(spark.read.parquet(f"{folder}/totals"), "user_id", "score") == [(1, 6)]
+    assert rows_of(spark.read.parquet(f"{folder}/failures"), "line") == [("torn",)]
+
+
 # The first event is delivered twice, the third is late, the fifth too late, the last incomplete.
 EVENTS = [
     Event(1, 1, 7, 1, ts_ms=0, arrival_ms=0),
