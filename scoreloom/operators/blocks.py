@@ -23,7 +23,7 @@ from scoreloom.session import min_block_rows, shuffle_partitions
 
 BLOCK = "_block"
 
-_POINTS_PER_PARTITION = 48
+_POINTS_PER_PARTITION = 24
 _MAX_POINTS = 100_000
 # A group is hot if it would fill this much of an average shuffle partition.
 _HOT_FILL = 0.25

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.blocks import BLOCK, Blocks
-from scoreloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,8 @@ def cumulate(
     takes in the rows at that very place.
 
     Args:
-        keep: Other columns for the result. Rows at the same place must agree on them.
+        keep: Columns of ``running`` to pass through as well. At each place their aggregate must
+            equal the value of every row, as a maximum does over exact copies.
         layout: A frame that is cheaper to scan than ``rows`` and whose keys are spread alike.
         row_count: The number of rows in the layout, or a bound on it, if already known.
     """
@@ -58,8 +58,7 @@ def cumulate(
         return cumulate_in_tasks(rows, order, running, group, keep)
 
     assigned = blocks.assign(rows)
-    # Stored because they are used twice, which would otherwise scan the rows twice.
-    totals = materialize(_block_totals(assigned.where(blocks.is_cut), group, running, keep)).frame
+    totals = _block_totals(assigned.where(blocks.is_cut), group, running, keep)
     to_sort = assigned.where(~blocks.on_split)
     within = cumulate_in_tasks(to_sort, order, running, [BLOCK, *group], keep)
     between_splits = _carry_in(within, totals, running, _SUFFIXES)
@@ -135,13 +134,9 @@ def _block_totals(
     cut_rows: DataFrame, group: Sequence[str], running: Aggregates, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The running aggregates over whole blocks: two rows per split point, for any input size."""
-    kept = {f"_kept_{name}": name for name in keep}
-    per_block = cut_rows.groupBy(*group, BLOCK).agg(
-        *(how.aggregate(name).alias(name) for name, how in running.items()),
-        *(F.first(name).alias(alias) for alias, name in kept.items()),
-    )
-    totals = cumulate_in_tasks(per_block, [BLOCK], running, group, list(kept))
-    return totals.withColumnsRenamed(kept)
+    aggregates = [how.aggregate(name).alias(name) for name, how in running.items()]
+    per_block = cut_rows.groupBy(*group, BLOCK).agg(*aggregates)
+    return cumulate_in_tasks(per_block, [BLOCK], running, group, keep)
 
 
 def _carry_in(

@@ -77,6 +77,12 @@ def test_a_hot_key_at_one_instant_is_cumulated_in_many_tasks(fixed_tasks):
     assert largest_share(ledger) < 3 / TASKS
 
 
+def test_block_totals_take_one_scan_although_they_are_used_twice(fixed_tasks, capsys):
+    rows = fixed_tasks.range(50_000).selectExpr("id", "hash(id) AS value")
+    cumulate(rows, ["id"], {"value": MAX}, keep=["value"]).select("value", "value_before").explain()
+    assert capsys.readouterr().out.count("Range (0, 50000") == 2
+
+
 def test_a_huge_tie_is_ranked_in_many_tasks(fixed_tasks):
     rows = fixed_tasks.range(200_000).selectExpr("id", "greatest(id, 100000) AS score")
     assert largest_share(with_place(rows, "score")) < 3 / TASKS
