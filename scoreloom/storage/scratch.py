@@ -66,14 +66,21 @@ class Materialized:
     frame: DataFrame
     rows: int
     metrics: Mapping[str, Any]
+    _folder: Folder
+
+    def discard(self) -> None:
+        """Free the table early. Nothing may read ``frame`` afterwards."""
+        self._folder.remove()
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Materialized:
     """Write the frame to scratch and read it back; ``metrics`` are aggregates over all rows."""
     spark = frame.sparkSession
-    path = scratch_folder(spark, "table").path
+    folder = scratch_folder(spark, "table")
     observation = Observation()
     named = [column.alias(name) for name, column in metrics.items()]
-    frame.observe(observation, F.count("*").alias("rows"), *named).write.parquet(path, "append")
+    watched = frame.observe(observation, F.count("*").alias("rows"), *named)
+    watched.write.parquet(folder.path, "append")
     observed = observation.get
-    return Materialized(spark.read.schema(frame.schema).parquet(path), observed["rows"], observed)
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    return Materialized(stored, observed["rows"], observed, folder)
