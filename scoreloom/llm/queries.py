@@ -4,14 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.host_quality import judge_documents
+from scoreloom.llm.licences import scan_licences
 from scoreloom.llm.line_dedup import deduplicate_lines
+from scoreloom.llm.main_text import extract_main_text
+from scoreloom.llm.mixing import Mixture, mixing_rates
+from scoreloom.llm.order_minhash import near_duplicate_classes
 from scoreloom.llm.packing import pack_documents
+from scoreloom.llm.paragraph_dedup import deduplicate_paragraphs
+from scoreloom.llm.pitman_yor import score_documents
+
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.19, "fr": 0.19, "es": 0.12}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a Pitman-Yor model that has learnt from four fifths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    return score_documents(read_corpus_table(spark, data_dir), held_out=fold == 1)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the article of every page, without what its host puts around it."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the long passages that an earlier one holds."""
+    return deduplicate_paragraphs(read_corpus_table(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and tell whether it, and its source, are good enough to keep."""
     judged = judge_documents(read_corpus_table(spark, data_dir))
@@ -31,6 +60,18 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which licences every document carries."""
+    return scan_licences(read_corpus_table(spark, data_dir))
+
+
+def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the sampling rate that brings the languages to their target shares."""
+    docs = read_corpus_table(spark, data_dir)
+    examples = vetted_examples(docs, read_corpus_table(spark, data_dir, "labels"))
+    return mixing_rates(docs, examples, Mixture(LANGUAGE_WEIGHTS))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the lines that repeat an earlier one, up to one word."""
     return deduplicate_lines(read_corpus_table(spark, data_dir))
@@ -41,6 +82,13 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_checksums(pack_documents(read_corpus_table(spark, data_dir))).drop("ids")
 
 
+def vetted_examples(docs: DataFrame, labels: DataFrame, domain: str = "lang") -> DataFrame:
+    """The ``text`` and ``domain`` of the documents that are labelled as good and not toxic."""
+    vetted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id")
+    examples = docs.select("doc_id", "text", F.col(domain).alias("domain"))
+    return examples.join(vetted, "doc_id", "left_semi")
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, by which a reader can check what it loads."""
     checksum = F.crc32("ids").alias("ids_crc32")
