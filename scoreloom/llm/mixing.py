@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.columns import document_rank, whole_text
 from scoreloom.llm.domains import DomainClassifier
-from scoreloom.llm.steps import store
+from scoreloom.llm.steps import lookup_side, store
 
 
 @dataclass(frozen=True)
@@ -118,4 +118,4 @@ def _rated(docs: DataFrame, labelled: DataFrame, mixture: Mixture) -> DataFrame:
     members = store(classifier.predict(ranked).withColumnRenamed("doc_id", "rank")).frame
     luck = F.pmod(F.xxhash64(F.lit(mixture.seed), "rank", "text_hash"), 2**32) / 2**32
     rated = members.withColumn("rate", fit_rates(members, mixture))
-    return rated.withColumn("copies", F.floor(F.col("rate") + luck))
+    return lookup_side(rated.withColumn("copies", F.floor(F.col("rate") + luck)))

@@ -12,6 +12,7 @@ from scoreloom.llm.order_minhash import near_duplicate_classes
 from scoreloom.llm.packing import pack_documents
 from scoreloom.llm.paragraph_dedup import deduplicate_paragraphs
 from scoreloom.llm.pitman_yor import score_documents
+from scoreloom.llm.steps import lookup_side
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.19, "fr": 0.19, "es": 0.12}
 
@@ -86,7 +87,7 @@ def vetted_examples(docs: DataFrame, labels: DataFrame, domain: str = "lang") ->
     """The ``text`` and ``domain`` of the documents that are labelled as good and not toxic."""
     vetted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id")
     examples = docs.select("doc_id", "text", F.col(domain).alias("domain"))
-    return examples.join(vetted, "doc_id", "left_semi")
+    return examples.join(lookup_side(vetted), "doc_id", "left_semi")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -32,6 +32,14 @@ def store(frame: DataFrame, **metrics: Column) -> Materialized:
         return materialize(frame, **metrics)
 
 
+def lookup_side(frame: DataFrame) -> DataFrame:
+    """Mark a narrow frame that grows with the corpus and is to be joined to texts.
+
+    It is never broadcast, so the join runs alike at every size, and the texts need no sorting.
+    """
+    return frame.hint("shuffle_hash")
+
+
 def expose_library(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library from where it was loaded."""
     environment = spark.sparkContext.environment
