@@ -121,11 +121,15 @@ class Words(Ragged):
 
 def split_words(texts: pa.Array) -> Words:
     """Cut texts, none of them null, at ASCII white space and hash the words."""
-    data, borders = bytes_of(texts)
+    return split_bytes(*bytes_of(texts))
+
+
+def split_bytes(data: np.ndarray, borders: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """`split_words` for texts given by their bytes, with further ``cuts`` inside words."""
     solid = (data != 32) & ((data < 9) | (data > 13))
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = solid[1:] & solid[:-1]
-    joined[borders] = False
+    joined[borders if cuts is None else np.concatenate([borders, cuts])] = False
     starts, ends = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:]) + 1
     hashes = _hash_spans(data, starts, ends - starts)
     return Words(hashes, np.searchsorted(starts, borders), data, starts, ends)

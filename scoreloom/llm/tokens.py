@@ -4,38 +4,46 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from scoreloom.llm.arrays import Ragged, Words, binaries, offsets_of, ranges, split_words
+from scoreloom.llm.arrays import Ragged, Words, binaries, bytes_of, offsets_of, ranges, split_bytes
 
 MAX_CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 1000
-_SPACING_PROBE = "One two,\tthree\n\nfour  5 's"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
+_PROBE = "One two,\tThree!#\n\nfour.Five  6's; zzqxj%& a$ b* c: d? \N{DEGREE SIGN}."
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
-    If the tokenizer discards white space, a text's ids are those of its words. Each distinct word
-    is then tokenized once and remembered, up to ``max_words`` of them, which is many times faster.
+    If the tokenizer discards case and white space and cuts punctuation off, a text's ids are those
+    of its words. Each distinct word is then tokenized once and remembered, up to ``max_words`` of
+    them, which is many times faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str, max_words: int = MAX_CACHED_WORDS):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = [id_ for word in _SPACING_PROBE.split() for id_ in self._plain(word)]
-        self._ignores_spacing = by_word == self._plain(_SPACING_PROBE)
+        self._bare_model = Tokenizer(self._tokenizer.model)
         self._max_words = max_words
         self._forget()
+        probe = pa.array([_PROBE])
+        self._goes_by_word = np.array_equal(self._by_word(probe).values, self._whole(probe).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each of one or more texts."""
-        if not self._ignores_spacing:
-            ids = [np.array(self._plain(text), np.uint32) for text in texts.to_pylist()]
-            return Ragged(np.concatenate(ids), offsets_of([len(each) for each in ids]))
+        return self._by_word(texts) if self._goes_by_word else self._whole(texts)
 
-        words = split_words(texts)
+    def _whole(self, texts: pa.Array) -> Ragged:
+        encoded = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        ids = [np.array(each.ids, np.uint32) for each in encoded]
+        return Ragged(np.concatenate(ids), offsets_of([len(each) for each in ids]))
+
+    def _by_word(self, texts: pa.Array) -> Ragged:
+        words = _bare_words(texts)
         hashes, word_number = np.unique(words.values, return_inverse=True)
         examples = np.empty(len(hashes), np.int64)
         examples[word_number] = np.arange(len(word_number))
@@ -44,9 +52,6 @@ class Encoder:
         starts, counts = self._starts[entry][word_number], self._counts[entry][word_number]
         return Ragged(self._ids[ranges(starts, counts)], offsets_of(counts)[words.offsets])
 
-    def _plain(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
     def _forget(self) -> None:
         self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
         self._starts, self._counts = np.empty(0, np.int32), np.empty(0, np.int32)
@@ -59,20 +64,37 @@ class Encoder:
         is_new = at == np.searchsorted(self._hashes, hashes, side="right")
         starts, ends = words.starts[examples[is_new]], words.ends[examples[is_new]]
         spelled = binaries(words.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
-
-        ids, counts = [self._ids], np.empty(len(spelled), np.int32)
-        for first in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            owners = np.array(encoded.word_ids, np.int64)
-            counts[first : first + len(some)] = np.bincount(owners, minlength=len(some))
+        spelled = spelled.cast(pa.string())
+        # Words of a-z need neither normalising nor splitting, which take half of the time.
+        is_plain = pc.match_substring_regex(spelled, "^[a-z]+$").to_numpy(zero_copy_only=False)
+
+        ids, (firsts, counts) = [self._ids], np.empty((2, len(spelled)), np.int32)
+        for tokenizer, is_chosen in ((self._bare_model, is_plain), (self._tokenizer, ~is_plain)):
+            chosen = np.flatnonzero(is_chosen)
+            for some in np.array_split(chosen, len(chosen) // _WORDS_PER_CALL + 1):
+                texts = spelled.take(some).to_numpy(zero_copy_only=False).tolist()
+                encoded = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+                counts[some] = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
+                firsts[some] = sum(map(len, ids)) + offsets_of(counts[some])[:-1]
+                ids.append(np.array(encoded.ids, np.uint32))
         self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
-        self._starts = np.insert(self._starts, at[is_new], len(self._ids) + offsets_of(counts)[:-1])
+        self._starts = np.insert(self._starts, at[is_new], firsts)
         self._counts = np.insert(self._counts, at[is_new], counts)
         self._ids = np.concatenate(ids)
 
 
+def _bare_words(texts: pa.Array) -> Words:
+    """Words without their capital and with punctuation cut off, so that fewer of them differ."""
+    data, borders = bytes_of(texts)
+    marks = np.flatnonzero(_IS_PUNCTUATION.take(data[1:])) + 1
+    follows_letter = (data[marks - 1] | 32) - ord("a") < 26
+    # A capital inside a word may tell it from a special token; one before an accent may join it.
+    capitals = np.flatnonzero(data[1:-1] - ord("A") < 26) + 1
+    data = data.copy()
+    data[capitals[(data[capitals - 1] <= 32) & (data[capitals + 1] < 128)]] |= 32
+    return split_bytes(data, borders, marks[follows_letter])
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> Encoder:
     """The encoder that the tasks of one Python worker use in turn."""

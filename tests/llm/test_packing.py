@@ -40,7 +40,8 @@ def test_bins_hold_every_length_once_and_never_overflow(seed):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_and_forgetting_words_changes_no_id(name):
     rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
-    pieces = [*" \n\t\x1c\x85\xa0\u2028'sΣİe\u0301,1\x00字", "<|endoftext|>", "The", "\U0001f600"]
+    pieces = [*"  \n\t\x1c\x85\xa0\u2028'sSJΣİe\u0301\u030c,.!1\x00字", "The", "\U0001f600"]
+    pieces += ["<|endoftext|>", "<|Endoftext|>"]
     encoder = Encoder(tokenizer_file(name), max_words=300)
     for _ in range(20):
         texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(30)]
