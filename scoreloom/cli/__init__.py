@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +44,10 @@ def _run_stream(job: StreamJob, args: argparse.Namespace) -> DataFrame:
     elif args.run == "catch-up":
         job.catch_up()
     else:
-        query = job.start()
-        if args.show:
-            show_on_console(_for_display(job.emitted()), args.show)
-        query.awaitTermination()
+        with job.running() as run, ExitStack() as stack:
+            if args.show:
+                stack.callback(show_on_console(_for_display(job.emitted()), args.show).stop)
+            run.follow()
     return job.results()
 
 

@@ -2,7 +2,8 @@
 
 import inspect
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,24 @@ from scoreloom.durations import HOUR
 from scoreloom.jobs import batch, merges, streams
 from scoreloom.operators.file_checks import CheckedFiles
 from scoreloom.operators.parsing import complete_events
-from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
+from scoreloom.pane_spec import (
+    ALL_TIME_PERIOD_MS,
+    FRESH_HOURLY,
+    SESSION_GAP_MS,
+    TEAM_WINDOW_MS,
+    PaneSpec,
+)
 from scoreloom.plans.catalog import all_queries
+from scoreloom.schema import ARRIVAL_ORDER, TIME_ORDER
 from scoreloom.sources.files import read_log, read_parquet, stream_events
 from scoreloom.storage.files import write_table
+from scoreloom.streaming.backlog import LogBacklog, in_bounded_steps
 from scoreloom.streaming.job import StreamJob
 from scoreloom.streaming.live import LiveTeamPanes
 from scoreloom.streaming.recorded import FinalTeamTotals, RecordedTeamPanes
+from scoreloom.streaming.sessions import PlaySessions
 from scoreloom.streaming.totals import DeduplicatedUserTotals, Leaderboards, resumed_user_totals
-from scoreloom.streaming.windows import team_window_updates
+from scoreloom.streaming.windows import TeamWindowUpdates
 
 Run = Callable[[SparkSession, Namespace], DataFrame | StreamJob]
 
@@ -66,6 +76,21 @@ def team_scores(spark: SparkSession, args: Namespace) -> StreamJob:
     return streams.team_scores(spark, _lines(args), args.output, args.window, wrapped=args.wrap32)
 
 
+@command(
+    opt.LINES
+    | opt.JOB_FOLDER
+    | {"step_bytes": {"type": int, "help": "most input in one step, but at least one whole file"}}
+    | opt.LENIENT
+    | opt.WRAP32
+    | opt.window(TEAM_WINDOW_MS)
+    | opt.streaming("finish")
+)
+def log_backlog(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Work off overlapping server logs into 20-second team totals, following the slowest file."""
+    settings = {"strict": not args.lenient, "wrapped": args.wrap32}
+    return LogBacklog(spark, args.input, args.output, args.step_bytes, args.window, **settings)
+
+
 @command(opt.LINE_STREAM | opt.PANES)
 def fresh_team_scores(spark: SparkSession, args: Namespace) -> StreamJob:
     """Stream each team's hourly total early, on time and late."""
@@ -77,10 +102,12 @@ def fresh_team_scores(spark: SparkSession, args: Namespace) -> StreamJob:
     opt.LINE_STREAM
     | opt.duration("--period", ALL_TIME_PERIOD_MS, "time between publications")
     | opt.switch("--own-timers", "count the period from each user's own first line")
+    | opt.count("--keep", None, "keep only a run's last so many publications (default all)")
 )
 def all_time_user_scores(spark: SparkSession, args: Namespace) -> StreamJob:
     """Stream every user's all-time total every 10 minutes."""
-    make_job = streams.live_user_scores if args.own_timers else streams.all_time_user_scores
+    together = partial(streams.all_time_user_scores, keep=args.keep)
+    make_job = streams.live_user_scores if args.own_timers else together
     return make_job(spark, _lines(args), args.output, args.period, wrapped=args.wrap32)
 
 
@@ -97,7 +124,7 @@ def strict_runs(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(totals, f"{args.output}/totals")
 
 
-@command(opt.LINES | opt.JOB_FOLDER | opt.FEED | opt.streaming("catch-up"))
+@command(opt.LINES | opt.JOB_FOLDER | opt.FEED | opt.STEPS | opt.streaming("catch-up"))
 def ingest(spark: SparkSession, args: Namespace) -> StreamJob:
     """Land new files in an event table by day, with invalid lines in quarantine."""
     source = streams.LineInput(args.input, args.feed, files_per_batch=args.files_per_batch)
@@ -116,6 +143,17 @@ def split_late(spark: SparkSession, args: Namespace) -> DataFrame:
     return batch.split_late_events(_events(spark, args), args.output, _window_spec(args))
 
 
+@command(
+    opt.EVENTS
+    | opt.JOB_FOLDER
+    | opt.window(HOUR)
+    | opt.count("--factor", batch.SUSPECT_FACTOR, "suspect beyond so many times the median")
+)
+def screen_cheats(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List users with implausibly many points in an hour, and total the teams without them."""
+    return batch.screen_cheats(_events(spark, args), args.output, args.window, args.factor)
+
+
 @command(opt.EVENTS | opt.JOB_FOLDER | opt.HOURLY_WITH_LATENESS)
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Repair stored hourly team totals with the events that were dropped as too late."""
@@ -149,14 +187,14 @@ def merge_team_totals(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(opt.EVENT_STREAM | opt.window(HOUR) | opt.lateness(0))
 def final_team_totals(spark: SparkSession, args: Namespace) -> StreamJob:
     """Stream each hourly team total exactly once, when its window takes no more events."""
-    return FinalTeamTotals(_event_stream(spark, args), args.output, _window_spec(args))
+    return _over_events(spark, args, partial(FinalTeamTotals, spec=_window_spec(args)))
 
 
 @command(opt.EVENT_STREAM | opt.PANES | opt.switch("--live", "time the panes by the wall clock"))
 def team_panes(spark: SparkSession, args: Namespace) -> StreamJob:
     """Stream early, on-time and late team totals over typed events."""
-    make_job = LiveTeamPanes if args.live else RecordedTeamPanes
-    return make_job(_event_stream(spark, args), args.output, _pane_spec(args))
+    job, order = (LiveTeamPanes, TIME_ORDER) if args.live else (RecordedTeamPanes, ARRIVAL_ORDER)
+    return _over_events(spark, args, partial(job, spec=_pane_spec(args)), order)
 
 
 @command(
@@ -167,30 +205,36 @@ def team_panes(spark: SparkSession, args: Namespace) -> StreamJob:
 def serve_team_totals(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep a serving table of hourly team totals fresh, open hours included."""
     spec = PaneSpec(args.window, early_ms=args.period, lateness_ms=args.lateness)
-    return team_window_updates(_event_stream(spark, args), args.output, spec)
+    return _over_events(spark, args, partial(TeamWindowUpdates, spec=spec), TIME_ORDER)
 
 
 @command(opt.EVENT_STREAM | {"opening": {"help": "Parquet totals brought forward"}})
 def serve_user_totals(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep a serving table of all-time user totals that start from those brought forward."""
     opening = read_parquet(spark, args.opening, "opening_totals")
-    return resumed_user_totals(_event_stream(spark, args), args.output, opening)
+    return _over_events(spark, args, partial(resumed_user_totals, opening=opening))
 
 
 @command(opt.EVENT_STREAM)
 def serve_deduplicated(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep a serving table of all-time user totals in which every event id counts once."""
-    return DeduplicatedUserTotals(_event_stream(spark, args), args.output)
+    return _over_events(spark, args, DeduplicatedUserTotals)
+
+
+@command(opt.EVENT_STREAM | opt.duration("--gap", SESSION_GAP_MS, "longest pause in a session"))
+def play_sessions(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep a table of every user's play sessions and their points."""
+    return _over_events(spark, args, partial(PlaySessions, gap_ms=args.gap))
 
 
 @command(
     opt.EVENT_STREAM
-    | {"--size": {"type": int, "default": 100, "help": "places on a board"}}
+    | opt.count("--size", 100, "places on a board")
     | opt.duration("--period", ALL_TIME_PERIOD_MS, "time between refreshes")
 )
 def leaderboards(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep the boards of the all-time best users and teams."""
-    return Leaderboards(_event_stream(spark, args), args.output, args.size, args.period)
+    return _over_events(spark, args, partial(Leaderboards, size=args.size, period_ms=args.period))
 
 
 def _query_list() -> str:
@@ -220,8 +264,14 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return complete_events(read_parquet(spark, args.input, "score_events"))
 
 
-def _event_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_events(spark, args.input, args.files_per_batch)
+def _over_events(
+    spark: SparkSession,
+    args: Namespace,
+    make_job: Callable[..., StreamJob],
+    order: Sequence[str] = ARRIVAL_ORDER,
+) -> StreamJob:
+    events, in_folder = stream_events(spark, args.input), partial(make_job, folder=args.output)
+    return in_bounded_steps(events, in_folder, args.output, order, args.files_per_batch)
 
 
 def _window_spec(args: Namespace) -> PaneSpec:

@@ -13,6 +13,10 @@ def switch(flag: str, meaning: str) -> Options:
     return {flag: {"action": "store_true", "help": meaning}}
 
 
+def count(flag: str, default: int | None, meaning: str) -> Options:
+    return {flag: {"type": int, "default": default, "metavar": "N", "help": meaning}}
+
+
 def duration(flag: str, default_ms: int, meaning: str) -> Options:
     meaning = f"{meaning} (default {format_duration(default_ms)})"
     return {flag: {"type": _duration, "default": default_ms, "metavar": "TIME", "help": meaning}}
@@ -34,7 +38,6 @@ def streaming(default_run: str) -> Options:
             "help": "take the files that are there as the whole input, take them and leave windows "
             f"open for a later run, or keep waiting for new files (default {default_run})",
         },
-        "--files-per-batch": {"type": int, "metavar": "N", "help": "most files in one batch"},
     }
 
 
@@ -45,7 +48,7 @@ def _duration(text: str) -> int:
         raise argparse.ArgumentTypeError(str(fault)) from fault
 
 
-SHOW = {"--show": {"type": int, "default": 20, "metavar": "N", "help": "result rows to print"}}
+SHOW = count("--show", 20, "result rows to print")
 LINES = {"input": {"help": "file or folder of score lines"}}
 EVENTS = {"input": {"help": "folder of typed events in Parquet files"}}
 NEW_FOLDER = {"output": {"help": "folder for the results; it must not exist yet"}}
@@ -54,8 +57,9 @@ JOB_FOLDER = {"output": {"help": "the job's own folder; give the same one to car
 LENIENT = switch("--lenient", "skip invalid lines instead of failing")
 WRAP32 = switch("--wrap32", "print totals as a 32-bit adder gives them")
 FEED = switch("--feed", "the input is the collector's Parquet feed, not text")
-LINE_STREAM = LINES | JOB_FOLDER | FEED | LENIENT | WRAP32 | streaming("finish")
-EVENT_STREAM = EVENTS | JOB_FOLDER | streaming("catch-up")
+STEPS = count("--files-per-batch", None, "work off a backlog by so many files' worth at a time")
+LINE_STREAM = LINES | JOB_FOLDER | FEED | LENIENT | WRAP32 | STEPS | streaming("finish")
+EVENT_STREAM = EVENTS | JOB_FOLDER | STEPS | streaming("catch-up")
 
 HOURLY_WITH_LATENESS = window(FRESH_HOURLY.window_ms) | lateness(FRESH_HOURLY.lateness_ms)
 PANES = (

@@ -5,7 +5,6 @@ prints its totals as a 32-bit adder gives them.
 """
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from scoreloom.operators.file_checks import CheckedFiles
 from scoreloom.operators.history import History
 from scoreloom.operators.lateness import event_timings
 from scoreloom.operators.parsing import invalid_lines, parse_lines
+from scoreloom.operators.screening import Screening
 from scoreloom.operators.totals import (
     EARLIEST_OF_TEAM,
     EARLIEST_OF_USER,
@@ -31,6 +31,9 @@ from scoreloom.storage.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# A user is suspect with more than this many times the points of the median player.
+SUSPECT_FACTOR = 20
+
 _TEAM_SCORES = """
     team_id INT, window_start BIGINT, window_end BIGINT, score BIGINT, events BIGINT,
     first_user_id BIGINT, first_ts_ms BIGINT, printed STRING
@@ -68,14 +71,12 @@ def hourly_team_scores(
 ) -> DataFrame:
     """Total each team's points per window, store the totals as a table, and return it.
 
-    A rerun replaces the table's rows. If it fails, those of the run before stay in force.
+    A rerun replaces the rows for any Parquet reader. If it fails, the earlier ones stay in force.
     """
     events = parse_lines(read_lines(spark, input_path), strict=strict)
     totals = windowed_scores(events, "team_id", window_ms, first=EARLIEST_OF_TEAM)
     records = totals.withColumn("printed", printed_team_total(wrapped=wrapped))
-    table = VersionedTable(Folder(spark, output_path), _TEAM_SCORES)
-    table.replace(records, f"run-{uuid.uuid4().hex}")
-    return table.read()
+    return VersionedTable(Folder(spark, output_path), _TEAM_SCORES).publish(records)
 
 
 def stored_team_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -83,6 +84,20 @@ def stored_team_scores(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(Folder(spark, path), _TEAM_SCORES).read()
 
 
+def screen_cheats(
+    events: DataFrame, output_path: str, window_ms: int = HOUR, factor: int = SUSPECT_FACTOR
+) -> DataFrame:
+    """Store the suspect users under ``review`` and, under ``totals``, team totals without them.
+
+    Returns those totals. A rerun replaces both outputs.
+    """
+    folder = Folder(events.sparkSession, output_path)
+    screening = Screening.of(events, window_ms, factor)
+    suspects, totals = screening.suspects(), screening.team_totals()
+    VersionedTable(folder / "review", suspects.schema).publish(suspects)
+    return VersionedTable(folder / "totals", totals.schema).publish(totals)
+
+
 def strict_runs(log: DataFrame, report_path: str) -> DataFrame:
     """Users' totals per file, for the files that a strict run accepts.
 

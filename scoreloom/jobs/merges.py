@@ -3,13 +3,14 @@
 Every load has a name. One that is submitted again, or resumed after a stop, counts once.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.durations import DAY, HOUR
-from scoreloom.functions.numbers import number
+from scoreloom.functions.numbers import number, quotient
 from scoreloom.functions.time import window_start
 from scoreloom.operators.history import History
 from scoreloom.operators.totals import FirstEvent, total_scores
@@ -18,7 +19,9 @@ from scoreloom.schema import ARRIVAL_ORDER
 from scoreloom.storage.files import write_table
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize, scratch_folder
-from scoreloom.storage.tables import KeyedTable
+from scoreloom.storage.tables import KeyedTable, key_bucket
+
+logger = logging.getLogger(__name__)
 
 
 class UserTotals:
@@ -31,7 +34,8 @@ class UserTotals:
     _FIRST_TO_ARRIVE = FirstEvent(order=ARRIVAL_ORDER, carry=("team_id", "ts_ms"))
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(Folder(spark, path), self._SCHEMA, ["user_id"])
+        folder, bucket = Folder(spark, path), key_bucket("user_id")
+        self._table = KeyedTable(folder, self._SCHEMA, ["user_id"], part=bucket)
 
     def open(self, opening_totals: DataFrame) -> None:
         """Start the table from the totals brought forward, unless that has been done before."""
@@ -42,8 +46,12 @@ class UserTotals:
 
     def merge(self, events: DataFrame, load: str) -> None:
         """Add a load of complete events: update the known users and insert the new ones."""
-        gains = total_scores(events, "user_id", first=self._FIRST_TO_ARRIVE)
-        matched = gains.withColumnRenamed("score", "gain").join(self.read(), "user_id", "left")
+        if self._table.has(load):
+            logger.warning("the load %s has been merged before and is skipped", load)
+            return
+        gains = materialize(total_scores(events, "user_id", first=self._FIRST_TO_ARRIVE)).frame
+        known = self._table.read(keys=gains)
+        matched = gains.withColumnRenamed("score", "gain").join(known, "user_id", "left")
         is_new = F.col("first_load").isNull()
         merged = {
             "team_id": F.when(is_new, F.col("first_team_id")).otherwise(F.col("team_id")),
@@ -70,24 +78,33 @@ class UserTotals:
 class DailyTeamTotals:
     """Team totals per window, fed with one load per UTC day of arrival.
 
-    A load's late events change windows stored earlier. Rows that it does not touch are not
-    written again.
+    A load's late events change windows stored earlier. The table is laid out by the day of
+    the window: days that a load does not touch are not read, and such rows are not written again.
     """
 
     _SCHEMA = """
         team_id INT, window_start BIGINT, score BIGINT, events BIGINT,
         loads BIGINT, last_load_start BIGINT
     """
+    # Days this far apart share a part of the table, so forged times cannot make countless parts.
+    _DAYS = 1024
 
     def __init__(self, spark: SparkSession, path: str, window_ms: int = HOUR) -> None:
-        self._table = KeyedTable(Folder(spark, path), self._SCHEMA, ["team_id", "window_start"])
+        self._folder = Folder(spark, path)
+        day = F.pmod(quotient("window_start", DAY), self._DAYS)
+        self._table = KeyedTable(self._folder, self._SCHEMA, ["team_id", "window_start"], part=day)
         self._window_ms = window_ms
 
     def merge(self, events: DataFrame) -> None:
         """Merge the whole days that the events arrived on, oldest first; skip known days.
 
         The events are read once, into totals laid out by day, whatever the number of days.
+
+        Raises:
+            ValueError: If the table has another window length, or if a known day now has other
+                events. Nothing is merged then.
         """
+        self._folder.claim(f"team-totals_{self._window_ms}")
         per_day = total_scores(
             events,
             "team_id",
@@ -96,8 +113,15 @@ class DailyTeamTotals:
         )
         folder = scratch_folder(events.sparkSession, "loads") / "days"
         loads = write_table(per_day.withColumn("loads", number(1)), folder.path, "last_load_start")
-        for day_start in folder.partition_values("last_load_start"):
-            self._merge_day(loads.where(F.col("last_load_start") == day_start), f"day-{day_start}")
+        checksums = loads.groupBy("last_load_start").agg(F.bit_xor(F.xxhash64(*loads.columns)))
+        days, known = sorted(checksums.collect()), dict(n.split("_") for n in self._table.loads())
+        for start, checksum in days:
+            if known.get(f"day-{start}", str(checksum)) != str(checksum):
+                raise ValueError(f"the day that starts at {start} was merged with other events")
+        for start, checksum in days:
+            if f"day-{start}" not in known:
+                gains = loads.where(F.col("last_load_start") == start)
+                self._merge_day(gains, f"day-{start}_{checksum}")
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -5,7 +5,9 @@ that also say when each line arrived. Each function returns a job that is ready
 `catch_up` or `finish`. A ``wrapped`` job prints its totals as a 32-bit adder gives them.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +15,12 @@ from scoreloom.durations import require_not_negative
 from scoreloom.operators.parsing import parse_lines
 from scoreloom.operators.totals import EARLIEST_OF_USER, FirstEvent
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
-from scoreloom.sources.files import stream_feed, stream_lines
+from scoreloom.schema import ARRIVAL_ORDER, TIME_ORDER
+from scoreloom.sources.files import stream_feed, stream_lines, stream_split_lines, with_file_name
+from scoreloom.streaming.backlog import in_bounded_steps
+from scoreloom.streaming.job import StreamJob
 from scoreloom.streaming.landing import Landing
-from scoreloom.streaming.live import LiveTeamPanes, LiveUserPanes
+from scoreloom.streaming.live import LiveUserPanes, TextTeamPanes
 from scoreloom.streaming.recorded import RecordedTeamPanes
 from scoreloom.streaming.totals import PublishedUserTotals
 from scoreloom.streaming.windows import TeamWindows
@@ -31,7 +36,8 @@ class LineInput:
         path: The folder that files arrive in.
         feed: Whether the files are the collector's feed rather than text.
         strict: Whether an invalid line fails the job; otherwise it is skipped.
-        files_per_batch: The most files in one batch, to work off a backlog in steps.
+        files_per_batch: How many files' worth of lines one batch takes, to work off a backlog in
+            steps. It changes no result.
     """
 
     path: str
@@ -40,12 +46,28 @@ class LineInput:
     files_per_batch: int | None = None
 
     def lines(self, spark: SparkSession) -> DataFrame:
+        """The lines in no particular order."""
         read = stream_feed if self.feed else stream_lines
         return read(spark, self.path, self.files_per_batch)
 
     def events(self, spark: SparkSession) -> DataFrame:
+        """The events in no particular order."""
         return parse_lines(self.lines(spark), strict=self.strict)
 
+    def ordered[Job: StreamJob](
+        self,
+        spark: SparkSession,
+        make_job: Callable[[DataFrame], Job],
+        folder: str,
+        order: Sequence[str],
+    ) -> Job:
+        """A job over the events, of which none that is waiting is overtaken by a later one."""
+        lines = replace(self, files_per_batch=None).lines(spark)
+        if self.feed:
+            lines = with_file_name(lines).withColumnRenamed("line_id", "event_id")
+        events = parse_lines(lines, strict=self.strict)
+        return in_bounded_steps(events, make_job, folder, order, self.files_per_batch)
+
 
 def team_scores(
     spark: SparkSession,
@@ -56,7 +78,8 @@ def team_scores(
     wrapped: bool = False,
 ) -> TeamWindows:
     """Each team's total per window, emitted once when the window closes."""
-    return TeamWindows(source.events(spark), folder, window_ms, wrapped=wrapped)
+    make_job = partial(TeamWindows, folder=folder, window_ms=window_ms, wrapped=wrapped)
+    return source.ordered(spark, make_job, folder, TIME_ORDER)
 
 
 def fresh_team_scores(
@@ -67,15 +90,16 @@ def fresh_team_scores(
     *,
     wrapped: bool = False,
 ) -> RecordedTeamPanes:
-    """Each team's early, on-time and late totals per window.
+    """Each team's early, on-time and late totals per window, also as printed text.
 
-    A feed is timed by its recorded arrivals. Text has none, so it is timed by the wall clock.
+    A feed is timed by its recorded arrivals. Text has none, so it is timed by the wall clock and
+    taken in line order, its files by name. In bounded batches, older files come first.
     """
-    events = source.events(spark)
     if not source.feed:
-        return LiveTeamPanes(events, folder, spec, wrapped=wrapped)
-    deliveries = events.withColumnRenamed("line_id", "event_id")
-    return RecordedTeamPanes(deliveries, folder, spec, wrapped=wrapped)
+        lines = stream_split_lines(spark, source.path, source.files_per_batch)
+        return TextTeamPanes(lines, folder, spec, strict=source.strict, wrapped=wrapped)
+    make_job = partial(RecordedTeamPanes, folder=folder, spec=spec, wrapped=wrapped, as_text=True)
+    return source.ordered(spark, make_job, folder, ARRIVAL_ORDER)
 
 
 def all_time_user_scores(
@@ -85,6 +109,7 @@ def all_time_user_scores(
     period_ms: int = ALL_TIME_PERIOD_MS,
     *,
     wrapped: bool = False,
+    keep: int | None = None,
 ) -> PublishedUserTotals:
     """All users' totals, published together every period and at the end of the input.
 
@@ -94,7 +119,7 @@ def all_time_user_scores(
     require_not_negative(period_ms=period_ms)
     events = source.events(spark)
     first = _FIRST_TO_ARRIVE if source.feed else EARLIEST_OF_USER
-    return PublishedUserTotals(events, folder, period_ms, first=first, wrapped=wrapped)
+    return PublishedUserTotals(events, folder, period_ms, first=first, wrapped=wrapped, keep=keep)
 
 
 def live_user_scores(

@@ -10,37 +10,47 @@ a huge run of equal keys never has to be sorted::
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from scoreloom.functions.numbers import quotient
 from scoreloom.operators.search import with_count_below
 from scoreloom.session import min_block_rows, shuffle_partitions
+from scoreloom.storage.scratch import materialize
 
 BLOCK = "_block"
 
 _POINTS_PER_PARTITION = 24
-_MAX_POINTS = 100_000
+_MAX_POINTS = 32_000
+_MAX_CONSTANTS = 512
+_PAGE_COLUMNS = ("_page", "_points", "_earlier")
 # A group is hot if it would fill this much of an average shuffle partition.
 _HOT_FILL = 0.25
 
 
 class Blocks:
-    """The split points of a table's hot groups. Without a group column, the table is one group."""
+    """The split points of a table's hot groups. Without a group column, the table is one group.
 
-    def __init__(self, keys: StructType, by: str | None, points: set[tuple]) -> None:
+    A few points are a constant of the plan. Many are cut into pages, which are broadcast as a
+    table, and only the last point of each page is a constant. So a plan has a bounded size.
+    """
+
+    def __init__(self, keys: DataFrame, by: str | None, points: set[tuple]) -> None:
         self._by = by
-        self._key = F.struct(*keys.names)
+        self._key = F.struct(*keys.columns)
+        self._type = ArrayType(keys.schema)
         self._hot_groups = {point[0] for point in points} if by else set()
         # Nulls sort first, so these points keep two groups from sharing a block.
-        group_starts = {(group, *[None] * (len(keys) - 1)) for group in self._hot_groups}
-        records = [dict(zip(keys.names, point)) for point in points | group_starts]
-        self._points = F.sort_array(F.from_json(F.lit(json.dumps(records)), ArrayType(keys)))
-        self._point_count = len(records)
+        group_starts = {(group, *[None] * (len(keys.columns) - 1)) for group in self._hot_groups}
+        ascending = sorted(points | group_starts, key=lambda p: [(v is not None, v) for v in p])
+        self._points = [dict(zip(keys.schema.names, point)) for point in ascending]
+        self._page_size = math.ceil(len(ascending) / _MAX_CONSTANTS)
+        self._pages = self._stored_pages(keys.sparkSession) if self._page_size > 1 else None
 
     @classmethod
     def sampled(
@@ -67,25 +77,28 @@ class Blocks:
             sizes = Counter(point[0] for point in points)
             hot_size = _HOT_FILL * len(points) / partitions
             points = [point for point in points if sizes[point[0]] >= hot_size]
-        return cls(keys.schema, by, set(points)) if points else None
+        return cls(keys, by, set(points)) if points else None
 
     @property
     def is_cut(self) -> Column:
-        """Whether the row belongs to a hot group."""
-        if not self._by:
-            return F.lit(True)
-        listed = F.col(self._by).isin(sorted(self._hot_groups - {None}))
-        return listed | F.isnull(self._by) if None in self._hot_groups else listed
+        """Whether a row that has its `BLOCK` belongs to a hot group."""
+        return self._may_be_hot() & (F.col(BLOCK) >= 0) if self._by else F.lit(True)
 
     @property
     def on_split(self) -> Column:
         """Whether the row's key is a split point."""
         return F.col(BLOCK) % 2 == 1
 
-    @property
-    def split_point(self) -> Column:
-        """The key that all rows of a block `on_split` have."""
-        return F.get(self._points, quotient(BLOCK, 2).cast("int"))
+    def with_split_point(self, blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add, to rows of blocks `on_split`, these fields of the key that the whole block has."""
+        index = quotient(BLOCK, 2).cast("int")
+        if self._pages is None:
+            point = F.get(self._constant(self._points), index)
+        else:
+            paged = blocks.withColumn("_page", quotient(index, self._page_size))
+            blocks = paged.join(self._pages, "_page", "left")
+            point = F.get("_points", index % self._page_size)
+        return blocks.withColumns({name: point[name] for name in names}).drop(*_PAGE_COLUMNS)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's `BLOCK`, which rises with the order within a hot group.
@@ -93,10 +106,41 @@ class Blocks:
         Any other group stays whole, in a block with a negative number. These numbers differ
         from group to group because Spark sorts fastest when the first key tells rows apart.
         """
-        sought = F.when(self.is_cut, self._key)
-        rows = with_count_below(rows, BLOCK, sought, self._points, self._point_count)
-        is_point = F.get(self._points, BLOCK).eqNullSafe(self._key)
-        block = 2 * F.col(BLOCK) + is_point.cast("int")
+        sought, size = F.when(self._may_be_hot(), self._key), self._page_size
+        if self._pages is None:
+            points, size, skipped, earlier = self._constant(self._points), len(self._points), 0, []
+        else:
+            ends = self._points[size - 1 : -1 : size]
+            rows = with_count_below(rows, "_page", sought, self._constant(ends), len(ends))
+            rows = rows.join(self._pages, "_page", "left")
+            points, skipped, earlier = F.col("_points"), F.col("_page") * size, ["_earlier"]
+
+        rows, below = with_count_below(rows, BLOCK, sought, points, size), F.col(BLOCK)
+        is_point = F.get(points, below).eqNullSafe(self._key)
+        block = 2 * (skipped + below) + is_point.cast("int")
         if self._by:
-            block = F.when(self.is_cut, block).otherwise(F.hash(self._by).bitwiseOR(-(2**31)))
-        return rows.withColumn(BLOCK, block)
+            last = F.coalesce(F.get(points, below - 1), *(F.get(name, 0) for name in earlier))
+            is_hot = is_point | F.isnotnull(last) & last[self._by].eqNullSafe(F.col(self._by))
+            block = F.when(is_hot, block).otherwise(F.hash(self._by).bitwiseOR(-(2**31)))
+        return rows.withColumn(BLOCK, block).drop(*_PAGE_COLUMNS)
+
+    def _may_be_hot(self) -> Column:
+        """A cheap test that spares most rows the search, if the hot groups are few."""
+        if not 0 < len(self._hot_groups) <= _MAX_CONSTANTS:
+            return F.lit(True)
+        listed = F.col(self._by).isin(sorted(self._hot_groups - {None}))
+        return listed | F.isnull(self._by) if None in self._hot_groups else listed
+
+    def _constant(self, points: Sequence[dict]) -> Column:
+        return F.from_json(F.lit(json.dumps(points)), self._type)
+
+    def _stored_pages(self, spark: SparkSession) -> DataFrame:
+        """Each page's number, its points, and the one point before them, if there is one."""
+        size, points = self._page_size, self._points
+        texts = [
+            (at // size, json.dumps(points[at : at + size]), json.dumps(points[:at][-1:]))
+            for at in range(0, len(points), size)
+        ]
+        pages = spark.createDataFrame(texts, "_page INT, _points STRING, _earlier STRING")
+        parsed = {name: F.from_json(name, self._type) for name in _PAGE_COLUMNS[1:]}
+        return F.broadcast(materialize(pages.coalesce(1).withColumns(parsed)).frame)

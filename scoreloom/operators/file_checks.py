@@ -56,9 +56,12 @@ class CheckedFiles:
         )
 
     def failures(self) -> DataFrame:
-        """For each file that fails, the line at which it does and the message it fails with."""
-        fatal = self._lines_with_verdict().where(F.col("line_id") == F.col("first_invalid_id"))
-        return with_faults(fatal.select("file_name", "invalid_lines", "line_id", "line"))
+        """For each file that fails: the line, its ``line_no`` counted from 1, and the message."""
+        reached = self._lines_with_verdict().where(F.col("line_id") <= F.col("first_invalid_id"))
+        numbers = reached.groupBy("file_name").agg(F.count("*").alias("line_no"))
+        fatal = reached.where(F.col("line_id") == F.col("first_invalid_id"))
+        columns = ("file_name", "invalid_lines", "line_id", "line_no", "line")
+        return with_faults(fatal.join(numbers, "file_name").select(*columns))
 
     def user_totals(self) -> DataFrame:
         """Each user's total in each file that has no invalid line."""

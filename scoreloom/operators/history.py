@@ -17,7 +17,7 @@ from scoreloom.functions.numbers import add_capped, subtract_capped, sum_where
 from scoreloom.functions.time import window_last
 from scoreloom.operators.ordered import MIN, cumulate, cumulate_in_tasks
 from scoreloom.operators.spec_set import SpecSet
-from scoreloom.operators.summaries import Summary
+from scoreloom.operators.summaries import Summary, summarize
 from scoreloom.pane_spec import PaneSpec
 from scoreloom.schema import ARRIVAL_ORDER, SCORE_FIELDS
 from scoreloom.session import max_single_task_rows
@@ -42,6 +42,8 @@ class History:
             and ``expired_by_user``). They are null if no event came that far.
         first_arrival_ms, last_arrival_ms: The span of the arrivals; None if there are none.
         high_ms: The largest event time, likewise.
+        team_spans: If asked for, each team's first ``arrival_ms`` and ``weight`` in rows for
+            every stretch of event time that no window border divides.
     """
 
     arrivals: DataFrame
@@ -50,30 +52,52 @@ class History:
     first_arrival_ms: int | None
     last_arrival_ms: int | None
     high_ms: int | None
+    team_spans: DataFrame | None = None
 
     @classmethod
-    def of_events(cls, events: DataFrame, *specs: PaneSpec) -> "History":
+    def of_events(cls, events: DataFrame, *specs: PaneSpec, per_team: bool = False) -> "History":
         """The history of complete events that arrived in ``(arrival_ms, event_id)`` order."""
-        return cls.of_arrivals(as_arrivals(events), *specs)
+        return cls.of_arrivals(as_arrivals(events), *specs, per_team=per_team)
 
     @classmethod
-    def of_arrivals(cls, arrivals: DataFrame, *specs: PaneSpec) -> "History":
-        """Find the milestones, in one pass over the arrivals however many specs there are."""
-        spec_set = SpecSet(*specs)
+    def of_arrivals(cls, arrivals: DataFrame, *specs: PaneSpec, per_team: bool = False) -> "History":
+        """Find the milestones, in one pass over the arrivals however many specs there are.
+
+        Args:
+            per_team: Let that pass also gather what `openings` needs, which saves panes a scan.
+        """
+        spec_set, team_spans = SpecSet(*specs), None
+        parts = arrivals.select(
+            "team_id",
+            _span_start(spec_set).alias("ts_ms"),
+            F.struct(*ARRIVAL_ORDER, "user_id").alias("first"),
+            F.col("arrival_ms").alias("last_arrival_ms"),
+            F.col("ts_ms").alias("high_ms"),
+            F.lit(1).alias("weight"),
+        )
+        merges = {"first": F.min, "last_arrival_ms": F.max, "high_ms": F.max, "weight": F.sum}
+        merged = [merge(name).alias(name) for name, merge in merges.items()]
+        if per_team:
+            parts = materialize(parts.groupBy("ts_ms", "team_id").agg(*merged)).frame
+            team_spans = parts.select("team_id", "ts_ms", "first.arrival_ms", "weight")
         spans = materialize(
-            arrivals.groupBy(_span_start(spec_set).alias("ts_ms")).agg(
-                F.min(F.struct(*ARRIVAL_ORDER, "user_id")).alias("first"),
-                F.max("arrival_ms").alias("last_arrival_ms"),
-                F.max("ts_ms").alias("high_ms"),
-                F.count("*").alias("weight"),
-            ),
+            parts.groupBy("ts_ms").agg(*merged),
             first_ms=F.min("first.arrival_ms"),
             last_ms=F.max("last_arrival_ms"),
             high_ms=F.max("high_ms"),
             weight=F.sum("weight"),
         )
         extremes = (spans.metrics[name] for name in ("first_ms", "last_ms", "high_ms"))
-        return cls(arrivals, spec_set, _milestones(spans, spec_set), *extremes)
+        return cls(arrivals, spec_set, _milestones(spans, spec_set), *extremes, team_spans)
+
+    def openings(self) -> Summary:
+        """For every spec, team and window, when its first event arrived, as ``opened_ms``."""
+        parts = self.team_spans
+        if parts is None:
+            parts = self.arrivals.withColumn("weight", F.lit(1))
+        per_window = self.specs.assign_windows(parts).groupBy(*TEAM_WINDOW_KEY)
+        opened = per_window.agg(F.min("arrival_ms"), F.sum("weight"))
+        return summarize(opened.toDF(*TEAM_WINDOW_KEY, "opened_ms", "weight"), TEAM_WINDOW_KEY)
 
     def windowed_arrivals(self) -> DataFrame:
         """Every arrival once per spec, with its ``spec_no`` and ``window_start``."""

@@ -1,9 +1,9 @@
 """Rankings of users and teams by their totals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.ordered import SUM, cumulate, top_entries, with_place
+from scoreloom.operators.ordered import MIN, SUM, cumulate, top_entries, with_place
 from scoreloom.operators.ranges import explode_range
 from scoreloom.operators.summaries import Summary, summarize
 from scoreloom.operators.totals import total_scores, windowed_scores
@@ -48,13 +48,22 @@ def standings(events: DataFrame, window_ms: int) -> DataFrame:
     played = materialize(windowed_scores(events, "team_id", window_ms).drop("window_end", "events"))
     windows = _numbered_windows(played.frame)
     by_start = Summary(windows.frame, ["window_start"], windows.rows, played.rows)
-    in_order = Window.partitionBy("team_id").orderBy("window_no")
-    runs = by_start.join_to(played.frame).select(
+    per_team = played.frame.groupBy("team_id").agg(
+        F.sum("score").alias("final_score"), F.count("*").alias("weight")
+    )
+    # Going back in time, one pass gives both the team's next window and the points still to come.
+    numbered = by_start.join_to(played.frame).withColumn("latest_first", -F.col("window_no"))
+    running = {"score": SUM, "window_no": MIN}
+    later = cumulate(
+        numbered, ["latest_first"], running, by="team_id", keep=["score"], row_count=played.rows
+    )
+    runs = Summary(per_team, ["team_id"], played.rows, played.rows).join_to(later)
+    runs = runs.select(
         "team_id",
         "score",
-        F.col("window_no").alias("played_no"),
-        F.sum("score").over(in_order).alias("total_score"),
-        (F.lead("window_no", 1, windows.rows).over(in_order) - 1).alias("idle_until"),
+        (-F.col("latest_first")).alias("played_no"),
+        (F.col("final_score") - F.zeroifnull("score_before")).alias("total_score"),
+        (F.coalesce("window_no_before", F.lit(windows.rows)) - 1).alias("idle_until"),
     )
     own_score = F.when(F.col("window_no") == F.col("played_no"), F.col("score")).otherwise(0)
     carried = explode_range(runs, "window_no", "played_no", "idle_until").select(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.blocks import BLOCK, Blocks
+from scoreloom.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,7 @@ MAX = Running(F.max, F.greatest)
 Aggregates = Mapping[str, Running]
 
 _SUFFIXES = ("before", "so_far")
+_LIMIT_APPLIED_EARLY = 1000
 
 
 def cumulate(
@@ -62,8 +64,7 @@ def cumulate(
     to_sort = assigned.where(~blocks.on_split)
     within = cumulate_in_tasks(to_sort, order, running, [BLOCK, *group], keep)
     between_splits = _carry_in(within, totals, running, _SUFFIXES)
-    places = {name: blocks.split_point[name] for name in order}
-    at_splits = totals.where(blocks.on_split).withColumns(places)
+    at_splits = blocks.with_split_point(totals.where(blocks.on_split), order)
     return between_splits.unionByName(at_splits).drop(BLOCK)
 
 
@@ -116,10 +117,16 @@ def top_entries(rows: DataFrame, by: Sequence[str], entry: str, size: int) -> Da
     """The ``size`` best rows of each group by ``score``, ties to the smaller entry, with ``place``.
 
     Spark applies a limit of up to 1000 in every task before the shuffle, so a group sends at most
-    ``size`` rows per task.
+    ``size`` rows per task. For a larger size, a first round among slices of the group does that.
     """
-    best_first = Window.partitionBy(*by).orderBy(F.desc("score"), entry)
-    return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= size)
+
+    def best(rows: DataFrame, *group: str | Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), entry))
+        return rows.withColumn("place", place).where(F.col("place") <= size)
+
+    if size > _LIMIT_APPLIED_EARLY:
+        rows = best(rows, *by, F.pmod(F.hash(entry), shuffle_partitions(rows.sparkSession)))
+    return best(rows, *by)
 
 
 def _higher_within(rows: DataFrame, group: Sequence[str], running: Aggregates) -> DataFrame:

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import Number, number
+from scoreloom.session import shuffle_partitions
 
-_CHUNK = 4096
+_CHUNK = 1024
 
 
-def explode_range(rows: DataFrame, name: str, first: Number, last: Number) -> DataFrame:
+def explode_range(
+    rows: DataFrame, name: str, first: Number, last: Number, *, spread: bool = True
+) -> DataFrame:
     """One copy of each row for every ``name`` from ``first`` to ``last``; none if that is empty.
 
     The range is unrolled in chunks, so a very long one is never held as one array.
+
+    Args:
+        spread: Deal the chunks out to all shuffle partitions first. Spark sizes tasks by their
+            input, which here says nothing about their output.
     """
     bounded = rows.withColumns({"_from": number(first), "_to": number(last)})
     chunks = bounded.where(F.col("_from") <= F.col("_to")).withColumn(
         "_from", F.explode(F.sequence("_from", "_to", number(_CHUNK)))
     )
+    if spread:
+        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession))
     values = F.sequence("_from", F.least(F.col("_from") + (_CHUNK - 1), "_to"))
     return chunks.withColumn(name, F.explode(values)).drop("_from", "_to")

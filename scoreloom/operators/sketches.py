@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import difference, number
+from scoreloom.functions.numbers import MAX_LONG, difference, number
 from scoreloom.functions.structs import record
 from scoreloom.functions.time import window_start
 from scoreloom.operators.totals import at_each_grain, total_scores
+from scoreloom.storage.scratch import materialize
 
 # A quantile is off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 5_000
@@ -20,13 +21,35 @@ _KEPT_HASHES_LOG2 = 14
 def delay_quantiles(
     events: DataFrame, window_ms: int, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Quantiles of ``arrival_ms - ts_ms``, by name, per ``window_start`` of arrival time."""
-    delay = difference("arrival_ms", "ts_ms")
-    estimates = F.percentile_approx(delay, list(quantiles.values()), _QUANTILE_ACCURACY)
-    return events.groupBy(window_start("arrival_ms", window_ms).alias("window_start")).agg(
-        F.count("*").alias("events"),
-        *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+    """Quantiles of ``arrival_ms - ts_ms``, by name, per ``window_start`` of arrival time.
+
+    Each is one of the window's delays. The sketch works on doubles, so an estimate beyond their
+    whole numbers is replaced by a delay that rounds to it.
+    """
+    delays = events.select(
+        window_start("arrival_ms", window_ms).alias("window_start"),
+        difference("arrival_ms", "ts_ms").alias("delay"),
     )
+    sketch = F.percentile_approx("delay", list(quantiles.values()), _QUANTILE_ACCURACY)
+    estimates = materialize(
+        delays.groupBy("window_start").agg(
+            F.count("*").alias("events"),
+            *(sketch[index].alias(name) for index, name in enumerate(quantiles)),
+        ),
+        **{name: F.count_if(_may_be_rounded(name)) for name in quantiles},
+    )
+    rounded = F.coalesce(F.col("delay").cast("double").try_cast("bigint"), number(MAX_LONG))
+    huge = delays.where(_may_be_rounded("delay"))
+    result = estimates.frame
+    for name in filter(estimates.metrics.get, quantiles):
+        real = huge.groupBy("window_start", rounded.alias(name)).agg(F.min("delay").alias("real"))
+        joined = result.join(real, ["window_start", name], "left")
+        result = joined.withColumn(name, F.coalesce("real", name)).select(*result.columns)
+    return result
+
+
+def _may_be_rounded(name: str) -> Column:
+    return ~F.col(name).between(1 - 2**53, 2**53 - 1)
 
 
 def total_percentiles(events: DataFrame) -> DataFrame:

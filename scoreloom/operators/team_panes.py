@@ -24,7 +24,6 @@ from scoreloom.functions.time import firings_before, window_end
 from scoreloom.operators.history import TEAM_WINDOW_KEY, History
 from scoreloom.operators.ranges import explode_range
 from scoreloom.operators.spec_set import SpecSet
-from scoreloom.operators.summaries import summarize
 
 EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
 
@@ -71,10 +70,11 @@ class TeamPanes:
         steps = _with_on_time_steps(_sums_per_firing(history))
         return cls(_with_running_totals(steps, history.specs), history.specs)
 
-    def every(self) -> DataFrame:
+    def every(self, *, spread: bool = True) -> DataFrame:
         """Every pane that holds events, also if nothing has changed since the one before."""
         runs = self._runs().drop("score_delta")
-        return self._labelled(explode_range(runs, "pane_index", "pane_index", "last_index"))
+        panes = explode_range(runs, "pane_index", "pane_index", "last_index", spread=spread)
+        return self._labelled(panes)
 
     def changed(self) -> DataFrame:
         """The ON_TIME panes and those with new events, whose sum is ``score_delta``."""
@@ -199,12 +199,7 @@ def _sums_per_firing(history: History) -> DataFrame:
     the sum of the first LATE firing; ``punctual_<measure>`` is the part that beat the closer.
     """
     specs, windowed = history.specs, history.windowed_arrivals()
-    per_window = windowed.groupBy(*TEAM_WINDOW_KEY)
-    openings = summarize(
-        per_window.agg(F.min("arrival_ms").alias("opened_ms"), F.count("*").alias("weight")),
-        TEAM_WINDOW_KEY,
-    )
-    kept = history.with_timing(openings.join_to(windowed)).where("kept")
+    kept = history.with_timing(history.openings().join_to(windowed)).where("kept")
 
     timer_ends, on_time = _timer_ends(history), F.col("on_time")
     is_closed = ~on_time | F.equal_null("opened_ms", "closed_at_ms")

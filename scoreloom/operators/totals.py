@@ -7,12 +7,14 @@ shuffle. Sums are exact in 64 bits; `wrap32` gives the wrapped ones.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.durations import require_positive
 from scoreloom.functions.numbers import add_capped, number, subtract_capped
 from scoreloom.functions.time import window_end, window_start
+from scoreloom.operators.ordered import SUM, cumulate
+from scoreloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,12 @@ def sliding_scores(events: DataFrame, key: str, window_ms: int, step_ms: int) ->
 
 
 def with_score_to_date(windowed: DataFrame, key: str) -> DataFrame:
-    """Add each key's total up to the end of the window. A key has only one row per window."""
-    so_far = Window.partitionBy(key).orderBy("window_start")
-    return windowed.withColumn("score_to_date", F.sum("score").over(so_far))
+    """Each key's ``score`` per window, with its total up to the end of that window."""
+    stored, bounds = materialize(windowed), ["window_start", "window_end"]
+    running = cumulate(
+        stored.frame, bounds, {"score": SUM}, by=key, keep=["score"], row_count=stored.rows
+    )
+    return running.select(key, *bounds, "score", F.col("score_so_far").alias("score_to_date"))
 
 
 def team_totals(events: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ class PaneSpec:
 # The settings that the standard jobs run with.
 TEAM_WINDOW_MS = 20 * SECOND
 ALL_TIME_PERIOD_MS = 10 * MINUTE
+SESSION_GAP_MS = 10 * MINUTE
 FRESH_HOURLY = PaneSpec(
     window_ms=HOUR,
     early_ms=5 * MINUTE,

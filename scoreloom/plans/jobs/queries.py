@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 
 from scoreloom.jobs import batch, streams
 from scoreloom.jobs.streams import LineInput
-from scoreloom.sources.replay import Replay, restore_log_files
-from scoreloom.sources.tables import read_table
+from scoreloom.operators.team_panes import ON_TIME
+from scoreloom.sources.files import stream_events
+from scoreloom.sources.replay import (
+    Replay,
+    instalments_for,
+    restore_each_log_file,
+    restore_log_files,
+)
+from scoreloom.sources.tables import read_events, read_table
+from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import scratch_path
+from scoreloom.streaming.backlog import LogBacklog
+from scoreloom.streaming.sessions import PlaySessions
 
 
 def user_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +69,40 @@ def all_time_user_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replay.play(job.catch_up)
     job.finish()
     return job.results().drop("events")
+
+
+def log_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20-second team totals of the server logs, worked off in steps, beside their stragglers."""
+    log = read_table(spark, data_dir, "score_log")
+    files = restore_each_log_file(log)
+    step_bytes = Folder(spark, files).size() // instalments_for(log) + 1
+    job = LogBacklog(spark, files, scratch_path(spark), step_bytes, strict=False)
+    job.finish()
+    return job.reconciled()
+
+
+def fresh_team_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's final hourly total and on-time record when the feed comes as plain text."""
+    replay = Replay.as_text(read_table(spark, data_dir, "score_feed"))
+    source = LineInput(replay.inbox, strict=False)
+    job = streams.fresh_team_scores(spark, source, scratch_path(spark))
+    replay.play(job.catch_up)
+    job.finish()
+    keys = ["team_id", "window_start"]
+    on_time = job.results().where(F.col("pane_kind") == ON_TIME)
+    records = on_time.select(*keys, F.col("score").alias("on_time_score"), "printed")
+    return job.final_totals().select(*keys, "score").join(records, keys)
+
+
+def play_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored play sessions after all events have been streamed, however delayed."""
+    replay = Replay.by_arrival(read_table(spark, data_dir, "score_events"))
+    job = PlaySessions(stream_events(spark, replay.inbox), scratch_path(spark))
+    replay.play(job.catch_up)
+    job.finish()
+    return job.results()
+
+
+def cheat_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly team totals with the points of implausibly busy users withheld."""
+    return batch.screen_cheats(read_events(spark, data_dir), scratch_path(spark))

@@ -13,7 +13,7 @@ from scoreloom.sources.tables import read_events, read_table
 
 
 def _team_panes(spark: SparkSession, data_dir: str, spec: PaneSpec = FRESH_HOURLY) -> TeamPanes:
-    return TeamPanes.of(History.of_events(read_events(spark, data_dir), spec))
+    return TeamPanes.of(History.of_events(read_events(spark, data_dir), spec, per_team=True))
 
 
 def team_panes_accumulating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def team_panes_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreported_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late points that an hour accepted but expired before it could publish."""
-    history = History.of_events(read_events(spark, data_dir), FRESH_HOURLY)
+    history = History.of_events(read_events(spark, data_dir), FRESH_HOURLY, per_team=True)
     return unreported_scores(history).drop("spec_no")
 
 

@@ -1,9 +1,9 @@
 """Streaming jobs over the event table, which is replayed to them in arrival order.
 
-Each is stopped between two instalments and restarted from its checkpoint.
+The live ones run throughout. The others are stopped between instalments and restarted from their
+checkpoint.
 """
 
-import time
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -11,7 +11,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.durations import HOUR, SECOND
+from scoreloom.durations import HOUR
 from scoreloom.operators.team_panes import PANE_COLUMNS
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, PaneSpec
 from scoreloom.sources.files import stream_events
@@ -19,15 +19,15 @@ from scoreloom.sources.replay import Replay
 from scoreloom.sources.tables import read_table
 from scoreloom.storage.scratch import scratch_path
 from scoreloom.streaming.job import StreamJob
-from scoreloom.streaming.live import LiveTeamPanes, LiveUserPanes
+from scoreloom.streaming.live import DEFAULT_TRIGGER_MS, LiveTeamPanes, LiveUserPanes
 from scoreloom.streaming.recorded import FinalTeamTotals, RecordedTeamPanes
 from scoreloom.streaming.totals import DeduplicatedUserTotals, Leaderboards, resumed_user_totals
-from scoreloom.streaming.windows import team_window_updates
+from scoreloom.streaming.windows import TeamWindowUpdates
 
 Job = TypeVar("Job", bound=StreamJob)
 
 # A replay delivers days of events in seconds, so the wall-clock periods are shortened as well.
-REPLAY_SPEED = 600
+REPLAY_SPEED = 100
 
 
 def _prepare(
@@ -56,7 +56,7 @@ def closed_team_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_team_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of hourly team totals; an overdue event may or may not be in it."""
-    return _run_to_end(spark, data_dir, team_window_updates)
+    return _run_to_end(spark, data_dir, TeamWindowUpdates)
 
 
 def team_panes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,11 @@ def fresh_team_panes_live(
     """The panes of the hourly team job by a wall clock that runs ``speed`` times as fast."""
     early_ms, late_ms = FRESH_HOURLY.early_ms // speed, FRESH_HOURLY.late_ms // speed
     spec = replace(FRESH_HOURLY, early_ms=early_ms, late_ms=late_ms)
-    replay, job = _prepare(spark, data_dir, partial(LiveTeamPanes, spec=spec))
-    replay.play(partial(_catch_up_and_wait, job, late_ms))
+    make_job = partial(LiveTeamPanes, spec=spec, trigger_ms=DEFAULT_TRIGGER_MS // speed)
+    replay, job = _prepare(spark, data_dir, make_job)
+    with job.running() as run:
+        replay.play(run.settle)
+        run.settle(idle_ms=late_ms)
     job.finish()
     return job.results()
 
@@ -109,13 +112,9 @@ def all_time_user_panes_live(
     The job fires once more after the input has dried up, so each user's last pane is the total.
     """
     period_ms = ALL_TIME_PERIOD_MS // speed
-    replay, job = _prepare(spark, data_dir, partial(LiveUserPanes, period_ms=period_ms))
-    replay.play(partial(_catch_up_and_wait, job, period_ms))
-    _catch_up_and_wait(job, period_ms)
-    job.catch_up()
+    make_job = partial(LiveUserPanes, period_ms=period_ms, trigger_ms=DEFAULT_TRIGGER_MS // speed)
+    replay, job = _prepare(spark, data_dir, make_job)
+    with job.running() as run:
+        replay.play(run.settle)
+        run.settle(idle_ms=period_ms)
     return job.results()
-
-
-def _catch_up_and_wait(job: StreamJob, period_ms: int) -> None:
-    job.catch_up()
-    time.sleep(period_ms / SECOND)

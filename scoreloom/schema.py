@@ -3,6 +3,8 @@
 SCORE_FIELDS = ("user_id", "team_id", "score", "ts_ms")
 # Rows that are equal in both of these are exact copies of one delivery.
 ARRIVAL_ORDER = ("arrival_ms", "event_id")
+# By event time; the user only serves to spread a mass of equal times.
+TIME_ORDER = ("ts_ms", "user_id")
 
 TABLE_SCHEMAS = {
     "score_log": "line_id BIGINT, file_name STRING, line STRING",

@@ -20,6 +20,7 @@ SESSION_SETTINGS = {
 MAX_BROADCAST_BYTES = "spark.scoreloom.maxBroadcastBytes"
 MAX_SINGLE_TASK_ROWS = "spark.scoreloom.maxSingleTaskRows"
 MIN_BLOCK_ROWS = "spark.scoreloom.minBlockRows"
+MAX_INSTALMENT_ROWS = "spark.scoreloom.maxInstalmentRows"
 
 _settings_lock = RLock()
 
@@ -44,6 +45,11 @@ def min_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_BLOCK_ROWS, "1000"))
 
 
+def max_instalment_rows(spark: SparkSession) -> int:
+    """About the most rows that the replay of an archive delivers at once."""
+    return int(spark.conf.get(MAX_INSTALMENT_ROWS, "2000000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

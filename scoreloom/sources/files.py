@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from scoreloom.operators.parsing import complete_events
 from scoreloom.schema import TABLE_SCHEMAS
@@ -39,26 +40,69 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return _named_lines(spark.read.text(path, **_TEXT_OPTIONS), line_id)
 
 
+def read_split_lines(spark: SparkSession, path: str, since_ms: int = 0) -> DataFrame:
+    """`read_lines` with each line's ``split_start``, of the files changed since a time."""
+    text = spark.read.text(path, **_TEXT_OPTIONS)
+    changed = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since_ms))
+    return _named_lines(text.where(changed), _split_start())
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, changed_ms)`` for all files under the path, none of which is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    changed_ms = F.unix_millis("_metadata.file_modification_time")
+    return files.select("_metadata.file_path", changed_ms).toDF("file_name", "changed_ms")
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_lines` as a stream that takes up new files, oldest first."""
+    """`read_lines` as a stream that takes up new files, oldest first.
+
+    ``files_per_batch`` suits jobs to which the order of events means nothing. Others get their
+    input in bounded batches from `scoreloom.streaming.backlog.OrderedBacklog`.
+    """
     return _named_lines(_file_stream(spark, files_per_batch).text(path, **_TEXT_OPTIONS))
 
 
+def stream_split_lines(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """`read_split_lines` as a stream. A batch takes whole files, and at least one."""
+    reader = _file_stream(spark, files_per_batch)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return _named_lines(reader.text(path, **_TEXT_OPTIONS), _split_start())
+
+
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The collector's Parquet files of ``(line_id, arrival_ms, line)`` as a stream."""
+    """The collector's Parquet files of ``(line_id, arrival_ms, line)``, like `stream_lines`."""
     return _stream_table(spark, path, "score_feed", files_per_batch)
 
 
-def stream_events(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The queue's Parquet files of typed events as a stream, without the incomplete rows."""
-    return complete_events(_stream_table(spark, path, "score_events", files_per_batch))
+def stream_events(spark: SparkSession, path: str) -> DataFrame:
+    """The queue's Parquet files of typed events, with ``file_name`` and no incomplete rows."""
+    return complete_events(with_file_name(_stream_table(spark, path, "score_events", None)))
+
+
+def with_file_name(rows: DataFrame) -> DataFrame:
+    """Add the ``file_name`` to rows that come straight from files."""
+    return rows.withColumn("file_name", F.col("_metadata.file_path"))
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None
+) -> DataFrame:
+    """Any Parquet files under the path as a stream, oldest first."""
+    reader = _file_stream(spark, files_per_batch).schema(schema)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def _stream_table(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None
 ) -> DataFrame:
-    reader = _file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[table])
-    return reader.parquet(path, recursiveFileLookup=True)
+    return stream_parquet(spark, path, TABLE_SCHEMAS[table], files_per_batch)
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -69,6 +113,11 @@ def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStream
     return reader
 
 
+def _split_start() -> Column:
+    """The byte at which the part of the file starts that one task reads."""
+    return F.col("_metadata.file_block_start").alias("split_start")
+
+
 def _named_lines(text: DataFrame, *leading: Column) -> DataFrame:
     file_name = F.col("_metadata.file_path").alias("file_name")
     return text.select(*leading, file_name, F.col("value").alias("line"))

@@ -1,13 +1,17 @@
 """Feed archived tables back to the jobs that read files, with every row as it was recorded."""
 
+import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.lines import typed_fields
+from scoreloom.functions.numbers import MAX_LONG, MIN_LONG
+from scoreloom.session import max_instalment_rows
 from scoreloom.sources.files import row_in_task
-from scoreloom.storage.scratch import scratch_folder, scratch_path
+from scoreloom.storage.scratch import materialize, scratch_folder, scratch_path
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The share of the rows that is looked at to decide where one instalment ends and the next begins.
@@ -25,6 +29,22 @@ def _write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
 
 
+def _write_in_line_order(feed: DataFrame, path: str) -> None:
+    """Text files that hold the lines in arrival order when they are taken by name."""
+    _write_lines(feed.orderBy("arrival_ms", "line_id"), path)
+
+
+def restore_each_log_file(log: DataFrame) -> str:
+    """Write every archived file out again by itself and in line order; return their folder."""
+    path, line = scratch_path(log.sparkSession), F.col("line")
+    # Readers drop a file's first byte order mark, which would make an invalid line valid.
+    marked = F.concat_ws("", F.when(line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK), line)
+    lines = log.select(F.sha2("file_name", 256).alias("file"), "line_id", marked.alias("line"))
+    in_order = lines.repartition("file").sortWithinPartitions("file", "line_id").drop("line_id")
+    in_order.write.partitionBy("file").option("maxRecordsPerFile", 0).text(path)
+    return path
+
+
 def restore_log_files(log: DataFrame) -> str:
     """Write archived lines out as text files again, and return their folder."""
     path = scratch_path(log.sparkSession)
@@ -32,40 +52,50 @@ def restore_log_files(log: DataFrame) -> str:
     return path
 
 
+def instalments_for(rows: DataFrame) -> int:
+    """In how many steps to deliver a table: at least two, so that a job is restarted on the way."""
+    return max(2, math.ceil(rows.count() / max_instalment_rows(rows.sparkSession)))
+
+
 class Replay:
     """Delivers a whole table to an inbox folder in instalments, in the order of a clock.
 
     No row is delivered before one with an earlier clock. Each instalment is a folder of many
-    files, written in parallel, so the job that reads the inbox runs between deliveries.
+    files, written in parallel, and appears in the inbox all at once.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        clock: Column,
-        write: Callable[[DataFrame, str], None],
-        instalments: int,
+        self, rows: DataFrame, clock: Column, write: Callable[[DataFrame, str], None]
     ) -> None:
         self._inbox = scratch_folder(rows.sparkSession, "inbox")
         self._write = write
-        shares = [n / instalments for n in range(1, instalments)]
-        readings = rows.sample(_CUT_SAMPLE, seed=0).select(clock.alias("clock"))
-        self._instalments = []
-        for cut in readings.approxQuantile("clock", shares, 0.01):
-            self._instalments.append(rows.where(clock <= cut))
-            rows = rows.where(clock > cut)
-        self._instalments.append(rows)
+        count, clocked = instalments_for(rows), rows.withColumn("clock", clock)
+        if count > 2:
+            # Laid out by the clock, the table is not scanned whole for each instalment.
+            clocked = materialize(clocked.repartitionByRange("clock", *rows.columns)).frame
+        readings = clocked.sample(_CUT_SAMPLE, seed=0)
+        cuts = readings.approxQuantile("clock", [n / count for n in range(1, count)], 0.02 / count)
+        self._instalments = [
+            clocked.where(F.col("clock").between(after + 1, until)).drop("clock")
+            for after, until in pairwise(
+                sorted({MIN_LONG - 1, *(min(int(cut), MAX_LONG) for cut in cuts), MAX_LONG})
+            )
+        ]
 
     @classmethod
-    def by_arrival(cls, rows: DataFrame, instalments: int = 2) -> "Replay":
+    def by_arrival(cls, rows: DataFrame) -> "Replay":
         """Feed lines or events as Parquet files, in the order in which they once arrived."""
-        return cls(rows, F.col("arrival_ms"), _write_parquet, instalments)
+        return cls(rows, F.col("arrival_ms"), _write_parquet)
+
+    @classmethod
+    def as_text(cls, feed: DataFrame) -> "Replay":
+        """The lines of the feed as one text log, cut into files whose names ascend."""
+        return cls(feed.where(F.isnotnull("line")), F.col("arrival_ms"), _write_in_line_order)
 
     @classmethod
-    def by_event_time(cls, log: DataFrame, instalments: int = 2) -> "Replay":
+    def by_event_time(cls, log: DataFrame) -> "Replay":
         """Log lines as text files, in ascending event time, so that none of them is late."""
-        ts_ms = F.zeroifnull(typed_fields(F.col("line"))["ts_ms"])
-        return cls(log, ts_ms, _write_lines, instalments)
+        return cls(log, F.zeroifnull(typed_fields(F.col("line"))["ts_ms"]), _write_lines)
 
     @property
     def inbox(self) -> str:
@@ -76,4 +106,5 @@ class Replay:
         for number, rows in enumerate(self._instalments):
             if number:
                 between()
-            self._write(rows, (self._inbox / f"instalment-{number}").path)
+            self._write(rows, (self._inbox / "_draft").path)
+            (self._inbox / "_draft").move_to(self._inbox / f"instalment-{number:06d}")

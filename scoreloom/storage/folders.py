@@ -1,5 +1,6 @@
 """The few file-system calls that the library needs, on whatever store the cluster uses."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -26,10 +27,34 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def partition_values(self, column: str) -> list[int]:
-        """The values, ascending, of the whole-number column that the folder is laid out by."""
-        prefix = f"{column}="
-        return sorted(int(n.removeprefix(prefix)) for n in self.names() if n.startswith(prefix))
+    def matches(self, pattern: str) -> list[tuple[str, str]]:
+        """``(subfolder, entry)`` for the entries of all subfolders that match, in one listing."""
+        system, path = self._resolve(re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path) + f"/*/{pattern}")
+        found = (status.getPath().toString() for status in system.globStatus(path) or ())
+        return sorted(tuple(each.split("/")[-2:]) for each in found)
+
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def claim(self, owner: str) -> None:
+        """Note what the folder is used for, and refuse it if that was something else before."""
+        owners = self / "owner"
+        if others := set(owners.names()) - {owner}:
+            raise ValueError(f"{self.path} belongs to {min(others)}, not to {owner}")
+        (owners / owner).make()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the file or folder to a path at which nothing exists."""
+        system, path = self._resolve()
+        if target.exists() or not system.rename(path, target._resolve()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def touch(self, time_ms: int) -> None:
+        """Set the time of the last change."""
+        system, path = self._resolve()
+        system.setTimes(path, time_ms, -1)
 
     def make(self) -> "Folder":
         system, path = self._resolve()
@@ -46,6 +71,6 @@ class Folder:
         system, path = self._resolve()
         system.deleteOnExit(path)
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _resolve(self, text: str | None = None):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(text or self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,18 +1,21 @@
 """Parquet folders that take each named load exactly once.
 
-Every write goes to a new subfolder and counts only once Spark has put its ``_SUCCESS`` marker
-there. A write that dies half-way is therefore invisible, a load that is submitted again is
-recognised by its name, and nothing is ever written over. A table has one writer at a time.
+Every write goes to a new, hidden subfolder, which gets its proper name once it is complete, and
+counts only with Spark's ``_SUCCESS`` marker in it. A write that dies half-way is therefore
+invisible, a load that is submitted again is recognised by its name, and nothing is ever written
+over. A table has one writer at a time.
 """
 
 import logging
 import re
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +24,10 @@ from scoreloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+_PART = "part"
+_KEY_BUCKETS = 16
 _LOAD_NAME = r"[\w-]+"
-_VERSION_NAME = re.compile(rf"version=([0-9]+)\.(full|delta)\.({_LOAD_NAME})")
+_VERSION_NAME = re.compile(rf"version=([0-9]+)\.(full|parts|delta)\.({_LOAD_NAME})")
 
 
 class StoredTable(ABC):
@@ -48,13 +53,28 @@ class StoredTable(ABC):
         """The table as it stands now; later writes don't change the returned frame."""
 
     def stream(self) -> DataFrame:
-        """The rows of every write, as a stream. Those of a write that failed may come twice."""
+        """The rows of every completed write, as a stream."""
         return self._stream(self._folder)
 
     def _save(self, rows: DataFrame, name: str) -> None:
-        typed = rows.select(*self.columns).to(self._schema.toNullable())
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save((self._folder / name).path, self._format)
+        writer = self._writer(rows.select(*self.columns).to(self._schema.toNullable()))
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        draft = self._folder / f"_draft-{uuid.uuid4().hex}"
+        try:
+            writer.save(draft.path, self._format)
+            self._seal(draft)
+            draft.move_to(self._folder / name)
+        finally:
+            draft.remove()
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _seal(self, draft: Folder) -> None:
+        """The last touch to a complete write before readers can see it."""
+
+    def _complete(self) -> list[str]:
+        return [name for name, _ in self._folder.matches("_SUCCESS")]
 
     def _is_complete(self, name: str) -> bool:
         return (self._folder / name / "_SUCCESS").exists()
@@ -81,8 +101,12 @@ class AppendedTable(StoredTable):
         return self._is_complete(self._attempt(load))
 
     def read(self) -> DataFrame:
-        complete = [name for name in self._folder.names() if self._is_complete(name)]
-        return self._scan(complete).select(*self.columns)
+        loads = [name for name in self._complete() if name.startswith("load=")]
+        return self._scan(loads).select(*self.columns)
+
+    def read_load(self, load: str) -> DataFrame:
+        """Exactly the rows of one stored load."""
+        return self._scan([self._attempt(load)]).select(*self.columns)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the rows, unless the load has been stored before."""
@@ -133,6 +157,11 @@ class VersionedTable(StoredTable):
     def has(self, load: str) -> bool:
         return any(v.load == load and self._is_complete(v.name) for v in self._versions())
 
+    def loads(self) -> list[str]:
+        """The names of the stored loads, oldest first."""
+        complete = set(self._complete())
+        return [version.load for version in self._versions() if version.name in complete]
+
     def is_new(self) -> bool:
         """Whether no load has been stored yet."""
         return not self._current()
@@ -144,6 +173,17 @@ class VersionedTable(StoredTable):
         """Make the rows the whole table, unless the load has been stored before."""
         self._write(rows, "full", load)
 
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Replace the table also for plain Parquet readers of its folder, and return it.
+
+        Earlier versions are kept under ``_earlier``, which such readers skip.
+        """
+        earlier = self._versions()
+        self.replace(rows, f"run-{uuid.uuid4().hex}")
+        for version in earlier:
+            (self._folder / version.name).move_to((self._folder / "_earlier").make() / version.name)
+        return self.read()
+
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
         if self.has(_checked(load)):
             logger.warning("%s already has the load %s, which is skipped", self._folder.path, load)
@@ -179,6 +219,10 @@ class KeyedTable(VersionedTable):
 
     An upsert writes the changed rows only, and a read takes the newest row of each key. After
     ``max_deltas`` upserts the next one rewrites the table, which keeps reads cheap.
+
+    Args:
+        part: An expression over the key with a few whole-number values. The table is then laid
+            out by it, and a load reads and rewrites only the parts that it touches.
     """
 
     def __init__(
@@ -187,20 +231,25 @@ class KeyedTable(VersionedTable):
         schema: StructType | str,
         key: Sequence[str],
         *,
+        part: Column | None = None,
         max_deltas: int = 16,
         keep: int | None = None,
     ) -> None:
         super().__init__(folder, schema, keep=keep)
         self.key = list(key)
+        self._part = part
         self._max_deltas = max_deltas
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands now, or only its rows whose keys are in the given frame."""
-        versions = self._current()
-        rows = self._scan(versions)
+    def read(self, keys: DataFrame | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as it stands now, or only the given parts, or only its rows that match ``keys``.
+
+        That frame may leave out columns of the key which the layout does not need.
+        """
+        layers = self._layers(parts if keys is None else self._parts_of(keys))
+        rows = self._scan([name for name, _ in layers])
         if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        if len(versions) > 1:
+            rows = rows.join(keys, [name for name in self.key if name in keys.columns], "left_semi")
+        if _depth(layers) > 1:
             number = F.substring_index("version", ".", 1).cast("bigint")
             newest = [F.max_by(c, number).alias(c) for c in self.columns if c not in self.key]
             rows = rows.groupBy(*self.key).agg(*newest)
@@ -208,12 +257,50 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Insert or overwrite the rows, one per key, unless the load has been stored before."""
-        if len(self._current()) <= self._max_deltas or self.has(load):
+        layers = self._layers()
+        if _depth(layers) <= self._max_deltas or self.has(load):
             self._write(rows, "delta", load)
+            return
+        changed = materialize(rows.select(*self.columns)).frame
+        parts = self._parts_of(changed)
+        touched = self._layers(parts)
+        if _depth(touched) <= self._max_deltas:
+            self._write(changed, "delta", load)
         else:
-            changed = materialize(rows.select(*self.columns)).frame
-            unchanged = self.read().join(changed, self.key, "left_anti")
-            self.replace(unchanged.unionByName(changed), load)
+            unchanged = self.read(parts=parts).join(changed, self.key, "left_anti")
+            kind = "full" if touched == layers else "parts"
+            self._write(unchanged.unionByName(changed), kind, load)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._part is None:
+            return rows.write
+        return rows.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART)
+
+    def _parts_of(self, keys: DataFrame) -> list[int] | None:
+        return None if self._part is None else keys.agg(F.collect_set(self._part)).first()[0]
+
+    def _layers(self, parts: Collection[int] | None = None) -> list[tuple[str, int]]:
+        """The subfolders that hold current rows of these parts, each with its part."""
+        current = self._current()
+        if self._part is None:
+            return [(name, 0) for name in current]
+        layers, rewritten = [], set()
+        for name, entry in reversed(self._folder.matches(f"{_PART}=*")):
+            part = int(entry.removeprefix(f"{_PART}="))
+            if name in current and part not in rewritten and (parts is None or part in parts):
+                layers.append((f"{name}/{entry}", part))
+                if _VERSION_NAME.fullmatch(name)[2] == "parts":
+                    rewritten.add(part)
+        return layers
+
+
+def key_bucket(name: str) -> Column:
+    """A layout for a `KeyedTable` whose loads touch no particular range of a 64-bit key."""
+    return F.pmod(F.xxhash64(F.col(name).cast("bigint")), _KEY_BUCKETS)
+
+
+def _depth(layers: Sequence[tuple[str, int]]) -> int:
+    return max(Counter(part for _, part in layers).values(), default=0)
 
 
 def _checked(load: str) -> str:

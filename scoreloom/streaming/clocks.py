@@ -1,4 +1,4 @@
-"""The clocks of a stream, and two signals that move a stream on without events."""
+"""The clocks of a stream, and a signal that moves a stream on without events."""
 
 import time
 
@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.durations import SECOND, interval, require_not_negative
-from scoreloom.storage.folders import Folder
 
-# The start of the year 2200, later than any honest event and well within Spark's timestamps.
-LAST_CLOCK_MS = 7_258_118_400_000
+# Some 126,000 years: a little under half of what Spark's timestamps hold after 1970.
+_CLOCK_REACH_MS = 4 * 10**15
 
 
 def wall_clock_ms() -> int:
@@ -21,14 +20,16 @@ def batch_time_ms() -> Column:
     return F.unix_millis(F.current_timestamp())
 
 
-def event_clock() -> Column:
+def event_clock(window_ms: int) -> Column:
     """Event time as a timestamp that Spark's watermark can follow.
 
-    That watermark starts at 1970 and would drop earlier times on sight, so times outside 1970
-    to 2200 are pinned to the nearer end. Their windows are still told apart by ``ts_ms``; they
-    just close together with the first or the last window of that range.
+    That watermark starts at 1970 and would drop earlier times on sight, so the clock runs a whole
+    number of windows ahead. Beyond the reach of a timestamp it stands still, which can only make
+    a window expire later than it might, never sooner.
     """
-    return F.timestamp_millis(F.least(F.greatest("ts_ms", F.lit(0)), F.lit(LAST_CLOCK_MS)))
+    lead_ms = _CLOCK_REACH_MS // window_ms * window_ms
+    within_reach = F.least(F.greatest("ts_ms", F.lit(-lead_ms)), F.lit(lead_ms))
+    return F.timestamp_millis(within_reach + lead_ms)
 
 
 def with_watermark(rows: DataFrame, lateness_ms: int = 0) -> DataFrame:
@@ -37,27 +38,6 @@ def with_watermark(rows: DataFrame, lateness_ms: int = 0) -> DataFrame:
     return rows.withWatermark("clock", interval(lateness_ms))
 
 
-class EndOfInput:
-    """A marker that, once announced, moves the watermark past every window.
-
-    Spark itself never closes the last windows of a file stream. The marker is a file in a folder
-    that the stream reads as a second source, so it is checkpointed like any other input.
-    """
-
-    def __init__(self, folder: Folder) -> None:
-        self._folder = folder
-
-    def after(self, rows: DataFrame, beyond_ms: int) -> DataFrame:
-        """The stream plus the marker: a row of nulls whose ``clock`` is beyond all events."""
-        clock = F.timestamp_millis(F.lit(LAST_CLOCK_MS + beyond_ms)).alias("clock")
-        marker = self._folder.spark.readStream.text(self._folder.make().path).select(clock)
-        return rows.unionByName(marker, allowMissingColumns=True)
-
-    def announce(self) -> None:
-        note = self._folder.spark.range(1, numPartitions=1).select(F.lit("end of input"))
-        note.write.mode("append").text(self._folder.path)
-
-
 def with_heartbeat(rows: DataFrame) -> DataFrame:
     """The same rows, but every trigger runs a batch, even while no input comes."""
     beats = rows.sparkSession.readStream.load(

@@ -2,7 +2,11 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,8 +21,9 @@ logger = logging.getLogger(__name__)
 
 # The name of the load that a job stores when it is finished.
 END_OF_INPUT = "end-of-input"
-# How many versions of a replaced table a running job keeps, for readers that are still at one.
+# How many versions of its state a running job keeps, for readers that are still at one.
 KEPT_VERSIONS = 3
+_POLL_SECONDS = 0.25
 
 # State grows with the players, so it is kept off the heap and checkpointed as a change log.
 _STATE_SETTINGS = {
@@ -59,12 +64,28 @@ class StreamJob(ABC):
         self._source = source
         self._folder = Folder(source.sparkSession, folder)
         self._trigger_ms = trigger_ms
-        self._owner = "_".join([name, *map(str, fixed)])
+        self._fixed = fixed
+        self._feeders: list[StreamJob] = []
+
+    def fed_by(self, feeder: "StreamJob") -> Self:
+        """Let every run of this job also run the job that prepares its input."""
+        self._feeders = [feeder]
+        return self
 
     def start(self) -> StreamingQuery:
-        """Run until the returned query is stopped."""
+        """Run the job's own stream until the returned query is stopped; see also `running`."""
         return self._launch(self._writer(), processingTime=interval(self._trigger_ms))
 
+    @contextmanager
+    def running(self) -> Iterator["Run"]:
+        """Keep the job, and any that feeds it, waiting for new input for the length of the block."""
+        with ExitStack() as stack:
+            queries = []
+            for job in (self, *self._feeders):
+                queries.append(job.start())
+                stack.callback(queries[-1].stop)
+            yield Run(queries, lambda: self._note_progress(queries[0]))
+
     def catch_up(self) -> None:
         """Work through the input that is there now, then stop. More may come later."""
         self._run_to_end(self._writer())
@@ -89,31 +110,61 @@ class StreamJob(ABC):
         """The stored rows with any columns that are derived on reading."""
         return rows
 
+    def _note_progress(self, query: StreamingQuery) -> None:
+        """Called again and again in every kind of run, for jobs that keep what Spark reports."""
+
     def _run_to_end(self, writer: DataStreamWriter) -> None:
+        self._folder.claim(self._owner)
+        for feeder in self._feeders:
+            feeder.catch_up()
         query = self._launch(writer, availableNow=True)
-        query.awaitTermination()
-        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in operators):
-            logger.warning("%s dropped events that came after their window had expired", self.name)
+        Run([query], lambda: self._note_progress(query)).follow()
 
     def _launch(self, writer: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
-        self._claim_folder()
+        self._folder.claim(self._owner)
         named = writer.queryName(self.name).trigger(**trigger)
         with default_settings(self._folder.spark, _STATE_SETTINGS):
             return named.start(checkpointLocation=(self._folder / "checkpoint").path)
 
-    def _claim_folder(self) -> None:
-        owners = self._folder / "owner"
-        if others := set(owners.names()) - {self._owner}:
-            raise ValueError(f"{self._folder.path} belongs to {min(others)}, not to {self._owner}")
-        (owners / self._owner).make()
+    @property
+    def _owner(self) -> str:
+        return "_".join([self.name, *map(str, self._fixed), *["fed"] * len(self._feeders)])
+
+
+class Run:
+    """The started streams of a job, its own first. Waiting raises the error of any that fails."""
+
+    def __init__(self, queries: Sequence[StreamingQuery], on_progress: Callable[[], None]) -> None:
+        self._queries = queries
+        self._on_progress = on_progress
+
+    def follow(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Wait until the condition holds or a stream has ended."""
+        while True:
+            is_over = until() or any(q.awaitTermination(_POLL_SECONDS) for q in self._queries)
+            self._on_progress()
+            if is_over:
+                return
+
+    def settle(self, idle_ms: int = 0) -> None:
+        """Wait until the input that is there now is worked through, and then for so long.
+
+        Only for jobs that run a batch at every trigger, whether or not input comes.
+        """
+        for wait_ms in dict.fromkeys([0, idle_ms]):
+            moment = datetime.now(UTC) + timedelta(milliseconds=wait_ms)
+            self.follow(until=partial(self._has_run_since, moment))
+
+    def _has_run_since(self, moment: datetime) -> bool:
+        batch = self._queries[0].lastProgress
+        return batch is not None and datetime.fromisoformat(batch.timestamp) > moment
 
 
 class WindowJob(StreamJob):
     """A job whose open windows the end of the input closes. After that it takes no more."""
 
     def finish(self) -> None:
-        self._claim_folder()
+        self._folder.claim(self._owner)
         if self._is_finished():
             logger.warning("%s was finished before and reads no more input", self.name)
         else:

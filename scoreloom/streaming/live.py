@@ -4,7 +4,9 @@ Each team window and each user has a timer of its own that starts with its first
 is only its start time: whether it is due is arithmetic, so no Python code runs per key.
 
 Timers are looked at once per batch, so ``trigger_ms`` is how late a pane can be; it is shortened
-to the shortest period. Periods that pass unseen, in an outage or a slow batch, fire as one pane.
+to the shortest period. Every pane that falls due while the job runs is emitted, however slow a
+batch is. Only the periods of an outage, until the job is made anew, fire as one pane. A batch in
+which nothing arrives and nothing is due writes nothing.
 """
 
 from dataclasses import replace
@@ -16,13 +18,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from scoreloom.durations import SECOND, require_positive
 from scoreloom.functions.numbers import number, quotient
 from scoreloom.functions.records import printed_user_total
+from scoreloom.functions.time import firings_before
 from scoreloom.operators.history import History
+from scoreloom.operators.parsing import parse_lines
+from scoreloom.operators.positions import with_line_numbers
+from scoreloom.operators.ranges import explode_range
 from scoreloom.operators.team_panes import TeamPanes
 from scoreloom.operators.totals import FirstEvent, total_scores
 from scoreloom.operators.user_panes import FINAL, PERIODIC
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS, FRESH_HOURLY, PaneSpec
 from scoreloom.schema import SCORE_FIELDS
-from scoreloom.storage.tables import AppendedTable, VersionedTable
+from scoreloom.storage.scratch import materialize
+from scoreloom.storage.tables import AppendedTable, KeyedTable, VersionedTable
 from scoreloom.streaming.clocks import batch_time_ms, wall_clock_ms, with_heartbeat
 from scoreloom.streaming.job import END_OF_INPUT, KEPT_VERSIONS, WindowJob
 from scoreloom.streaming.recorded import Clocks, RecordedTeamPanes
@@ -32,7 +39,7 @@ DEFAULT_TRIGGER_MS = 30 * SECOND
 
 
 class LiveTeamPanes(RecordedTeamPanes):
-    """Early, on-time and late team totals, for events that carry no arrival time.
+    """Early, on-time and late team totals, for events that come in no known order.
 
     The events of a batch all arrive when it is run, in ascending event time.
     """
@@ -46,25 +53,77 @@ class LiveTeamPanes(RecordedTeamPanes):
         name: str = "live-team-scores",
         trigger_ms: int = DEFAULT_TRIGGER_MS,
         wrapped: bool = False,
+        as_text: bool = False,
     ) -> None:
-        beating = with_heartbeat(events.select(*SCORE_FIELDS))
-        trigger_ms = min([trigger_ms, *filter(None, [spec.early_ms, spec.late_ms])])
-        super().__init__(beating, folder, spec, name=name, trigger_ms=trigger_ms, wrapped=wrapped)
+        super().__init__(
+            with_heartbeat(events),
+            folder,
+            spec,
+            name=name,
+            trigger_ms=min([trigger_ms, *filter(None, [spec.early_ms, spec.late_ms])]),
+            wrapped=wrapped,
+            as_text=as_text,
+        )
+        self._batches_of_run = 0
+
+    def _in_order(self, batch: DataFrame) -> DataFrame:
+        """The batch's events, with an ``event_id`` that gives their order."""
+        return batch.withColumn("event_id", F.col("ts_ms"))
+
+    def _take(self, batch: DataFrame, before: Clocks, load: str) -> DataFrame | None:
+        self._batches_of_run += 1
+        if batch.isEmpty() and not self._has_pane_due(wall_clock_ms()):
+            return None
+        return materialize(self._in_order(batch).select("event_id", *SCORE_FIELDS)).frame
+
+    def _has_pane_due(self, now_ms: int) -> bool:
+        is_closed, spec = self._has_closed("window_start", "after.high_ms"), self._spec
+        start_ms = F.when(is_closed, F.col("on_time_ms")).otherwise(F.col("opened_ms"))
+        period_ms = F.when(is_closed, spec.late_ms).otherwise(spec.early_ms)
+        due, seen = (firings_before(start_ms, ms, period_ms) for ms in (now_ms, "after.arrival_ms"))
+        return not self._windows(expired=False).where(due > seen).isEmpty()
 
     def _history(self, batch: DataFrame, before: Clocks) -> History:
         now_ms = max(wall_clock_ms(), before.arrival_ms)
-        stamped = batch.withColumns({"arrival_ms": number(now_ms), "event_id": F.col("ts_ms")})
-        return replace(super()._history(stamped, before), last_arrival_ms=now_ms)
+        history = super()._history(batch.withColumn("arrival_ms", number(now_ms)), before)
+        return replace(history, last_arrival_ms=now_ms)
 
     def _fired(self, panes: TeamPanes) -> DataFrame:
-        return panes.without_repeats()
+        return super()._fired(panes) if self._batches_of_run > 1 else panes.without_repeats()
+
+
+class TextTeamPanes(LiveTeamPanes):
+    """`LiveTeamPanes` from text to text, where the order of the lines decides what is late.
+
+    The files are the pieces of one log, in the order of their names.
+
+    Args:
+        lines: A stream from `scoreloom.sources.files.stream_split_lines`.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        folder: str,
+        spec: PaneSpec = FRESH_HOURLY,
+        *,
+        strict: bool = True,
+        wrapped: bool = False,
+    ) -> None:
+        super().__init__(lines, folder, spec, name="text-team-scores", wrapped=wrapped, as_text=True)
+        self._strict = strict
+
+    def _in_order(self, batch: DataFrame) -> DataFrame:
+        events = parse_lines(with_line_numbers(batch, per_file=False), strict=self._strict)
+        return events.withColumnRenamed("line_no", "event_id")
 
 
 class LiveUserPanes(WindowJob):
     """Appends each user's all-time total every period, counted from the user's first event.
 
-    The totals and the timers' start times live in Spark's state store. The job itself only
-    notes when it last looked at them. Finishing it gives every user a ``FINAL`` pane at once.
+    Spark's state store adds up the totals. The changed ones go to a table that is laid out by the
+    phase of the user's timer, so a batch reads only the phases that it has passed. Finishing the
+    job gives every user a ``FINAL`` pane at once.
     """
 
     _SCHEMA = """
@@ -73,6 +132,7 @@ class LiveUserPanes(WindowJob):
     """
     _LOOK_SCHEMA = "last_ms BIGINT, now_ms BIGINT"
     _FIRST_FIELDS = ("arrival_ms", "ts_ms", "team_id")
+    _PHASES = 64
 
     def __init__(
         self,
@@ -91,6 +151,11 @@ class LiveUserPanes(WindowJob):
         super().__init__(totals, folder, name, min(trigger_ms, period_ms), fixed=[period_ms])
         self._period_ms = period_ms
         self._wrapped = wrapped
+        self._launched_ms = wall_clock_ms()
+        phase = quotient(F.pmod("first_arrival_ms", number(period_ms)) * self._PHASES, period_ms)
+        self._totals = KeyedTable(
+            self._folder / "totals", totals.schema, ["user_id"], part=phase, keep=KEPT_VERSIONS
+        )
         self._looks = VersionedTable(self._folder / "clock", self._LOOK_SCHEMA, keep=KEPT_VERSIONS)
         self._output = AppendedTable(self._folder / "panes", self._SCHEMA)
 
@@ -98,40 +163,61 @@ class LiveUserPanes(WindowJob):
         return rows.withColumn("printed", printed_user_total(wrapped=self._wrapped))
 
     def _writer(self) -> DataStreamWriter:
-        return self._all_totals().foreachBatch(once_per_batch(self._output, self._fire_due))
+        store_changes = once_per_batch(self._totals, self._store_changes)
 
-    def _drain_and_close(self) -> None:
-        if not self._output.has(END_OF_INPUT):
-            self.catch_up()
-            fire = once_per_batch(self._output, self._fire_all, load=END_OF_INPUT)
-            self._run_to_end(self._all_totals().foreachBatch(fire))
+        def handle(changed: DataFrame, batch_id: int) -> None:
+            store_changes(changed, batch_id)
+            self._fire_due(f"batch-{batch_id}")
+
+        return self._source.writeStream.outputMode("update").foreachBatch(handle)
 
-    def _all_totals(self) -> DataStreamWriter:
-        return self._source.writeStream.outputMode("complete")
+    def _store_changes(self, totals: DataFrame, load: str) -> None:
+        changed = materialize(totals)
+        if changed.rows:
+            self._totals.upsert(changed.frame, load)
 
-    def _fire_due(self, totals: DataFrame, load: str) -> None:
+    def _fire_due(self, load: str) -> None:
         look = self._look_at_clock(load)
-        periods = self._periods_until(look.now_ms)
-        due = totals.where(periods > self._periods_until(look.last_ms))
-        self._output.append(_as_panes(due, PERIODIC, periods, look.now_ms), load)
+        seen, reached = self._periods_until(look.last_ms), self._periods_until(look.now_ms)
+        due = self._totals.read(parts=self._phases_passed(look)).where(reached > seen)
+        if due.isEmpty():
+            return
+        self._note(look, load)
+        resumed_ms = min(self._launched_ms, look.now_ms)
+        first = F.greatest(seen + 1, self._periods_until(resumed_ms))
+        due_ms = F.col("first_arrival_ms") + F.col("pane_index") * self._period_ms
+        panes = explode_range(due, "pane_index", first, reached, spread=False)
+        self._append(panes, PERIODIC, F.greatest(due_ms, number(resumed_ms)), load)
+
+    def _drain_and_close(self) -> None:
+        if not self._output.has(END_OF_INPUT):
+            self.catch_up()
+            now_ms = self._look_at_clock(END_OF_INPUT).now_ms
+            last = self._totals.read().withColumn("pane_index", self._periods_until(now_ms) + 1)
+            self._append(last, FINAL, number(now_ms), END_OF_INPUT)
 
-    def _fire_all(self, totals: DataFrame, load: str) -> None:
-        now_ms = self._look_at_clock(load).now_ms
-        self._output.append(_as_panes(totals, FINAL, self._periods_until(now_ms) + 1, now_ms), load)
+    def _append(self, panes: DataFrame, kind: str, time_ms: Column, load: str) -> None:
+        labels = {"pane_kind": F.lit(kind), "pane_time_ms": time_ms}
+        self._output.append(panes.withColumns(labels), load)
 
     def _look_at_clock(self, load: str) -> Row:
-        """The times of this batch and of the one before. A retry gets the same answer."""
-        last = self._looks.read().agg(F.max("now_ms").alias("last_ms"))
-        now_ms = F.greatest("last_ms", number(wall_clock_ms()))
-        self._looks.replace(last.withColumn("now_ms", now_ms), load)
-        return self._looks.read().first()
-
-    def _periods_until(self, time_ms: int | None) -> Column:
+        """The time now and when panes last fired. Once noted, a retry gets the same answer."""
+        noted = self._looks.read().first()
+        if self._looks.has(load):
+            return noted
+        last_ms = noted.now_ms if noted else 0
+        return Row(last_ms=last_ms, now_ms=max(last_ms, wall_clock_ms()))
+
+    def _note(self, look: Row, load: str) -> None:
+        if not self._looks.has(load):
+            times = {name: number(ms) for name, ms in look.asDict().items()}
+            self._looks.replace(self._folder.spark.range(0, 1, 1, 1).withColumns(times), load)
+
+    def _phases_passed(self, look: Row) -> set[int]:
+        first, last = (ms * self._PHASES // self._period_ms for ms in (look.last_ms, look.now_ms))
+        return {tick % self._PHASES for tick in range(max(first, last - self._PHASES), last + 1)}
+
+    def _periods_until(self, time_ms: int) -> Column:
         """The whole periods from a user's first arrival until the time; 0 if that is earlier."""
         elapsed_ms = F.greatest(number(time_ms) - F.col("first_arrival_ms"), F.lit(0))
         return quotient(elapsed_ms, self._period_ms)
-
-
-def _as_panes(totals: DataFrame, kind: str, index: Column, time_ms: int) -> DataFrame:
-    labels = {"pane_kind": F.lit(kind), "pane_index": index, "pane_time_ms": number(time_ms)}
-    return totals.withColumns(labels)

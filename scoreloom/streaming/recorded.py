@@ -11,6 +11,7 @@ the open windows is carried from one batch to the next.
 
 from abc import abstractmethod
 from dataclasses import astuple
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,19 +27,19 @@ from scoreloom.operators.lateness import final_scores
 from scoreloom.operators.spec_set import SpecSet
 from scoreloom.operators.team_panes import ON_TIME, TeamPanes
 from scoreloom.pane_spec import PaneSpec
+from scoreloom.schema import TABLE_SCHEMAS
+from scoreloom.storage.scratch import materialize
 from scoreloom.storage.tables import AppendedTable, VersionedTable
 from scoreloom.streaming.job import END_OF_INPUT, KEPT_VERSIONS, WindowJob
-from scoreloom.streaming.sinks import once_per_batch
+from scoreloom.streaming.sinks import Stragglers, once_per_batch, printed_records
+from scoreloom.streaming.windows import WINDOW_TOTALS
 
 _CLOCKS = "STRUCT<arrival_ms: BIGINT, high_ms: BIGINT>"
-_TOTALS = """
-    team_id INT, window_start BIGINT, window_end BIGINT, score BIGINT, events BIGINT,
-    first_user_id BIGINT, first_ts_ms BIGINT
-"""
-_PANES = f"{_TOTALS}, pane_kind STRING, pane_index INT, pane_time_ms BIGINT"
+_PANES = f"{WINDOW_TOTALS}, pane_kind STRING, pane_index INT, pane_time_ms BIGINT"
 
-# The two smallest event ids are reserved for the rows that stand in for earlier batches.
-_OPENING_ID, _REMAINDER_ID, _LOWEST_EVENT_ID = range(MIN_LONG, MIN_LONG + 3)
+# Ids are widened, so that the rows which stand in for earlier batches come before any event.
+_WIDE_ID = "DECIMAL(19, 0)"
+_OPENING_ID, _REMAINDER_ID = Decimal(MIN_LONG - 2), Decimal(MIN_LONG - 1)
 
 
 class Clocks(NamedTuple):
@@ -60,7 +61,8 @@ class _CarriedWindows(WindowJob):
     """Carries open windows over, and appends a team's final total when its window expires.
 
     ``events`` must come in the order of ``(arrival_ms, event_id)`` from batch to batch; within
-    a batch order is free. A straggler counts as arriving when its batch begins.
+    a batch order is free. A straggler counts as arriving when its batch begins, and is also stored
+    as it came, since that may be too late for its window.
 
     The state sums up the windows that were open during the latest batch, each row with the
     `Clocks` ``before`` and ``after`` that batch. It is stored first and all output is derived
@@ -76,7 +78,12 @@ class _CarriedWindows(WindowJob):
         self._spec = spec
         state_schema = f"{self._STATE_COLUMNS}, before {_CLOCKS}, after {_CLOCKS}"
         self._state = VersionedTable(self._folder / "state", state_schema, keep=KEPT_VERSIONS)
-        self._finals = AppendedTable(self._folder / "final-totals", _TOTALS)
+        self._finals = AppendedTable(self._folder / "final-totals", WINDOW_TOTALS)
+        self._stragglers = Stragglers(self._folder, TABLE_SCHEMAS["score_events"])
+
+    def stragglers(self) -> DataFrame:
+        """The events that came in a later batch than one with a later arrival time."""
+        return self._stragglers.read()
 
     def final_totals(self) -> DataFrame:
         """The totals of the windows that have expired, or that the end of the input closed."""
@@ -105,13 +112,18 @@ class _CarriedWindows(WindowJob):
     def _advance(self, batch: DataFrame, load: str) -> None:
         stored = self._state.read().select("after.*").first()
         before = Clocks(*stored) if stored else Clocks()
-        batch.persist()
-        try:
-            history = self._history(batch, before)
+        if (events := self._take(batch, before, load)) is not None:
+            history = self._history(events, before)
             clocks = {"before": before.column(), "after": before.moved_by(history).column()}
             self._state.replace(self._next_state(history).withColumns(clocks), load)
-        finally:
-            batch.unpersist()
+
+    def _take(self, batch: DataFrame, before: Clocks, load: str) -> DataFrame | None:
+        """The batch's events, stored to be read several times; None if it changes nothing."""
+        is_straggler = F.col("arrival_ms") < number(before.arrival_ms)
+        events = batch.select(*self._stragglers.columns)
+        stored = materialize(events, stragglers=F.count_if(is_straggler))
+        self._stragglers.report(stored.frame.where(is_straggler), stored.metrics["stragglers"], load)
+        return stored.frame if stored.rows else None
 
     def _publish(self, load: str) -> None:
         self._finals.append(self._windows(expired=True), load)
@@ -141,7 +153,7 @@ class FinalTeamTotals(_CarriedWindows):
     With no allowed lateness that is when the window closes.
     """
 
-    _STATE_COLUMNS = _TOTALS
+    _STATE_COLUMNS = WINDOW_TOTALS
 
     def __init__(
         self, events: DataFrame, folder: str, spec: PaneSpec, name: str = "final-team-scores"
@@ -169,9 +181,12 @@ class RecordedTeamPanes(_CarriedWindows):
     """Appends every early, on-time and late pane, once, as it falls due.
 
     A periodic pane is due as soon as any team's event has arrived after its time.
+
+    Args:
+        as_text: Also write the printed record of every pane to a text folder.
     """
 
-    _STATE_COLUMNS = TeamPanes.STEP_SCHEMA
+    _STATE_COLUMNS = TeamPanes.STEP_SCHEMA.replace("event_id BIGINT", f"event_id {_WIDE_ID}")
 
     def __init__(
         self,
@@ -182,10 +197,17 @@ class RecordedTeamPanes(_CarriedWindows):
         name: str = "fresh-team-scores",
         trigger_ms: int = 0,
         wrapped: bool = False,
+        as_text: bool = False,
     ) -> None:
         super().__init__(events, folder, spec, name, trigger_ms)
         self._output = AppendedTable(self._folder / "panes", _PANES)
+        self._records = printed_records(self._folder)
         self._wrapped = wrapped
+        self._as_text = as_text
+
+    def records(self) -> DataFrame:
+        """The lines in the job's text folder."""
+        return self._records.read()
 
     def _presented(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("printed", printed_team_total(wrapped=self._wrapped))
@@ -193,7 +215,7 @@ class RecordedTeamPanes(_CarriedWindows):
     def _history(self, batch: DataFrame, before: Clocks) -> History:
         behind_stand_ins = {
             "arrival_ms": F.greatest("arrival_ms", number(before.arrival_ms)),
-            "event_id": F.greatest("event_id", number(_LOWEST_EVENT_ID)),
+            "event_id": F.col("event_id").cast(_WIDE_ID),
         }
         arrivals = as_arrivals(batch.withColumns(behind_stand_ins))
         return History.of_arrivals(arrivals.unionByName(self._stand_ins()), self._spec)
@@ -206,14 +228,14 @@ class RecordedTeamPanes(_CarriedWindows):
         """
         opening = record(
             arrival_ms="opened_ms",
-            event_id=number(_OPENING_ID),
+            event_id=F.lit(_OPENING_ID),
             ts_ms="first_ts_ms",
             score="on_time_score",
             events="on_time_events",
         )
         remainder = record(
             arrival_ms="after.arrival_ms",
-            event_id=number(_REMAINDER_ID),
+            event_id=F.lit(_REMAINDER_ID),
             ts_ms=F.least("after.high_ms", window_last("window_start", self._spec.window_ms)),
             score=F.col("score") - F.col("on_time_score"),
             events=F.col("events") - F.col("on_time_events"),
@@ -239,16 +261,21 @@ class RecordedTeamPanes(_CarriedWindows):
         on_time_due = self._has_closed("window_start", "after.high_ms") & ~was_shown
         periodic_due = F.col("pane_time_ms") >= F.col("before.arrival_ms")
         is_due = F.when(F.col("pane_kind") == ON_TIME, on_time_due).otherwise(periodic_due)
-        self._output.append(self._fired(self._stored_panes()).where(is_due), load)
+        self._emit(self._fired(self._stored_panes()).where(is_due), load)
 
     def _drain_and_close(self) -> None:
         super()._drain_and_close()
         is_pending = ~self._has_closed("window_start", "after.high_ms")
-        self._output.append(self._stored_panes().on_time().where(is_pending), END_OF_INPUT)
+        self._emit(self._stored_panes().on_time().where(is_pending), END_OF_INPUT)
+
+    def _emit(self, panes: DataFrame, load: str) -> None:
+        self._output.append(panes, load)
+        if self._as_text:
+            self._records.append(self._presented(self._output.read_load(load)), load)
 
     def _stored_panes(self) -> TeamPanes:
         return TeamPanes(self._state.read(), SpecSet(self._spec))
 
     def _fired(self, panes: TeamPanes) -> DataFrame:
         """Which panes this job publishes once they are due."""
-        return panes.every()
+        return panes.every(spread=False)

@@ -1,5 +1,6 @@
 """Where the rows of a stream go."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import scratch_path, scratch_scope
-from scoreloom.storage.tables import StoredTable
+from scoreloom.storage.tables import AppendedTable, StoredTable
+
+logger = logging.getLogger(__name__)
 
 
 class FileSink:
@@ -27,31 +30,47 @@ class FileSink:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._path)
 
 
+def printed_records(folder: Folder) -> AppendedTable:
+    """The text folder in which a job keeps every record that it emits, one per line."""
+    return AppendedTable(folder / "records", "printed STRING", "text")
+
+
+class Stragglers(AppendedTable):
+    """Where a job keeps the events that broke the order which it relies on."""
+
+    def __init__(self, folder: Folder, schema: str) -> None:
+        super().__init__(folder / "stragglers", schema)
+
+    def report(self, rows: DataFrame, count: int, load: str) -> None:
+        """Store the rows, of which there are so many, and warn of them."""
+        if count:
+            self.append(rows, load)
+            logger.warning("%d events came out of order; see %s", count, self._folder.path)
+
+
 def once_per_batch(
     table: StoredTable,
     store: Callable[[DataFrame, str], None],
     *,
     then: Callable[[str], None] | None = None,
-    load: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that is safe against Spark running a batch a second time.
 
     Args:
         store: Called with the batch and the name of its load, unless ``table`` has that load.
-            It must end by writing the load there.
-        then: Called with the name either way, for output that is derived from the table.
-        load: A fixed name for the load. By default each batch has its own.
+            It must end by writing the load there, or change nothing at all.
+        then: Called with the name if the table has the load, for output that is derived from it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        name = load or f"batch-{batch_id}"
+        name = f"batch-{batch_id}"
         if table.has(name):
             # Spark commits a batch's state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
             with scratch_scope(batch.sparkSession):
                 store(batch, name)
-        if then:
+        if then and table.has(name):
             then(name)
 
     return handle

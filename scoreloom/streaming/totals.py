@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoreloom.durations import require_positive
 from scoreloom.functions.records import printed_user_total
 from scoreloom.operators.duplicates import of_original
 from scoreloom.operators.ordered import top_entries
@@ -13,7 +14,7 @@ from scoreloom.operators.totals import EARLIEST_OF_USER, FirstEvent, add_up, tot
 from scoreloom.pane_spec import ALL_TIME_PERIOD_MS
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize
-from scoreloom.storage.tables import AppendedTable, KeyedTable, VersionedTable
+from scoreloom.storage.tables import AppendedTable, KeyedTable, VersionedTable, key_bucket
 from scoreloom.streaming.clocks import batch_time_ms, with_heartbeat
 from scoreloom.streaming.job import KEPT_VERSIONS, StreamJob
 from scoreloom.streaming.sinks import once_per_batch
@@ -59,7 +60,11 @@ class PublishedUserTotals(StreamJob):
     """Publishes every user's total each period of processing time, changed or not.
 
     A publication is a table of totals and a text folder of the same as printed records. A run
-    that catches up or finishes publishes without waiting for the period.
+    that catches up or finishes publishes without waiting for the period, and with a period of 0
+    only such a run does.
+
+    Args:
+        keep: How many of its own publications a run keeps. By default all of them stay.
     """
 
     def __init__(
@@ -71,14 +76,19 @@ class PublishedUserTotals(StreamJob):
         first: FirstEvent = EARLIEST_OF_USER,
         name: str = "all-time-user-scores",
         wrapped: bool = False,
+        keep: int | None = None,
     ) -> None:
+        if keep is not None:
+            require_positive(keep=keep)
         totals = total_scores(with_heartbeat(events), "user_id", first=first)
         super().__init__(totals, folder, name, period_ms)
         self._wrapped = wrapped
-        self._output = VersionedTable(self._folder / "totals", totals.schema, keep=KEPT_VERSIONS)
-        self._records = VersionedTable(
-            self._folder / "records", "printed STRING", "text", keep=KEPT_VERSIONS
-        )
+        self._output = VersionedTable(self._folder / "totals", totals.schema, keep=keep)
+        self._records = VersionedTable(self._folder / "records", "printed STRING", "text", keep=keep)
+
+    def start(self) -> StreamingQuery:
+        require_positive(period_ms=self._trigger_ms)
+        return super().start()
 
     def records(self) -> DataFrame:
         """The lines of the latest publication."""
@@ -105,7 +115,11 @@ class DeduplicatedUserTotals(StreamJob):
     def __init__(self, events: DataFrame, folder: str, name: str = "deduplicated-totals") -> None:
         super().__init__(events, folder, name)
         self._output = KeyedTable(
-            self._folder / "totals", _USER_TOTALS, ["user_id"], keep=KEPT_VERSIONS
+            self._folder / "totals",
+            _USER_TOTALS,
+            ["user_id"],
+            part=key_bucket("user_id"),
+            keep=KEPT_VERSIONS,
         )
 
     def _writer(self) -> DataStreamWriter:

@@ -1,43 +1,45 @@
-"""Team totals per window on Spark's own watermark and state store.
+"""Team totals per window, with event time moving on between batches.
 
-This watermark moves between batches, not between events, so an overdue event may still be
-counted for a batch or two. `scoreloom.streaming.recorded` is exact to the event.
+`scoreloom.streaming.recorded` has the jobs in which it moves with every single event.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreloom.durations import interval, require_positive
+from scoreloom.functions.numbers import MIN_LONG, number
 from scoreloom.functions.records import printed_team_total
 from scoreloom.functions.time import window_start
-from scoreloom.operators.totals import EARLIEST_OF_TEAM, FirstEvent, total_scores, with_window_end
+from scoreloom.operators.totals import EARLIEST_OF_TEAM, total_scores, with_window_end
 from scoreloom.pane_spec import FRESH_HOURLY, TEAM_WINDOW_MS, PaneSpec
-from scoreloom.streaming.clocks import EndOfInput, event_clock, with_watermark
-from scoreloom.streaming.job import WindowJob
-from scoreloom.streaming.sinks import FileSink
+from scoreloom.storage.scratch import materialize
+from scoreloom.storage.tables import AppendedTable, VersionedTable
+from scoreloom.streaming.clocks import event_clock, with_watermark
+from scoreloom.streaming.job import END_OF_INPUT, KEPT_VERSIONS, WindowJob
+from scoreloom.streaming.sinks import Stragglers, once_per_batch, printed_records
 from scoreloom.streaming.totals import ServedTotals
 
+logger = logging.getLogger(__name__)
 
-def _window_totals(
-    clocked: DataFrame, window_ms: int, lateness_ms: int, first: FirstEvent | None = None
-) -> DataFrame:
-    totals = total_scores(
-        with_watermark(clocked, lateness_ms),
-        "team_id",
-        window_start("ts_ms", window_ms).alias("window_start"),
-        F.window("clock", interval(window_ms)),
-        first=first,
-    )
-    return with_window_end(totals.drop("window"), window_ms)
+WINDOW_TOTALS = """
+    team_id INT, window_start BIGINT, window_end BIGINT, score BIGINT, events BIGINT,
+    first_user_id BIGINT, first_ts_ms BIGINT
+"""
 
 
 class TeamWindows(WindowJob):
     """Appends each team's total once, when event time reaches the end of its window.
 
-    For input whose times ascend from one batch to the next; within a batch order is free.
+    For input whose times ascend from one batch to the next; within a batch order is free. An
+    event that comes after its window was emitted is a straggler, and is stored as such. Spark's
+    watermark would discard it unseen, so the few open windows are carried over in a table.
     """
 
+    _STRAGGLERS = "user_id BIGINT, team_id INT, score INT, ts_ms BIGINT, window_start BIGINT"
+
     def __init__(
         self,
         events: DataFrame,
@@ -49,26 +51,110 @@ class TeamWindows(WindowJob):
     ) -> None:
         require_positive(window_ms=window_ms)
         super().__init__(events, folder, name, fixed=[window_ms])
-        self._end = EndOfInput(self._folder / "end")
-        clocked = self._end.after(events.withColumn("clock", event_clock()), window_ms)
-        totals = _window_totals(clocked, window_ms, 0, EARLIEST_OF_TEAM)
-        records = totals.withColumn("printed", printed_team_total(wrapped=wrapped))
-        self._output = FileSink(records, self._folder / "windows")
+        self._window_ms = window_ms
+        self._wrapped = wrapped
+        # The windows of the latest batch. Those that start before ``open_from`` have closed.
+        state_schema = f"{WINDOW_TOTALS}, open_from BIGINT"
+        self._state = VersionedTable(self._folder / "state", state_schema, keep=KEPT_VERSIONS)
+        self._output = AppendedTable(self._folder / "windows", WINDOW_TOTALS)
+        self._records = printed_records(self._folder)
+        self._stragglers = Stragglers(self._folder, self._STRAGGLERS)
+
+    def records(self) -> DataFrame:
+        """The lines in the job's text folder."""
+        return self._records.read()
+
+    def stragglers(self) -> DataFrame:
+        """The events that are in no total."""
+        return self._stragglers.read()
+
+    def _presented(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("printed", printed_team_total(wrapped=self._wrapped))
 
     def _writer(self) -> DataStreamWriter:
-        return self._output.writer()
+        handle = once_per_batch(self._state, self._advance, then=self._emit_closed)
+        return self._source.writeStream.foreachBatch(handle)
+
+    def _advance(self, batch: DataFrame, load: str) -> None:
+        self._add(self._windowed(batch).withColumn("is_straggler", F.lit(False)), load)
+
+    def _windowed(self, events: DataFrame) -> DataFrame:
+        return events.withColumn("window_start", window_start("ts_ms", self._window_ms))
+
+    def _add(self, events: DataFrame, load: str, hold_from: int | None = None) -> None:
+        """Add the events, and close the windows before the latest one and before ``hold_from``."""
+        state = self._state.read()
+        (open_from,) = state.select("open_from").first() or [MIN_LONG]
+        is_late = F.col("is_straggler") | (F.col("window_start") < number(open_from))
+        keys = ("team_id", "window_start")
+        gains = materialize(
+            total_scores(events, *keys, is_late.alias("is_late"), first=EARLIEST_OF_TEAM),
+            stragglers=F.sum(F.when(F.col("is_late"), F.col("events"))),
+            latest=F.max("window_start"),
+        )
+        self._stragglers.report(events.where(is_late), gains.metrics["stragglers"], load)
+        if not gains.rows:
+            return
+
+        limits = (each for each in (gains.metrics["latest"], hold_from) if each is not None)
+        first = F.min(F.struct("first_ts_ms", "first_user_id"))
+        totals = (
+            state.where(~_is_closed())
+            .unionByName(gains.frame.where("NOT is_late"), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(
+                *(F.sum(name).alias(name) for name in ("score", "events")),
+                *(first[name].alias(name) for name in ("first_user_id", "first_ts_ms")),
+            )
+            .withColumn("open_from", number(max(open_from, min(limits))))
+        )
+        self._state.replace(with_window_end(totals, self._window_ms), load)
+
+    def _emit_closed(self, load: str) -> None:
+        self._emit(_is_closed(), load)
+
+    def _emit(self, which: Column, load: str) -> None:
+        windows = self._state.read().where(which)
+        self._output.append(windows, load)
+        self._records.append(self._presented(windows), load)
 
     def _drain_and_close(self) -> None:
-        self.catch_up()
-        self._end.announce()
-        self.catch_up()
-
-
-def team_window_updates(
-    events: DataFrame, folder: str, spec: PaneSpec = FRESH_HOURLY
-) -> ServedTotals:
-    """A job that upserts changed window totals every ``early_ms`` until the window expires."""
-    clocked = events.withColumn("clock", event_clock())
-    totals = _window_totals(clocked, spec.window_ms, spec.lateness_ms)
-    key = ["team_id", "window_start"]
-    return ServedTotals(totals, folder, key, "team-updates", spec.early_ms, fixed=[spec.window_ms])
+        # Once the open windows are emitted, another batch would emit some of them again.
+        if not self._output.has(END_OF_INPUT):
+            self.catch_up()
+        self._emit(~_is_closed(), END_OF_INPUT)
+
+
+def _is_closed() -> Column:
+    return F.col("window_start") < F.col("open_from")
+
+
+class TeamWindowUpdates(ServedTotals):
+    """Upserts changed window totals every ``early_ms``, on Spark's own watermark and state store.
+
+    That watermark lags, so an overdue event may still count for a batch or two.
+    """
+
+    def __init__(self, events: DataFrame, folder: str, spec: PaneSpec = FRESH_HOURLY) -> None:
+        clocked = events.withColumn("clock", event_clock(spec.window_ms))
+        totals = total_scores(
+            with_watermark(clocked, spec.lateness_ms),
+            "team_id",
+            window_start("ts_ms", spec.window_ms).alias("window_start"),
+            F.window("clock", interval(spec.window_ms)),
+        )
+        totals, key = with_window_end(totals.drop("window"), spec.window_ms), totals.columns[:2]
+        super().__init__(totals, folder, key, "team-updates", spec.early_ms, fixed=[spec.window_ms])
+        self._drops = AppendedTable(self._folder / "drops", "batch BIGINT, team_windows BIGINT")
+
+    def drops(self) -> DataFrame:
+        """For each batch that had any, for how many expired team windows events were dropped."""
+        return self._drops.read()
+
+    def _note_progress(self, query: StreamingQuery) -> None:
+        for batch in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and not self._drops.has(load := f"batch-{batch.batchId}"):
+                note = {"batch": F.lit(batch.batchId), "team_windows": F.lit(dropped)}
+                self._drops.append(self._folder.spark.range(0, 1, 1, 1).withColumns(note), load)
+                logger.warning("%s dropped events of %d expired team windows", self.name, dropped)

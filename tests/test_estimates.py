@@ -1,25 +1,23 @@
 """Sketches stay within their error bounds, and the forecast beats the plain guesses."""
 
-import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.durations import DAY, HOUR, MINUTE
 from scoreloom.operators.forecast import forecast_last_day, relative_error
-from scoreloom.operators.sketches import active_players
+from scoreloom.operators.sketches import active_players, delay_quantiles
 from scoreloom.plans.estimates import queries as estimates
 from scoreloom.sources.tables import read_events
-from tests.samples import Event, frame_of, rows_of
+from tests.samples import MAX_LONG, Event, frame_of, rows_of, scored
 from tests.sql import connect
 
 
 @pytest.fixture(scope="module")
-def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="module", params=["large_dir", "awkward_dir"])
@@ -56,6 +54,13 @@ def test_delay_quantiles(spark, data):
             assert_is_quantile(value, share, delays)
 
 
+def test_huge_quantiles_are_real_delays(spark):
+    delays = [2**60 + 11, -(2**53) - 1, MAX_LONG - 9, 7]
+    events = [scored(1, 1, ts_ms=at - delay, arrival_ms=at) for at, delay in enumerate(delays)]
+    quantiles = delay_quantiles(frame_of(spark, events), 1, {"low": 0.5, "high": 0.9})
+    assert rows_of(quantiles) == [(at, 1, delay, delay) for at, delay in enumerate(delays)]
+
+
 def test_user_total_percentiles(spark, data):
     data_dir, events = data
     users = grouped(events, lambda event: event.user_id).values()

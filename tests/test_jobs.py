@@ -1,6 +1,8 @@
 """The jobs as a user runs them, from the command line. All lines are made up."""
 
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.errors import PySparkException
 from scoreloom.cli import main
 from scoreloom.durations import HOUR, MINUTE
 from scoreloom.jobs import batch
-from tests.samples import MAX_INT, Event, frame_of, rows_of, write_tables
+from tests.samples import MAX_INT, Event, frame_of, rows_of, scored, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -61,6 +63,50 @@ def test_a_rerun_replaces_the_hourly_totals_unless_it_fails(spark, inbox, folder
         main(["hourly-team-scores", inbox.path, folder])
     assert rows_of(totals, "window_start", "score", "first_user_id") == [(-HOUR, 0, 3), (0, 3, 1)]
     assert rows_of(batch.stored_team_scores(spark, folder)) == rows_of(totals)
+    assert rows_of(spark.read.parquet(folder), *totals.columns) == rows_of(totals)
+
+
+def test_a_rerun_replaces_the_review_list_and_the_screened_totals(spark, inbox, folder):
+    def stored(name, *columns):
+        return rows_of(spark.read.parquet(f"{folder}/{name}"), *columns)
+
+    inbox.add_rows([scored(1, 2), scored(2, 2), scored(3, 40), scored(4, 21), scored(4, -20)])
+    main(["screen-cheats", inbox.path, folder])
+    assert stored("review", "user_id", "volume") == [(4, 41)]
+    inbox.add_rows([scored(3, 1, team_id=2)])
+    main(["screen-cheats", inbox.path, folder])
+    assert stored("review", "user_id", "volume") == [(3, 41), (4, 41)]
+    assert stored("totals", "score", "withheld_score", "suspects") == [(0, 1, 1), (4, 41, 2)]
+
+
+def test_a_followed_job_takes_new_files_and_shows_its_records(spark, inbox, folder):
+    def wait_until(condition):
+        deadline = time.monotonic() + 180
+        while not condition():
+            assert time.monotonic() < deadline and not command.done(), command.exception(0)
+            time.sleep(0.2)
+
+    def shown():
+        consoles = (query for query in spark.streams.active if query.name is None)
+        return sum(batch.numInputRows for query in consoles for batch in query.recentProgress)
+
+    inbox.add_lines("1 7 1 0")
+    with ThreadPoolExecutor() as pool:
+        options = ["--run", "follow", "--files-per-batch", "1"]
+        command = pool.submit(main, ["team-scores", inbox.path, folder, *options])
+        try:
+            wait_until(lambda: len(spark.streams.active) == 3)
+            inbox.add_lines("1 7 2 1", "1 7 4 20000")
+            wait_until(lambda: shown() == 1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    command.result()
+    main(["team-scores", inbox.path, folder, "--files-per-batch", "1"])
+    assert rows_of(spark.read.text(f"{folder}/records"), "value") == [
+        ("User: 1 Team: 7 Score: 3 Timestamp: 0",),
+        ("User: 1 Team: 7 Score: 4 Timestamp: 20000",),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -114,7 +160,7 @@ def test_a_failing_text_file_does_not_stop_the_others(spark, inbox, folder):
     inbox.add_lines("5 6 7 8", "torn", "")
     main(["strict-runs", inbox.path, folder])
     assert rows_of(spark.read.parquet(f"{folder}/totals"), "user_id", "score") == [(1, 6)]
-    assert rows_of(spark.read.parquet(f"{folder}/failures"), "line") == [("torn",)]
+    assert rows_of(spark.read.parquet(f"{folder}/failures"), "line_no", "line") == [(2, "torn")]
 
 
 # The first event is delivered twice, the third is late, the fifth too late, the last incomplete.
@@ -140,6 +186,7 @@ EVENTS = [
         ("serve-team-totals --lateness 3h", "team_id score", ["7 1102", "8 10", "8 20"]),
         ("serve-user-totals {}", "user_id score", ["1 1152", "2 30"]),
         ("serve-deduplicated", "user_id score", ["1 1101", "2 30"]),
+        ("play-sessions --gap 2h", "user_id events score", ["1 4 1102", "2 2 30"]),
         ("leaderboards --size 1", "board entry_id", ["team 7", "user 1"]),
     ],
 )

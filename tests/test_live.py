@@ -1,6 +1,8 @@
 """Wall-clock panes: the timer rules on a scripted clock, and the jobs on the real one."""
 
 import time
+from itertools import groupby
+from pathlib import Path
 
 import pytest
 
@@ -105,15 +107,35 @@ def test_a_running_job_keeps_firing_while_no_input_comes(spark, inbox, folder, m
     finally:
         query.stop()
     indexes, times, scores = zip(*rows_of(job.results(), "pane_index", "pane_time_ms", "score"))
-    assert len(set(indexes)) == len(indexes) and set(scores) == {5}
+    assert indexes == tuple(range(1, len(indexes) + 1)) and set(scores) == {5}
     assert started_ms < times[0] < times[1] <= live.wall_clock_ms()
 
 
+@pytest.mark.parametrize(
+    ("make_job", "timers"), [(LiveTeamPanes, PaneSpec(1000, early_ms=100)), (LiveUserPanes, 100)]
+)
+def test_an_idle_batch_writes_nothing(spark, inbox, folder, set_clock, make_job, timers):
+    def outputs_at(now_ms):
+        set_clock(now_ms)
+        make_job(stream_events(spark, inbox.path), folder, timers).catch_up()
+        return {path for path in Path(folder).glob("*/*") if path.parent.name != "checkpoint"}
+
+    inbox.add_rows([scored(1, 5)])
+    assert outputs_at(1) == outputs_at(99) < outputs_at(102)
+
+
+def assert_no_firing_is_missed(panes, *timer):
+    for _, firings in groupby(rows_of(panes, *timer, "pane_index"), lambda row: row[:-1]):
+        indexes = [row[-1] for row in firings]
+        assert indexes == list(range(1, len(indexes) + 1))
+
+
 def test_every_live_team_window_has_exactly_one_on_time_pane(spark, awkward_dir):
     panes = fresh_team_panes_live(spark, awkward_dir)
     windows = rows_of(panes.select("team_id", "window_start").distinct())
     assert rows_of(panes.where("pane_kind = 'ON_TIME'"), "team_id", "window_start") == windows
     assert rows_of(panes.select("pane_kind").distinct()) == [("EARLY",), ("LATE",), ("ON_TIME",)]
+    assert_no_firing_is_missed(panes.where("pane_index > 0"), "team_id", "window_start", "pane_kind")
 
 
 def test_each_users_last_live_pane_is_the_all_time_total(spark, awkward_dir):
@@ -122,3 +144,4 @@ def test_each_users_last_live_pane_is_the_all_time_total(spark, awkward_dir):
     last = {user_id: (user_id, score, events) for user_id, _, score, events in by_firing}
     totals = user_scores_first_event(spark, awkward_dir)
     assert list(last.values()) == rows_of(totals, "user_id", "score", "events")
+    assert_no_firing_is_missed(panes, "user_id")

@@ -73,3 +73,14 @@ def test_a_backfill_repairs_what_a_live_job_stored(spark, folder, partly_dropped
     totals.publish(spark.createDataFrame(stored, "team_id INT, window_start INT, score INT"), "own")
     totals.backfill(partly_dropped, PaneSpec(10))
     assert rows_of(totals.read()) == [(7, 0, 5), (7, 10, 2), (8, 0, 8), (9, -10, 3)]
+
+
+def test_a_changed_day_or_window_length_is_refused(spark, folder):
+    morning, evening = Event(1, 1, 7, 1, 0, 10), Event(2, 1, 7, 100, 5, 20)
+    totals = DailyTeamTotals(spark, folder)
+    totals.merge(frame_of(spark, [morning]))
+    with pytest.raises(ValueError, match="merged with other events"):
+        totals.merge(frame_of(spark, [morning, evening, Event(3, 1, 7, 4, 5, -1)]))
+    with pytest.raises(ValueError, match="belongs to team-totals_3600000"):
+        DailyTeamTotals(spark, folder, 20_000).merge(frame_of(spark, [Event(3, 1, 7, 4, 5, DAY)]))
+    assert rows_of(totals.read(), "score") == [(1,)]

@@ -9,7 +9,7 @@ from scoreloom.sources.files import stream_events
 from scoreloom.streaming.recorded import FinalTeamTotals, RecordedTeamPanes
 from tests.crashes import crash_at_append, forget_last_commit
 from tests.event_by_event import PANE_FIELDS, TOTAL_FIELDS, EventByEvent
-from tests.samples import Event, in_order, random_events, rows_of
+from tests.samples import MIN_LONG, Event, in_order, random_events, rows_of
 
 
 def awkward_cuts(events, window_ms):
@@ -74,3 +74,12 @@ def test_a_straggler_or_an_empty_batch_cannot_reopen_a_window(spark, inbox, fold
         job.catch_up()
         assert rows_of(job.results(), "window_start", "score") == [(0, 1)]
     assert rows_of(job.open_windows(), "window_start", "score", "first_ts_ms") == [(10, 10, 10)]
+    assert rows_of(job.stragglers()) == batches[2]
+
+
+def test_the_smallest_event_ids_keep_their_order(spark, inbox, folder):
+    events = [Event(MIN_LONG, 1, 1, 1, 5, arrival_ms=7), Event(MIN_LONG + 1, 2, 2, 2, 10, 7)]
+    job = RecordedTeamPanes(stream_events(spark, inbox.path), folder, PaneSpec(10))
+    inbox.add_rows(events)
+    job.finish()
+    assert rows_of(job.results(), "team_id", "score") == [(1, 1), (2, 2)]

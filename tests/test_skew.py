@@ -5,19 +5,24 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom.operators import blocks
 from scoreloom.operators.blocks import Blocks
 from scoreloom.operators.ordered import MAX, SUM, cumulate, top_entries, with_place
 from scoreloom.operators.ranges import explode_range
 from scoreloom.operators.summaries import summarize
-from scoreloom.session import MAX_BROADCAST_BYTES
+from scoreloom.operators.totals import windowed_scores, with_score_to_date
+from scoreloom.plans.panes.queries import all_time_user_panes, team_panes_by_setting
+from scoreloom.session import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS
 from tests.samples import in_order, rows_of
 
 TASKS = 16
 
 
-@pytest.fixture(params=["spark", "stretched_spark"])
-def either_spark(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["whole", "in blocks", "with paged split points"])
+def either_spark(request, spark, stretched_spark, monkeypatch):
+    if request.param == "with paged split points":
+        monkeypatch.setattr(blocks, "_MAX_CONSTANTS", 3)
+    return spark if request.param == "whole" else stretched_spark
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +127,33 @@ def test_ranges_may_be_empty_or_longer_than_a_chunk(spark):
     rows = spark.createDataFrame([(5, 4), (-3, 10_000)], "low BIGINT, high BIGINT")
     unrolled = explode_range(rows, "n", "low", "high")
     assert rows_of(unrolled, "n") == [(n,) for n in range(-3, 10_001)]
+
+
+def test_the_plan_does_not_grow_with_the_split_points(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_BLOCK_ROWS, "4")
+
+    def plan_size(partitions):
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = session.range(400_000).selectExpr("xxhash64(id) AS at", "id")
+        return len(cumulate(rows, ["at"], {"id": MAX})._jdf.queryExecution().sparkPlan().toString())
+
+    assert plan_size(8000) < 2 * plan_size(20)
+
+
+def test_a_user_with_countless_hours_is_summed_in_many_tasks(fixed_tasks):
+    events = fixed_tasks.range(200_000).selectExpr("1 AS user_id", "id AS ts_ms", "2 AS coins")
+    totals = with_score_to_date(windowed_scores(events, "user_id", 1, value="coins"), "user_id")
+    assert largest_share(totals) < 3 / TASKS
+    assert totals.where("score_to_date <> 2 * window_end").isEmpty()
+
+
+@pytest.mark.parametrize("query", [all_time_user_panes, team_panes_by_setting])
+def test_panes_are_unrolled_in_all_tasks_however_small_their_input(spark, sample_dir, query):
+    assert largest_share(query(spark, sample_dir)) < 3 / 8
+
+
+def test_long_boards_are_ranked_in_two_rounds(spark):
+    rows = spark.range(20_000).selectExpr("0 AS g", "id", "id % 5000 AS score")
+    expected = sorted(range(20_000), key=lambda id_: (-(id_ % 5000), id_))[:1500]
+    assert rows_of(top_entries(rows, ["g"], "id", 1500), "place", "id") == [*enumerate(expected, 1)]

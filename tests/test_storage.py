@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -91,3 +92,27 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_a_laid_out_table_reads_and_rewrites_only_the_parts_that_a_load_touches(spark, folder):
+    table = KeyedTable(Folder(spark, folder), SCHEMA, ["key"], part=F.col("key") % 2, max_deltas=1)
+    table.upsert(pairs(spark, (0, 0), (1, 0), (3, 0)), "both")
+    for value in range(1, 5):
+        table.upsert(pairs(spark, (1, value)), f"odd-{value}")
+        assert rows_of(table.read()) == [(0, 0), (1, value), (3, 0)]
+    assert len(list(Path(folder).glob("*/part=0"))) == 1
+    (file,) = table.read(keys=pairs(spark, (3, 9))).inputFiles()
+    assert "odd-4/part=1" in file
+
+
+def test_a_follower_never_sees_a_write_that_died_before_it_counted(spark, folder, tmp_path):
+    table = AppendedTable(Folder(spark, folder), SCHEMA)
+    with patch.object(Folder, "move_to"), patch.object(Folder, "remove"):
+        table.append(pairs(spark, (1, 1)), "monday")
+    table.append(pairs(spark, (1, 1)), "monday")
+    assert len(list(Path(folder).glob("*/part-*"))) == 2
+    seen = []
+    follower = table.stream().writeStream.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
+    query = follower.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "follower"))
+    query.awaitTermination()
+    assert seen == rows_of(table.read()) == [(1, 1)]

@@ -13,7 +13,7 @@ from scoreloom.plans.catalog import plain_sql
 from scoreloom.plans.streams.queries import fresh_team_updates_stream
 from scoreloom.sources.files import stream_events
 from scoreloom.streaming.totals import DeduplicatedUserTotals, Leaderboards, resumed_user_totals
-from scoreloom.streaming.windows import team_window_updates
+from scoreloom.streaming.windows import TeamWindowUpdates
 from tests.crashes import forget_last_commit
 from tests.samples import MAX_INT, MAX_LONG, frame_of, rows_of, scored
 from tests.sql import connect
@@ -36,6 +36,18 @@ def test_team_windows_are_emitted_once_as_they_close(spark, inbox, folder):
     assert ("User: 1 Team: 7 Score: 6 Timestamp: 19999",) in rows_of(job().results(), "printed")
 
 
+def test_windows_before_1970_close_in_time_and_stragglers_are_kept(spark, inbox, folder, caplog):
+    job = streams.team_scores(spark, LineInput(inbox.path), folder)
+    inbox.add_lines("1 7 1 -100000", "1 7 2 -50000", "1 7 4 -5")
+    job.catch_up()
+    inbox.add_lines("2 7 8 -50001", "2 7 16 -6")
+    job.catch_up()
+    assert rows_of(job.results(), "window_start", "score") == [(-100_000, 1), (-60_000, 2)]
+    assert rows_of(job.records()) == rows_of(job.results(), "printed")
+    assert rows_of(job.stragglers(), "user_id", "score") == [(2, 8)]
+    assert "1 events came out of order" in caplog.text
+
+
 @pytest.mark.parametrize(
     "make_job", [streams.team_scores, streams.fresh_team_scores, streams.all_time_user_scores]
 )
@@ -85,13 +97,18 @@ def test_all_time_totals_are_published_for_idle_users_and_survive_restarts(spark
     ]
 
 
-def test_window_updates_are_upserted_and_expired_windows_forgotten(spark, inbox, folder, caplog):
+@pytest.mark.parametrize("origin", [0, -1000, 10**14])
+def test_window_updates_are_upserted_and_expired_windows_forgotten(
+    spark, inbox, folder, caplog, origin
+):
     spec = PaneSpec(10, lateness_ms=20)
-    job = team_window_updates(stream_events(spark, inbox.path), folder, spec)
+    job = TeamWindowUpdates(stream_events(spark, inbox.path), folder, spec)
     for batch in [(5, 29), (6, 30), (7, 11)]:
-        inbox.add_rows([scored(1, 1, ts_ms=ts_ms) for ts_ms in batch])
+        inbox.add_rows([scored(1, 1, ts_ms=origin + ts_ms) for ts_ms in batch])
         job.catch_up()
-    assert rows_of(job.results(), "window_start", "events") == [(0, 2), (10, 1), (20, 1), (30, 1)]
+    expected = [(origin + start, events) for start, events in [(0, 2), (10, 1), (20, 1), (30, 1)]]
+    assert rows_of(job.results(), "window_start", "events") == expected
+    assert rows_of(job.drops(), "team_windows") == [(1,)]
     state = spark.read.format("statestore").load(f"{folder}/checkpoint")
     assert state.count() == 3
     assert caplog.text.count("team-updates dropped events") == 1
