@@ -6,6 +6,8 @@ All stages but the last return the columns that they were given. What each does
 and repeated rows is stated by the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from scoreloom.llm.queries import (
     with_checksums,
 )
 from scoreloom.llm.steps import store
+from scoreloom.session import build_session
 
 # Copies have just been removed, so none are made: the targets are met by leaving documents out.
 MIXTURE = Mixture(LANGUAGE_WEIGHTS, budget=0.7, max_rate=1.0)
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir)).frame
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session("scoreloom corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
