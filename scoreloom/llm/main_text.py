@@ -10,6 +10,7 @@ A large host is dealt into shards of bounded size, each of which still sees the
 of times.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from scoreloom.llm.suffix_array import sharing_counts
 from scoreloom.operators.summaries import summarize
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
+_PLAIN_CONTENT = re.compile(r"(?:/(?:h\d|p|[uod]l|li|d[td]|blockquote|pre|t[a-z]+))+")
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ def extract_main_text(
     Other columns are ignored, and no rows give no rows.
     """
     page = F.xxhash64("page_id", "url")
-    host = F.xxhash64(F.coalesce(host_of(F.col("url")), F.xxhash64("page_id", "html").cast("string")))
+    host_of_its_own = F.xxhash64("page_id", "html").cast("string")
+    host = F.xxhash64(F.coalesce(host_of(F.col("url")), host_of_its_own))
     keyed = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
     sizes = keyed.groupBy("host").agg(F.sum(F.octet_length("html") + ROW_BYTES).alias("weight"))
     shards = summarize(sizes.withColumn("shards", F.ceil(F.col("weight") / shard_bytes)), ["host"])
@@ -147,24 +150,34 @@ class _Page:
         self.body_slot = max(own, key=lambda s: self.words[s] - self.covered[s], default=None)
 
     def extract(self, template: set[str]) -> tuple[str, int]:
-        repeated = {b for b in self._blocks if b.slot in template and b.slot != self.body_slot}
+        slots = {slot for slot in template & self.words.keys() if not self._is_body(slot)}
+        repeated = {block for block in self._blocks if block.slot in slots}
         if self.body_slot:
             repeated |= self._sitewide
         kept = [block for block in self._eligible if block not in repeated]
-        if self._settings.use_markup:
+        if kept and self._settings.use_markup:
             kept = _around_headline(kept)
         return "\n\n".join(b.text for b in kept), sum(len(block.text) for block in repeated)
 
+    def _is_body(self, slot: str) -> bool:
+        """Plain headings, lists and tables beside the body are short enough to repeat by chance."""
+        if not self.body_slot:
+            return False
+        container = self.body_slot.rpartition("/")[0]
+        is_beside = slot.startswith(container) and _PLAIN_CONTENT.fullmatch(slot, len(container))
+        return slot == self.body_slot or bool(is_beside)
+
 
 def _by_markup(blocks: list[Block], settings: Extraction) -> list[Block]:
     """The blocks that the markup allows to be main text: those of the article, if one is named."""
     prose = offsets_of([len(b.text) * (b.link_share <= settings.max_link_share) for b in blocks])
-    headlines = [number for number, block in enumerate(blocks) if block.lineage[0].tag == "h1"]
+    headlines = offsets_of([block.lineage[0].tag == "h1" for block in blocks])
 
     def is_furniture(element: Element) -> bool:
         # Some sites wrap the whole page in a form, or in a box named after the sidebar it holds.
         holds_most = 2 * (prose[element.end] - prose[element.first]) > prose[-1]
-        return not (holds_most and any(element.first <= at < element.end for at in headlines))
+        has_headline = headlines[element.end] > headlines[element.first]
+        return not (has_headline and (holds_most or element.tag == "article"))
 
     by_scope = {"article": [], "main": [], "": []}
     for block in blocks:
@@ -172,7 +185,8 @@ def _by_markup(blocks: list[Block], settings: Extraction) -> list[Block]:
         roles = {e.role for e in block.lineage if e.role != "furniture" or is_furniture(e)}
         is_title = block.is_heading and bool(roles & {"article", "main"})
         is_link = block.link_share > settings.max_link_share and not (is_title and is_headline)
-        if not ("furniture" in roles or is_link or "header" in roles and not is_title):
+        is_header = "header" in roles and not (is_title or is_headline)
+        if not ("furniture" in roles or is_link or is_header):
             for scope, found in by_scope.items():
                 if scope in roles or is_headline and is_title:
                     found.append(block)
@@ -186,8 +200,8 @@ def _around_headline(blocks: list[Block]) -> list[Block]:
     That drops comments and teasers without telling names. Blocks further out stay if they have a
     slot that is used inside, as the later sections of an article do.
     """
-    headline = next((block for block in blocks if block.lineage[0].tag == "h1"), None)
-    if headline is None:
+    headline = next((block for block in blocks if block.lineage[0].tag == "h1"), blocks[0])
+    if not headline.is_heading:
         return blocks
     total = sum(len(block.text) for block in blocks)
     article = next((at for at, e in enumerate(headline.lineage) if e.role == "article"), None)

@@ -68,6 +68,17 @@ def test_markup_is_enough_for_a_lone_page_and_for_near_copies(layout):
     assert texts_of(copies) == [text.replace("R&D", f"copy{number}") for number in range(8)]
 
 
+def test_short_headings_and_list_items_may_repeat_inside_articles():
+    frame = """<div><div class="entry-header"><h1>{}</h1></div><p>{}<h2>{}</h2><ul><li>{}</ul>
+        <p>{}</div><div class="z"><p>{}</div>"""
+    articles = [
+        (prose(n, 5), prose(n + 20, 40), f"part{n % 2}", f"item{n % 2}", prose(n + 40, 40))
+        for n in range(10)
+    ]
+    htmls = [frame.format(*blocks, prose(n + 60, 50)) for n, blocks in enumerate(articles)]
+    assert texts_of(htmls) == ["\n\n".join(blocks) for blocks in articles]
+
+
 def test_repeats_are_enough_where_markup_says_nothing():
     frame = "<div>{}</div><div><div>{}</div></div><div>Seen {} times. {}</div>"
     htmls = [frame.format(prose(2, 9), prose(n, 50), n, prose(3, 20)) for n in range(10, 14)]
