@@ -60,7 +60,9 @@ class History:
         return cls.of_arrivals(as_arrivals(events), *specs, per_team=per_team)
 
     @classmethod
-    def of_arrivals(cls, arrivals: DataFrame, *specs: PaneSpec, per_team: bool = False) -> "History":
+    def of_arrivals(
+        cls, arrivals: DataFrame, *specs: PaneSpec, per_team: bool = False
+    ) -> "History":
         """Find the milestones, in one pass over the arrivals however many specs there are.
 
         Args:

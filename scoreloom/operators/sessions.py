@@ -8,7 +8,9 @@ from scoreloom.functions.time import window_start
 from scoreloom.operators.ordered import MAX, cumulate
 from scoreloom.storage.scratch import materialize
 
-SESSION_SCHEMA = "user_id BIGINT, first_ts_ms BIGINT, last_ts_ms BIGINT, events BIGINT, score BIGINT"
+SESSION_SCHEMA = """
+    user_id BIGINT, first_ts_ms BIGINT, last_ts_ms BIGINT, events BIGINT, score BIGINT
+"""
 _STRETCH = ("first_ts_ms", "last_ts_ms", "events", "score")
 
 

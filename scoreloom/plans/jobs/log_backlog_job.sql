@@ -4,7 +4,8 @@ WITH windowed AS (
     WHERE reason IS NULL
 ),
 judged AS (
-    SELECT *, window_start = max(window_start) OVER (PARTITION BY file_name ORDER BY line_id) AS kept
+    SELECT
+        *, window_start = max(window_start) OVER (PARTITION BY file_name ORDER BY line_id) AS kept
     FROM windowed
 )
 SELECT

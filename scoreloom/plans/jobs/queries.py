@@ -72,7 +72,7 @@ def all_time_user_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20-second team totals of the server logs, worked off in steps, beside their stragglers."""
+    """The 20-second team totals of the server logs, worked off in steps, and their stragglers."""
     log = read_table(spark, data_dir, "score_log")
     files = restore_each_log_file(log)
     step_bytes = Folder(spark, files).size() // instalments_for(log) + 1

@@ -29,7 +29,8 @@ class Folder:
 
     def matches(self, pattern: str) -> list[tuple[str, str]]:
         """``(subfolder, entry)`` for the entries of all subfolders that match, in one listing."""
-        system, path = self._resolve(re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path) + f"/*/{pattern}")
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        system, path = self._resolve(f"{literal}/*/{pattern}")
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted(tuple(each.split("/")[-2:]) for each in found)
 

@@ -240,8 +240,10 @@ class KeyedTable(VersionedTable):
         self._part = part
         self._max_deltas = max_deltas
 
-    def read(self, keys: DataFrame | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The table as it stands now, or only the given parts, or only its rows that match ``keys``.
+    def read(
+        self, keys: DataFrame | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table as it stands now, or only some parts, or only its rows that match ``keys``.
 
         That frame may leave out columns of the key which the layout does not need.
         """

@@ -78,7 +78,7 @@ class StreamJob(ABC):
 
     @contextmanager
     def running(self) -> Iterator["Run"]:
-        """Keep the job, and any that feeds it, waiting for new input for the length of the block."""
+        """Keep the job, and any that feeds it, waiting for new input during the block."""
         with ExitStack() as stack:
             queries = []
             for job in (self, *self._feeders):

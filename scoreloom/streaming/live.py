@@ -110,7 +110,7 @@ class TextTeamPanes(LiveTeamPanes):
         strict: bool = True,
         wrapped: bool = False,
     ) -> None:
-        super().__init__(lines, folder, spec, name="text-team-scores", wrapped=wrapped, as_text=True)
+        super().__init__(lines, folder, spec, name="text-team-panes", wrapped=wrapped, as_text=True)
         self._strict = strict
 
     def _in_order(self, batch: DataFrame) -> DataFrame:

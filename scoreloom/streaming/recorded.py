@@ -121,8 +121,8 @@ class _CarriedWindows(WindowJob):
         """The batch's events, stored to be read several times; None if it changes nothing."""
         is_straggler = F.col("arrival_ms") < number(before.arrival_ms)
         events = batch.select(*self._stragglers.columns)
-        stored = materialize(events, stragglers=F.count_if(is_straggler))
-        self._stragglers.report(stored.frame.where(is_straggler), stored.metrics["stragglers"], load)
+        stored = materialize(events, behind=F.count_if(is_straggler))
+        self._stragglers.report(stored.frame.where(is_straggler), stored.metrics["behind"], load)
         return stored.frame if stored.rows else None
 
     def _publish(self, load: str) -> None:

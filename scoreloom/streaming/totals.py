@@ -15,7 +15,7 @@ from scoreloom.pane_spec import ALL_TIME_PERIOD_MS
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize
 from scoreloom.storage.tables import AppendedTable, KeyedTable, VersionedTable, key_bucket
-from scoreloom.streaming.clocks import batch_time_ms, with_heartbeat
+from scoreloom.streaming.clocks import with_heartbeat
 from scoreloom.streaming.job import KEPT_VERSIONS, StreamJob
 from scoreloom.streaming.sinks import once_per_batch
 
@@ -84,7 +84,9 @@ class PublishedUserTotals(StreamJob):
         super().__init__(totals, folder, name, period_ms)
         self._wrapped = wrapped
         self._output = VersionedTable(self._folder / "totals", totals.schema, keep=keep)
-        self._records = VersionedTable(self._folder / "records", "printed STRING", "text", keep=keep)
+        self._records = VersionedTable(
+            self._folder / "records", "printed STRING", "text", keep=keep
+        )
 
     def start(self) -> StreamingQuery:
         require_positive(period_ms=self._trigger_ms)
@@ -108,8 +110,8 @@ class PublishedUserTotals(StreamJob):
 class DeduplicatedUserTotals(StreamJob):
     """Serves users' totals with every ``event_id`` counted once, however late it is repeated.
 
-    ``dropDuplicates`` would keep an arbitrary delivery among those of one batch. An aggregation
-    by id keeps the earliest, and an id is new if the first batch to hold it is also the last.
+    The state is the set of ids seen. ``dropDuplicates`` would keep an arbitrary delivery among
+    those of one batch, so it only tells which ids are new, and the batch picks their earliest.
     """
 
     def __init__(self, events: DataFrame, folder: str, name: str = "deduplicated-totals") -> None:
@@ -123,16 +125,15 @@ class DeduplicatedUserTotals(StreamJob):
         )
 
     def _writer(self) -> DataStreamWriter:
-        stamped = self._source.withColumn("batch_time", batch_time_ms())
-        seen = stamped.groupBy("event_id").agg(
-            *of_original("user_id", "score"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        add = once_per_batch(self._output, self._add)
-        return seen.where("is_new").writeStream.outputMode("update").foreachBatch(add)
-
-    def _add(self, originals: DataFrame, load: str) -> None:
-        gains = materialize(total_scores(originals, "user_id")).frame
+        deliveries = self._source.select("event_id", "arrival_ms", "user_id", "score")
+        new_ids = deliveries.select("event_id").dropDuplicates().withColumn("is_new", F.lit(True))
+        both = deliveries.unionByName(new_ids, allowMissingColumns=True)
+        return both.writeStream.foreachBatch(once_per_batch(self._output, self._add))
+
+    def _add(self, deliveries_and_new_ids: DataFrame, load: str) -> None:
+        per_id = deliveries_and_new_ids.groupBy("event_id")
+        originals = per_id.agg(*of_original("user_id", "score"), F.max("is_new").alias("is_new"))
+        gains = materialize(total_scores(originals.where("is_new"), "user_id")).frame
         before = self._output.read(keys=gains)
         self._output.upsert(add_up(gains.unionByName(before), "user_id"), load)
 

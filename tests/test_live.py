@@ -135,7 +135,8 @@ def test_every_live_team_window_has_exactly_one_on_time_pane(spark, awkward_dir)
     windows = rows_of(panes.select("team_id", "window_start").distinct())
     assert rows_of(panes.where("pane_kind = 'ON_TIME'"), "team_id", "window_start") == windows
     assert rows_of(panes.select("pane_kind").distinct()) == [("EARLY",), ("LATE",), ("ON_TIME",)]
-    assert_no_firing_is_missed(panes.where("pane_index > 0"), "team_id", "window_start", "pane_kind")
+    periodic = panes.where("pane_index > 0")
+    assert_no_firing_is_missed(periodic, "team_id", "window_start", "pane_kind")
 
 
 def test_each_users_last_live_pane_is_the_all_time_total(spark, awkward_dir):

@@ -3,10 +3,11 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from scoreloom.plans.catalog import all_queries, plain_sql
 from tests.samples import write_tables
@@ -37,8 +38,21 @@ def plan_of(frame, capsys) -> str:
 
 
 @pytest.fixture(scope="module")
-def on_sample(spark, sample_dir):
-    return run_all(spark, sample_dir, SQL)
+def plans_written():
+    return []
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_dir, plans_written):
+    """The outcomes, noting on the way the plan of everything that the jobs and streams write."""
+    make_writer = DataFrameWriter.__init__
+
+    def note_plan(writer, frame):
+        plans_written.append(frame._jdf.queryExecution().sparkPlan().toString())
+        make_writer(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", note_plan):
+        return run_all(spark, sample_dir, SQL)
 
 
 @pytest.fixture(scope="module")
@@ -61,10 +75,11 @@ def test_sample_tables(on_sample, sample_dir, name):
     assert_matches_sql(on_sample[name].result().rows, SQL[name], sample_dir)
 
 
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(on_sample, capsys):
-    for name, outcome in on_sample.items():
-        plan = plan_of(outcome.result().frame, capsys)
-        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan), name
+def test_no_plan_pairs_all_rows_or_leaves_the_jvm(on_sample, plans_written, capsys):
+    results = [plan_of(outcome.result().frame, capsys) for outcome in on_sample.values()]
+    assert len(plans_written) > len(results)
+    for plan in plans_written + results:
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan), plan
 
 
 def test_totals_are_pruned_filtered_and_summed_before_their_one_shuffle(spark, sample_dir, capsys):
