@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
-scratch folder as Parquet and read again, so a failure costs no more than the stage it happens in.
+scratch folder as Parquet and read again, so a lost executor never repeats an earlier stage.
 All stages but the last return the columns that they were given. What each does with nulls, ties
 and repeated rows is stated by the operator that it calls.
 """
@@ -22,8 +22,8 @@ from scoreloom.llm.queries import (
     vetted_examples,
     with_checksums,
 )
-from scoreloom.llm.steps import store
 from scoreloom.session import build_session
+from scoreloom.storage.scratch import scratch_folder, scratch_scope
 
 # Copies have just been removed, so none are made: the targets are met by leaving documents out.
 MIXTURE = Mixture(LANGUAGE_WEIGHTS, budget=0.7, max_rate=1.0)
@@ -67,8 +67,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces that the stages make of the table ``documents`` in the folder."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).frame
+    for name, stage in STAGES:
+        path = (scratch_folder(spark, name) / "output").path
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
