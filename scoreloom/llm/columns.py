@@ -41,6 +41,11 @@ def shifted(array: Column, places: int) -> Column:
     return F.slice(array, places + 1, F.size(array))
 
 
-def shortened(array: Column, places: int) -> Column:
-    """The array without its last elements."""
-    return F.slice(array, 1, F.greatest(F.size(array) - places, F.lit(0)))
+def pair_hashes(array: Column, distance: int = 1) -> Column:
+    """A hash of each element together with the one so many places further, if there is one."""
+
+    def paired(values: Column) -> Column:
+        firsts = F.slice(values, 1, F.greatest(F.size(values) - distance, F.lit(0)))
+        return F.zip_with(firsts, shifted(values, distance), lambda a, b: F.xxhash64(a, b))
+
+    return bind(array, paired)

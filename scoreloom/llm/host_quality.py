@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.columns import WORD, bind, shifted, shortened, whole_text, words_of
+from scoreloom.llm.columns import WORD, bind, pair_hashes, shifted, whole_text, words_of
 from scoreloom.llm.steps import store
 from scoreloom.operators.summaries import summarize
 
@@ -145,14 +145,10 @@ def _measures(text: Column) -> Column:
 
 def _window_hashes(words: Column) -> Column:
     """A hash of each window, from those of windows half as wide."""
-
-    def widened(halves: Column, step: int) -> Column:
-        return bind(halves, lambda h: F.zip_with(h, shifted(h, step), lambda a, b: F.xxhash64(a, b)))
-
     hashes, width = words, 1
     while width < _REPEAT_WINDOW:
-        hashes, width = widened(hashes, width), 2 * width
-    return bind(hashes, lambda overhanging: shortened(overhanging, _REPEAT_WINDOW - 1))
+        hashes, width = pair_hashes(hashes, width), 2 * width
+    return hashes
 
 
 def _words_in_repeats(windows: Column) -> Column:

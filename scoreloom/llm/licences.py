@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.llm.columns import bind, shifted, shortened, whole_text
+from scoreloom.llm.columns import bind, pair_hashes, whole_text
 from scoreloom.llm.licence_templates import TEMPLATES
 
 # A passage goes on over this many bigrams that no template has, such as the name of a holder.
@@ -55,19 +55,15 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
-    """A hash of each two neighbouring words."""
-    pairs = bind(words, lambda w: F.zip_with(w, shifted(w, 1), lambda a, b: F.xxhash64(a, b)))
-    return bind(pairs, lambda overhanging: shortened(overhanging, 1))
-
-
 class _Templates:
     """The templates' sets of bigrams as constants, and the expressions that search for them."""
 
-    def __init__(self, spark: SparkSession, wordings: Mapping[str, Sequence[str]], threshold: float):
+    def __init__(
+        self, spark: SparkSession, wordings: Mapping[str, Sequence[str]], threshold: float
+    ) -> None:
         names = [name for name, texts in wordings.items() for _ in texts]
         texts = F.lit([text for texts in wordings.values() for text in texts]).cast("array<string>")
-        distinct = F.transform(texts, lambda t: F.array_distinct(_bigrams(normalised_words(t))))
+        distinct = F.transform(texts, lambda t: F.array_distinct(pair_hashes(normalised_words(t))))
         sets = spark.range(1).select(distinct).first()[0]
         if not sets or not all(sets):
             raise ValueError("templates are needed, each of two words or more")
@@ -117,7 +113,7 @@ class _Templates:
             places = F.transform(bigrams, lambda one, at: F.when(self._is_known(one), at))
             return bind(F.array_compact(places), lambda hits: between(bigrams, hits))
 
-        return bind(_bigrams(words), around_hits)
+        return bind(pair_hashes(words), around_hits)
 
     def _best(self, passage: Column) -> Column:
         """The template that is most like the passage, if it reaches the threshold."""

@@ -1,4 +1,4 @@
-"""DuckDB SQL, over a view ``documents``, that states results row by row with no regard for scale."""
+"""DuckDB SQL, over a view ``documents``, that states results with no regard for scale."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 

@@ -28,7 +28,7 @@ def test_pruning_by_size_changes_no_best_match(spark):
     expected, sets = [], [(name, bigrams(text)) for name, text in wordings]
     for number, own in enumerate(map(bigrams, texts)):
         minus_dice, name = min((-2 * len(own & b) / (len(own) + len(b)), name) for name, b in sets)
-        expected.append((number, name, -minus_dice) if minus_dice <= -0.85 else (number, None, None))
+        expected.append((number, *((name, -minus_dice) if minus_dice <= -0.85 else (None, None))))
     one_line_each = [(number, " ".join(text.split())) for number, text in enumerate(texts)]
     scanned = scan_licences(documents(spark, one_line_each))
     assert rows_of(scanned, "doc_id", "licence", "dice") == [pytest.approx(row) for row in expected]

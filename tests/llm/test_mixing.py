@@ -47,8 +47,8 @@ def fitted(spark, posteriors, mixture):
 
 def test_rates_stay_in_range_where_the_targets_are_out_of_reach(spark):
     posteriors = [[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]]
-    assert fitted(spark, posteriors, Mixture({"a": 1, "b": 0})) == pytest.approx([3, 0, 0], abs=0.01)
-    capped = Mixture({"a": 1, "b": 0}, max_rate=2)
+    free, capped = (Mixture({"a": 1, "b": 0}, max_rate=rate) for rate in (4, 2))
+    assert fitted(spark, posteriors, free) == pytest.approx([3, 0, 0], abs=0.01)
     assert fitted(spark, posteriors, capped) == pytest.approx([2, 1, 0], abs=0.01)
 
 

@@ -1,4 +1,4 @@
-"""Copied paragraphs and passages go, and everything else stays, as trying all pairs would have it."""
+"""Copied paragraphs and passages go and all else stays, as trying all pairs would have it."""
 
 import re
 
