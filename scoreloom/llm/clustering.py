@@ -21,7 +21,16 @@ from scoreloom.llm.arrays import chain
 from scoreloom.llm.columns import digest_of
 from scoreloom.llm.components import LINKS, connected_components
 from scoreloom.llm.similarity import Similarity
-from scoreloom.llm.steps import MEBIBYTE, by_size, map_groups, map_partitions, store
+from scoreloom.llm.steps import (
+    MEBIBYTE,
+    by_size,
+    lookup_side,
+    map_groups,
+    map_partitions,
+    small_side,
+    store,
+)
+from scoreloom.storage.scratch import Materialized
 
 TILE_TEXTS = 512
 _TILE_BYTES = MEBIBYTE
@@ -43,20 +52,28 @@ def similarity_classes(
     )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id())).frame
     members = store(_bucket_members(nodes)).frame
-    wanted = nodes.join(members, "node", "left_semi").select("digest", "node")
-    candidates = store(texts.join(wanted, "digest").select("node", "text").distinct()).frame
+    candidates = store(_candidates(members, texts)).frame
 
-    labels = connected_components(store(_pivot_links(members, candidates, similarity)))
-    further = store(_tile_links(_tiles(members, labels, tile_texts), candidates, similarity))
-    if further.rows:
-        labels = connected_components(store(further.frame.union(labels)))
-
-    labelled = _labelled(nodes, labels)
-    classes = labelled.groupBy("component").agg(
-        F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
+    labels = connected_components(store(_pivot_links(candidates, similarity)))
+    rest = _labelled(members.where("bucket_size > 2 and node != pivot"), labels)
+    unsettled = store(_unsettled_buckets(rest, tile_texts))
+    if unsettled.rows:
+        further = _tile_links(_tiles(rest, unsettled), candidates, similarity)
+        labels = connected_components(store(further.union(labels.frame)))
+
+    linked = nodes.join(small_side(labels), "node").groupBy("component")
+    classes = store(linked.agg(F.min("first_id").alias("least_id"), F.sum("copies").alias("size")))
+    of_text = (
+        _labelled(nodes, labels)
+        .join(small_side(classes), "component", "left")
+        .select(
+            "digest",
+            "component",
+            F.coalesce("least_id", "first_id").alias("class_id"),
+            F.coalesce("size", "copies").alias("class_size"),
+        )
     )
-    of_text = store(labelled.select("digest", "component").join(classes, "component")).frame
-    return sketched.drop("bytes", "bands").join(of_text, "digest")
+    return sketched.drop("bytes", "bands").join(lookup_side(of_text), "digest")
 
 
 def _with_bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -74,7 +91,7 @@ def _with_bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each bucket with more than one. Buckets of the same nodes count once."""
-    keyed = nodes.select("node", "bytes", "copies", F.explode("bands").alias("band"))
+    keyed = nodes.select("node", "digest", "bytes", "copies", F.explode("bands").alias("band"))
     buckets = (
         keyed.groupBy("band")
         .agg(
@@ -86,34 +103,37 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .where(F.col("bucket_size") > 1)
         .dropDuplicates(["bucket"])
     )
-    return keyed.drop("copies").join(store(buckets).frame, "band").drop("band")
+    return keyed.drop("copies").join(small_side(store(buckets)), "band").drop("band")
 
 
-def _pivot_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each node that is in a bucket, and its pivots, of which a band gives one."""
+    pivots = members.groupBy("digest").agg(
+        F.min("node").alias("node"), F.collect_set("pivot").alias("pivots")
+    )
+    distinct = texts.select("digest", "text").dropDuplicates(["digest"])
+    return distinct.join(lookup_side(pivots), "digest").drop("digest")
+
+
+def _pivot_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for pairs in by_size(batches):
             sides = (similarity.symbols(pairs[name]).split() for name in ("text", "other_text"))
             linked = list(map(similarity.verifies, *sides))
             yield pa.table(pairs.select(["node", "other"]).filter(linked))
 
-    pairs = members.select("node", F.col("pivot").alias("other")).where("node != other").distinct()
-    texts = pairs.join(candidates, "node").join(candidates.toDF("other", "other_text"), "other")
-    return map_partitions(texts, verify, LINKS)
+    pairs = candidates.select("node", "text", F.explode("pivots").alias("other"))
+    others = candidates.select("node", "text").toDF("other", "other_text").hint("merge")
+    return map_partitions(pairs.where("node != other").join(others, "other"), verify, LINKS)
 
 
-def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = nodes.join(labels, "node", "left")
+def _labelled(nodes: DataFrame, labels: Materialized) -> DataFrame:
+    joined = nodes.join(small_side(labels), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _tiles(members: DataFrame, labels: DataFrame, tile_texts: int) -> DataFrame:
-    """Deal the nodes of unsettled buckets so that any two of different components meet.
-
-    The strays, which are the nodes outside a bucket's largest component, fill the first tiles and
-    the others the last. A node goes to each pair ``(low, high)`` of its own tile and one that it
-    must meet. The pivot has met everyone already.
-    """
-    rest = _labelled(members.where("bucket_size > 2 and node != pivot"), labels)
+def _unsettled_buckets(rest: DataFrame, tile_texts: int) -> DataFrame:
+    """The buckets with several components: their largest, and the tiles for it and the strays."""
     parts = rest.groupBy("bucket", "component").agg(
         F.count("*").alias("texts"), F.sum("bytes").alias("bytes")
     )
@@ -127,19 +147,27 @@ def _tiles(members: DataFrame, labels: DataFrame, tile_texts: int) -> DataFrame:
         return F.ceil(F.greatest(texts / tile_texts, F.least(size / _TILE_BYTES, texts)))
 
     texts, size, main = F.col("texts"), F.col("bytes"), F.col("main")
-    unsettled = buckets.where(texts > main["texts"]).select(
+    return buckets.where(texts > main["texts"]).select(
         "bucket",
         main["component"].alias("main_component"),
         tiles_for(texts - main["texts"], size - main["bytes"]).alias("stray_tiles"),
         tiles_for(main["texts"], main["bytes"]).alias("main_tiles"),
     )
 
+
+def _tiles(rest: DataFrame, unsettled: Materialized) -> DataFrame:
+    """Deal the nodes of unsettled buckets so that any two of different components meet.
+
+    The strays, which are the nodes outside a bucket's largest component, fill the first tiles and
+    the others the last. A node goes to each pair ``(low, high)`` of its own tile and one that it
+    must meet.
+    """
     strays, mains, lot = F.col("stray_tiles"), F.col("main_tiles"), F.xxhash64("node")
     is_stray = F.col("component") != F.col("main_component")
     tile = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, mains))
     to_meet = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
     return (
-        rest.join(unsettled, "bucket")
+        rest.join(small_side(unsettled), "bucket")
         .select("bucket", "node", "component", tile.alias("own"), F.explode(to_meet).alias("met"))
         .where("own != met")
         .withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})

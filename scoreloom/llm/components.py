@@ -13,7 +13,7 @@ from scoreloom.storage.scratch import Materialized
 LINKS = "node long, other long"
 
 
-def connected_components(links: Materialized) -> DataFrame:
+def connected_components(links: Materialized) -> Materialized:
     """The ``component`` of every ``node`` that has a link; it is named after one of its nodes.
 
     Each pass merges every node into a random neighbour, which shrinks the graph by a constant
@@ -26,11 +26,11 @@ def connected_components(links: Materialized) -> DataFrame:
         links = store(_contracted(links.frame, merges[-1]))
 
     solved = map_partitions(links.frame.coalesce(1), _union_find, "node long, component long")
-    labels = store(solved).frame
+    labels = store(solved)
     for merge in reversed(merges):
-        followed = merge.join(labels.withColumnRenamed("node", "merged"), "merged", "left")
+        followed = merge.join(labels.frame.withColumnRenamed("node", "merged"), "merged", "left")
         component = F.coalesce("component", "merged").alias("component")
-        labels = store(followed.select("node", component)).frame
+        labels = store(followed.select("node", component))
     return labels
 
 

@@ -16,6 +16,7 @@ from scoreloom.llm.arrays import Ragged, chain, mix, occurrences
 from scoreloom.llm.clustering import similarity_classes
 from scoreloom.llm.columns import digest_of, document_rank, whole_text
 from scoreloom.llm.similarity import EditSimilarity, bands_for_recall
+from scoreloom.llm.steps import lookup_side
 
 _POSITION = np.uint64(2**32 - 1)
 _TAKEN = np.uint64(2**64 - 1)
@@ -84,6 +85,6 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     keys = ["rank", "digest"]
     classes = similarity_classes(docs.select("doc_id", whole_text().alias("text")), method)
     first = F.min(F.struct(document_rank().alias("rank"), "digest")).alias("first")
-    keepers = classes.groupBy("component").agg(first).select("first.*")
+    keepers = lookup_side(classes.groupBy("component").agg(first).select("first.*"))
     rows = docs.select(document_rank(), digest_of(whole_text()), F.struct("*")).toDF(*keys, "row")
     return rows.dropDuplicates(keys).join(keepers, keys, "left_semi").select("row.*")

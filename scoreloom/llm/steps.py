@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreloom.session import default_settings
+from scoreloom.session import default_settings, max_broadcast_bytes
 from scoreloom.storage.scratch import Materialized, materialize
 
 MEBIBYTE = 2**20
@@ -24,6 +25,8 @@ _STEP_SETTINGS = {
 }
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
+# What a row takes in a broadcast hash table besides its fields.
+_JOIN_ROW_BYTES = 64
 
 
 def store(frame: DataFrame, **metrics: Column) -> Materialized:
@@ -32,6 +35,16 @@ def store(frame: DataFrame, **metrics: Column) -> Materialized:
         return materialize(frame, **metrics)
 
 
+def small_side(table: Materialized) -> DataFrame:
+    """A stored table of numbers for a join: broadcast if its counted size allows, else shuffled.
+
+    Both sides of that shuffle are then plain scans, so Spark can split its hot keys.
+    """
+    size = table.rows * (_JOIN_ROW_BYTES + 8 * len(table.frame.columns))
+    fits = size <= max_broadcast_bytes(table.frame.sparkSession)
+    return F.broadcast(table.frame) if fits else table.frame.hint("merge")
+
+
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Mark a narrow frame that grows with the corpus and is to be joined to texts.
 

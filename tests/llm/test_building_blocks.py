@@ -91,7 +91,7 @@ def test_chains_and_stars_become_components(spark, single_task_rows):
     links = [*zip(chain, chain[1:]), *((100, leaf) for leaf in range(101, 400)), (500, 501)] * 2
     frame = session.createDataFrame(pa.table(dict(zip(("node", "other"), zip(*links)))))
     members = {}
-    for node, component in connected_components(store(frame)).collect():
+    for node, component in connected_components(store(frame)).frame.collect():
         members.setdefault(component, []).append(node)
     expected = [sorted(chain), list(range(100, 400)), [500, 501]]
     assert sorted(map(sorted, members.values())) == expected
