@@ -162,13 +162,14 @@ def _suspects(texts: DataFrame, contents: DataFrame) -> Materialized:
         for name, (is_tail, more) in _HALVES.items()
     ]
     halves = contents.select("first.*", F.inline(F.array(*kinds)))
-    shared = (
+    shared = store(
         halves.groupBy("half")
         .agg(F.count("*").alias("lines"), F.min("missing").alias("missing"))
         .where((F.col("lines") > 1) & (F.col("missing") == 0))
+        .select("half")
     )
     wanted = store(
-        halves.join(shared, "half", "left_semi")
+        halves.join(shared.frame.hint("merge"), "half", "left_semi")
         .groupBy(*_PLACE)
         .agg(F.collect_list(F.struct("is_tail", "missing")).alias("halves"))
         .groupBy(*_DOCUMENT)
@@ -224,12 +225,13 @@ def _variants(suspects: DataFrame) -> DataFrame:
 def _near_copies(suspects: DataFrame) -> DataFrame:
     """The ``place`` of each line that an earlier line is verified to be one edit away from."""
     variants = _variants(suspects)
-    earliest = (
+    # Stored, so that Spark can split the join on a variant that very many lines have.
+    firsts = store(
         variants.groupBy("variant")
         .agg(F.min("place").alias("earliest"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
-    pairs = variants.join(earliest, "variant").where(F.col("place") != F.col("earliest"))
+    pairs = variants.join(firsts.frame.hint("merge"), "variant").where("place != earliest")
     lines = suspects.select("place", "line")
     return (
         pairs.select("place", "earliest")
