@@ -36,7 +36,7 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def max_single_task_rows(spark: SparkSession) -> int:
-    """The most windows whose milestones are worked out in one task rather than in blocks."""
+    """The most rows, counted beforehand, that one task works through instead of many."""
     return int(spark.conf.get(MAX_SINGLE_TASK_ROWS, "250000"))
 
 
