@@ -78,6 +78,7 @@ def fit_rates(members: DataFrame, mixture: Mixture) -> Column:
     domain's error is weighed by the inverse of its tokens in the corpus. With that, a step of
     length one cannot overshoot, and hard memberships need a single step.
     """
+    start = float(min(mixture.budget, mixture.max_rate))
     tokens = F.col("rows") * F.col("n_tokens")
     posteriors = [F.col("posteriors")[i] for i in range(len(mixture.weights))]
 
@@ -94,7 +95,7 @@ def fit_rates(members: DataFrame, mixture: Mixture) -> Column:
         history = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
         return F.aggregate(history, F.lit(start), projected)
 
-    start, supply = float(min(mixture.budget, mixture.max_rate)), totals_at(F.lit(1.0))
+    supply = totals_at(F.lit(1.0))
     wanted, all_weights = mixture.budget * sum(supply), sum(mixture.weights.values())
     targets = [wanted * weight / all_weights for weight in mixture.weights.values()]
     steps, totals = [], [start * held for held in supply]

@@ -91,15 +91,11 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
         stock[length] -= 1
         return length
 
-    def fill(contents: list[int], gap: int) -> int:
+    while unpacked:
+        contents, gap = [], capacity
         while unpacked and unpacked[0] <= gap:
             contents.append(take(gap))
             gap -= contents[-1]
-        return gap
-
-    while unpacked:
-        contents = []
-        gap = fill(contents, capacity)
         # A piece that is alone stays: swapped out, it would only need a bin of its own later.
         if gap and len(contents) > 1:
             pair = _tightest_pair(stock, gap + contents[-1])
