@@ -146,12 +146,16 @@ class TeamWindowUpdates(ServedTotals):
         totals, key = with_window_end(totals.drop("window"), spec.window_ms), totals.columns[:2]
         super().__init__(totals, folder, key, "team-updates", spec.early_ms, fixed=[spec.window_ms])
         self._drops = AppendedTable(self._folder / "drops", "batch BIGINT, team_windows BIGINT")
+        self._noted_until = None
 
     def drops(self) -> DataFrame:
         """For each batch that had any, for how many expired team windows events were dropped."""
         return self._drops.read()
 
     def _note_progress(self, query: StreamingQuery) -> None:
+        if (latest := query.lastProgress) is None or latest.timestamp == self._noted_until:
+            return
+        self._noted_until = latest.timestamp
         for batch in query.recentProgress:
             dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
             if dropped and not self._drops.has(load := f"batch-{batch.batchId}"):

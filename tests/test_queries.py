@@ -37,6 +37,16 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def noting_written_plans(plans):
+    make_writer = DataFrameWriter.__init__
+
+    def note_plan(writer, frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        make_writer(writer, frame)
+
+    return patch.object(DataFrameWriter, "__init__", note_plan)
+
+
 @pytest.fixture(scope="module")
 def plans_written():
     return []
@@ -45,13 +55,7 @@ def plans_written():
 @pytest.fixture(scope="module")
 def on_sample(spark, sample_dir, plans_written):
     """The outcomes, noting on the way the plan of everything that the jobs and streams write."""
-    make_writer = DataFrameWriter.__init__
-
-    def note_plan(writer, frame):
-        plans_written.append(frame._jdf.queryExecution().sparkPlan().toString())
-        make_writer(writer, frame)
-
-    with patch.object(DataFrameWriter, "__init__", note_plan):
+    with noting_written_plans(plans_written):
         return run_all(spark, sample_dir, SQL)
 
 
@@ -90,6 +94,12 @@ def test_totals_are_pruned_filtered_and_summed_before_their_one_shuffle(spark, s
     assert plan.count("hashpartitioning") == 1
 
 
+def test_team_panes_scan_the_events_twice(spark, sample_dir):
+    with noting_written_plans(plans := []):
+        QUERIES["team_panes_accumulating"](spark, sample_dir).write.save(None, "noop", "append")
+    assert len(re.findall("FileScan.*score_events", "".join(plans))) == 2
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_awkward_tables_on_the_paths_for_large_data(on_awkward, awkward_dir, name):
     result = on_awkward[name].result().rows

@@ -74,6 +74,21 @@ def test_a_negative_period_is_rejected(spark, inbox, folder):
         streams.all_time_user_scores(spark, LineInput(inbox.path), folder, period_ms=-1)
 
 
+def test_a_period_of_zero_cannot_be_followed(spark, inbox, folder):
+    job = streams.all_time_user_scores(spark, LineInput(inbox.path), folder, period_ms=0)
+    with pytest.raises(ValueError, match="period_ms must be positive"):
+        job.start()
+
+
+@pytest.mark.parametrize(("keep", "publications"), [(None, 4), (2, 2)])
+def test_publications_are_removed_only_on_request(spark, inbox, folder, keep, publications):
+    job = streams.all_time_user_scores(spark, LineInput(inbox.path), folder, keep=keep)
+    inbox.add_lines("1 2 3 4")
+    for _ in range(4):
+        job.catch_up()
+    assert spark.read.text(f"{folder}/records").count() == publications
+
+
 def test_all_time_totals_are_published_for_idle_users_and_survive_restarts(spark, inbox, folder):
     job = streams.all_time_user_scores(spark, LineInput(inbox.path, feed=True), folder, 100)
     feed = [(9, 1, f"1 7 {MAX_INT} 50"), (1, 2, "1 8 1 40"), (2, 2, "2 7 3 0")]
