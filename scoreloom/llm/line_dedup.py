@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.columns import WORD, bind, document_rank, whole_text
-from scoreloom.llm.steps import store
+from scoreloom.llm.steps import lookup_side, store
 from scoreloom.storage.scratch import Materialized
 
 MIN_NEAR_WORDS = 8
@@ -75,7 +75,7 @@ def _without_repeats(docs: DataFrame, carried: Column, min_near_words: int) -> D
         text = F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
         return F.struct(text.alias("text"), F.size(lines).cast("long").alias("n_lines"))
 
-    return keyed.join(removals, list(_DOCUMENT), "left").select(
+    return keyed.join(lookup_side(removals), list(_DOCUMENT), "left").select(
         keyed.columns[0],
         F.inline(F.array(bind(F.split("text", "\n"), remainder))),
         removed.alias("removed_lines"),
@@ -182,7 +182,7 @@ def _suspects(texts: DataFrame, contents: DataFrame) -> Materialized:
         )
 
     suspects = store(
-        texts.join(wanted.frame, list(_DOCUMENT))
+        texts.join(lookup_side(wanted.frame), list(_DOCUMENT))
         .select(*_DOCUMENT, F.inline(bind(F.split("text", "\n"), picked)))
         .select(F.struct(*_PLACE).alias("place"), "line", "halves")
         .dropDuplicates(["place"])
