@@ -6,40 +6,60 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# So many values stay in a core's cache from one pass over them to the next.
+CACHED_VALUES = 2**15
+
 _GOLDEN = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def cached_slices(length: int) -> list[slice]:
+    return [slice(start, start + CACHED_VALUES) for start in range(0, length, CACHED_VALUES)]
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A one-to-one 64-bit hash: the SplitMix64 finaliser (Steele, Lea and Flood, 2014)."""
-    mixed = values.astype(np.uint64)
-    mixed += np.uint64((seed + 1) * _GOLDEN % 2**64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(factor)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+    return _mix_in_place(values.astype(np.uint64, order="C"), seed)
 
 
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of ordered pairs."""
-    return mix(first.astype(np.uint64) * np.uint64(_GOLDEN) + second.astype(np.uint64, copy=False))
+    pairs = first.astype(np.uint64, order="C")
+    pairs *= _GOLDEN
+    pairs += second.astype(np.uint64, copy=False)
+    return _mix_in_place(pairs, 0)
+
+
+def _mix_in_place(values: np.ndarray, seed: int) -> np.ndarray:
+    for part in cached_slices(values.size):
+        some = values.reshape(-1)[part]
+        some += (seed + 1) * _GOLDEN % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            some ^= some >> shift
+            some *= factor
+        some ^= some >> 31
+    return values
 
 
 def uniform(keys: np.ndarray, seed: int) -> np.ndarray:
     """Random numbers in (0, 1) that depend on the key alone, so every task draws them alike."""
-    return ((mix(keys, seed) >> np.uint64(12)) + 0.5) / 2**52
+    return ((mix(keys, seed) >> 12).view(np.int64) + 0.5) * 2.0**-52
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by the total."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, laid end to end."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    numbers = np.repeat(starts - offsets[:-1], lengths)
+    for some in cached_slices(len(numbers)):
+        numbers[some] += np.arange(*some.indices(len(numbers)))
+    return numbers
 
 
 def run_offsets(values: np.ndarray) -> np.ndarray:
@@ -49,6 +69,24 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def group_hashes(hashes: np.ndarray) -> "Ragged":
+    """The positions of each distinct hash, the hashes and each one's positions ascending.
+
+    Sorting the hashes with their positions in the low bits is much faster than ``argsort``.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ascending = hashes[order]
+    if np.any(ascending[1:] < ascending[:-1]):
+        repair = np.argsort(ascending, kind="stable")
+        order, ascending = order[repair], ascending[repair]
+    return Ragged(order, run_offsets(ascending))
+
+
 def occurrences(values: np.ndarray) -> np.ndarray:
     """For each value, how many equal ones stand before it."""
     order = np.argsort(values, kind="stable")
@@ -94,6 +132,24 @@ class Ragged:
         """The number of the sequence that each value belongs to."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
 
+    def firsts(self) -> np.ndarray:
+        """The first value of each sequence, none of which is empty."""
+        return self.values[self.offsets[:-1]]
+
+    def inverse(self) -> np.ndarray:
+        """If the values are all positions of an array, the sequence that holds each position."""
+        steps = np.zeros(len(self.values), np.int32)
+        steps[self.offsets[1:-1]] = 1
+        numbers = np.empty_like(steps)
+        numbers[self.values] = np.cumsum(steps, dtype=np.int32)
+        return numbers
+
+    def take(self, numbers: np.ndarray) -> "Ragged":
+        """The sequences with these numbers."""
+        lengths = self.lengths.take(numbers)
+        positions = ranges(self.offsets.take(numbers), lengths)
+        return Ragged(self.values.take(positions), offsets_of(lengths))
+
     def split(self) -> list[np.ndarray]:
         return [self.values[a:b] for a, b in zip(self.offsets[:-1], self.offsets[1:])]
 
@@ -131,14 +187,15 @@ def split_bytes(data: np.ndarray, borders: np.ndarray, cuts: np.ndarray | None =
     joined[1:-1] = solid[1:] & solid[:-1]
     joined[borders if cuts is None else np.concatenate([borders, cuts])] = False
     starts, ends = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:]) + 1
-    hashes = _hash_spans(data, starts, ends - starts)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights, hashes = np.ndarray(len(data), "<u8", padded, strides=(1,)), np.empty(len(starts), "u8")
+    for some in cached_slices(len(starts)):
+        hashes[some] = _hash_spans(eights, starts[some], ends[some] - starts[some])
     return Words(hashes, np.searchsorted(starts, borders), data, starts, ends)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash spans of bytes eight at a time. Most words need a single read."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+def _hash_spans(eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash spans, given the eight bytes from each position on. Most words need a single read."""
 
     def piece(start: np.ndarray, left: np.ndarray) -> np.ndarray:
         return chain(left, mix(eights[start] & _LOW_BYTES[np.minimum(left, 8)]))

@@ -10,7 +10,7 @@ in the order of ``position``.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -19,13 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import Ragged, binaries, bytes_of, offsets_of, run_offsets
+from scoreloom.llm.arrays import binaries, bytes_of, group_hashes, run_offsets
 from scoreloom.llm.steps import MEBIBYTE, by_size, map_groups, map_partitions, store
+from scoreloom.llm.varints import pack, unpack
+from scoreloom.session import shuffle_partitions
+from scoreloom.sources.files import row_in_task
 from scoreloom.storage.scratch import Materialized
 
 CHUNK_BYTES = 6 * MEBIBYTE
 PARTS = "chunk long, part string, position long, data binary"
-QUESTIONS = "chunk long, position long, keys binary, data binary"
+QUESTIONS = f"{PARTS}, keys binary"
+# Stands for the whole corpus where a row belongs to no single chunk.
+CORPUS = -1
 
 
 @dataclass(frozen=True)
@@ -53,23 +58,40 @@ class Chunk:
         return pa.table(
             {
                 "chunk": np.full(len(cuts) - 1, self.id),
+                "part": pa.repeat("question", len(cuts) - 1),
                 "position": position[cuts[:-1]],
-                "keys": binaries(keys, cuts),
                 "data": binaries(packed.values, packed.offsets[cuts]),
+                "keys": binaries(keys, cuts),
             }
         )
 
 
-def store_chunks(docs: DataFrame, chunk_bytes: int) -> Materialized:
-    """One row ``(chunk, docs)`` per about ``chunk_bytes`` of the column ``text``, never null."""
+def store_chunks(
+    docs: DataFrame,
+    chunk_bytes: int,
+    encode: Callable[[pa.RecordBatch], Mapping[str, np.ndarray]] | None = None,
+) -> Materialized:
+    """One row with a ``chunk`` number and ``docs`` per about ``chunk_bytes`` of non-null ``text``.
+
+    Args:
+        encode: Makes parts of a chunk's documents that are stored with it instead of their text.
+    """
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for rows in by_size(batches, chunk_bytes):
-            structs = pa.StructArray.from_arrays(rows.columns, rows.column_names)
-            yield pa.table({"docs": pa.ListArray.from_arrays([0, len(rows)], structs)})
+            parts, kept = (encode(rows), rows.drop_columns("text")) if encode else ({}, rows)
+            structs = pa.StructArray.from_arrays(kept.columns, kept.column_names)
+            own = [[(name, values.tobytes()) for name, values in parts.items()]]
+            lists = pa.ListArray.from_arrays([0, len(kept)], structs)
+            yield pa.table({"docs": lists, "own": pa.array(own, pa.map_(pa.string(), pa.binary()))})
 
-    chunks = map_partitions(docs, gather, f"docs array<{docs.schema.simpleString()}>")
-    return store(chunks.select(F.monotonically_increasing_id().alias("chunk"), "docs"))
+    row_type = (docs.drop("text") if encode else docs).schema.simpleString()
+    chunks = map_partitions(docs, gather, f"docs array<{row_type}>, own map<string, binary>")
+    placed = chunks.withColumns({"task": F.spark_partition_id(), "place": row_in_task()})
+    stored = store(placed, tasks=F.max("task") + 1)
+    # Nearly consecutive numbers let `zip_chunks` deal the chunks out evenly.
+    number = F.col("place") * (stored.metrics["tasks"] or 0) + F.col("task")
+    return replace(stored, frame=stored.frame.select(number.alias("chunk"), "docs", "own"))
 
 
 def map_chunks(chunks: DataFrame, function: Callable[[Chunk], pa.Table], schema: str) -> DataFrame:
@@ -77,8 +99,8 @@ def map_chunks(chunks: DataFrame, function: Callable[[Chunk], pa.Table], schema:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            for chunk, docs in zip(batch["chunk"].to_pylist(), batch["docs"]):
-                yield function(Chunk(chunk, pa.RecordBatch.from_struct_array(docs.values), {}))
+            for row in range(len(batch)):
+                yield function(_stored_chunk(batch, row))
 
     return map_partitions(chunks, run, schema)
 
@@ -87,28 +109,28 @@ def zip_chunks(
     frames: Sequence[DataFrame], function: Callable[[Chunk], pa.Table], schema: str
 ) -> DataFrame:
     """Apply a function to all that frames of chunks and of parts hold for each chunk."""
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    rows, has_docs = rows.drop("totals", "keys"), "docs" in rows.columns
 
-    def run(rows: pa.Table) -> pa.Table:
-        docs = None
-        if "docs" in rows.column_names:
-            held = next(scalar for scalar in rows["docs"] if scalar.is_valid)
-            docs = pa.RecordBatch.from_struct_array(held.values)
-        pieces = rows.select(["part", "position", "data"]).drop_null().sort_by("position")
-        parts = {
-            name: _joined(pieces["data"].filter(pc.equal(pieces["part"], name)))
-            for name in pieces["part"].unique().to_pylist()
-        }
-        return function(Chunk(rows["chunk"][0].as_py(), docs, parts))
+    def run(held: pa.Table) -> pa.Table:
+        chunk = Chunk(held["chunk"][0].as_py(), None, {})
+        if has_docs:
+            chunk = _stored_chunk(held, held["docs"].is_valid().index(True).as_py())
+        return function(replace(chunk, parts={**chunk.parts, **_parts_in(held)}))
 
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-    return map_groups(rows.drop("totals"), ["chunk"], run, schema)
+    if not has_docs:
+        return map_groups(rows, ["chunk"], run, schema)
+    # Whole chunks are few and heavy, so they are dealt out in turn: hashing would pile some up.
+    turns = rows.withColumn("turn", F.col("chunk").cast("int"))
+    dealt = turns.repartitionById(shuffle_partitions(rows.sparkSession), "turn")
+    return map_groups(dealt, ["turn"], run, schema)
 
 
 def answer(
     questions: DataFrame,
     part: str,
     merge: np.ufunc = np.add,
-    finish: Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]] | None = None,
+    finish: Callable[[np.ndarray, list[np.ndarray]], list[np.ndarray]] | None = None,
     elect: bool = False,
 ) -> DataFrame:
     """Merge the columns sent for each key, and return them as a part of every chunk that asked.
@@ -122,61 +144,93 @@ def answer(
     """
 
     def run(asked: pa.Table) -> pa.Table:
-        asked = asked.sort_by("chunk")
-        keys, borders = bytes_of(asked["keys"].combine_chunks())
-        keys = keys.view(np.uint64)
-        sent = unpack(_joined(asked["data"])).reshape(len(keys), -1)
-        order = np.argsort(keys)
-        runs = run_offsets(keys[order])
-        merged = merge.reduceat(sent[order], runs[:-1]).T
+        key_range = _KeyRange(asked)
+        merged = key_range.merged(merge)
         if finish:
-            merged = finish(keys[order[runs[:-1]]], merged)
-
-        key_number = np.empty(len(keys), np.int64)
-        key_number[order] = Ragged(order, runs).owners()
-        columns = [column[key_number] for column in merged]
-        if elect:
-            first_to_ask = np.minimum.reduceat(order, runs[:-1])
-            columns.append(np.bincount(first_to_ask, minlength=len(keys)))
-        packed = pack(*columns)
+            merged = finish(key_range.keys, merged)
+        replies = key_range.replies(part, merged, *([key_range.elected()] if elect else []))
+        totals = [[int(column.sum()) for column in merged]] + [None] * (len(replies) - 1)
+        return replies.append_column("totals", pa.array(totals))
+
+    return map_groups(questions, ["position"], run, f"{PARTS}, totals array<long>")
+
+
+def pool(questions: DataFrame, key_ranges: int) -> DataFrame:
+    """Add up the questions of all chunks to those of the `CORPUS`, which asks each key once."""
+
+    def run(asked: pa.Table) -> pa.Table:
+        key_range = _KeyRange(asked)
+        return Chunk(CORPUS, None, {}).ask(key_ranges, key_range.keys, *key_range.merged(np.add))
+
+    return map_groups(questions, ["position"], run, QUESTIONS)
+
+
+def pass_on(questions: DataFrame, answers: DataFrame, part: str) -> DataFrame:
+    """Answer the questions that were pooled with all that the `CORPUS` has been told since.
+
+    The new part has the columns of those answers side by side, in the order of their names.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        key_range = _KeyRange(rows.filter(rows["keys"].is_valid()))
+        told = _parts_in(rows.filter(rows["keys"].is_null()))
+        tables = [unpack(told[name]).reshape(len(key_range.keys), -1) for name in sorted(told)]
+        return key_range.replies(part, np.hstack(tables).T)
+
+    told = answers.where(F.col("chunk") == CORPUS).drop("totals")
+    rows = questions.unionByName(told, allowMissingColumns=True)
+    return map_groups(rows, ["position"], run, PARTS)
+
+
+class _KeyRange:
+    """The questions of all chunks about one range of keys, of which ``keys`` are the distinct."""
+
+    def __init__(self, asked: pa.Table):
+        self._asked = asked.sort_by("chunk")
+        sent, borders = bytes_of(self._asked["keys"].combine_chunks())
+        self._groups, self._borders = group_hashes(sent.view(np.uint64)), borders // 8
+        self.keys = sent.view(np.uint64)[self._groups.firsts()]
+
+    def merged(self, merge: np.ufunc) -> list[np.ndarray]:
+        order, starts = self._groups.values, self._groups.offsets[:-1]
+        sent = unpack(_joined(self._asked["data"])).reshape(len(order), -1)
+        return [merge.reduceat(column[order], starts) for column in sent.T]
+
+    def elected(self) -> np.ndarray:
+        """Marks one mention of each key. The key picks it, so every chunk gets its share."""
+        groups = self._groups
+        chosen = groups.values[groups.offsets[:-1] + self.keys.astype(np.uint32) % groups.lengths]
+        return np.bincount(chosen, minlength=len(groups.values))
+
+    def replies(self, part: str, per_key: Sequence[np.ndarray], *per_mention) -> pa.Table:
+        key_number = self._groups.inverse()
+        if per_mention:
+            packed = pack(*(column.take(key_number) for column in per_key), *per_mention)
+        else:
+            packed = pack(*per_key).take(key_number)
         return pa.table(
             {
-                "chunk": asked["chunk"],
-                "part": pa.repeat(part, len(asked)),
-                "position": asked["position"],
-                "data": binaries(packed.values, packed.offsets[borders // 8]),
-                "totals": [[int(column.sum()) for column in merged]] + [None] * (len(asked) - 1),
+                "chunk": self._asked["chunk"],
+                "part": pa.repeat(part, len(self._asked)),
+                "position": self._asked["position"],
+                "data": binaries(packed.values, packed.offsets[self._borders]),
             }
         )
 
-    return map_groups(questions, ["position"], run, f"{PARTS}, totals array<long>")
+
+def _stored_chunk(rows: pa.Table | pa.RecordBatch, row: int) -> Chunk:
+    names, data = rows["own"][row].values.flatten()
+    own = {name.as_py(): np.frombuffer(d.as_buffer(), np.uint8) for name, d in zip(names, data)}
+    docs = pa.RecordBatch.from_struct_array(rows["docs"][row].values)
+    return Chunk(rows["chunk"][row].as_py(), docs, own)
 
 
-def pack(*columns: np.ndarray) -> Ragged:
-    """The bytes of each row of 64-bit numbers, at seven bits a byte: most counts take one."""
-    values = np.column_stack(columns).astype(np.int64, copy=False).ravel().view(np.uint64)
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    offsets = offsets_of(sizes)
-    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        goes_on = values > 127
-        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        values, at = values[goes_on] >> 7, at[goes_on] + 1
-    return Ragged(data, offsets[:: len(columns)])
-
-
-def unpack(data: np.ndarray) -> np.ndarray:
-    """The numbers that `pack` wrote, row after row."""
-    at = np.flatnonzero(data < 128)
-    values, longer = data[at].astype(np.int64), np.flatnonzero(data[at - 1] > 127)
-    at = at[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[at] & 127
-        goes_on = data[at - 1] > 127
-        longer, at = longer[goes_on], at[goes_on] - 1
-    return values
+def _parts_in(rows: pa.Table) -> dict[str, np.ndarray]:
+    pieces = rows.select(["part", "position", "data"]).drop_null().sort_by("position")
+    return {
+        name: _joined(pieces["data"].filter(pc.equal(pieces["part"], name)))
+        for name in pieces["part"].unique().to_pylist()
+    }
 
 
 def _joined(pieces: pa.ChunkedArray) -> np.ndarray:

@@ -12,6 +12,9 @@ sweeps. All draws depend on the words alone, so the scores do not depend on the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +22,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import chain, mix, split_words
+from scoreloom.llm.arrays import cached_slices, chain, group_hashes, mix, offsets_of, split_words
 from scoreloom.llm.chunks import (
     CHUNK_BYTES,
-    PARTS,
+    CORPUS,
     QUESTIONS,
     Chunk,
     answer,
     map_chunks,
-    pack,
+    pass_on,
+    pool,
     store_chunks,
     zip_chunks,
 )
 from scoreloom.llm.columns import whole_text
 from scoreloom.llm.seating import Restaurant
-from scoreloom.llm.steps import store
+from scoreloom.llm.steps import by_size, store
+from scoreloom.llm.varints import pack
 from scoreloom.storage.scratch import Materialized
 
 # The token that ends a text. It is also the context of a text's first token.
 _END = np.uint64(0)
+# Where the columns that are summed over the vocabulary stand in the outcome of a sweep.
+_SUMS = {"root_tables": -1, "root_customers": -2, "tokens": -4}
 _SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
 
@@ -78,158 +85,202 @@ def score_documents(
     texts = docs.select(
         F.col("doc_id").cast("long"), whole_text(), F.coalesce(held_out, F.lit(False))
     )
-    chunks = store_chunks(texts.toDF("doc_id", "text", "held_out"), chunk_bytes)
+    chunks = store_chunks(texts.toDF("doc_id", "text", "held_out"), chunk_bytes, _encode)
     key_ranges = chunks.rows
-    questions = map_chunks(chunks.frame, lambda c: _Pairs(c).ask_counts(key_ranges), QUESTIONS)
-    counts = store(answer(questions, "pairs", elect=True)).frame
-    dishes = store(zip_chunks([chunks.frame, counts], lambda c: _Pairs(c).owned_dishes(), PARTS))
+    pairs = map_chunks(chunks.frame, lambda chunk: _Pairs(chunk).ask_counts(key_ranges), QUESTIONS)
+    counted = [chunks.frame, store(answer(pairs, "pairs", elect=True)).frame]
+    owned = store(zip_chunks(counted, lambda chunk: _Pairs(chunk).own(key_ranges), QUESTIONS))
+    seating, sweeps = _sample_seatings(owned.frame, model, key_ranges)
+    owned.discard()
+    scores = zip_chunks([*counted, seating], lambda chunk: _Pairs(chunk).scores(sweeps), _SCORES)
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _sample_seatings(
+    owned: DataFrame, model: PitmanYor, key_ranges: int
+) -> tuple[DataFrame, list["_Sweep"]]:
+    """The samples, preceded by the sweep that the first was drawn from, and a part ``seating``.
 
-    sweeps, tables = [], []
+    That part has each word's count and then its `_Seats` after each of these sweeps. During the
+    sweeps a chunk asks only about the few words of the dishes that it has to reseat.
+    """
+    words, dishes = owned.where(F.isnotnull("keys")), owned.where(F.isnull("keys"))
+    vocabulary = store(pool(words, key_ranges))
+    sums = {name: F.sum(F.try_element_at("totals", F.lit(at))) for name, at in _SUMS.items()}
+    sweeps, outcomes = [_Sweep(model)], []
     for number in range(1 + model.burn_in + model.samples):
-        sweep = _Sweep(model, number, sweeps[-1].totals(tables[-1]) if sweeps else None)
-        tables.append(sweep.run([dishes.frame, *(t.frame for t in tables[-1:])], key_ranges))
-        sweeps.append(sweep)
-        if 1 < number <= model.burn_in:
-            tables[-2].discard()
-    dishes.discard()
-
-    # A sample's tables are drawn anew from the sweep before it. The first sweep has the counts.
-    samples = [(sweep, sweep.totals(table)) for sweep, table in zip(sweeps, tables)]
-    samples = samples[-model.samples :]
-    needed = [tables[0], *tables[max(model.burn_in, 1) :]]
-    frames = [chunks.frame, counts, *(table.frame for table in needed)]
-    scores = zip_chunks(frames, lambda chunk: _Pairs(chunk).scores(samples), _SCORES)
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+        last, told = sweeps[-1], [o.frame.where(F.col("chunk") != CORPUS) for o in outcomes[-1:]]
+        tables = zip_chunks([dishes, *told], partial(last.reseat, key_ranges), QUESTIONS)
+        seats = answer(tables.union(vocabulary.frame), _part(number), finish=last.reseat_root)
+        outcomes.append(store(seats, **sums))
+        sweeps.append(last.followed_by(outcomes[-1]))
 
+    kept = reduce(DataFrame.union, (outcome.frame for outcome in outcomes[model.burn_in :]))
+    seating = store(pass_on(words, kept, "seating"))
+    for table in (vocabulary, *outcomes):
+        table.discard()
+    return seating.frame, sweeps[-1 - model.samples :]
 
-@dataclass(frozen=True)
-class _Totals:
-    """Sums over the vocabulary after a sweep."""
 
-    tokens: int
-    vocabulary: int
-    root_customers: int
-    root_tables: int
+def _part(sweep: int) -> str:
+    return f"sweep{sweep:06d}"
+
+
+class _Seats(NamedTuple):
+    """For each word: the tables in its own restaurant, and its customers and tables at the root."""
+
+    own_tables: np.ndarray
+    root_customers: np.ndarray
+    root_tables: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Sweep:
-    """One pass of the sampler. Sweep 0 starts it with one table for every dish.
+    """The sums over the vocabulary after a pass of the sampler, and the draws of the next pass.
 
-    Its outcome is a part with three numbers per word: the tables in the word's own restaurant,
-    and its customers and tables at the root. Sweep 0 adds a fourth, the word's count.
+    Sweep 0 starts the sampler with one table for every dish. Its outcome, like that of the last
+    one to be discarded, has each word's count before the word's `_Seats`.
     """
 
     model: PitmanYor
-    number: int
-    before: _Totals | None
-
-    def run(self, frames: Sequence[DataFrame], key_ranges: int) -> Materialized:
-        questions = zip_chunks(frames, lambda chunk: self._reseat(chunk, key_ranges), QUESTIONS)
-        sums = {f"sum{column}": F.sum(F.get("totals", column)) for column in (1, 2, 3)}
-        return store(answer(questions, f"sweep{self.number}", finish=self._reseat_root), **sums)
-
-    def totals(self, outcome: Materialized) -> _Totals:
-        customers, tables, tokens = (outcome.metrics[f"sum{column}"] or 0 for column in (1, 2, 3))
-        if self.before is None:
-            return _Totals(tokens, tables, customers, tables)
-        return _Totals(self.before.tokens, self.before.vocabulary, customers, tables)
-
-    def draw_tables(self, chunk: Chunk, words, context, word, customers) -> np.ndarray:
-        """The tables that this sweep gives to dishes, whose two words index into ``words``."""
-        if self.before is None:
-            return np.minimum(customers, 1)
-        own_tables, at_root = self.read(chunk, self.number - 1, self.before)
-        appetite = self.model.context.draw_appetite(own_tables, words, self._seed(0))
-        keys, weight = chain(words[context], words[word]), appetite[context] * at_root[word]
+    number: int = -1
+    tokens: int = 0
+    vocabulary: int = 0
+    root_customers: int = 0
+    root_tables: int = 0
+
+    def followed_by(self, outcome: Materialized) -> "_Sweep":
+        tables, customers, tokens = (outcome.metrics[name] or 0 for name in _SUMS)
+        corpus = (self.tokens, self.vocabulary) if self.number >= 0 else (tokens, tables)
+        return _Sweep(self.model, self.number + 1, *corpus, customers, tables)
+
+    def root_probability(self, seats: _Seats) -> np.ndarray:
+        all_seats, uniform = (self.root_customers, self.root_tables), 1 / (self.vocabulary + 1)
+        return self.model.root.predict(seats.root_customers, seats.root_tables, *all_seats, uniform)
+
+    def next_tables(self, seats: _Seats, words, context, word, customers) -> np.ndarray:
+        """The tables that the next sweep gives to dishes, whose two words index into ``words``."""
+        appetite = self.model.context.draw_appetite(seats.own_tables, words, self._seed(0))
+        weight = appetite.take(context) * self.root_probability(seats).take(word)
+        keys = chain(words.take(context), words.take(word))
         return self.model.context.draw_tables(customers, weight, keys, self._seed(1))
 
-    def read(self, chunk: Chunk, number: int, totals: _Totals) -> tuple[np.ndarray, np.ndarray]:
-        """After a sweep, the tables in each word's restaurant and its probability at the root."""
-        own_tables, customers, tables = chunk.numbers(f"sweep{number}", 3 if number else 4)[:3]
-        uniform = 1 / (totals.vocabulary + 1)
-        return own_tables, self.model.root.predict(
-            customers, tables, totals.root_customers, totals.root_tables, uniform
-        )
-
-    def _reseat(self, chunk: Chunk, key_ranges: int) -> pa.Table:
-        words = chunk.parts["words"].view(np.uint64)
-        as_context, as_dish, counts = chunk.numbers("dishes", 3)
-        context, word, customers = chunk.numbers("shared_dishes", 3)
-        further = self.draw_tables(chunk, words, context, word, customers) - 1
-        np.add.at(as_context, context, further)
-        np.add.at(as_dish, word, further)
-        return chunk.ask(key_ranges, words, as_context, as_dish, *([] if self.before else [counts]))
-
-    def _reseat_root(self, words: np.ndarray, sums: np.ndarray) -> list[np.ndarray]:
-        own_tables, customers, *counts = sums
-        if self.before is None:
-            return [own_tables, customers, np.minimum(customers, 1), *counts]
-        root, all_tables = self.model.root, np.array([self.before.root_tables])
-        appetite = root.draw_appetite(all_tables, np.zeros(1), self._seed(2))
-        weight = np.broadcast_to(appetite / (self.before.vocabulary + 1), len(words))
-        return [own_tables, customers, root.draw_tables(customers, weight, words, self._seed(3))]
+    def reseat(self, key_ranges: int, chunk: Chunk) -> pa.Table:
+        """The tables beyond the first that the chunk's dishes get next, summed by word."""
+        words = chunk.parts["dish_words"].view(np.uint64)
+        further = np.zeros((3, len(words)), np.int64)
+        if self.number >= 0:
+            context, word, customers = chunk.numbers("dishes", 3)
+            told = chunk.numbers(_part(self.number), 3 + self._has_counts(self.number))
+            tables = self.next_tables(_Seats(*told[-3:]), words, context, word, customers)
+            np.add.at(further[0], context, tables - 1)
+            np.add.at(further[1], word, tables - 1)
+        return chunk.ask(key_ranges, words, *further)
+
+    def reseat_root(self, words: np.ndarray, sums: list[np.ndarray]) -> list[np.ndarray]:
+        """The outcome of the next sweep for these words."""
+        (own_tables, customers, counts), root = sums, self.model.root
+        tables = np.minimum(customers, 1)
+        if self.number >= 0:
+            appetite = root.draw_appetite(np.array([self.root_tables]), np.zeros(1), self._seed(2))
+            weight = np.broadcast_to(appetite / (self.vocabulary + 1), len(words))
+            tables = root.draw_tables(customers, weight, words, self._seed(3))
+        return [counts] * self._has_counts(self.number + 1) + [own_tables, customers, tables]
+
+    def _has_counts(self, number: int) -> bool:
+        return number in (0, self.model.burn_in)
 
     def _seed(self, purpose: int) -> int:
-        return int(mix(np.array([4 * self.number + purpose]), self.model.seed)[0])
+        return int(mix(np.array([4 * (self.number + 1) + purpose]), self.model.seed)[0])
+
+
+def _encode(docs: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The hashes of the distinct ``words``, most frequent first, and each token's place there."""
+    batches = (split_words(pc.ascii_lower(some["text"])) for some in by_size([docs]))
+    hashes = np.concatenate([np.insert(each.values, each.offsets[1:], _END) for each in batches])
+    groups = group_hashes(hashes)
+    by_frequency = np.argsort(-groups.lengths)
+    place = np.empty_like(by_frequency)
+    place[by_frequency] = np.arange(len(place))
+    words, tokens = hashes[groups.firsts()[by_frequency]], place.take(groups.inverse())
+    return {"words": words, "tokens": pack(tokens).values}
 
 
 class _Pairs:
     """The tokens of a chunk as its distinct pairs of context and word, in the order of asking."""
 
     def __init__(self, chunk: Chunk):
-        split = split_words(pc.ascii_lower(chunk.docs["text"]))
-        tokens = np.insert(split.values, split.offsets[1:], _END)
-        self.chunk, self.n_tokens = chunk, split.lengths + 1
-        self.words, word_of_token = np.unique(tokens, return_inverse=True)
+        self._chunk, self._words = chunk, chunk.parts["words"].copy().view(np.uint64)
+        self._tokens = chunk.numbers("tokens", 1)[0].astype(np.int32)
+        hashes = self._words.take(self._tokens)
+        self._n_tokens = np.diff(np.flatnonzero(hashes == _END), prepend=-1)
         # Rolled by one, the end of each text becomes the context of the next text's first token.
-        self.keys, self.of_token = np.unique(chain(np.roll(tokens, 1), tokens), return_inverse=True)
-        self.context, self.word = np.empty((2, len(self.keys)), np.int32)
-        self.context[self.of_token] = np.roll(word_of_token, 1)
-        self.word[self.of_token] = word_of_token
+        hashes = chain(np.roll(hashes, 1), hashes)
+        self._pairs = group_hashes(hashes)
+        self._examples = self._pairs.firsts()
+        self._keys = hashes.take(self._examples)
 
     def ask_counts(self, key_ranges: int) -> pa.Table:
-        held_out = self.chunk.docs["held_out"].to_numpy(zero_copy_only=False)
-        learnt = self.of_token[np.repeat(~held_out, self.n_tokens)]
-        return self.chunk.ask(key_ranges, self.keys, np.bincount(learnt, minlength=len(self.keys)))
-
-    def owned_dishes(self) -> pa.Table:
-        """All that the sweeps need. A lone customer always has one table, so is only counted."""
-        customers, is_owner = self.chunk.numbers("pairs", 2)
-        owned, shared = (np.flatnonzero(is_owner * customers > least) for least in (0, 1))
-        sums = np.zeros((3, len(self.words)), np.int64)
-        np.add.at(sums[0], self.context[owned], 1)
-        np.add.at(sums[1], self.word[owned], 1)
-        np.add.at(sums[2], self.word[owned], customers[owned])
-        return self.chunk.new_parts(
-            words=self.words,
-            dishes=pack(*sums).values,
-            shared_dishes=pack(self.context[shared], self.word[shared], customers[shared]).values,
-        )
-
-    def scores(self, samples: Sequence[tuple[_Sweep, _Totals]]) -> pa.Table:
-        chunk, context, word = self.chunk, self.context, self.word
-        customers, counts = chunk.numbers("pairs", 2)[0].copy(), chunk.numbers("sweep0", 4)[3]
-        probability = np.zeros(len(self.keys))
-        for sweep, totals in samples:
-            tables = sweep.draw_tables(chunk, self.words, context, word, customers)
-            own_tables, at_root = sweep.read(chunk, sweep.number, totals)
-            probability += sweep.model.context.predict(
-                customers, tables, counts[context], own_tables[context], at_root[word]
-            )
-        base = (counts[word] + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1))
-
-        def per_text(of_pair: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(of_pair[self.of_token], np.cumsum(self.n_tokens) - self.n_tokens)
-
+        held_out = self._chunk.docs["held_out"].to_numpy(zero_copy_only=False)
+        learnt = offsets_of(np.repeat(~held_out, self._n_tokens).take(self._pairs.values))
+        return self._chunk.ask(key_ranges, self._keys, np.diff(learnt.take(self._pairs.offsets)))
+
+    def own(self, key_ranges: int) -> pa.Table:
+        """The owned dishes: summed by word at one table each, and listed if they can have more."""
+        customers = np.multiply(*self._chunk.numbers("pairs", 2))
+        owned = np.flatnonzero(customers)
+        (context, word), customers = self._spelled(owned), customers[owned]
+        sums, asking = np.zeros((3, len(self._words)), np.int64), np.argsort(self._words)
+        np.add.at(sums[0], context, 1)
+        np.add.at(sums[1], word, 1)
+        np.add.at(sums[2], word, customers)
+        questions = self._chunk.ask(key_ranges, self._words[asking], *sums[:, asking])
+
+        shared = np.flatnonzero(customers > 1)
+        words, places = np.unique(self._words[[context[shared], word[shared]]], return_inverse=True)
+        dishes = pack(*places, customers[shared]).values
+        parts = self._chunk.new_parts(dish_words=words, dishes=dishes)
+        return pa.concat_tables([questions, parts], promote_options="default")
+
+    def scores(self, sweeps: Sequence[_Sweep]) -> pa.Table:
+        told = self._chunk.numbers("seating", 1 + 3 * len(sweeps))
+        counts, *columns = told.T.take(group_hashes(self._words).inverse(), axis=0).T.copy()
+        seats = [_Seats(*columns[at : at + 3]) for at in range(0, len(columns), 3)]
+        probability, last = self._probabilities(counts, sweeps, seats), sweeps[-1]
+        base = (counts + 0.5) / (last.tokens + 0.5 * (last.vocabulary + 1))
+        per_text = partial(np.add.reduceat, indices=offsets_of(self._n_tokens)[:-1])
         return pa.table(
             {
-                "doc_id": chunk.docs["doc_id"],
-                "held_out": chunk.docs["held_out"],
-                "n_tokens": self.n_tokens,
-                "n_known": per_text(np.minimum(counts, 1)[word]),
-                "train_tokens": np.full(len(self.n_tokens), totals.tokens),
-                "base_score": per_text(np.log10(base)),
-                "score": per_text(np.log10(probability / len(samples))),
+                "doc_id": self._chunk.docs["doc_id"],
+                "held_out": self._chunk.docs["held_out"],
+                "n_tokens": self._n_tokens,
+                "n_known": per_text(np.minimum(counts, 1).take(self._tokens)),
+                "train_tokens": np.full(len(self._n_tokens), last.tokens),
+                "base_score": per_text(np.log10(base).take(self._tokens)),
+                "score": per_text(np.log10(probability).take(self._pairs.inverse())),
             }
         )
+
+    def _probabilities(
+        self, counts: np.ndarray, sweeps: Sequence[_Sweep], seats: Sequence[_Seats]
+    ) -> np.ndarray:
+        """Each pair's mean over the samples, whose tables are drawn again as its owner did."""
+        customers = self._chunk.numbers("pairs", 2)[0].copy()
+        context, word = self._spelled(slice(None))
+        tables, shared = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+        shared = shared[np.argsort(np.minimum(customers[shared], 255).astype("u1"), kind="stable")]
+        dishes, total = (context[shared], word[shared], customers[shared]), np.zeros(len(tables))
+        for (before, seats_before), (sweep, seated) in pairwise(zip(sweeps, seats)):
+            tables[shared] = before.next_tables(seats_before, self._words, *dishes)
+            at_root = sweep.root_probability(seated)
+            for some in cached_slices(len(total)):
+                restaurant = counts.take(context[some]), seated.own_tables.take(context[some])
+                total[some] += sweep.model.context.predict(
+                    customers[some], tables[some], *restaurant, at_root.take(word[some])
+                )
+        return total / (len(sweeps) - 1)
+
+    def _spelled(self, pairs: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """The places of these pairs' contexts and words among the chunk's words."""
+        examples = self._examples[pairs]
+        return self._tokens.take(examples - 1), self._tokens.take(examples)

@@ -12,10 +12,11 @@ task that runs again repeats its draws.
 
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
-from scoreloom.llm.arrays import run_offsets, uniform
+from scoreloom.llm.arrays import CACHED_VALUES, run_offsets, uniform
 
 MAX_EXACT_CUSTOMERS = 64
 
@@ -54,8 +55,8 @@ class Restaurant:
         shared = np.flatnonzero(customers > 1)
         kinds = np.minimum(customers[shared], MAX_EXACT_CUSTOMERS + 1).astype(np.uint8)
         order = np.argsort(kinds, kind="stable")
-        runs = run_offsets(kinds[order])
-        for start, end in zip(runs[:-1], runs[1:]):
+        cuts = np.union1d(run_offsets(kinds[order]), np.arange(0, len(order), CACHED_VALUES))
+        for start, end in pairwise(cuts):
             some = shared[order[start:end]]
             draw = self._exact if customers[some[0]] <= MAX_EXACT_CUSTOMERS else self._approximate
             tables[some] = draw(customers[some], weight[some], keys[some], seed)
@@ -63,9 +64,14 @@ class Restaurant:
 
     def _exact(self, customers, weight, keys, seed: int) -> np.ndarray:
         counts = np.arange(1, customers[0] + 1)[:, None]
-        odds = log_stirling(self.discount)[customers[0], counts] + counts * np.log(weight)
-        cumulative = np.cumsum(np.exp(odds - odds.max(axis=0), dtype=np.float32), axis=0)
-        return 1 + (cumulative < uniform(keys, 2 * seed) * cumulative[-1]).sum(axis=0)
+        odds = counts.astype(np.float32) * np.log(weight, dtype=np.float32)
+        odds += log_stirling(self.discount)[customers[0], counts].astype(np.float32)
+        odds -= odds.max(axis=0)
+        np.exp(odds, out=odds)
+        for fewer, more in pairwise(odds):
+            more += fewer
+        chosen = uniform(keys, 2 * seed).astype(np.float32) * odds[-1]
+        return 1 + (odds < chosen).sum(axis=0, dtype=np.uint8)
 
     def _approximate(self, customers, weight, keys, seed: int) -> np.ndarray:
         # Newton's method finds the tilt z, as log odds, at which the tables seat all on average.
@@ -73,10 +79,10 @@ class Restaurant:
         target = np.log(others / weight)
         tilt = np.where(target > 0, target / (1 - discount), target)
         for _ in range(4):
-            softplus = np.logaddexp(0, tilt)
+            softplus = _softplus(tilt)
             tilt -= (tilt - discount * softplus - target) / (1 - discount * np.exp(tilt - softplus))
-        mean = -weight / discount * np.expm1(-discount * np.logaddexp(0, tilt))
-        variance = mean - others * np.exp(-np.logaddexp(0, tilt + np.log(1 - discount)))
+        mean = -weight / discount * np.expm1(-discount * _softplus(tilt))
+        variance = mean - others * np.exp(-_softplus(tilt + np.log(1 - discount)))
         drawn = 1 + mean + np.sqrt(np.maximum(variance, 0)) * _normal(keys, seed)
         return np.clip(np.rint(drawn), 1, customers)
 
@@ -93,6 +99,10 @@ def log_stirling(discount: float, size: int = MAX_EXACT_CUSTOMERS) -> np.ndarray
     return table
 
 
+def _softplus(x: np.ndarray) -> np.ndarray:
+    return np.maximum(x, 0) + np.log1p(np.exp(-np.abs(x)))
+
+
 def _normal(keys: np.ndarray, seed: int) -> np.ndarray:
     radius = np.sqrt(-2 * np.log(uniform(keys, 2 * seed)))
     return radius * np.cos(2 * np.pi * uniform(keys, 2 * seed + 1))

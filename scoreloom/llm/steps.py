@@ -21,8 +21,13 @@ _STEP_SETTINGS = {
     # Split the hot keys of a join even where an aggregation by the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MEBIBYTE),
+    # Texts and hashes hardly repeat whole, and are read only a few times.
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
 }
+# With one allocator for Arrow and numpy, each reuses the memory that the other has freed.
+_WORKER_ENVIRONMENT = {"ARROW_DEFAULT_MEMORY_POOL": "system"}
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
 # What a row takes in a broadcast hash table besides its fields.
@@ -53,9 +58,10 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return frame.hint("shuffle_hash")
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library from where it was loaded."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Set up Python workers, and let local ones import the library from where it was loaded."""
     environment = spark.sparkContext.environment
+    environment.update(_WORKER_ENVIRONMENT | environment)
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
@@ -67,7 +73,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Turn the batches of each partition into any number of tables."""
-    expose_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in function(batches):
@@ -80,7 +86,7 @@ def map_groups(
     frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Turn each group into a table. The caller must have bounded the size of the groups."""
-    expose_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 

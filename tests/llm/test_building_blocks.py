@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 
 from scoreloom.llm.alignment import within_edits
 from scoreloom.llm.arrays import Ragged, offsets_of, split_words
-from scoreloom.llm.chunks import pack, unpack
 from scoreloom.llm.components import connected_components
 from scoreloom.llm.steps import ROW_BYTES, by_size, store
 from scoreloom.llm.suffix_array import sharing_counts, sort_suffixes
+from scoreloom.llm.varints import pack, unpack
 from scoreloom.session import MAX_SINGLE_TASK_ROWS
 from tests.llm.corpus import edit_distance, words_in
 
