@@ -6,8 +6,8 @@ is judged per *slot*, a place in the site's template. Slots that repeats mostly
 and the unique runs stay. What no repeat can reveal, such as reader comments or the menus of a host
 with one page, is removed by its markup.
 
-A large host is dealt into shards of bounded size, each of which still sees the template hundreds
-of times.
+A large host is dealt into shards of bounded size, each of which still sees the template over and
+over.
 """
 
 import re
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.arrays import Ragged, offsets_of, split_words
 from scoreloom.llm.columns import whole_text
 from scoreloom.llm.html_blocks import Block, Element, read_blocks
-from scoreloom.llm.steps import MEBIBYTE, ROW_BYTES, map_groups
+from scoreloom.llm.steps import MEBIBYTE, map_groups
 from scoreloom.llm.suffix_array import sharing_counts
 from scoreloom.operators.summaries import summarize
 
@@ -53,7 +53,10 @@ class Extraction:
 
 
 def extract_main_text(
-    pages: DataFrame, settings: Extraction = Extraction(), shard_bytes: int = 4 * MEBIBYTE
+    pages: DataFrame,
+    settings: Extraction = Extraction(),
+    shard_bytes: int = 4 * MEBIBYTE,
+    shard_pages: int = 256,
 ) -> DataFrame:
     """The ``page_id``, ``url``, main ``text`` and its code points ``n_chars``, for every row.
 
@@ -70,9 +73,9 @@ def extract_main_text(
     host_of_its_own = F.xxhash64("page_id", "html").cast("string")
     host = F.xxhash64(F.coalesce(host_of(F.col("url")), host_of_its_own))
     keyed = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
-    sizes = keyed.groupBy("host").agg(F.sum(F.octet_length("html") + ROW_BYTES).alias("weight"))
-    shards = summarize(sizes.withColumn("shards", F.ceil(F.col("weight") / shard_bytes)), ["host"])
-    dealt = shards.join_to(keyed).withColumn("shard", F.pmod(page, "shards"))
+    needed = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    hosts = keyed.groupBy("host").agg(F.ceil(needed).alias("shards"), F.count("*").alias("weight"))
+    dealt = summarize(hosts, ["host"]).join_to(keyed).withColumn("shard", F.pmod(page, "shards"))
 
     def extract(shard: pa.Table) -> pa.Table:
         texts, repeated = zip(*main_texts(shard["html"].to_pylist(), settings))
