@@ -11,6 +11,7 @@ never paired up in a table, and none is capped:
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from scoreloom.llm.steps import (
 )
 from scoreloom.storage.scratch import Materialized
 
-TILE_TEXTS = 512
+TILE_TEXTS = 256
+_FEW_TEXTS = 32
 _TILE_BYTES = MEBIBYTE
 _FEATURES_AT_ONCE = 2048
 
@@ -52,7 +54,7 @@ def similarity_classes(
     )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id())).frame
     members = store(_bucket_members(nodes)).frame
-    candidates = store(_candidates(members, texts)).frame
+    candidates = store(_candidates(nodes, members, texts)).frame
 
     labels = connected_components(store(_pivot_links(candidates, similarity)))
     rest = _labelled(members.where("bucket_size > 2 and node != pivot"), labels)
@@ -106,13 +108,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return keyed.drop("copies").join(small_side(store(buckets)), "band").drop("band")
 
 
-def _candidates(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The text of each node that is in a bucket, and its pivots, of which a band gives one."""
+def _candidates(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text and bands of each node in a bucket, and its pivots, of which a band gives one."""
     pivots = members.groupBy("digest").agg(
         F.min("node").alias("node"), F.collect_set("pivot").alias("pivots")
     )
     distinct = texts.select("digest", "text").dropDuplicates(["digest"])
-    return distinct.join(lookup_side(pivots), "digest").drop("digest")
+    wanted = pivots.join(lookup_side(nodes.select("digest", "bands")), "digest")
+    return distinct.join(lookup_side(wanted), "digest").drop("digest")
 
 
 def _pivot_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,10 +146,13 @@ def _unsettled_buckets(rest: DataFrame, tile_texts: int) -> DataFrame:
         F.sum("bytes").alias("bytes"),
     )
 
-    def tiles_for(texts: Column, size: Column) -> Column:
-        return F.ceil(F.greatest(texts / tile_texts, F.least(size / _TILE_BYTES, texts)))
-
     texts, size, main = F.col("texts"), F.col("bytes"), F.col("main")
+    # A few strays are cheap to repeat, so the crowd that they must meet is cut more finely.
+    per_tile = F.least(F.greatest(texts - main["texts"], F.lit(_FEW_TEXTS)), F.lit(tile_texts))
+
+    def tiles_for(count: Column, total_bytes: Column) -> Column:
+        return F.ceil(F.greatest(count / per_tile, F.least(total_bytes / _TILE_BYTES, count)))
+
     return buckets.where(texts > main["texts"]).select(
         "bucket",
         main["component"].alias("main_component"),
@@ -181,7 +187,8 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity)
         features = [similarity.features(each) for each in symbols]
         sizes = np.array([len(each) for each in features])
         plausible = _shared_counts(features) >= similarity.least_shared(sizes[:, None], sizes)
-        plausible = np.triu(plausible, 1)
+        bands = texts["bands"].combine_chunks().flatten().to_numpy().reshape(len(texts), -1)
+        plausible = np.triu(plausible & ~_meet_elsewhere(bands), 1)
         labels, links = texts["component"].to_numpy().copy(), []
         for one in np.flatnonzero((plausible & (labels[:, None] != labels)).any(axis=1)):
             for other in np.flatnonzero(plausible[one] & (labels != labels[one])):
@@ -195,6 +202,14 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity)
     return map_groups(tiles.join(candidates, "node"), ["bucket", "low", "high"], merge, LINKS)
 
 
+def _meet_elsewhere(bands: np.ndarray) -> np.ndarray:
+    """The pairs with a band before the one that all here share; that band's bucket tests them."""
+    meet = np.zeros((len(bands), len(bands)), bool)
+    for keys in takewhile(lambda keys: np.any(keys != keys[0]), bands.T):
+        meet |= keys[:, None] == keys
+    return meet
+
+
 def _shared_counts(features: list[np.ndarray]) -> np.ndarray:
     """For each two different sets the size of their intersection, as a matrix product."""
     owner = np.repeat(np.arange(len(features)), [len(each) for each in features])
