@@ -48,7 +48,7 @@ class Blocks:
         # Nulls sort first, so these points keep two groups from sharing a block.
         group_starts = {(group, *[None] * (len(keys.columns) - 1)) for group in self._hot_groups}
         ascending = sorted(points | group_starts, key=lambda p: [(v is not None, v) for v in p])
-        self._points = [dict(zip(keys.schema.names, point)) for point in ascending]
+        self._points = [dict(zip(self._type.elementType.names, point)) for point in ascending]
         self._page_size = math.ceil(len(ascending) / _MAX_CONSTANTS)
         self._pages = self._stored_pages(keys.sparkSession) if self._page_size > 1 else None
 
@@ -136,11 +136,11 @@ class Blocks:
 
     def _stored_pages(self, spark: SparkSession) -> DataFrame:
         """Each page's number, its points, and the one point before them, if there is one."""
-        size, points = self._page_size, self._points
-        texts = [
-            (at // size, json.dumps(points[at : at + size]), json.dumps(points[:at][-1:]))
+        size, points, array = self._page_size, self._points, self._type.simpleString()
+        pages = [
+            dict(zip(_PAGE_COLUMNS, (at // size, points[at : at + size], points[at - 1 : at])))
             for at in range(0, len(points), size)
         ]
-        pages = spark.createDataFrame(texts, "_page INT, _points STRING, _earlier STRING")
-        parsed = {name: F.from_json(name, self._type) for name in _PAGE_COLUMNS[1:]}
-        return F.broadcast(materialize(pages.coalesce(1).withColumns(parsed)).frame)
+        schema = f"ARRAY<STRUCT<_page: INT, _points: {array}, _earlier: {array}>>"
+        table = spark.range(0, 1, 1, 1).select(F.explode(F.array(F.lit(json.dumps(pages)))))
+        return F.broadcast(materialize(table.select(F.inline(F.from_json("col", schema)))).frame)
