@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
 scratch folder as Parquet and read again, so a lost executor never repeats an earlier stage.
-All stages but the last return the columns that they were given. What each does with nulls, ties
-and repeated rows is stated by the operator that it calls.
+All stages but the last return the columns that they were given, whatever those are named. All read
+texts of any length whole, and give no rows for no rows.
 """
 
 import argparse
@@ -30,28 +30,48 @@ MIXTURE = Mixture(LANGUAGE_WEIGHTS, budget=0.7, max_rate=1.0)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule or come from a blocked source."""
+    """Drop the documents that break a quality rule or come from a blocked source.
+
+    Null and empty texts go as too short. A null source is never blocked, a measure exactly at its
+    limit passes, and rows with null or repeated ids are each judged.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines, drop the documents that they made up, and count characters anew."""
+    """Cut repeated lines, drop the documents that they made up, and count characters anew.
+
+    A null text stays as an empty one. Null ids come last, texts that tie in their id go by a hash,
+    and rows equal in both keep the same lines.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of near copies."""
+    """Keep the earliest document of each group of near copies.
+
+    Null and empty texts form one group. Null ids come last, texts that tie in their id go by a
+    hash, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that the predicted languages get their target shares."""
+    """Sample the documents so that the predicted languages get their target shares.
+
+    Null and empty texts have no tokens, and a null language only keeps a row from being an example.
+    Rows equal in id, null or not, and in text are drawn or left out together.
+    """
     examples = vetted_examples(docs, read_corpus_table(spark, sf_dir, "labels"))
     return mix_documents(docs, examples, MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its ids, a place in a sequence."""
+    """Tokenize the documents and give each piece, with its ids, a place in a sequence.
+
+    A null or empty text is the end token alone. Rows with null or repeated ids are each packed,
+    and pieces of equal length go by their id.
+    """
     return with_checksums(pack_documents(docs))
 
 
