@@ -106,8 +106,8 @@ class LogBacklog(TeamWindows):
             .groupBy("file_name")
             .agg(F.min_by("first_window", "split_start").alias("first_window"))
         )
-        surveyed = new.frame.join(starts, "file_name", "left").withColumn("is_read", F.lit(False))
-        return known.unionByName(surveyed.select(*known.columns))
+        started = new.frame.join(starts, "file_name", "left").withColumn("is_read", F.lit(False))
+        return known.unionByName(started.select(*known.columns))
 
 
 class OrderedBacklog(StreamJob):
