@@ -1,7 +1,9 @@
-"""Decide whether two sequences are within a number of edits, by banded alignment."""
+"""How many edits apart two sequences are: banded alignment, and quicker ways for easy cases."""
 
 import numpy as np
 
+from scoreloom.llm.arrays import group_hashes, slide
+
 _UNREACHED = -(2**40)
 _MAX_CELLS = 2**18
 
@@ -35,6 +37,53 @@ def within_edits(left: np.ndarray, right: np.ndarray, budget: int) -> bool:
     return False
 
 
+def anchored_edits(left: np.ndarray, right: np.ndarray, width: int) -> int:
+    """The edits of one alignment that is quick to find, and so a bound on the edit distance.
+
+    Its anchors are windows of ``width`` symbols that each sequence has once, as far as they stand
+    in the same order in both. Whatever lies between two anchors counts as replaced.
+    """
+    windows = slide(left, width), slide(right, width)
+    groups = group_hashes(np.concatenate(windows).astype(np.uint64, copy=False))
+    twins = groups.offsets[:-1][groups.lengths == 2]
+    rows, columns = groups.values[twins], groups.values[twins + 1] - len(windows[0])
+    in_both = (rows < len(windows[0])) & (columns >= 0)
+    partners = np.full(len(windows[0]), -1)
+    partners[rows[in_both]] = columns[in_both]
+    anchors = np.flatnonzero((partners >= 0) & (partners == np.maximum.accumulate(partners)))
+
+    down = np.diff(anchors, prepend=-width, append=len(left))
+    across = np.diff(partners[anchors], prepend=-width, append=len(right))
+    return int(np.sum(np.maximum(down, across) - np.minimum(np.minimum(down, across), width)))
+
+
+def differing_parts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences without their common start and end, the shorter first: as many edits apart."""
+    shorter, longer = sorted((left, right), key=len)
+    for _ in range(2):
+        start = np.append(shorter != longer[: len(shorter)], True).argmax()
+        shorter, longer = shorter[start:][::-1], longer[start:][::-1]
+    return shorter, longer
+
+
+def edit_distance(shorter: np.ndarray, longer: np.ndarray) -> int:
+    """The exact distance of sequences of up to a few thousand symbols (Myers, 1999).
+
+    A column of the alignment is held as two numbers, whose bits say where it rises and falls.
+    """
+    alphabet, spelled = np.unique(shorter, return_inverse=True)
+    places = np.packbits(alphabet[:, None] == longer, axis=1, bitorder="little")
+    masks = [int.from_bytes(row, "little") for row in places]
+    ones = (1 << len(longer)) - 1
+    rises, falls = ones, 0
+    for symbol in spelled.tolist():
+        free = masks[symbol] | falls
+        level = (((free & rises) + rises) ^ rises) | free
+        grows = (falls | ((level | rises) ^ ones)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | ((level | grows) ^ ones)) & ones, grows & level
+    return len(shorter) + rises.bit_count() - (falls & ones).bit_count()
+
+
 def _follow_matches(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray
 ) -> None:

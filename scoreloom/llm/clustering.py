@@ -49,6 +49,19 @@ def similarity_classes(
     """
     texts = rows.withColumn("digest", digest_of(F.col("text")))
     sketched = store(_with_bands(texts, similarity)).frame
+    return classes_of_sketches(sketched, texts, similarity, tile_texts)
+
+
+def classes_of_sketches(
+    sketched: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int = TILE_TEXTS
+) -> DataFrame:
+    """`similarity_classes` for rows that have been sketched before.
+
+    Args:
+        sketched: Stored rows with their ``doc_id``, and their text's ``digest``, size in ``bytes``
+            and ``bands``: 64-bit keys, each of which also stands for its place in the list.
+        texts: The ``text`` of every ``digest``, once or more often.
+    """
     distinct = sketched.groupBy("digest", "bytes", "bands").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
