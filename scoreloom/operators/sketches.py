@@ -38,29 +38,43 @@ def delay_quantiles(
         ),
         **{name: F.count_if(_may_be_rounded(name)) for name in quantiles},
     )
-    rounded = F.coalesce(F.col("delay").cast("double").try_cast("bigint"), number(MAX_LONG))
-    huge = delays.where(_may_be_rounded("delay"))
     result = estimates.frame
     for name in filter(estimates.metrics.get, quantiles):
-        real = huge.groupBy("window_start", rounded.alias(name)).agg(F.min("delay").alias("real"))
-        joined = result.join(real, ["window_start", name], "left")
-        result = joined.withColumn(name, F.coalesce("real", name)).select(*result.columns)
+        result = _snapped(result, name, delays, "delay", "window_start")
     return result
 
 
+def _snapped(estimates: DataFrame, name: str, rows: DataFrame, value: str, *keys: str) -> DataFrame:
+    """Replace each rounded estimate by the least of its key's values that round to it."""
+    rounded = F.coalesce(F.col(value).cast("double").try_cast("bigint"), number(MAX_LONG))
+    huge = rows.where(_may_be_rounded(value))
+    real = huge.groupBy(*keys, rounded.alias(name)).agg(F.min(value).alias("real"))
+    joined = estimates.join(real, [*keys, name], "left")
+    return joined.withColumn(name, F.coalesce("real", name)).select(*estimates.columns)
+
+
 def _may_be_rounded(name: str) -> Column:
     return ~F.col(name).between(1 - 2**53, 2**53 - 1)
 
 
 def total_percentiles(events: DataFrame) -> DataFrame:
-    """The all-time user total at each percentile from 1 to 99, and the number of users."""
-    shares = [pct / 100 for pct in range(1, 100)]
-    estimates = total_scores(events, "user_id").agg(
+    """The all-time user total at each percentile from 1 to 99, and the number of users.
+
+    Each is some user's total, however large.
+    """
+    shares, totals = [pct / 100 for pct in range(1, 100)], total_scores(events, "user_id")
+    estimates = totals.agg(
         F.count("*").alias("players"),
         F.percentile_approx("score", shares, _QUANTILE_ACCURACY).alias("scores"),
     )
     ladder = estimates.select("players", F.posexplode("scores").alias("index", "score"))
-    return ladder.select((F.col("index") + 1).alias("pct"), "players", "score")
+    stored = materialize(
+        ladder.select((F.col("index") + 1).alias("pct"), "players", "score"),
+        huge=F.count_if(_may_be_rounded("score")),
+    )
+    if not stored.metrics["huge"]:
+        return stored.frame
+    return _snapped(stored.frame, "score", totals, "score")
 
 
 def active_players(events: DataFrame, windows_ms: Sequence[int]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.durations import DAY, HOUR, MINUTE
 from scoreloom.operators.forecast import forecast_last_day, relative_error
-from scoreloom.operators.sketches import active_players, delay_quantiles
+from scoreloom.operators.sketches import active_players, delay_quantiles, total_percentiles
 from scoreloom.plans.estimates import queries as estimates
 from scoreloom.sources.tables import read_events
 from tests.samples import MAX_LONG, Event, frame_of, rows_of, scored
@@ -134,3 +134,11 @@ def test_forecast_does_not_look_past_half_time(spark, sample_dir):
 def test_forecast_is_the_early_score_with_nothing_to_learn_from(spark):
     events = [Event(1, 1, 7, 5, 0, 30 * MINUTE - 1), Event(2, 1, 7, 4, 0, 30 * MINUTE)]
     assert rows_of(forecast_last_day(frame_of(spark, events), HOUR)) == [(7, 0, 5, 9, 5.0)]
+
+
+def test_percentiles_of_huge_totals_are_real_totals(spark):
+    totals = [-(2**60) - 3, 7, 2**53 + 1, 2**63 - 2]
+    events = spark.createDataFrame(list(enumerate(totals)), "user_id BIGINT, score BIGINT")
+    ladder = [row.score for row in sorted(total_percentiles(events).collect())]
+    assert len(ladder) == 99 and ladder == sorted(ladder)
+    assert sorted(set(ladder)) == totals
