@@ -28,6 +28,7 @@ from scoreloom.llm.steps import (
     lookup_side,
     map_groups,
     map_partitions,
+    sieve,
     small_side,
     store,
 )
@@ -126,7 +127,7 @@ def _candidates(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataF
     pivots = members.groupBy("digest").agg(
         F.min("node").alias("node"), F.collect_set("pivot").alias("pivots")
     )
-    distinct = texts.select("digest", "text").dropDuplicates(["digest"])
+    distinct = sieve(texts.select("digest", "text"), members, "digest").dropDuplicates(["digest"])
     wanted = pivots.join(lookup_side(nodes.select("digest", "bands")), "digest")
     return distinct.join(lookup_side(wanted), "digest").drop("digest")
 

@@ -32,6 +32,7 @@ _WORKER_ENVIRONMENT = {"ARROW_DEFAULT_MEMORY_POOL": "system"}
 ROW_BYTES = 64
 # What a row takes in a broadcast hash table besides its fields.
 _JOIN_ROW_BYTES = 64
+_SIEVE_WORDS = 2**18
 
 
 def store(frame: DataFrame, **metrics: Column) -> Materialized:
@@ -58,6 +59,20 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     return frame.hint("shuffle_hash")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, words: int = _SIEVE_WORDS) -> DataFrame:
+    """The rows whose key is wanted, and some others, picked out without shuffling the rows.
+
+    The wanted keys are hashed into a bitmap of at most so many 64-bit ``words``, which bounds its
+    broadcast. The fuller it gets, the more other rows pass, so an exact join must follow.
+    """
+    hashed = F.xxhash64(key)
+    word, place = F.pmod(hashed, words), F.shiftrightunsigned(hashed, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Set up Python workers, and let local ones import the library from where it was loaded."""
     environment = spark.sparkContext.environment

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from scoreloom.llm.alignment import within_edits
 from scoreloom.llm.arrays import Ragged, offsets_of, split_words
 from scoreloom.llm.components import connected_components
-from scoreloom.llm.steps import ROW_BYTES, by_size, store
+from scoreloom.llm.steps import ROW_BYTES, by_size, sieve, store
 from scoreloom.llm.suffix_array import sharing_counts, sort_suffixes
 from scoreloom.llm.varints import pack, unpack
 from scoreloom.session import MAX_SINGLE_TASK_ROWS
@@ -95,3 +95,12 @@ def test_chains_and_stars_become_components(spark, single_task_rows):
         members.setdefault(component, []).append(node)
     expected = [sorted(chain), list(range(100, 400)), [500, 501]]
     assert sorted(map(sorted, members.values())) == expected
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 5000), (2**10, 600)])
+def test_a_sieve_passes_every_wanted_row_however_full_it_is(spark, words, most):
+    rows = spark.range(5000)
+    passed = [row.id for row in sieve(rows, rows.where("id % 10 = 0"), "id", words).collect()]
+    assert set(passed) >= set(range(0, 5000, 10))
+    assert len(passed) == len(set(passed)) <= most
+    assert sieve(rows, rows.limit(0), "id", words).isEmpty()
