@@ -6,6 +6,7 @@ from scoreloom.llm.arrays import group_hashes, slide
 
 _UNREACHED = -(2**40)
 _MAX_CELLS = 2**18
+_COLUMNS_AT_ONCE = 256
 
 
 def within_edits(left: np.ndarray, right: np.ndarray, budget: int) -> bool:
@@ -66,22 +67,39 @@ def differing_parts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return shorter, longer
 
 
-def edit_distance(shorter: np.ndarray, longer: np.ndarray) -> int:
-    """The exact distance of sequences of up to a few thousand symbols (Myers, 1999).
+def edit_distance(shorter: np.ndarray, longer: np.ndarray, budget: int | None = None) -> int:
+    """The exact distance, or some number above the ``budget`` if it exceeds that (Myers, 1999).
 
-    A column of the alignment is held as two numbers, whose bits say where it rises and falls.
+    A column of the alignment is held as two numbers, whose bits say where it rises and falls. They
+    span the rows that an alignment within the budget can reach in the next columns.
     """
-    alphabet, spelled = np.unique(shorter, return_inverse=True)
-    places = np.packbits(alphabet[:, None] == longer, axis=1, bitorder="little")
+    surplus = len(longer) - len(shorter)
+    detour = len(longer) if budget is None else (budget - surplus) // 2
+    if detour < 0 or not len(shorter):
+        return surplus
+    top = bottom = rises = falls = above = 0
+    for start in range(0, len(shorter), _COLUMNS_AT_ONCE):
+        passed = max(start - detour, 0) - top
+        added = min(start + _COLUMNS_AT_ONCE + surplus + detour, len(longer)) - bottom
+        rises |= (1 << added) - 1 << bottom - top
+        above += (rises % (1 << passed)).bit_count() - (falls % (1 << passed)).bit_count()
+        top, bottom = top + passed, bottom + added
+        columns = shorter[start : start + _COLUMNS_AT_ONCE]
+        rises, falls = _last_column(columns, longer[top:bottom], rises >> passed, falls >> passed)
+    return len(shorter) + above + rises.bit_count() - falls.bit_count()
+
+
+def _last_column(columns: np.ndarray, rows: np.ndarray, rises: int, falls: int) -> tuple[int, int]:
+    alphabet, spelled = np.unique(columns, return_inverse=True)
+    places = np.packbits(alphabet[:, None] == rows, axis=1, bitorder="little")
     masks = [int.from_bytes(row, "little") for row in places]
-    ones = (1 << len(longer)) - 1
-    rises, falls = ones, 0
+    ones = (1 << len(rows)) - 1
     for symbol in spelled.tolist():
         free = masks[symbol] | falls
         level = (((free & rises) + rises) ^ rises) | free
         grows = (falls | ((level | rises) ^ ones)) << 1 | 1
         rises, falls = ((rises & level) << 1 | ((level | grows) ^ ones)) & ones, grows & level
-    return len(shorter) + rises.bit_count() - (falls & ones).bit_count()
+    return rises, falls & ones
 
 
 def _follow_matches(

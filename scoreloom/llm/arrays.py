@@ -165,6 +165,14 @@ class Ragged:
         starts = Ragged(values, offsets_of(self.lengths + missing)).window_starts(width)
         return Ragged(slide(values, width)[starts.values], starts.offsets)
 
+    def ring_shingles(self, width: int) -> "Ragged":
+        """`shingles` of the sequences closed into rings, so their ends count like their middles."""
+        filled = self.lengths > 0
+        again = self.offsets[:-1][filled, None] + np.arange(width - 1) % self.lengths[filled, None]
+        ends = np.repeat(self.offsets[1:][filled], width - 1)
+        values = np.insert(self.values, ends, self.values[again.ravel()])
+        return Ragged(values, offsets_of(self.lengths + filled * (width - 1))).shingles(width)
+
 
 @dataclass(frozen=True)
 class Words(Ragged):

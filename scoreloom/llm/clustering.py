@@ -10,7 +10,7 @@ never paired up in a table, and none is capped:
    compared with the rest. That is done in tiles of bounded size, which emit one link per merge.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import takewhile
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import chain
+from scoreloom.llm.arrays import Ragged, chain
 from scoreloom.llm.columns import digest_of
 from scoreloom.llm.components import LINKS, connected_components
 from scoreloom.llm.similarity import Similarity
@@ -38,6 +38,8 @@ TILE_TEXTS = 256
 _FEW_TEXTS = 32
 _TILE_BYTES = MEBIBYTE
 _FEATURES_AT_ONCE = 2048
+# Bands are grouped so many at a time, which bounds the shuffle files that exist at once.
+_BANDS_AT_ONCE = 32
 
 
 def similarity_classes(
@@ -49,12 +51,16 @@ def similarity_classes(
     ``class_id`` (the class's smallest ``doc_id``) and ``class_size`` (its number of rows).
     """
     texts = rows.withColumn("digest", digest_of(F.col("text")))
-    sketched = store(_with_bands(texts, similarity)).frame
+    sketched = store(with_bands(texts, similarity, similarity.bands)).frame
     return classes_of_sketches(sketched, texts, similarity, tile_texts)
 
 
 def classes_of_sketches(
-    sketched: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int = TILE_TEXTS
+    sketched: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    tile_texts: int = TILE_TEXTS,
+    more_bands: DataFrame | None = None,
 ) -> DataFrame:
     """`similarity_classes` for rows that have been sketched before.
 
@@ -62,12 +68,19 @@ def classes_of_sketches(
         sketched: Stored rows with their ``doc_id``, and their text's ``digest``, size in ``bytes``
             and ``bands``: 64-bit keys, each of which also stands for its place in the list.
         texts: The ``text`` of every ``digest``, once or more often.
+        more_bands: Further ``bands`` of every ``digest``, once or more often.
     """
     distinct = sketched.groupBy("digest", "bytes", "bands").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
-    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id())).frame
-    members = store(_bucket_members(nodes)).frame
+    if more_bands is not None:
+        more = more_bands.groupBy("digest").agg(F.first("bands").alias("more"))
+        joined = more.join(lookup_side(distinct), "digest")
+        distinct = joined.withColumn("bands", F.concat("bands", "more")).drop("more")
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    stored = store(numbered, n_bands=F.max(F.size("bands")))
+    nodes = stored.frame
+    members = store(_bucket_members(nodes, stored.metrics["n_bands"] or 1)).frame
     candidates = store(_candidates(nodes, members, texts)).frame
 
     labels = connected_components(store(_pivot_links(candidates, similarity)))
@@ -92,10 +105,14 @@ def classes_of_sketches(
     return sketched.drop("bytes", "bands").join(lookup_side(of_text), "digest")
 
 
-def _with_bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def with_bands(
+    texts: DataFrame, similarity: Similarity, bands_of: Callable[[Ragged], np.ndarray]
+) -> DataFrame:
+    """Every row with its ``text`` replaced by its size in ``bytes`` and its ``bands``."""
+
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for rows in by_size(batches, similarity.batch_bytes):
-            bands = similarity.bands(similarity.symbols(rows["text"]))
+            bands = bands_of(similarity.symbols(rows["text"]))
             keys = chain(bands, np.arange(bands.shape[1])).view(np.int64)
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * bands.shape[1]
             lists = pa.ListArray.from_arrays(offsets, keys.ravel())
@@ -105,11 +122,21 @@ def _with_bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_partitions(sized, sketch, f"{sized.drop('text').schema.toDDL()}, bands array<long>")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, n_bands: int) -> DataFrame:
     """The nodes of each bucket with more than one. Buckets of the same nodes count once."""
-    keyed = nodes.select("node", "digest", "bytes", "copies", F.explode("bands").alias("band"))
-    buckets = (
-        keyed.groupBy("band")
+    buckets = None
+    for first in range(0, n_bands, _BANDS_AT_ONCE):
+        found = _buckets(nodes, F.slice("bands", first + 1, _BANDS_AT_ONCE))
+        so_far = found.union(buckets.frame) if buckets else found
+        buckets = store(so_far.dropDuplicates(["bucket"]))
+    keyed = nodes.select("node", "digest", "bytes", F.explode("bands").alias("band"))
+    return keyed.join(small_side(buckets), "band").drop("band")
+
+
+def _buckets(nodes: DataFrame, bands: Column) -> DataFrame:
+    return (
+        nodes.select("node", "copies", F.explode(bands).alias("band"))
+        .groupBy("band")
         .agg(
             F.bit_xor(F.xxhash64("node")).alias("bucket"),
             F.count("*").alias("bucket_size"),
@@ -117,9 +144,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
             F.max_by("node", F.col("copies") - F.col("node") / 2.0**63).alias("pivot"),
         )
         .where(F.col("bucket_size") > 1)
-        .dropDuplicates(["bucket"])
     )
-    return keyed.drop("copies").join(small_side(store(buckets)), "band").drop("band")
 
 
 def _candidates(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:

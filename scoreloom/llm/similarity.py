@@ -71,6 +71,11 @@ class EditSimilarity(Similarity):
         budget = self._budget(max(len(symbols), len(other_symbols)))
         return within_edits(symbols, other_symbols, int(budget))
 
+    def window_overlap(self, width: int) -> float:
+        """The Jaccard similarity of the windows of texts at the threshold, if edits are random."""
+        unspoilt = self.threshold**width
+        return unspoilt / (2 - unspoilt)
+
     def _budget(self, length: np.ndarray) -> np.ndarray:
         return np.floor((1 - self.threshold) * length + SLACK)
 
