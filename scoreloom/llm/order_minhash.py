@@ -28,21 +28,23 @@ class OrderMinHash(EditSimilarity):
 
     Attributes:
         threshold: The least edit similarity of two linked texts.
-        picks: How many k-mers a band holds.
-        recall: How surely two texts become candidates if ``threshold`` of their k-mers are common
-            and in the same order. It sets the number of bands. Edits scattered so densely that
-            they spoil most k-mers can hide a pair.
+        kmer_words: An edit spoils so many k-mers. It must be less than the words from one edit to
+            the next at the threshold, or edits at even steps would leave no k-mer in common.
+        picks: How many k-mers a band holds. Two are the fewest that have an order.
+        recall: How surely two texts at the threshold become candidates if their edits lie at
+            random places. With the k-mers that such texts share, it sets the number of bands.
     """
 
     threshold: float = 0.8
-    kmer_words: int = 5
-    picks: int = 3
+    kmer_words: int = 3
+    picks: int = 2
     recall: float = 0.99999
 
     def bands(self, symbols: Ragged) -> np.ndarray:
-        kmers = symbols.shingles(self.kmer_words)
+        kmers = symbols.ring_shingles(self.kmer_words)
         labelled = chain(kmers.values, occurrences(chain(kmers.values, kmers.owners())))
-        factors = mix(np.arange(bands_for_recall(self.threshold, self.picks, self.recall))) | 1
+        overlap = self.window_overlap(self.kmer_words)
+        factors = mix(np.arange(bands_for_recall(overlap, self.picks, self.recall))) | 1
         return np.column_stack([self._band(kmers, labelled * factor) for factor in factors])
 
     def _band(self, kmers: Ragged, hashes: np.ndarray) -> np.ndarray:
@@ -66,7 +68,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     Returns ``doc_id``, ``class_id`` (the smallest id in the class), ``class_size`` (its rows) and
     ``is_duplicate``, which is true unless the row has that smallest id.
 
-    Texts without words, null ones included, form one class. Texts shorter than a k-mer match only
+    Texts without words, null ones included, form one class. Texts too short for an edit match only
     texts of the same words. Texts of any length are compared whole, and a similarity exactly at
     the threshold links. Rows with null or repeated ids each get a result; a class with only null
     ids has a null ``class_id``. Other columns are ignored, and no rows give no rows.

@@ -38,6 +38,21 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert rows_of(near_duplicate_classes(documents(spark, list(enumerate(texts))))) == expected
 
 
+def test_copies_with_scattered_edits_are_found_down_to_the_threshold(spark):
+    # The copies are made up for the test: 10 to 22 percent of the words edited, or every fifth.
+    texts = [prose(seed, (20, 50, 150)[seed % 3]).split() for seed in range(120)]
+    copies = [
+        edited(" ".join(words), n, len(words) * (10 + n % 13) // 100).split()
+        for n, words in enumerate(texts[:100])
+    ]
+    copies += [[w if at % 5 else f"{w}0" for at, w in enumerate(words)] for words in texts[100:]]
+    expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in zip(texts, copies)]
+    assert 100 < sum(expected) < 120
+    docs = documents(spark, list(enumerate(map(" ".join, texts + copies))))
+    classes = dict(rows_of(near_duplicate_classes(docs), "doc_id", "class_id"))
+    assert [classes[120 + n] == n for n in range(120)] == expected
+
+
 def with_copies():
     long = dict(odd_rows())[1005]
     copies = [(2000, edited(long, 1, 200)), (None, prose(9103, 60)), (1, "a b"), (2, "A  b")]
