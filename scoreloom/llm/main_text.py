@@ -6,13 +6,13 @@ is judged per *slot*, a place in the site's template. Slots that repeats mostly
 and the unique runs stay. What no repeat can reveal, such as reader comments or the menus of a host
 with one page, is removed by its markup.
 
-A large host is dealt into shards of bounded size, each of which still sees the template over and
-over.
+A large host is dealt into shards of bounded size, each with a suffix array of its own. Their counts
+are summed before any page is judged, so a page's text does not depend on the shards.
 """
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +20,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import Ragged, offsets_of, split_words
-from scoreloom.llm.columns import whole_text
+from scoreloom.llm.arrays import (
+    Ragged,
+    binaries,
+    bytes_of,
+    group_hashes,
+    offsets_of,
+    run_offsets,
+    split_words,
+)
+from scoreloom.llm.columns import digest_of, whole_text
 from scoreloom.llm.html_blocks import Block, Element, read_blocks
-from scoreloom.llm.steps import MEBIBYTE, map_groups
-from scoreloom.llm.suffix_array import sharing_counts
+from scoreloom.llm.steps import MEBIBYTE, by_size, map_groups, map_partitions, store
+from scoreloom.llm.suffix_array import WINDOW_COUNT, sharing_counts, window_counts
 from scoreloom.operators.summaries import summarize
+from scoreloom.storage.scratch import Materialized
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _PLAIN_CONTENT = re.compile(r"(?:/(?:h\d|p|[uod]l|li|d[td]|blockquote|pre|t[a-z]+))+")
+_STRINGS = pa.list_(pa.string())
 
 
 @dataclass(frozen=True)
@@ -69,22 +79,22 @@ def extract_main_text(
     count as one, so copies keep their text. Rows with null or repeated ids each get a result.
     Other columns are ignored, and no rows give no rows.
     """
-    page = F.xxhash64("page_id", "url")
     host_of_its_own = F.xxhash64("page_id", "html").cast("string")
     host = F.xxhash64(F.coalesce(host_of(F.col("url")), host_of_its_own))
     keyed = pages.select("page_id", "url", whole_text("html").alias("html"), host.alias("host"))
     needed = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
     hosts = keyed.groupBy("host").agg(F.ceil(needed).alias("shards"), F.count("*").alias("weight"))
-    dealt = summarize(hosts, ["host"]).join_to(keyed).withColumn("shard", F.pmod(page, "shards"))
+    sizes = summarize(hosts, ["host"], any_large=F.bool_or(F.col("shards") > 1))
+    sized = sizes.join_to(keyed)
 
     def extract(shard: pa.Table) -> pa.Table:
-        texts, repeated = zip(*main_texts(shard["html"].to_pylist(), settings))
-        found = shard.select(["page_id", "url"]).append_column("text", pa.array(texts))
-        return found.append_column("n_repeated_chars", pa.array(repeated))
+        return _with_texts(shard, main_texts(shard["html"].to_pylist(), settings))
 
     schema = f"{keyed.select('page_id', 'url').schema.toDDL()}, text string, n_repeated_chars long"
     n_chars = F.length("text").cast("long").alias("n_chars")
-    extracted = map_groups(dealt, ["host", "shard"], extract, schema)
+    extracted = map_groups(sized.where("shards = 1"), ["host"], extract, schema)
+    if sizes.metrics["any_large"]:
+        extracted = extracted.union(_across_shards(sized.where("shards > 1"), settings, schema))
     return extracted.select("page_id", "url", "text", n_chars, "n_repeated_chars")
 
 
@@ -96,33 +106,215 @@ def host_of(url: Column) -> Column:
 def main_texts(htmls: Sequence[str], settings: Extraction = Extraction()) -> list[tuple[str, int]]:
     """For each page of one host, its main text and the characters marked for being repeated."""
     pages = [_Page(read_blocks(html), settings) for html in htmls]
-    distinct = list({page.stream: page for page in pages}.values())
-    coverage = _coverage([page.stream for page in distinct], settings)
-    for page in pages:
-        page.cover(coverage[page.stream])
+    # Copies may differ in their markup, and which one counts must not depend on their order.
+    in_order = sorted(pages, key=lambda page: page.prose_slots)
+    distinct = list({page.stream: page for page in in_order}.values())
+    streams = [page.stream for page in distinct]
+    covers = {
+        page.stream: _cover(page.slots, page.prose_slots, coverage, settings)
+        for page, coverage in zip(distinct, _coverage(streams, len(streams), settings))
+    }
 
     # A near copy of another page is covered all over, which says nothing about the template.
     words, covered = Counter(), Counter()
-    for page in distinct:
-        if page.body_slot:
-            words.update(page.words)
-            covered.update(page.covered)
+    for cover in covers.values():
+        if cover.has_body:
+            words.update(cover.words)
+            covered.update(cover.covered)
     template = {slot for slot in words if covered[slot] >= settings.template_share * words[slot]}
-    return [page.extract(template) for page in pages]
+    judged = ((page, covers[page.stream]) for page in pages)
+    return [page.extract(template, cover.own, cover.sitewide) for page, cover in judged]
 
 
-def _coverage(streams: Sequence[tuple[str, ...]], settings: Extraction) -> dict[tuple, list]:
-    """For each block of each stream: its words, those in repeats, and those repeated sitewide."""
+def _with_texts(pages: pa.Table, found: Iterable[tuple[str, int]]) -> pa.Table:
+    texts, repeated = zip(*found)
+    named = pages.select(["page_id", "url"]).append_column("text", pa.array(texts))
+    return named.append_column("n_repeated_chars", pa.array(repeated))
+
+
+def _across_shards(pages: DataFrame, settings: Extraction, schema: str) -> DataFrame:
+    """What `main_texts` gives, for hosts too large for one task.
+
+    Pages are read once for their tokens, and again when their host's sums have been taken.
+    """
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for rows in by_size(batches):
+            read = (_Page(read_blocks(html), settings) for html in rows["text"].to_pylist())
+            facts = (rows[name].to_pylist() for name in ("template", "own", "sitewide"))
+            yield _with_texts(pa.table(rows), map(_Page.extract, read, *facts))
+
+    # The lot spreads the copies of a page over the tasks that join it to its verdict.
+    keys = {"page": digest_of(F.col("html")), "lot": F.xxhash64("page_id", "url")}
+    keyed = pages.withColumns(keys).withColumnRenamed("html", "text")
+    outlines = store(_outlines(keyed, settings))
+    streams = store(outlines.frame.select("host", "digest", *keys).distinct()).frame
+    alike = [F.first(name).alias(name) for name in ("shards", "stream", "slots")]
+    copies = outlines.frame.groupBy("host", "digest")
+    distinct = store(copies.agg(*alike, F.max("prose_slots").alias("prose_slots")))
+    outlines.discard()
+
+    dealt = distinct.frame.withColumn("shard", F.pmod(F.xxhash64("digest"), "shards"))
+    totals = _window_totals(dealt, settings)
+    covers = store(_covers(dealt, totals.frame, settings)).frame
+    distinct.discard()
+    totals.discard()
+
+    verdicts = store(_verdicts(covers, settings)).frame.hint("merge")
+    of_page = store(streams.join(verdicts, ["host", "digest"]).drop("digest")).frame.hint("merge")
+    return map_partitions(keyed.join(of_page, ["host", *keys]), extract, schema)
+
+
+def _outlines(pages: DataFrame, settings: Extraction) -> DataFrame:
+    """For each page what `_Page` makes of it, and the ``digest`` of its stream."""
+    kept, added = ["host", "shards", "page", "lot"], ["stream", "slots", "prose_slots"]
+
+    def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for rows in by_size(batches):
+            read = [_Page(read_blocks(html), settings) for html in rows["text"].to_pylist()]
+            lists = [pa.array([getattr(page, name) for page in read], _STRINGS) for name in added]
+            yield pa.table([*rows.select(kept).columns, *lists], kept + added)
+
+    fields = [pages.select(kept).schema.toDDL(), *(f"{name} array<string>" for name in added)]
+    outlines = map_partitions(pages.select(*kept, "text"), outline, ", ".join(fields))
+    return outlines.withColumn("digest", digest_of(F.array_join("stream", "\n")))
+
+
+def _window_totals(dealt: DataFrame, settings: Extraction) -> Materialized:
+    """For each shard, the host's ``counts`` of the windows that it shares with other shards.
+
+    A host's windows are summed in as many parts as it has shards, and travel packed by shard and
+    part.
+    """
+
+    def count(shard: pa.Table) -> pa.Table:
+        counts = window_counts(_tokens(shard["stream"].to_pylist())[0], settings.min_repeat)
+        parts = (counts["hash"] % shard["shards"][0].as_py()).astype(np.int64)
+        order = np.argsort(parts)
+        offsets = run_offsets(parts[order])
+        rows = shard.select(["host", "shard"]).take(np.zeros(len(offsets) - 1, np.int64))
+        rows = rows.append_column("part", pa.array(parts[order[offsets[:-1]]]))
+        return rows.append_column("counts", binaries(counts[order], offsets))
+
+    def add_up(part: pa.Table) -> pa.Table:
+        counts = _unpacked(part)
+        equal, totals = group_hashes(counts.values["hash"]), counts.values.copy()
+        sums = np.add.reduceat(totals["streams"][equal.values], equal.offsets[:-1])
+        totals["streams"] = sums[equal.inverse()]
+        is_shared = totals["streams"] > counts.values["streams"]
+        offsets = offsets_of(is_shared)[counts.offsets]
+        packed = binaries(totals[is_shared], offsets)
+        rows = part.select(["host", "shard"]).append_column("counts", packed)
+        return rows.filter(np.diff(offsets) > 0)
+
+    streams, keys = dealt.select("host", "shard", "shards", "stream"), "host long, shard long"
+    counted = map_groups(streams, ["host", "shard"], count, f"{keys}, part long, counts binary")
+    return store(map_groups(counted, ["host", "part"], add_up, f"{keys}, counts binary"))
+
+
+def _unpacked(rows: pa.Table) -> Ragged:
+    data, offsets = bytes_of(rows["counts"].combine_chunks())
+    return Ragged(data.view(WINDOW_COUNT), offsets // WINDOW_COUNT.itemsize)
+
+
+def _covers(dealt: DataFrame, totals: DataFrame, settings: Extraction) -> DataFrame:
+    """The `_Cover` of each distinct page by the repeats of its whole host."""
+    per_slot, numbers = pa.map_(pa.string(), pa.int64()), pa.list_(pa.int64())
+    types = dict(words=per_slot, covered=per_slot, own=numbers, sitewide=numbers, has_body="bool")
+
+    def cover(shard: pa.Table, shared: pa.Table) -> pa.Table:
+        counts = _unpacked(shared).values if len(shared) else None
+        n_pages = shard["n_pages"][0].as_py()
+        coverage = _coverage(shard["stream"].to_pylist(), n_pages, settings, counts)
+        pages = zip(shard["slots"].to_pylist(), shard["prose_slots"].to_pylist(), coverage)
+        covers = [_cover(*page, settings) for page in pages]
+        found = {name: pa.array([getattr(c, name) for c in covers], types[name]) for name in types}
+        return pa.table({"host": shard["host"], "digest": shard["digest"], **found})
+
+    hosts = dealt.groupBy("host").agg(F.count("*").alias("n_pages"), F.count("*").alias("weight"))
+    shards = summarize(hosts, ["host"]).join_to(dealt).groupBy("host", "shard")
+    return shards.cogroup(totals.groupBy("host", "shard")).applyInArrow(
+        cover,
+        "host long, digest binary, words map<string, long>, covered map<string, long>, "
+        "own array<long>, sitewide array<long>, has_body boolean",
+    )
+
+
+def _verdicts(covers: DataFrame, settings: Extraction) -> DataFrame:
+    """For each distinct page the arguments of `_Page.extract`."""
+    keys, slot = ["host", "slot_key"], F.col("slot")
+    slots = covers.select("*", F.explode("words").alias("slot", "n_words"))
+    slots = slots.withColumn("slot_key", F.xxhash64(slot))
+    of_pages = covers.where("has_body").select(
+        "host", F.explode(F.map_zip_with("words", "covered", lambda _, a, b: F.array(a, b)))
+    )
+    words, covered = (F.sum(F.col("value")[at]) for at in range(2))
+    template = (
+        of_pages.groupBy("host", F.xxhash64("key").alias("slot_key"))
+        .agg((covered >= settings.template_share * words).alias("is_template"))
+        .where("is_template")
+    )
+    uses = slots.groupBy(*keys).agg(F.count("*").alias("weight"))
+    summary = summarize(uses.join(template.hint("merge"), keys, "left_semi"), keys)
+    in_template = summary.join_to(slots.select(*keys, "digest", slot))
+    of_page = in_template.groupBy("host", "digest").agg(F.collect_list(slot).alias("template"))
+    judged = covers.drop("words", "covered").join(of_page.hint("merge"), ["host", "digest"], "left")
+    return judged.withColumn("template", F.coalesce("template", F.array()))
+
+
+def _tokens(streams: Sequence[Sequence[str]]) -> tuple[Ragged, np.ndarray]:
+    """The tokens of each stream, and the offsets of all blocks among them."""
     tokens = split_words(pa.array([block for stream in streams for block in stream], pa.string()))
     first_blocks = offsets_of([len(stream) for stream in streams])
-    shared_by = sharing_counts(
-        Ragged(tokens.values, tokens.offsets[first_blocks]), settings.min_repeat
-    )
-    sitewide = max(settings.sitewide_pages, settings.sitewide_share * len(streams))
-    first_word, closing_tag = tokens.offsets[:-1] + 1, tokens.offsets[1:] - 1
+    return Ragged(tokens.values, tokens.offsets[first_blocks]), tokens.offsets
+
+
+def _coverage(
+    streams: Sequence[Sequence[str]],
+    n_pages: int,
+    settings: Extraction,
+    totals: np.ndarray | None = None,
+) -> list[list]:
+    """For each block of each stream: its words, those in repeats, and those repeated sitewide."""
+    tokens, blocks = _tokens(streams)
+    shared_by = sharing_counts(tokens, settings.min_repeat, totals)
+    sitewide = max(settings.sitewide_pages, settings.sitewide_share * n_pages)
+    first_word, closing_tag = blocks[:-1] + 1, blocks[1:] - 1
     sums = np.array([offsets_of(shared_by >= pages) for pages in (0, 2, sitewide)])
+    first_blocks = offsets_of([len(stream) for stream in streams])
     per_block = Ragged((sums[:, closing_tag] - sums[:, first_word]).T, first_blocks)
-    return {stream: counts.tolist() for stream, counts in zip(streams, per_block.split())}
+    return [counts.tolist() for counts in per_block.split()]
+
+
+@dataclass(frozen=True)
+class _Cover:
+    """How the repeats of a host cover one of its pages.
+
+    Attributes:
+        words: The page's words per slot, and in ``covered`` those that lie in repeats.
+        own: For each slot, in page order, the words of the page's own; 0 if it has hardly any.
+        sitewide: The numbers of the blocks that are repeated sitewide.
+        has_body: Whether a slot that may hold the body has such words.
+    """
+
+    words: Counter
+    covered: Counter
+    own: list[int]
+    sitewide: list[int]
+    has_body: bool
+
+
+def _cover(
+    slots: list[str], prose_slots: list[str], coverage: list[list[int]], settings: Extraction
+) -> _Cover:
+    share, words, covered, sitewide = settings.template_share, Counter(), Counter(), []
+    for number, (slot, (n_words, n_covered, n_sitewide)) in enumerate(zip(slots, coverage)):
+        words[slot] += n_words
+        covered[slot] += n_covered
+        if n_sitewide >= share * n_words:
+            sitewide.append(number)
+    own = {slot: (n - covered[slot]) * (covered[slot] < share * n) for slot, n in words.items()}
+    return _Cover(words, covered, list(own.values()), sitewide, any(map(own.get, prose_slots)))
 
 
 class _Page:
@@ -130,45 +322,38 @@ class _Page:
 
     Attributes:
         stream: The tokens of each block: its words between two that stand for its slot.
-        words: The page's words per slot, and in ``covered`` those that lie in repeats.
-        body_slot: The slot with the most words of the page's own; none if it has hardly any.
+        slots: The slot of each block, and in ``prose_slots`` those that may hold the body.
     """
 
     def __init__(self, blocks: list[Block], settings: Extraction):
         self._blocks, self._settings = blocks, settings
         self._eligible = _by_markup(blocks, settings) if settings.use_markup else blocks
         self.stream = tuple(f"<{block.slot}> {block.text} <{block.slot}/>" for block in blocks)
-        self.words, self.covered, self.body_slot = Counter(), Counter(), None
-        self._sitewide = set()
-
-    def cover(self, coverage: list[list[int]]) -> None:
-        for block, (words, covered, sitewide) in zip(self._blocks, coverage):
-            self.words[block.slot] += words
-            self.covered[block.slot] += covered
-            if sitewide >= self._settings.template_share * words:
-                self._sitewide.add(block)
-        share = self._settings.template_share
-        slots = dict.fromkeys(block.slot for block in self._eligible if not block.is_heading)
-        own = [slot for slot in slots if self.covered[slot] < share * self.words[slot]]
-        self.body_slot = max(own, key=lambda s: self.words[s] - self.covered[s], default=None)
-
-    def extract(self, template: set[str]) -> tuple[str, int]:
-        slots = {slot for slot in template & self.words.keys() if not self._is_body(slot)}
+        self.slots = [block.slot for block in blocks]
+        self.prose_slots = list(dict.fromkeys(b.slot for b in self._eligible if not b.is_heading))
+
+    def extract(
+        self, template: Iterable[str], own: list[int], sitewide: list[int]
+    ) -> tuple[str, int]:
+        own_words = dict(zip(dict.fromkeys(self.slots), own)).get
+        body_slot = max(filter(own_words, self.prose_slots), key=own_words, default=None)
+        slots = {s for s in set(self.slots).intersection(template) if not _is_body(s, body_slot)}
         repeated = {block for block in self._blocks if block.slot in slots}
-        if self.body_slot:
-            repeated |= self._sitewide
+        if body_slot:
+            repeated.update(self._blocks[number] for number in sitewide)
         kept = [block for block in self._eligible if block not in repeated]
         if kept and self._settings.use_markup:
             kept = _around_headline(kept)
         return "\n\n".join(b.text for b in kept), sum(len(block.text) for block in repeated)
 
-    def _is_body(self, slot: str) -> bool:
-        """Plain headings, lists and tables beside the body are short enough to repeat by chance."""
-        if not self.body_slot:
-            return False
-        container = self.body_slot.rpartition("/")[0]
-        is_beside = slot.startswith(container) and _PLAIN_CONTENT.fullmatch(slot, len(container))
-        return slot == self.body_slot or bool(is_beside)
+
+def _is_body(slot: str, body_slot: str | None) -> bool:
+    """Plain headings, lists and tables beside the body are short enough to repeat by chance."""
+    if not body_slot:
+        return False
+    container = body_slot.rpartition("/")[0]
+    is_beside = slot.startswith(container) and _PLAIN_CONTENT.fullmatch(slot, len(container))
+    return slot == body_slot or bool(is_beside)
 
 
 def _by_markup(blocks: list[Block], settings: Extraction) -> list[Block]:

@@ -4,6 +4,9 @@ import numpy as np
 
 from scoreloom.llm.arrays import Ragged, run_offsets, slide
 
+# The hash of a window of tokens, and how many streams hold it.
+WINDOW_COUNT = np.dtype([("hash", "<u8"), ("streams", "<u4")])
+
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> Ragged:
     """The suffix array, sorted by the first ``depth`` tokens, in runs that agree in all of those.
@@ -23,21 +26,50 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> Ragged:
         keys, sorted_to = ranks[:-step] << 32 | ranks[step:], sorted_to + step
 
 
-def sharing_counts(streams: Ragged, min_length: int) -> np.ndarray:
+def sharing_counts(
+    streams: Ragged, min_length: int, totals: np.ndarray | None = None
+) -> np.ndarray:
     """For each token, the most streams that hold a substring of ``min_length`` or more around it.
 
     A longer repeat is the union of its windows of the least length, so those are enough. The
     count is 0 in a stream that is shorter than that.
+
+    Args:
+        totals: If the streams are part of a larger set, the `WINDOW_COUNT` in that set of each
+            window that its other streams hold too.
     """
-    size, n_streams = len(streams.values), len(streams.lengths)
-    runs = sort_suffixes(streams.values, min_length)
-    run_of_suffix = np.empty(size, np.int64)
+    starts, _, holders = _windows(streams, min_length)
+    if totals is not None and len(totals):
+        totals = totals[np.argsort(totals["hash"])]
+        hashes = slide(streams.values, min_length)[starts]
+        found = totals.take(np.searchsorted(totals["hash"], hashes), mode="clip")
+        holders = np.where(found["hash"] == hashes, found["streams"], holders)
+    counts = np.zeros(len(streams.values) + min_length - 1, np.uint32)
+    counts[starts + min_length - 1] = holders
+    return slide(counts, min_length, np.maximum)
+
+
+def window_counts(streams: Ragged, width: int) -> np.ndarray:
+    """A `WINDOW_COUNT` for each distinct window."""
+    starts, run, holders = _windows(streams, width)
+    one_of_run = np.full(len(streams.values), -1)
+    one_of_run[run] = np.arange(len(run))
+    distinct = one_of_run[one_of_run >= 0]
+    counts = np.empty(len(distinct), WINDOW_COUNT)
+    counts["hash"] = slide(streams.values, width)[starts[distinct]]
+    counts["streams"] = holders[distinct]
+    return counts
+
+
+def _windows(streams: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window its start, its run in the suffix array, and how many streams hold it."""
+    n_streams = len(streams.lengths)
+    runs = sort_suffixes(streams.values, width)
+    run_of_suffix = np.empty(len(streams.values), np.int64)
     run_of_suffix[runs.values] = runs.owners()
 
-    windows = streams.window_starts(min_length)
+    windows = streams.window_starts(width)
     run = run_of_suffix[windows.values]
     holders = np.sort(run * n_streams + windows.owners())
     streams_of_run = np.bincount(holders[run_offsets(holders)[:-1]] // n_streams)
-    counts = np.zeros(size + min_length - 1, np.int32)
-    counts[windows.values + min_length - 1] = streams_of_run[run]
-    return slide(counts, min_length, np.maximum)
+    return windows.values, run, streams_of_run[run]

@@ -118,6 +118,21 @@ def test_a_large_host_is_sharded_and_odd_rows_get_results(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("shard_pages", [1, 7, 1000])
+def test_the_text_does_not_depend_on_the_shards(spark, shard_pages):
+    section = '<div class="s">{}</div><div class="t"><p>{}</div>'
+    rare = [section.format(prose(8, 30), prose(n, 50)) for n in (10, 11, 12)]
+    htmls = [*rare, *(page("anonymous", n) for n in [*range(1, 31), 5, 5]), f"{rare[0]} ", "", "a"]
+    rows = [(n, f"http://big.example/{n}", markup) for n, markup in enumerate(htmls)]
+    lone = (99, "http://other.example", rare[0])
+    expected = [(n, *found) for n, found in enumerate(main_texts(htmls))]
+    assert [text for _, text, _ in expected[:3]] == [prose(n, 50) for n in (10, 11, 12)]
+    assert expected[3][1] == "\n\n".join(article(1))
+    expected += [expected[0], (99, *main_texts(rare[:1])[0])]
+    extracted = extract_main_text(pages(spark, [*rows, rows[0], lone]), shard_pages=shard_pages)
+    assert rows_of(extracted, "page_id", "text", "n_repeated_chars") == in_order(expected)
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article_in(markup):
         inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
