@@ -4,6 +4,7 @@ Texts and templates are normalised to lower-case words, so wrapping, comment mar
 do not matter. A licence is mostly a small part of its document. So what is compared is each
 *passage*: a stretch that is dense in bigrams which some template has. Sets of a and b bigrams have
 a Dice coefficient of at most ``2 * min(a, b) / (a + b)``, which prunes most templates by size.
+Licences that touch run into one passage, so its windows of each template's length are compared too.
 
 Only built-in Spark functions are used, in one scan without a shuffle.
 """
@@ -18,6 +19,7 @@ from scoreloom.llm.licence_templates import TEMPLATES
 
 # A passage goes on over this many bigrams that no template has, such as the name of a holder.
 _MAX_GAP = 5
+_WINDOWS = "array<struct<match: struct<minus_dice: double, licence: string>, first: int, end: int>>"
 
 
 def scan_licences(
@@ -26,7 +28,8 @@ def scan_licences(
     """The licences of every row.
 
     Returns ``doc_id``, the best matching ``licence`` with its ``dice`` coefficient (both null if
-    none reaches the threshold), and all ``licences`` that are the best match of some passage.
+    none reaches the threshold), and all ``licences`` that are the best match of some passage or of
+    a part of one.
 
     Null and empty texts have no licence, and texts of any length are scanned whole. A coefficient
     exactly at the threshold matches, and licences that tie go by name. Rows with null or repeated
@@ -55,6 +58,12 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _compared(bigrams: Column, template: Column) -> Column:
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+    return F.struct((-dice).alias("minus_dice"), template["licence"].alias("licence"))
+
+
 class _Templates:
     """The templates' sets of bigrams as constants, and the expressions that search for them."""
 
@@ -63,8 +72,9 @@ class _Templates:
     ) -> None:
         names = [name for name, texts in wordings.items() for _ in texts]
         texts = F.lit([text for texts in wordings.values() for text in texts]).cast("array<string>")
-        distinct = F.transform(texts, lambda t: F.array_distinct(pair_hashes(normalised_words(t))))
-        sets = spark.range(1).select(distinct).first()[0]
+        hashed = F.transform(texts, lambda text: pair_hashes(normalised_words(text)))
+        sequences = spark.range(1).select(hashed).first()[0]
+        sets = [list(dict.fromkeys(bigrams)) for bigrams in sequences]
         if not sets or not all(sets):
             raise ValueError("templates are needed, each of two words or more")
         self._threshold = threshold
@@ -73,27 +83,33 @@ class _Templates:
         literals = (F.expr(f"array({', '.join(f'{one}L' for one in each)})") for each in sets)
         self._templates = F.array(
             *(
-                F.struct(F.lit(name).alias("licence"), bigrams.alias("bigrams"))
-                for name, bigrams in zip(names, literals)
+                F.struct(
+                    F.lit(name).alias("licence"),
+                    bigrams.alias("bigrams"),
+                    F.lit(len(sequence)).alias("length"),
+                )
+                for name, bigrams, sequence in zip(names, literals, sequences)
             )
         )
 
     def matches_in(self, text: Column) -> Column:
-        """The best match of each passage that has one, best first."""
+        """The best match of each passage that has one, and those inside passages, best first."""
 
-        def passages(lines: Column) -> Column:
+        def matches(lines: Column) -> Column:
             # Notices on neighbouring lines run into one passage, so lines are also taken singly.
             def with_lines(of_text: Column) -> Column:
                 of_lines = F.flatten(F.transform(lines, lambda words: self._passages(words)))
-                return F.when(F.size(of_text) > 0, F.concat(of_text, of_lines)).otherwise(of_text)
+                sets = F.transform(F.concat(of_text, of_lines), lambda run: F.array_distinct(run))
+                whole = F.array_compact(F.transform(sets, lambda each: self._best(each)))
+                parts = F.flatten(F.transform(of_text, lambda each: self._inside(each)))
+                return F.when(F.size(of_text) > 0, F.concat(whole, parts)).otherwise(F.array())
 
             return bind(self._passages(F.flatten(lines)), with_lines)
 
-        found = bind(F.transform(F.split(text, "\n"), normalised_words), passages)
-        return F.sort_array(F.array_compact(F.transform(found, lambda each: self._best(each))))
+        return F.sort_array(bind(F.transform(F.split(text, "\n"), normalised_words), matches))
 
     def _passages(self, words: Column) -> Column:
-        """The set of bigrams of each passage that is long enough to match the smallest template."""
+        """The bigrams of each passage that is long enough to match the smallest template."""
 
         def between(bigrams: Column, hits: Column) -> Column:
             def is_far(hit: Column, neighbour: Column) -> Column:
@@ -103,7 +119,7 @@ class _Templates:
                 size = F.least(last - first + 1, F.lit(self._smallest))
                 inside = F.transform(F.sequence(first, last), lambda at: bigrams[at])
                 may_match = self._reaches(size, size + self._smallest)
-                return F.when(may_match, F.array_distinct(inside))
+                return F.when(may_match, inside)
 
             firsts = F.filter(hits, lambda hit, at: is_far(hit, F.get(hits, at - 1)))
             lasts = F.filter(hits, lambda hit, at: is_far(hit, F.get(hits, at + 1)))
@@ -122,13 +138,39 @@ class _Templates:
             sizes = F.size(passage), F.size(template["bigrams"])
             return self._reaches(F.least(*sizes), sizes[0] + sizes[1])
 
-        def compared(template: Column) -> Column:
+        scored = F.transform(F.filter(self._templates, fits), lambda one: _compared(passage, one))
+        return F.array_min(F.filter(scored, lambda one: self._is_match(one)))
+
+    def _inside(self, passage: Column) -> Column:
+        """The matches of the passage's windows, but for those that a better one mostly covers."""
+
+        def may_occur(template: Column) -> Column:
             shared = F.size(F.array_intersect(passage, template["bigrams"]))
-            dice = 2 * shared / (F.size(passage) + F.size(template["bigrams"]))
-            return F.struct((-dice).alias("minus_dice"), template["licence"].alias("licence"))
+            return bind(shared, lambda n: self._reaches(n, n + F.size(template["bigrams"])))
+
+        def windows(template: Column) -> Column:
+            length = F.least(template["length"], F.size(passage))
+
+            def window(first: Column) -> Column:
+                bigrams = F.array_distinct(F.slice(passage, first, length))
+                match = bind(bigrams, lambda own: _compared(own, template)).alias("match")
+                return F.struct(match, first.alias("first"), (first + length).alias("end"))
+
+            scored = F.transform(F.sequence(F.lit(1), F.size(passage) - length + 1), window)
+            return F.filter(scored, lambda one: self._is_match(one["match"]))
+
+        def with_window(kept: Column, one: Column) -> Column:
+            def covers(other: Column) -> Column:
+                both = F.least(one["end"], other["end"]) - F.greatest(one["first"], other["first"])
+                return 2 * both > one["end"] - one["first"]
+
+            return F.when(F.exists(kept, covers), kept).otherwise(F.concat(kept, F.array(one)))
+
+        found = F.flatten(F.transform(F.filter(self._templates, may_occur), windows))
+        return F.aggregate(F.sort_array(found), F.array().cast(_WINDOWS), with_window)["match"]
 
-        scored = F.transform(F.filter(self._templates, fits), compared)
-        return F.array_min(F.filter(scored, lambda one: -one["minus_dice"] >= self._threshold))
+    def _is_match(self, compared: Column) -> Column:
+        return -compared["minus_dice"] >= self._threshold
 
     def _reaches(self, shared: Column, both_sizes: Column) -> Column:
         return 2 * shared / both_sizes >= self._threshold

@@ -15,7 +15,14 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def best_dice(own, template):
+    """Of the whole text and of every window as long as the template."""
+    length, wanted = len(template), set(template)
+    parts = [own, *(own[at : at + length] for at in range(len(own) - length + 1))]
+    return max(2 * len(part & wanted) / (len(part) + len(wanted)) for part in map(set, parts))
 
 
 def test_pruning_by_size_changes_no_best_match(spark):
@@ -27,7 +34,7 @@ def test_pruning_by_size_changes_no_best_match(spark):
 
     expected, sets = [], [(name, bigrams(text)) for name, text in wordings]
     for number, own in enumerate(map(bigrams, texts)):
-        minus_dice, name = min((-2 * len(own & b) / (len(own) + len(b)), name) for name, b in sets)
+        minus_dice, name = min((-best_dice(own, b), name) for name, b in sets)
         expected.append((number, *((name, -minus_dice) if minus_dice <= -0.85 else (None, None))))
     one_line_each = [(number, " ".join(text.split())) for number, text in enumerate(texts)]
     scanned = scan_licences(documents(spark, one_line_each))
@@ -50,6 +57,22 @@ def test_licences_are_found_inside_long_texts(spark):
     assert rows_of(scanned, "doc_id", "licences") == in_order(expected)
 
 
+def test_licences_that_touch_other_licence_wording_are_each_found(spark):
+    def wrapped(*names):
+        return textwrap.fill(" ".join(TEMPLATES[name][0] for name in names), 60)
+
+    cases = [
+        ("All rights reserved. Licensed under the MIT License.", [RESERVED, "MIT"]),
+        ("Licensed under the MIT License. See the LICENSE file.", ["MIT"]),
+        (wrapped("MIT", "ISC"), ["ISC", "MIT"]),
+        (wrapped(RESERVED, "BSD-3-Clause", "GPL-3.0"), ["BSD-3-Clause", "GPL-3.0", RESERVED]),
+        *((" ".join(text.split()), [name]) for name in TEMPLATES for text in TEMPLATES[name]),
+    ]
+    texts, expected = zip(*cases)
+    scanned = scan_licences(documents(spark, list(enumerate(texts))))
+    assert rows_of(scanned, "doc_id", "licences") == list(enumerate(expected))
+
+
 def test_own_templates_match_at_the_threshold_and_tie_by_name(spark):
     templates = {"second": ["a b c d e f g"], "first": ["a b c d e x y"]}
     scanned = scan_licences(documents(spark, [(1, "a b c d e"), (2, "a b c d")]), templates, 0.8)
