@@ -76,7 +76,7 @@ def log_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "score_log")
     files = restore_each_log_file(log)
     step_bytes = Folder(spark, files).size() // instalments_for(log) + 1
-    job = LogBacklog(spark, files, scratch_path(spark), step_bytes, strict=False)
+    job = LogBacklog(spark, files, scratch_path(spark), step_bytes, strict=False, in_parts=True)
     job.finish()
     return job.reconciled()
 

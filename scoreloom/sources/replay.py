@@ -11,7 +11,9 @@ from scoreloom.functions.lines import typed_fields
 from scoreloom.functions.numbers import MAX_LONG, MIN_LONG
 from scoreloom.session import max_instalment_rows
 from scoreloom.sources.files import row_in_task
+from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize, scratch_folder, scratch_path
+from scoreloom.streaming.clocks import wall_clock_ms
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The share of the rows that is looked at to decide where one instalment ends and the next begins.
@@ -35,13 +37,21 @@ def _write_in_line_order(feed: DataFrame, path: str) -> None:
 
 
 def restore_each_log_file(log: DataFrame) -> str:
-    """Write every archived file out again by itself and in line order; return their folder."""
+    """Write every archived file out again as a folder of parts; return the folder of them all.
+
+    The names and the time stamps of a file's parts ascend in the order of its lines.
+    """
     path, line = scratch_path(log.sparkSession), F.col("line")
     # Readers drop a file's first byte order mark, which would make an invalid line valid.
     marked = F.concat_ws("", F.when(line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK), line)
     lines = log.select(F.sha2("file_name", 256).alias("file"), "line_id", marked.alias("line"))
-    in_order = lines.repartition("file").sortWithinPartitions("file", "line_id").drop("line_id")
-    in_order.write.partitionBy("file").option("maxRecordsPerFile", 0).text(path)
+    in_order = lines.repartitionByRange("file", "line_id").sortWithinPartitions("file", "line_id")
+    in_order.drop("line_id").write.partitionBy("file").option("maxRecordsPerFile", 0).text(path)
+    logs, now_ms = Folder(log.sparkSession, path), wall_clock_ms()
+    for parts in (logs / name for name in logs.names() if name.startswith("file=")):
+        names = sorted(parts.names(), key=lambda name: (len(name), name), reverse=True)
+        for age_ms, name in enumerate(names):
+            (parts / name).touch(now_ms - age_ms)
     return path
 
 

@@ -6,7 +6,7 @@ Taking a few files at a time would let the first of them move event time past al
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +14,7 @@ from scoreloom.durations import require_positive
 from scoreloom.operators.ordered import MAX, cumulate
 from scoreloom.operators.parsing import parse_lines
 from scoreloom.operators.positions import with_line_numbers
+from scoreloom.operators.summaries import summarize
 from scoreloom.pane_spec import TEAM_WINDOW_MS
 from scoreloom.schema import SCORE_FIELDS
 from scoreloom.sources.files import list_files, read_split_lines, stream_parquet, stream_split_lines
@@ -34,10 +35,15 @@ class LogBacklog(TeamWindows):
 
     A line is a straggler if an earlier line of its own file lies in a later window, or if its file
     turned up only after its window was emitted. It is stored with its file and its position there.
+
+    Args:
+        in_parts: Whether the files of each folder are the parts of one log, which then counts as
+            one file. Their names and time stamps must ascend in the order of its lines.
     """
 
     _STRAGGLERS = f"file_name STRING, line_no BIGINT, {TeamWindows._STRAGGLERS}"
     _FILES = "file_name STRING, first_window BIGINT, is_read BOOLEAN"
+    _PARTS = "file_name STRING, lines BIGINT, last_window BIGINT"
 
     def __init__(
         self,
@@ -49,6 +55,7 @@ class LogBacklog(TeamWindows):
         *,
         strict: bool = True,
         wrapped: bool = False,
+        in_parts: bool = False,
     ) -> None:
         require_positive(step_bytes=step_bytes)
         lines = stream_split_lines(spark, path, bytes_per_batch=step_bytes)
@@ -56,6 +63,7 @@ class LogBacklog(TeamWindows):
         self._path = path
         self._strict = strict
         self._files = VersionedTable(self._folder / "files", self._FILES, keep=KEPT_VERSIONS)
+        self._parts = AppendedTable(self._folder / "parts", self._PARTS) if in_parts else None
 
     def reconciled(self) -> DataFrame:
         """Per team and window, the emitted ``score`` and record beside what stragglers had."""
@@ -76,10 +84,37 @@ class LogBacklog(TeamWindows):
             keep=["window_start"],
             row_count=events.rows,
         )
+        if self._parts is not None:
+            self._note_parts(lines, events.frame, load)
+            in_order = self._across_parts(in_order)
         is_straggler = F.col("window_start") < F.col("window_start_so_far")
         hold_from = self._slowest_start(events.frame.select("file_name").distinct(), load)
         self._add(in_order.withColumn("is_straggler", is_straggler), load, hold_from)
 
+    def _note_parts(self, lines: DataFrame, events: DataFrame, load: str) -> None:
+        sizes = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
+        ends = events.groupBy("file_name").agg(F.max("window_start").alias("last_window"))
+        self._parts.append(sizes.join(ends, "file_name", "left"), load)
+
+    def _across_parts(self, events: DataFrame) -> DataFrame:
+        """Carry line numbers and the latest window on from the earlier parts of each log."""
+        log = F.regexp_replace("file_name", "/[^/]*$", "")
+        by_name = Window.partitionBy(log).orderBy(F.length("file_name"), "file_name")
+        earlier = by_name.rowsBetween(Window.unboundedPreceding, -1)
+        carried = self._parts.read().select(
+            "file_name",
+            F.col("lines").alias("weight"),
+            F.sum("lines").over(earlier).alias("lines_before"),
+            F.max("last_window").over(earlier).alias("window_before"),
+        )
+        in_log = {
+            "file_name": log,
+            "line_no": F.col("line_no") + F.zeroifnull("lines_before"),
+            "window_start_so_far": F.greatest("window_start_so_far", "window_before"),
+        }
+        joined = summarize(carried, ["file_name"]).join_to(events)
+        return joined.withColumns(in_log).drop("lines_before", "window_before")
+
     def _slowest_start(self, just_read: DataFrame, load: str) -> int | None:
         """Note these files as read, and give the first window that must stay open."""
         marks = just_read.withColumn("is_new", F.lit(True))

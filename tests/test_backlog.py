@@ -12,7 +12,7 @@ from scoreloom.jobs import streams
 from scoreloom.operators.positions import with_line_numbers
 from scoreloom.session import MAX_INSTALMENT_ROWS
 from scoreloom.sources.files import read_split_lines, stream_events
-from scoreloom.sources.replay import Replay
+from scoreloom.sources.replay import Replay, restore_each_log_file
 from scoreloom.streaming.backlog import LogBacklog
 from scoreloom.streaming.sessions import PlaySessions
 from tests.crashes import crash_at_append, forget_last_commit
@@ -50,6 +50,28 @@ def test_overlapping_files_give_the_same_results_in_steps(spark, inbox, folder,
     assert (Path(folder) / "--files-per-batch-1job/checkpoint/commits/3").exists()
 
 
+def test_one_large_log_is_restored_in_parts_and_read_as_one(spark, folder):
+    lines = [f"1 7 1 {900 if n == 4 else 10 * n}" for n in range(100)]
+    lines[20:50] = ["torn"] * 30
+    rows = [(n, "only", line) for n, line in enumerate(lines)][::-1]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = session.createDataFrame(rows, "line_id long, file_name string, line string")
+    path = restore_each_log_file(log)
+    assert read_split_lines(spark, path).select("file_name").distinct().count() > 4
+
+    def job():
+        return LogBacklog(spark, path, folder, 560, window_ms=10, strict=False, in_parts=True)
+
+    job().catch_up()
+    assert (Path(folder) / "checkpoint/commits/1").exists()
+    forget_last_commit(folder)
+    job().finish()
+    kept = [0, 10, 20, 30, *range(900, 1000, 10)]
+    assert rows_of(job().results(), "window_start", "score") == [(t, 1 + (t == 900)) for t in kept]
+    assert rows_of(job().stragglers(), "line_no") == [(n,) for n in (*range(6, 21), *range(51, 91))]
+
+
 def test_the_slowest_log_holds_the_clock_through_crashes(spark, inbox, folder):
     def job():
         return LogBacklog(spark, inbox.path, folder, step_bytes=1, window_ms=10, strict=False)
