@@ -68,6 +68,9 @@ class ParagraphMinHash(Similarity):
     def least_shared(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         return (size + other_size) * self.threshold / (1 + self.threshold) - SLACK
 
+    def least_size(self, size: np.ndarray) -> np.ndarray:
+        return np.floor(size * self.threshold)
+
 
 def deduplicate_paragraphs(
     docs: DataFrame,

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from scoreloom.llm import clustering
 from scoreloom.llm.order_minhash import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import CLASHING, classes_of, documents, edit_distance, edited, odd_rows, prose
 from tests.samples import in_order, rows_of
@@ -53,6 +54,45 @@ def test_copies_with_scattered_edits_are_found_down_to_the_threshold(spark):
     assert [classes[120 + n] == n for n in range(120)] == expected
 
 
+def test_texts_do_not_travel_to_every_bucket_that_they_share(spark):
+    # Made up for the test: near copies, a few looser ones, and texts with one line in common.
+    texts = [edited(prose(1, 100), seed, 2 if seed < 200 else 32) for seed in range(210)]
+    texts += [f"{prose(2, 30)}\n{prose(seed, 40)}" for seed in range(10, 210)]
+    read = spark.sparkContext.accumulator(0)
+
+    class Counting(OrderMinHash):
+        def symbols(self, texts):
+            read.add(len(texts))
+            return super().symbols(texts)
+
+    found = near_duplicate_classes(documents(spark, list(enumerate(texts))), Counting())
+    classes = [label for _, label in rows_of(found, "doc_id", "class_id")]
+    assert classes[:200] + classes[210:] == [0] * 200 + list(range(210, 410))
+    assert read.value < 12 * len(texts)
+
+
+def test_tiny_tiles_and_several_passes_lose_no_link(spark, monkeypatch):
+    # Made up for the test: pairs near the threshold, under bands that make no pivot a close one.
+    class Coarse(OrderMinHash):
+        def bands(self, symbols):
+            bands = super().bands(symbols)
+            bands[:, 2], bands[:, 1] = bands.sum(axis=1), 0
+            return bands[:, :3]
+
+    def linked(a, b):
+        return bool(set(a) & set(b)) and 5 * edit_distance(a, b) <= max(len(a), len(b))
+
+    texts = [edited(prose(n % 50, 30 + n % 50), n, n // 50 * (2 + n % 7)) for n in range(150)]
+    expected = classes_of([text.split() for text in texts], linked)
+    assert 50 < len(set(expected)) < 100
+    monkeypatch.setattr(clustering, "_LEAST_PASS_BYTES", 1)
+    monkeypatch.setattr(clustering, "_BAND_BYTES", 100)
+    monkeypatch.setattr(clustering, "_PROFILE_BYTES", 40)
+    rows = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    classes = clustering.similarity_classes(rows, Coarse(), tile_texts=2)
+    assert rows_of(classes, "doc_id", "class_id") == list(enumerate(expected))
+
+
 def with_copies():
     long = dict(odd_rows())[1005]
     copies = [(2000, edited(long, 1, 200)), (None, prose(9103, 60)), (1, "a b"), (2, "A  b")]
