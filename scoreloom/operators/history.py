@@ -8,9 +8,9 @@ past it. Those come out of an ordinary aggregation, and every event is then on t
 dropped by whether it arrived before them.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import add_capped, subtract_capped, sum_where
@@ -20,12 +20,15 @@ from scoreloom.operators.spec_set import SpecSet
 from scoreloom.operators.summaries import Summary, summarize
 from scoreloom.pane_spec import PaneSpec
 from scoreloom.schema import ARRIVAL_ORDER, SCORE_FIELDS
-from scoreloom.session import max_single_task_rows
+from scoreloom.session import max_single_task_rows, shuffle_partitions
 from scoreloom.storage.scratch import Materialized, materialize
 
 WINDOW_KEY = ("window_start", "spec_no")
 TEAM_WINDOW_KEY = ("team_id", "window_start", "spec_no")
 
+# A task sorts and sums so many windowed arrivals without spilling.
+_ROWS_PER_TASK = 1_000_000
+
 
 def as_arrivals(events: DataFrame) -> DataFrame:
     """Events as `History` takes them: with the number of ``events`` that a row stands for."""
@@ -105,6 +108,34 @@ class History:
         """Every arrival once per spec, with its ``spec_no`` and ``window_start``."""
         return self.specs.assign_windows(self.arrivals)
 
+    def opened_arrivals(self) -> list[DataFrame]:
+        """The `windowed_arrivals` with their `openings`, in parts that have no team in common.
+
+        Under several specs the arrivals are dealt out by team before they are repeated. They so
+        travel once, and no later step per team and window needs a shuffle. Teams that are too
+        large for one task stay spread, and are joined to their openings.
+        """
+        if len(self.specs) == 1:
+            return [self._joined_to_openings()]
+        spark, arrivals = self.arrivals.sparkSession, self.arrivals.where(F.isnotnull("team_id"))
+        teams = arrivals.groupBy("team_id").agg(F.count("*").alias("weight"))
+        large = summarize(teams.where(F.col("weight") > max_single_task_rows(spark)), ["team_id"])
+        parts = []
+        if large.max_rows:
+            names = F.broadcast(large.frame.select("team_id"))
+            of_large = replace(self, arrivals=arrivals.join(names, "team_id", "left_semi"))
+            parts.append(of_large._joined_to_openings())
+            arrivals = arrivals.join(names, "team_id", "left_anti")
+
+        rows = self.milestones.total_weight - large.total_weight * len(self.specs)
+        tasks = max(shuffle_partitions(spark), rows // _ROWS_PER_TASK)
+        windowed = self.specs.assign_windows(arrivals.repartition(tasks, "team_id"))
+        opened_ms = F.min("arrival_ms").over(Window.partitionBy(*WINDOW_KEY, "team_id"))
+        return [*parts, windowed.withColumn("opened_ms", opened_ms)]
+
+    def _joined_to_openings(self) -> DataFrame:
+        return self.openings().join_to(self.windowed_arrivals())
+
     def with_timing(self, windowed: DataFrame) -> DataFrame:
         """Add to windowed arrivals their milestones and the flags ``on_time`` and ``kept``."""
         flags = {

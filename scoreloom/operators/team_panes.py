@@ -7,12 +7,13 @@ A team's window runs two timers, one while it is open and one after it has close
               EARLY    EARLY   ON_TIME      LATE        LATE
 
 Which firing first shows an event is plain arithmetic on its arrival time. So events are summed
-per firing before they are shuffled. Such a sum is a *step* of the window's total, and a pane is
+per firing before any pane is made. Such a sum is a *step* of the window's total, and a pane is
 the running sum over the steps. No pane is ever joined to its events, and what is sorted for one
 team and window is its steps, however many events it has.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,8 +68,9 @@ class TeamPanes:
 
     @classmethod
     def of(cls, history: History) -> "TeamPanes":
-        steps = _with_on_time_steps(_sums_per_firing(history))
-        return cls(_with_running_totals(steps, history.specs), history.specs)
+        sums = (_sums_per_firing(history, opened) for opened in history.opened_arrivals())
+        steps = (_with_running_totals(_with_on_time_steps(part), history.specs) for part in sums)
+        return cls(reduce(DataFrame.unionByName, steps), history.specs)
 
     def every(self, *, spread: bool = True) -> DataFrame:
         """Every pane that holds events, also if nothing has changed since the one before."""
@@ -191,15 +193,14 @@ def _timer_ends(history: History) -> dict[str, Column]:
     }
 
 
-def _sums_per_firing(history: History) -> DataFrame:
+def _sums_per_firing(history: History, opened: DataFrame) -> DataFrame:
     """The ``gain`` and ``new_events`` that each firing of each team's timers would bring.
 
     Exactly one sum holds the events of the team's first millisecond, and has the fields of the
     very first as ``first_<field>``. If the window is closed by the end of that millisecond, it is
     the sum of the first LATE firing; ``punctual_<measure>`` is the part that beat the closer.
     """
-    specs, windowed = history.specs, history.windowed_arrivals()
-    kept = history.with_timing(history.openings().join_to(windowed)).where("kept")
+    specs, kept = history.specs, history.with_timing(opened).where("kept")
 
     timer_ends, on_time = _timer_ends(history), F.col("on_time")
     is_closed = ~on_time | F.equal_null("opened_ms", "closed_at_ms")

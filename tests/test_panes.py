@@ -11,8 +11,9 @@ from scoreloom.durations import HOUR, MINUTE
 from scoreloom.operators.history import History
 from scoreloom.operators.lateness import event_timings, final_scores, watermarks
 from scoreloom.operators.settings import TriggerSettings, per_setting
-from scoreloom.operators.team_panes import TeamPanes, count_panes, unreported_scores
+from scoreloom.operators.team_panes import PANE_COLUMNS, TeamPanes, count_panes, unreported_scores
 from scoreloom.operators.user_panes import UserPanes
+from scoreloom.session import MAX_SINGLE_TASK_ROWS
 from tests.event_by_event import PANE_FIELDS, TOTAL_FIELDS, EventByEvent
 from tests.samples import MAX_LONG, MIN_LONG, Event, frame_of, in_order, random_events, rows_of
 
@@ -132,3 +133,22 @@ def test_user_panes_follow_each_users_own_timer(spark):
         (1, 4, "PERIODIC", 43, 10, 4),
         (2, 1, "FINAL", 43, 9, 9),
     ]
+
+
+def test_events_are_shuffled_before_they_are_repeated_for_each_spec(spark, capsys):
+    events = arriving(spark, (0, 10, 5), (6, HOUR, 1), (17, 30, 7))
+    TeamPanes.of(History.of_events(events, *SPECS[::10])).steps.explain()
+    plan = capsys.readouterr().out.splitlines()
+    (shuffle,) = (line for line in plan if "Exchange hash" in line and "team_id" in line)
+    assert "spec_no" not in shuffle
+
+
+def test_a_team_too_large_for_one_task_gets_the_same_panes(spark):
+    events = [Event(n, n, max(n % 9, 5), n, 3 * n - n % 7 * 5, 2 * n) for n in range(90)]
+    narrow = spark.newSession()
+    narrow.conf.set(MAX_SINGLE_TASK_ROWS, "20")
+    specs = SPECS[32], SPECS[59]
+    together = TeamPanes.of(History.of_events(frame_of(narrow, events), *specs)).every()
+    alone = (TeamPanes.of(History.of_events(frame_of(spark, events), s)).every() for s in specs)
+    expected = [(n, *row) for n, panes in enumerate(alone) for row in rows_of(panes, *PANE_COLUMNS)]
+    assert rows_of(together, "spec_no", *PANE_COLUMNS) == in_order(expected)
