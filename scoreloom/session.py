@@ -22,6 +22,9 @@ MAX_SINGLE_TASK_ROWS = "spark.scoreloom.maxSingleTaskRows"
 MIN_BLOCK_ROWS = "spark.scoreloom.minBlockRows"
 MAX_INSTALMENT_ROWS = "spark.scoreloom.maxInstalmentRows"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FEWEST_LISTING_TASKS = 16
+
 _settings_lock = RLock()
 
 
@@ -54,6 +57,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bound_listing_tasks(spark: SparkSession) -> None:
+    """Have files listed by about one task per core, unless the session has its own number.
+
+    Spark would start a task for each path, whose own report far outweighs what it has listed.
+    The setting stays, because a stream lists under the session that made it for as long as it runs.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(_LISTING_TASKS, max(cores, _FEWEST_LISTING_TASKS))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""

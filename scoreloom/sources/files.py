@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from scoreloom.operators.parsing import complete_events
 from scoreloom.schema import TABLE_SCHEMAS
+from scoreloom.session import bound_listing_tasks
 
 # Only a line feed ends a line. A carriage return stays in it, where it counts as white space.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -42,6 +43,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_split_lines(spark: SparkSession, path: str, since_ms: int = 0) -> DataFrame:
     """`read_lines` with each line's ``split_start``, of the files changed since a time."""
+    bound_listing_tasks(spark)
     text = spark.read.text(path, **_TEXT_OPTIONS)
     changed = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since_ms))
     return _named_lines(text.where(changed), _split_start())
@@ -49,6 +51,7 @@ def read_split_lines(spark: SparkSession, path: str, since_ms: int = 0) -> DataF
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, changed_ms)`` for all files under the path, none of which is opened."""
+    bound_listing_tasks(spark)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     changed_ms = F.unix_millis("_metadata.file_modification_time")
     return files.select("_metadata.file_path", changed_ms).toDF("file_name", "changed_ms")
@@ -106,6 +109,7 @@ def _stream_table(
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    bound_listing_tasks(spark)
     # By default Spark silently skips a new file whose time stamp is a week behind the newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:

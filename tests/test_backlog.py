@@ -11,7 +11,7 @@ from scoreloom.durations import HOUR
 from scoreloom.jobs import streams
 from scoreloom.operators.positions import with_line_numbers
 from scoreloom.session import MAX_INSTALMENT_ROWS
-from scoreloom.sources.files import read_split_lines, stream_events
+from scoreloom.sources.files import list_files, read_split_lines, stream_events
 from scoreloom.sources.replay import Replay, restore_each_log_file
 from scoreloom.streaming.backlog import LogBacklog
 from scoreloom.streaming.sessions import PlaySessions
@@ -146,3 +146,25 @@ def test_a_replay_sizes_its_instalments_by_the_table(spark):
     replay.play(lambda: pauses.append(None))
     assert len(pauses) == 4
     assert rows_of(session.read.parquet(replay.inbox, recursiveFileLookup=True)) == sorted(events)
+
+
+def test_many_logs_are_listed_by_few_tasks(spark, tmp_path, folder):
+    context, logs = spark.sparkContext, tmp_path / "logs"
+    count = 40 + 4 * context.defaultParallelism
+    for number in range(count):
+        (logs / f"server-{number}").mkdir(parents=True)
+        (logs / f"server-{number}" / "part-0").write_text(f"{number} 7 1 10\n")
+    context.setJobGroup("listing", "list the logs")
+    try:
+        assert list_files(spark, str(logs)).count() == count
+        assert read_split_lines(spark, str(logs)).count() == count
+        query = LogBacklog(spark, str(logs), folder, 2**20).start()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    query.processAllAvailable()
+    query.stop()
+    tracker = context.statusTracker()
+    for group in ("listing", query.runId):
+        jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+        stages = filter(None, (tracker.getStageInfo(n) for job in jobs for n in job.stageIds))
+        assert max(stage.numTasks for stage in stages) < count
