@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from scoreloom.llm.arrays import Ragged, run_offsets, slide
+from scoreloom.llm.arrays import Ragged, group_hashes, offsets_of, run_offsets, slide
 
 # The hash of a window of tokens, and how many streams hold it.
 WINDOW_COUNT = np.dtype([("hash", "<u8"), ("streams", "<u4")])
@@ -38,7 +38,7 @@ def sharing_counts(
         totals: If the streams are part of a larger set, the `WINDOW_COUNT` in that set of each
             window that its other streams hold too.
     """
-    starts, _, holders = _windows(streams, min_length)
+    starts, holders = _windows(streams, min_length)
     if totals is not None and len(totals):
         totals = totals[np.argsort(totals["hash"])]
         hashes = slide(streams.values, min_length)[starts]
@@ -49,20 +49,24 @@ def sharing_counts(
     return slide(counts, min_length, np.maximum)
 
 
-def window_counts(streams: Ragged, width: int) -> np.ndarray:
-    """A `WINDOW_COUNT` for each distinct window."""
-    starts, run, holders = _windows(streams, width)
-    one_of_run = np.full(len(streams.values), -1)
-    one_of_run[run] = np.arange(len(run))
-    distinct = one_of_run[one_of_run >= 0]
-    counts = np.empty(len(distinct), WINDOW_COUNT)
-    counts["hash"] = slide(streams.values, width)[starts[distinct]]
-    counts["streams"] = holders[distinct]
+def window_counts(streams: Ragged, width: int, portion: int = 0, portions: int = 1) -> np.ndarray:
+    """A `WINDOW_COUNT` for each distinct window whose hash lies in one of so many even ranges."""
+    hashes = slide(streams.values, width)
+    starts = np.flatnonzero((hashes >> 32) * portions >> 32 == portion)
+    ends = streams.offsets[np.searchsorted(streams.offsets, starts, side="right")]
+    is_inside = starts + width <= ends
+    hashes = hashes[starts[is_inside]]
+    equal = group_hashes(hashes)
+    is_new_holder = np.diff(ends[is_inside][equal.values], prepend=0) != 0
+    is_new_holder[equal.offsets[:-1]] = True
+    counts = np.empty(len(equal.lengths), WINDOW_COUNT)
+    counts["hash"] = hashes[equal.firsts()]
+    counts["streams"] = np.diff(offsets_of(is_new_holder)[equal.offsets])
     return counts
 
 
-def _windows(streams: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window its start, its run in the suffix array, and how many streams hold it."""
+def _windows(streams: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window its start, and how many streams hold it."""
     n_streams = len(streams.lengths)
     runs = sort_suffixes(streams.values, width)
     run_of_suffix = np.empty(len(streams.values), np.int64)
@@ -72,4 +76,4 @@ def _windows(streams: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     run = run_of_suffix[windows.values]
     holders = np.sort(run * n_streams + windows.owners())
     streams_of_run = np.bincount(holders[run_offsets(holders)[:-1]] // n_streams)
-    return windows.values, run, streams_of_run[run]
+    return windows.values, streams_of_run[run]

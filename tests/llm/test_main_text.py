@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from scoreloom.llm import main_text
 from scoreloom.llm.main_text import Extraction, extract_main_text, main_texts
 from scoreloom.llm.queries import page_main_text
 from tests.llm.corpus import prose
@@ -133,6 +134,25 @@ def test_the_text_does_not_depend_on_the_shards(spark, shard_pages):
     assert rows_of(extracted, "page_id", "text", "n_repeated_chars") == in_order(expected)
 
 
+def test_a_pass_exchanges_a_part_of_the_windows_and_the_texts_stay_the_same(spark, monkeypatch):
+    exchanged, window_totals = [], main_text._window_totals
+
+    def measured(*args):
+        totals = window_totals(*args)
+        exchanged.append(sum(len(row.counts) for row in totals.frame.collect()))
+        return totals
+
+    monkeypatch.setattr(main_text, "_window_totals", measured)
+    monkeypatch.setattr(main_text, "_LEAST_PASS_BYTES", 1)
+    monkeypatch.setattr(main_text, "_MAX_PASSES", 3)
+    htmls = [page("anonymous", 1 + n % 30) + " " * (n // 30) for n in range(45)] + ["", "a"]
+    rows = [(n, f"http://big.example/{n}", markup) for n, markup in enumerate(htmls)]
+    extracted = extract_main_text(pages(spark, rows), shard_pages=7)
+    expected = [(n, *found) for n, found in enumerate(main_texts(htmls))]
+    assert rows_of(extracted, "page_id", "text", "n_repeated_chars") == expected
+    assert 2 * max(exchanged) < sum(exchanged)
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article_in(markup):
         inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
