@@ -4,7 +4,7 @@ The reader is as forgiving as a browser: tags may be left open, closed twice or
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -115,7 +115,7 @@ class _Reader:
 
     def __init__(self):
         self._open = [Element("", "/", "", None, 0)]
-        self._open_tags, self._open_roles = Counter(), Counter()
+        self._open_tags, self._open_roles = defaultdict(int), defaultdict(int)
         self._container = self._open[0]
         self._blocks, self._pieces, self._link_chars = [], [], 0
 
@@ -172,7 +172,10 @@ class _Reader:
         return element
 
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+        if self._pieces and (text := "".join(self._pieces).strip()):
+            # Of all white space only the space is printable.
+            if "  " in text or not text.isprintable():
+                text = " ".join(text.split())
             lineage = [self._container]
             while lineage[-1].parent:
                 lineage.append(lineage[-1].parent)

@@ -5,7 +5,7 @@ import numpy as np
 from scoreloom.llm.arrays import Ragged, group_hashes, offsets_of, run_offsets, slide
 
 # The hash of a window of tokens, and how many streams hold it.
-WINDOW_COUNT = np.dtype([("hash", "<u8"), ("streams", "<u4")])
+WINDOW_COUNT = np.dtype([("hash", "<u8"), ("streams", "<i4")])
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> Ragged:
@@ -49,19 +49,25 @@ def sharing_counts(
     return slide(counts, min_length, np.maximum)
 
 
-def window_counts(streams: Ragged, width: int, portion: int = 0, portions: int = 1) -> np.ndarray:
-    """A `WINDOW_COUNT` for each distinct window whose hash lies in one of so many even ranges."""
+def window_counts(
+    streams: Ragged, weights: np.ndarray, width: int, portion: int = 0, portions: int = 1
+) -> np.ndarray:
+    """A `WINDOW_COUNT` for each distinct window whose hash lies in one of so many even ranges.
+
+    Each stream counts as often as its weight says. The hashes ascend.
+    """
     hashes = slide(streams.values, width)
     starts = np.flatnonzero((hashes >> 32) * portions >> 32 == portion)
-    ends = streams.offsets[np.searchsorted(streams.offsets, starts, side="right")]
-    is_inside = starts + width <= ends
+    owners = np.repeat(np.arange(len(weights)), np.diff(np.searchsorted(starts, streams.offsets)))
+    is_inside = starts + width <= streams.offsets[1:][owners]
     hashes = hashes[starts[is_inside]]
     equal = group_hashes(hashes)
-    is_new_holder = np.diff(ends[is_inside][equal.values], prepend=0) != 0
+    holders = owners[is_inside][equal.values]
+    is_new_holder = np.diff(holders, prepend=0) != 0
     is_new_holder[equal.offsets[:-1]] = True
     counts = np.empty(len(equal.lengths), WINDOW_COUNT)
     counts["hash"] = hashes[equal.firsts()]
-    counts["streams"] = np.diff(offsets_of(is_new_holder)[equal.offsets])
+    counts["streams"] = np.diff(offsets_of(is_new_holder * weights[holders])[equal.offsets])
     return counts
 
 

@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.llm import main_text
 from scoreloom.llm.main_text import Extraction, extract_main_text, main_texts
@@ -153,6 +154,43 @@ def test_a_pass_exchanges_a_part_of_the_windows_and_the_texts_stay_the_same(spar
     assert 2 * max(exchanged) < sum(exchanged)
 
 
+def test_markup_is_read_twice_and_copies_count_once_however_many_passes(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counting(markup):
+        read.add(1)
+        return markup
+
+    monkeypatch.setattr(main_text, "_LEAST_PASS_BYTES", 1)
+    monkeypatch.setattr(main_text, "_MAX_PASSES", 2)
+    hosts = {"many": [*range(1, 9), 5, 5], "copies": [1] * 6, "lone": [2]}
+    rows, expected = [], []
+    for host, numbers in hosts.items():
+        htmls = [page("anonymous", number) for number in numbers]
+        rows += [(n, f"http://{host}", markup) for n, markup in enumerate(htmls)]
+        expected += [(n, f"http://{host}", *found) for n, found in enumerate(main_texts(htmls))]
+    watched = pages(spark, sorted(rows)).coalesce(1).withColumn("html", counting("html"))
+    extracted = extract_main_text(watched, shard_pages=4)
+    assert rows_of(extracted, "page_id", "url", "text", "n_repeated_chars") == in_order(expected)
+    assert read.value == 2 * len(rows)
+
+
+def test_a_shard_that_is_read_in_pieces_gets_the_same_counts(spark, monkeypatch):
+    window_totals = main_text._window_totals
+
+    def in_pieces(streams, *rest):
+        pieces = streams.repartitionByRange(4, "row").sortWithinPartitions("shard", "row")
+        return window_totals(pieces, *rest)
+
+    monkeypatch.setattr(main_text, "_window_totals", in_pieces)
+    htmls = [page("anonymous", 1 + n % 12) for n in range(15)]
+    rows = [(n, "http://big.example", markup) for n, markup in enumerate(htmls)]
+    extracted = extract_main_text(pages(spark, rows).coalesce(1), shard_pages=10)
+    expected = [(n, *found) for n, found in enumerate(main_texts(htmls))]
+    assert rows_of(extracted, "page_id", "text", "n_repeated_chars") == expected
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article_in(markup):
         inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
