@@ -33,7 +33,6 @@ from scoreloom.llm.arrays import (
     offsets_of,
     ranges,
     run_offsets,
-    slide,
     split_words,
 )
 from scoreloom.llm.columns import digest_of, whole_text
@@ -49,7 +48,7 @@ from scoreloom.llm.steps import (
     store_portions,
     united,
 )
-from scoreloom.llm.suffix_array import WINDOW_COUNT, sharing_counts, window_counts
+from scoreloom.llm.suffix_array import WINDOW_COUNT, sharing_counts, window_counts, window_hashes
 from scoreloom.operators.summaries import summarize
 from scoreloom.storage.scratch import Materialized
 
@@ -60,6 +59,10 @@ _MAX_PASSES = 6
 _LEAST_PASS_BYTES = 32 * MEBIBYTE
 # One task sums as many windows as about this much markup holds.
 _PART_BYTES = 16 * MEBIBYTE
+# Windows are dealt into lots, and each pass sums so many of them.
+_PASS_LOTS = 2**16
+# A host is small if it fills at most one part in so many of a pass.
+_SMALL_HOSTS_PER_PASS = 64
 
 
 @dataclass(frozen=True)
@@ -154,7 +157,8 @@ def _outlines(
 ) -> DataFrame:
     """Each page's `_outline`, its number as a ``row``, its ``shard`` and its stream's ``digest``.
 
-    Of a host's pages with one stream, one in each shard ``is_counted``.
+    The stream has so many ``bytes``. Of a host's pages with one stream, one in each shard
+    ``is_counted``.
     """
     numbered = pages.withColumn("row", F.monotonically_increasing_id())
 
@@ -178,7 +182,8 @@ def _outlines(
     added = "stream string, layout string, shard long, is_counted boolean"
     schema = f"{numbered.drop('text').schema.toDDL()}, {added}"
     outlines = map_partitions(numbered, outline_shards, schema)
-    return outlines.withColumn("digest", digest_of(F.col("stream")))
+    stream = F.col("stream")
+    return outlines.withColumns({"digest": digest_of(stream), "bytes": F.octet_length(stream)})
 
 
 def _covers_in_passes(
@@ -186,16 +191,23 @@ def _covers_in_passes(
 ) -> list[Materialized]:
     """The `_covers` of each portion of the outlines of ``size`` bytes of markup."""
     counted, passes = united(outlines).where("is_counted"), len(outlines)
-    per_stream = F.count_if("is_counted").alias("shards"), F.count("*").alias("rows")
+    per_stream = (
+        F.count_if("is_counted").alias("shards"),
+        F.count("*").alias("rows"),
+        F.sum(F.col("bytes") * F.col("is_counted").cast("long")).alias("bytes"),
+    )
     distinct = store(united(outlines).groupBy("host", "digest").agg(*per_stream))
-    per_host = F.count("*").alias("n_pages"), F.sum("rows").alias("weight")
-    sizes = summarize(distinct.frame.groupBy("host").agg(*per_host), ["host"])
+    per_host = distinct.frame.groupBy("host").agg(
+        F.count("*").alias("n_pages"), F.sum("rows").alias("weight"), F.sum("bytes").alias("load")
+    )
+    sizes = summarize(per_host, ["host"], load=F.sum("load"))
+    lots = _lots_of_hosts(sizes.frame, sizes.metrics["load"] or 0, passes)
     surplus = store(_surplus(counted, distinct.frame.where("shards > 1")))
     distinct.discard()
 
     cores, tasks = counted.sparkSession.sparkContext.defaultParallelism, size // _PART_BYTES
     weighted = counted.select("host", "shard", "row", "stream", F.lit(1).alias("weight"))
-    streams = weighted.unionByName(surplus.frame).coalesce(max(cores, tasks))
+    streams = weighted.unionByName(surplus.frame).withColumns(lots).coalesce(max(cores, tasks))
     parts = max(cores, tasks // passes)
     totals = [_window_totals(streams, settings, number, passes, parts) for number in range(passes)]
     surplus.discard()
@@ -203,11 +215,44 @@ def _covers_in_passes(
     for table in totals:
         table.discard()
     for table, shared in zip(outlines, dealt):
-        covers.append(store(_covers(sizes.join_to(table.frame), shared.frame, settings)))
+        pages = sizes.join_to(table.frame).withColumns(lots)
+        covers.append(store(_covers(pages, shared.frame, settings)))
         shared.discard()
     return covers
 
 
+def _lots_of_hosts(hosts: DataFrame, total_load: int, passes: int) -> dict[str, Column]:
+    """Into how many ``lots``, from which ``first_lot`` on, the windows of a ``host`` are dealt.
+
+    Hosts share no window, so a page is needed only in the passes that have lots of its host. A
+    small host takes one lot by chance. The large ones, whose number is bounded, are laid end to end
+    over all lots by their ``load``, which keeps the passes even.
+    """
+    is_large = F.col("load") > total_load // (passes * _SMALL_HOSTS_PER_PASS)
+    large = sorted(hosts.where(is_large).select("host", "load").collect())
+    loads = offsets_of([row.load for row in large])
+    borders = (loads / max(loads[-1], 1) * (passes * _PASS_LOTS)).astype(np.int64)
+
+    def of_large_host(values: np.ndarray, otherwise: Column) -> Column:
+        entries = ", ".join(f"{row.host}L, {value}L" for row, value in zip(large, values))
+        found = F.try_element_at(F.expr(f"map({entries})").cast("map<long, long>"), "host")
+        return F.coalesce(found, otherwise)
+
+    return {
+        "first_lot": of_large_host(borders[:-1], F.pmod("host", passes * _PASS_LOTS)),
+        "lots": of_large_host(np.diff(borders), F.lit(1)),
+    }
+
+
+def _passes_of(windows: Ragged, pages: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The number of the pass that sums each window of the pages, by `_lots_of_hosts`."""
+    lots = windows.values.view(np.int64) & 2**32 - 1
+    lots *= np.repeat(pages["lots"].to_numpy(), windows.lengths)
+    lots >>= 32
+    lots += np.repeat(pages["first_lot"].to_numpy(), windows.lengths)
+    return (lots // _PASS_LOTS).astype(np.int16)
+
+
 def _surplus(counted: DataFrame, copies: DataFrame) -> DataFrame:
     """The streams that several ``shards`` count, with the ``weight`` that leaves one count."""
     keys = ["host", "digest"]
@@ -221,10 +266,10 @@ def _window_totals(
 ) -> Materialized:
     """For each shard, the hosts' ``counts`` of the windows that it shares with other shards.
 
-    Each pass takes one range of hashes. The windows are summed in so many ``parts``, and travel
+    Each pass takes one range of lots. The windows are summed in so many ``parts``, and travel
     packed by shard and part. A shard may be read in pieces, from a ``first`` to a ``last`` row.
-    No hashes come back: there is a count for each of the piece's hashes from the ``lowest`` on,
-    which is 0 unless the window is shared.
+    No hashes come back: there is a count for each of the piece's hashes in this ``pass`` from the
+    ``lowest`` on, which is 0 unless the window is shared.
     """
 
     def count_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -233,9 +278,11 @@ def _window_totals(
                 yield count(rows.slice(start, end - start))
 
     def count(shard: pa.RecordBatch) -> pa.Table:
-        tokens, weights = _tokens(shard["text"], shard["host"]), shard["weight"].to_numpy()
-        counts = window_counts(tokens, weights, settings.min_repeat, number, passes)
-        part = ((counts["hash"] >> 32) * (passes * parts) >> 32).astype(np.int64)
+        windows = window_hashes(_tokens(shard["text"], shard["host"]), settings.min_repeat)
+        due = np.flatnonzero(_passes_of(windows, shard) == number)
+        windows = Ragged(windows.values[due], np.searchsorted(due, windows.offsets))
+        counts = window_counts(windows, shard["weight"].to_numpy())
+        part = ((counts["hash"] >> 32) * parts >> 32).astype(np.int64)
         offsets = run_offsets(part)
         # Apart from their hashes, the counts compress to almost nothing.
         packed = {name: binaries(counts[name].copy(), offsets) for name in WINDOW_COUNT.names}
@@ -254,27 +301,31 @@ def _window_totals(
         rows = rows.append_column("counts", binaries(totals, own.offsets))
         return rows.filter(np.maximum.reduceat(totals, own.offsets[:-1]) > 0)
 
-    texts, keys = streams.withColumnRenamed("stream", "text"), "shard long, first long, last long"
+    start, end = F.col("first_lot"), F.col("first_lot") + F.col("lots")
+    needed = streams.where((start < (number + 1) * _PASS_LOTS) & (end > number * _PASS_LOTS))
+    texts, keys = needed.withColumnRenamed("stream", "text"), "shard long, first long, last long"
     counted = map_partitions(texts, count_shards, f"{keys}, part long, hash binary, streams binary")
-    return store(map_groups(counted, ["part"], add_up, f"{keys}, lowest long, counts binary"))
-
-
-def _with_hashes(totals: pa.Table, tokens: Ragged, rows: np.ndarray, width: int) -> np.ndarray:
-    """A shard's `_window_totals` as a `WINDOW_COUNT` each, given the tokens of its counted rows."""
-    firsts, lasts, found = totals["first"].to_numpy(), totals["last"].to_numpy(), []
-    for first, last in set(zip(firsts, lasts)):
-        own = totals.filter((firsts == first) & (lasts == last))
-        piece = tokens.take(np.flatnonzero((first <= rows) & (rows <= last)))
-        hashes = np.sort(slide(piece.values, width)[piece.window_starts(width).values])
-        hashes = hashes[run_offsets(hashes)[:-1]]
-        counts = _unpacked(own["counts"], WINDOW_COUNT["streams"])
+    summed = map_groups(counted, ["part"], add_up, f"{keys}, lowest long, counts binary")
+    return store(summed.withColumn("pass", F.lit(number)))
+
+
+def _per_window(totals: pa.Table, windows: Ragged, pages: pa.Table) -> np.ndarray:
+    """A shard's `_window_totals` as a count for each window of its counted pages."""
+    rows = np.repeat(pages["row"].to_numpy(), windows.lengths)
+    passes, found = _passes_of(windows, pages), np.zeros(len(rows), WINDOW_COUNT["streams"])
+    numbers, firsts, lasts = (totals[name].to_numpy() for name in ("pass", "first", "last"))
+    for number, first, last in set(zip(numbers.tolist(), firsts, lasts)):
+        own = totals.filter((numbers == number) & (firsts == first) & (lasts == last))
+        piece = np.flatnonzero(passes == number)
+        piece = piece[(first <= rows[piece]) & (rows[piece] <= last)]
+        equal = group_hashes(windows.values[piece])
+        hashes = windows.values[piece[equal.firsts()]]
+        counts = _unpacked(own["counts"], found.dtype)
         starts = np.searchsorted(hashes, own["lowest"].to_numpy().view(np.uint64))
-        shared = np.flatnonzero(counts.values)
-        windows = np.empty(len(shared), WINDOW_COUNT)
-        windows["hash"] = hashes[ranges(starts, counts.lengths)[shared]]
-        windows["streams"] = counts.values[shared]
-        found.append(windows)
-    return np.concatenate(found)
+        of_hash = np.zeros(len(hashes), found.dtype)
+        of_hash[ranges(starts, counts.lengths)] = counts.values
+        found[piece] = of_hash[equal.inverse()]
+    return found
 
 
 def _unpacked(packed: pa.ChunkedArray, dtype: np.dtype) -> Ragged:
@@ -301,7 +352,7 @@ def _covers(outlines: DataFrame, totals: DataFrame, settings: Extraction) -> Dat
         found["prose_slots"] = pa.array([page.prose_slots for page in pages], pa.list_(pa.string()))
         return pa.table({name: shard[name] for name in ("shard", "row", "host", "digest")} | found)
 
-    shards = outlines.drop("page_id", "url").groupBy("shard")
+    shards = outlines.drop("page_id", "url", "bytes", "load").groupBy("shard")
     return shards.cogroup(totals.groupBy("shard")).applyInArrow(
         cover,
         "shard long, row long, host long, digest binary, words map<string, long>, "
@@ -362,12 +413,12 @@ def _coverage(pages: pa.Table, settings: Extraction, shared: pa.Table | None = N
 
     Args:
         pages: Distinct pairs of ``host`` and ``stream``, with the ``n_pages`` of the whole host.
-        shared: If they are a shard, with a ``row`` each, its `_window_totals`.
+        shared: If they are a shard, with a ``row`` and `_lots_of_hosts` each, its `_window_totals`.
     """
     tokens = _tokens(pages["stream"].combine_chunks(), pages["host"].combine_chunks())
     totals = None
     if shared is not None and len(shared):
-        totals = _with_hashes(shared, tokens, pages["row"].to_numpy(), settings.min_repeat)
+        totals = _per_window(shared, window_hashes(tokens, settings.min_repeat), pages)
     shared_by = sharing_counts(tokens, settings.min_repeat, totals)
     share = settings.sitewide_share * pages["n_pages"].to_numpy()
     sitewide = np.repeat(np.maximum(settings.sitewide_pages, share), tokens.lengths)

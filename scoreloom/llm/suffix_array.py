@@ -14,16 +14,16 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> Ragged:
     It is built by prefix doubling (Manber and Myers, 1993). Sorting deeper would only reorder the
     suffixes within a run.
     """
-    keys, sorted_to = tokens, 1
-    while True:
-        order = np.argsort(keys)
-        runs = Ragged(order, run_offsets(keys[order]))
-        if sorted_to >= depth:
-            return runs
+    runs, sorted_to = group_hashes(tokens.astype(np.uint64, copy=False)), 1
+    bits = len(tokens).bit_length()
+    while sorted_to < depth:
         step = min(sorted_to, depth - sorted_to)
-        ranks = np.zeros(len(tokens) + step, np.int64)
-        ranks[order] = runs.owners() + 1
-        keys, sorted_to = ranks[:-step] << 32 | ranks[step:], sorted_to + step
+        ranks = np.zeros(len(tokens) + step, np.uint64)
+        ranks[:-step] = runs.inverse() + 1
+        # Keys that differ in their high bits are grouped fastest.
+        runs = group_hashes((ranks[:-step] << bits | ranks[step:]) << 64 - 2 * bits)
+        sorted_to += step
+    return runs
 
 
 def sharing_counts(
@@ -35,38 +35,34 @@ def sharing_counts(
     count is 0 in a stream that is shorter than that.
 
     Args:
-        totals: If the streams are part of a larger set, the `WINDOW_COUNT` in that set of each
-            window that its other streams hold too.
+        totals: If the streams are part of a larger set, for each window in turn how many streams
+            of that set hold it. It may be 0 where no other streams do.
     """
     starts, holders = _windows(streams, min_length)
-    if totals is not None and len(totals):
-        totals = totals[np.argsort(totals["hash"])]
-        hashes = slide(streams.values, min_length)[starts]
-        found = totals.take(np.searchsorted(totals["hash"], hashes), mode="clip")
-        holders = np.where(found["hash"] == hashes, found["streams"], holders)
+    if totals is not None:
+        holders = np.maximum(holders, totals)
     counts = np.zeros(len(streams.values) + min_length - 1, np.uint32)
     counts[starts + min_length - 1] = holders
     return slide(counts, min_length, np.maximum)
 
 
-def window_counts(
-    streams: Ragged, weights: np.ndarray, width: int, portion: int = 0, portions: int = 1
-) -> np.ndarray:
-    """A `WINDOW_COUNT` for each distinct window whose hash lies in one of so many even ranges.
+def window_hashes(streams: Ragged, width: int) -> Ragged:
+    """The hashes of the windows of each stream; none if it is shorter than one."""
+    starts = streams.window_starts(width)
+    return Ragged(slide(streams.values, width)[starts.values], starts.offsets)
+
+
+def window_counts(windows: Ragged, weights: np.ndarray) -> np.ndarray:
+    """A `WINDOW_COUNT` for each distinct one of the `window_hashes` of some streams.
 
     Each stream counts as often as its weight says. The hashes ascend.
     """
-    hashes = slide(streams.values, width)
-    starts = np.flatnonzero((hashes >> 32) * portions >> 32 == portion)
-    owners = np.repeat(np.arange(len(weights)), np.diff(np.searchsorted(starts, streams.offsets)))
-    is_inside = starts + width <= streams.offsets[1:][owners]
-    hashes = hashes[starts[is_inside]]
-    equal = group_hashes(hashes)
-    holders = owners[is_inside][equal.values]
+    equal = group_hashes(windows.values)
+    holders = windows.owners()[equal.values]
     is_new_holder = np.diff(holders, prepend=0) != 0
     is_new_holder[equal.offsets[:-1]] = True
     counts = np.empty(len(equal.lengths), WINDOW_COUNT)
-    counts["hash"] = hashes[equal.firsts()]
+    counts["hash"] = windows.values[equal.firsts()]
     counts["streams"] = np.diff(offsets_of(is_new_holder * weights[holders])[equal.offsets])
     return counts
 
@@ -74,12 +70,8 @@ def window_counts(
 def _windows(streams: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window its start, and how many streams hold it."""
     n_streams = len(streams.lengths)
-    runs = sort_suffixes(streams.values, width)
-    run_of_suffix = np.empty(len(streams.values), np.int64)
-    run_of_suffix[runs.values] = runs.owners()
-
     windows = streams.window_starts(width)
-    run = run_of_suffix[windows.values]
+    run = sort_suffixes(streams.values, width).inverse()[windows.values].astype(np.int64)
     holders = np.sort(run * n_streams + windows.owners())
     streams_of_run = np.bincount(holders[run_offsets(holders)[:-1]] // n_streams)
     return windows.values, streams_of_run[run]

@@ -154,6 +154,30 @@ def test_a_pass_exchanges_a_part_of_the_windows_and_the_texts_stay_the_same(spar
     assert 2 * max(exchanged) < sum(exchanged)
 
 
+@pytest.mark.parametrize("small_hosts", [1, 64])
+def test_pages_are_tokenized_only_in_the_passes_of_their_host(spark, monkeypatch, small_hosts):
+    tokenized, map_partitions = [], main_text.map_partitions
+
+    def counting(frame, *rest):
+        if "weight" in frame.columns:
+            tokenized.append(frame.count())
+        return map_partitions(frame, *rest)
+
+    monkeypatch.setattr(main_text, "map_partitions", counting)
+    monkeypatch.setattr(main_text, "_LEAST_PASS_BYTES", 1)
+    monkeypatch.setattr(main_text, "_MAX_PASSES", 3)
+    monkeypatch.setattr(main_text, "_SMALL_HOSTS_PER_PASS", small_hosts, raising=False)
+    rows, expected = [], []
+    for host in range(9):
+        htmls = [page("anonymous", host + n) for n in range(1, 7)]
+        rows += [(n, f"http://h{host}", markup) for n, markup in enumerate(htmls)]
+        expected += [(n, f"http://h{host}", *found) for n, found in enumerate(main_texts(htmls))]
+    extracted = extract_main_text(pages(spark, sorted(rows)).coalesce(2), shard_pages=12)
+    assert rows_of(extracted, "page_id", "url", "text", "n_repeated_chars") == in_order(expected)
+    assert len(tokenized) == 3
+    assert len(rows) <= sum(tokenized) <= len(rows) + 2 * 6
+
+
 def test_markup_is_read_twice_and_copies_count_once_however_many_passes(spark, monkeypatch):
     read = spark.sparkContext.accumulator(0)
 
