near_duplicates: finish long alignments column by column

Symptom: With one large group of near copies, a few tasks that verify texts ran far longer than all others.
Evidence: On the hot-key input the longest took 30.2 s against a median of 0.08 s. Nearly all of their pairs just miss the threshold, and each took one step over the diagonals for every edit allowed.
Fix: within_edits follows the diagonals only while that is the cheaper way, then goes through the same band by columns. Its answers are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 631 -> 674 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4544 -> 4440 s, shuffle 21.87 -> 21.87 GB, spill 0.00 -> 0.00 GB, read 47.02 -> 47.01 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 3391 -> 1355 s, shuffle 1.84 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.38 GB, longest task 49 -> 9 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -10,6 +10,8 @@ from scoreloom.llm.arrays import group_hashes, slide
 _UNREACHED = -(2**40)
 _MAX_CELLS = 2**18
 _COLUMNS_AT_ONCE = 256
+# Following the diagonals for one more edit costs about as much as so many whole columns.
+_COLUMNS_PER_EDIT = 128
 _WINDOW_FACTOR = np.uint32(0x9E3779B1)
 _SLOTS_PER_WINDOW = 8
 
@@ -19,6 +21,8 @@ def within_edits(left: np.ndarray, right: np.ndarray, budget: int) -> bool:
 
     For a growing number of edits it keeps how far each diagonal of the alignment has come
     (Ukkonen, 1985). The band holds the diagonals from which the end can still be reached.
+    That is quick for few edits only. Once it has cost as much as going through the same band
+    column by column would, the alignment is finished that way.
     """
     n, m = len(left), len(right)
     goal, common = m - n, min(n, m)
@@ -31,6 +35,8 @@ def within_edits(left: np.ndarray, right: np.ndarray, budget: int) -> bool:
     reach = np.full(2 * main + 1, _UNREACHED)
     reach[main] = -1
     for edits in range(budget + 1):
+        if edits * _COLUMNS_PER_EDIT > common:
+            return edit_distance(*differing_parts(left, right), budget) <= budget
         spare = budget - edits
         low, high = max(-edits, goal - spare, -n), min(edits, goal + spare, m)
         diagonals, around = np.arange(low, high + 1), reach[main + low - 1 : main + high + 2]

@@ -1,8 +1,11 @@
 """Near-duplicate classes against the edit distance of all pairs."""
 
+from unittest.mock import patch
+
 import pyarrow as pa
+import pytest
 
-from scoreloom.llm import clustering
+from scoreloom.llm import alignment, clustering
 from scoreloom.llm.order_minhash import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import CLASHING, classes_of, documents, edit_distance, edited, odd_rows, prose
 from tests.samples import in_order, rows_of
@@ -54,6 +57,18 @@ def test_copies_with_scattered_edits_are_found_down_to_the_threshold(spark):
     assert [classes[120 + n] == n for n in range(120)] == expected
 
 
+@pytest.mark.parametrize("edits", [2, 30, 150])
+def test_a_near_miss_is_told_exactly_without_a_step_for_every_edit(edits):
+    texts = [prose(1, 700), edited(prose(1, 700), 1, edits)]
+    distance = edit_distance(*(text.split() for text in texts))
+    left, right = OrderMinHash().symbols(pa.array(texts)).split()
+    with patch.object(alignment, "_follow_matches", wraps=alignment._follow_matches) as steps:
+        for pair in ((left, right), (right, left)):
+            assert alignment.within_edits(*pair, distance)
+            assert not alignment.within_edits(*pair, distance - 1)
+    assert steps.call_count < 40
+
+
 def test_texts_do_not_travel_to_every_bucket_that_they_share(spark):
     # Made up for the test: near copies, a few looser ones, and texts with one line in common.
     texts = [edited(prose(1, 100), seed, 2 if seed < 200 else 32) for seed in range(210)]
