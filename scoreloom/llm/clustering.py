near_duplicates: spread crowded tiles over more tasks

Symptom: The pairs of one large group of near copies were verified by a handful of tasks while the rest stood idle.
Evidence: On the hot-key input 45 of 211 tasks had texts to verify, and the longest took 3.6 s for 501 of 2979 rows. Tiles are bounded in rows, but their work is the square of that.
Fix: A tile that holds more than one task's share of all pairs is cut into smaller ones in which each pair still meets once. Where tiles are many and alike, none is cut. Paragraph deduplication and edit classes share the step.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 631 -> 674 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4544 -> 4440 s, shuffle 21.87 -> 21.87 GB, spill 0.00 -> 0.00 GB, read 47.02 -> 47.01 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 3391 -> 1355 s, shuffle 1.84 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.38 GB, longest task 49 -> 9 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -10,7 +10,8 @@ never paired up in a table, and none is capped:
 3. Only in groups that still hold several components are the nodes outside the largest one
    compared with the rest, each pair in the group of its first common band. That is done in
    `tiles` of bounded size, first by short profiles. Texts travel only where those leave a pair
-   open, and compressed. Their tiles emit one link per merge.
+   open, and compressed. Their tiles emit one link per merge, and those that hold more than a
+   task's share of the pairs are cut up first.
 
 Large steps run in passes, so the shuffle files that exist at once stay a part of the corpus.
 """
@@ -250,9 +251,13 @@ def _settled(
     profiles, links = store(_profiles(seats, texts, search.similarity)), [labels]
     passes = unsettled.metrics["rows_dealt"] * _PROFILE_BYTES / pass_bytes
     for tiles in portions(_tiles(members, unsettled), "tile", passes):
-        left = store(_screened(tiles, profiles.frame, search), bytes=F.sum("bytes"))
+        screened = _screened(tiles, profiles.frame, search)
+        left = store(screened, bytes=F.sum("bytes"), pairs=F.sum("crowd"))
+        fair_pairs = (left.metrics["pairs"] or 0) // shuffle_partitions(texts.sparkSession)
+        fair_crowd = max(math.isqrt(fair_pairs), math.ceil(tile_texts / 2))
         for some, fitting in _by_length(left, texts, text_bytes):
-            links.append(store(_tile_links(_with_texts(some, fitting), search)))
+            even = _cut_crowds(_with_texts(some, fitting), fair_crowd)
+            links.append(store(_tile_links(even, search)))
         left.discard()
     profiles.discard()
     if not any(table.rows for table in links[1:]):
@@ -327,7 +332,7 @@ def _screened(tiles: DataFrame, profiles: DataFrame, search: TileSearch) -> Data
         return map(search.screen, in_whole_runs(batches, "tile"))
 
     rows = _by_tile(tiles.join(profiles.hint("merge"), "node"))
-    schema = f"{rows.select(CARRIED).schema.toDDL()}, tile long, side int, scale int"
+    schema = f"{rows.select(CARRIED).schema.toDDL()}, tile long, side int, scale int, crowd long"
     return map_partitions(rows, screen, schema)
 
 
@@ -360,6 +365,27 @@ def _by_length(
         yield tiles.frame.where((place >= low) & (place < high)), fitting
 
 
+def _cut_crowds(tiles: DataFrame, fair_crowd: int) -> DataFrame:
+    """Cut the tiles of more than ``fair_crowd`` rows into ones of about so many at most.
+
+    Their rows are dealt into lots, and each two lots get a tile, so every pair still meets once.
+    The work in a tile is the square of its rows, which n lots repeat only n times.
+    """
+    side, own, met = F.col("side"), F.col("own"), F.col("met")
+    shares = F.col("crowd") / fair_crowd
+    # A new tile takes one side from each of its two lots or, if there are no sides, both whole.
+    lots = F.ceil(F.when((side == NO_SIDE) & (shares > 1), 2 * shares).otherwise(shares))
+    of_lot = F.when(own < met, LOW_SIDE).when(own > met, HIGH_SIDE).otherwise(NO_SIDE)
+    as_low, as_high = F.xxhash64("tile", own, met), F.xxhash64("tile", met, own)
+    return (
+        tiles.withColumn("own", F.pmod(F.xxhash64("tile", "node"), lots))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), lots - 1)))
+        .withColumn("side", F.when(side == NO_SIDE, of_lot).otherwise(side))
+        .withColumn("tile", F.when(side == HIGH_SIDE, as_high).otherwise(as_low))
+        .drop("own", "met", "crowd")
+    )
+
+
 def _tile_links(tiles: DataFrame, search: TileSearch) -> DataFrame:
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         return map(search.links, in_whole_runs(decompressed(batches, "text"), "tile"))

@@ -53,7 +53,10 @@ class TileSearch:
     close_bands: int
 
     def screen(self, rows: pa.RecordBatch) -> pa.Table:
-        """Smaller tiles, one for each two blocks, of only the rows that have a partner there."""
+        """Smaller tiles, one for each two blocks, of only the rows that have a partner there.
+
+        A row's ``crowd`` is the number of rows in its new tile.
+        """
         block = _blocks(rows)
         meets = np.zeros((len(rows), block.max() + 1), bool)
         bitmaps = bytes_of(rows["bitmap"])[0].view(np.uint64).reshape(len(rows), -1)
@@ -71,7 +74,9 @@ class TileSearch:
         side = np.select([own < met, own > met], [LOW_SIDE, HIGH_SIDE], NO_SIDE).astype(np.int32)
         carried = {name: rows[name].take(row) for name in CARRIED}
         scale = self._scales(tile, carried["size"].to_numpy())
-        return pa.table({**carried, "tile": tile.view(np.int64), "side": side, "scale": scale})
+        _, of_row, crowds = np.unique(tile, return_inverse=True, return_counts=True)
+        dealt = {"tile": tile.view(np.int64), "side": side, "scale": scale, "crowd": crowds[of_row]}
+        return pa.table(carried | dealt)
 
     def links(self, rows: pa.RecordBatch) -> pa.Table:
         """One link for each merge of two components that the ``text`` of the rows bears out."""

@@ -1,5 +1,8 @@
 """Near-duplicate classes against the edit distance of all pairs."""
 
+import random
+from collections import Counter
+from itertools import combinations
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -7,6 +10,7 @@ import pytest
 
 from scoreloom.llm import alignment, clustering
 from scoreloom.llm.order_minhash import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from scoreloom.llm.tiles import HIGH_SIDE, LOW_SIDE, NO_SIDE
 from tests.llm.corpus import CLASHING, classes_of, documents, edit_distance, edited, odd_rows, prose
 from tests.samples import in_order, rows_of
 
@@ -108,6 +112,47 @@ def test_tiny_tiles_and_several_passes_lose_no_link(spark, monkeypatch):
     assert rows_of(classes, "doc_id", "class_id") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize(("sides", "lots"), [([NO_SIDE], 8), ([LOW_SIDE, HIGH_SIDE], 4)])
+def test_a_crowded_tile_is_cut_so_that_each_pair_still_meets_once(spark, sides, lots):
+    def pairs(rows):
+        facing = ((a, b) for a, b in combinations(rows, 2) if a[0] == b[0] and not a[2] & b[2])
+        return sorted(sorted((a[1], b[1])) for a, b in facing)
+
+    crowds = {1: range(120), 2: range(120, 130)}
+    rows = [(t, n, sides[n % len(sides)], len(crowds[t])) for t in crowds for n in crowds[t]]
+    tiles = spark.createDataFrame(rows, "tile long, node long, side int, crowd long")
+    cut = rows_of(clustering._cut_crowds(tiles, 30))
+    assert pairs(cut) == pairs(rows)
+    assert max(Counter(tile for tile, *_ in cut).values()) < 60
+    assert len(cut) == lots * 120 + 10
+
+
+def test_a_lone_group_near_the_threshold_fills_no_tile(spark, monkeypatch):
+    # Made up for the test: one text with words swapped, so no profile tells the copies apart.
+    def swapped(seed):
+        words = prose(1, 40).split()
+        for at in random.Random(seed).sample(range(20, 39), 5):
+            words[at : at + 2] = words[at + 1], words[at]
+        return words
+
+    def counting(tiles, search, tile_links=clustering._tile_links):
+        crowds.extend(count for _, count in tiles.groupBy("tile").count().collect())
+        return tile_links(tiles, search)
+
+    class OneBucket(OrderMinHash):
+        def bands(self, symbols):
+            return super().bands(symbols)[:, :1] * 0
+
+    texts, crowds = [swapped(seed) for seed in range(60)], []
+    expected = classes_of(texts, lambda a, b: edit_distance(a[20:], b[20:]) <= 4)
+    assert 20 < len(set(expected)) < 60
+    monkeypatch.setattr(clustering, "_tile_links", counting)
+    rows = documents(spark, list(enumerate(map(" ".join, texts)))).select("doc_id", "text")
+    classes = clustering.similarity_classes(rows, OneBucket(threshold=0.9), tile_texts=48)
+    assert rows_of(classes, "doc_id", "class_id") == list(enumerate(expected))
+    assert max(crowds) < 48
+
+
 def with_copies():
     long = dict(odd_rows())[1005]
     copies = [(2000, edited(long, 1, 200)), (None, prose(9103, 60)), (1, "a b"), (2, "A  b")]
