log_backlog_job: compute each result of a step only once

Symptom: Every step went over its lines about twelve times and sorted them by file twice.
Evidence: For 1.5 million lines the query read 32.2 million rows in 152 stages. Split sizes, part ends and file names each came from scans of their own, and storing the stragglers ran the whole sort again.
Fix: Lines are parsed as they are stored, and one summary of their splits gives all facts about files, with a number that replaces the long name in the sort. Stragglers come out of the stored sums, and records are printed from the windows just emitted.
Effect: at 1 GB of input CPU 1547 -> 1232 s, shuffle 2.31 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.65 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 5827 -> 4556 s, shuffle 13.25 -> 10.79 GB, spill 2.47 -> 0.00 GB, read 22.64 -> 17.51 GB, longest task 71 -> 70 s, peak JVM execution memory of a task 1179 -> 715 MB; with hot keys, at 1 GB of input CPU 1592 -> 1335 s, shuffle 2.29 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.57 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -10,18 +10,25 @@ from scoreloom.functions.lines import fault, is_valid, typed_fields
 from scoreloom.schema import SCORE_FIELDS
 
 
-def parse_lines(lines: DataFrame, *, strict: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, *, strict: bool = True, keep_gaps: bool = False) -> DataFrame:
     """Replace the ``line`` column by the four score fields; other columns pass through.
 
     In strict mode an invalid line fails the job, otherwise it is left out. The check is a
     filter, so it runs whichever fields the rest of the query reads, even for a bare count.
+
+    Args:
+        keep_gaps: Leave a row of null fields where a line is left out, so lines can be counted.
     """
     line = F.col("line")
     keep = is_valid(line)
     if strict:
         complaint = F.concat_ws(" Line: ", fault(line)["message"], line)
         keep = F.when(keep, True).otherwise(F.raise_error(complaint).cast("boolean"))
-    return lines.where(keep).withColumns(typed_fields(line)).drop("line")
+    if keep_gaps and not strict:
+        valid = lines.withColumn("line", F.when(keep, line))
+    else:
+        valid = lines.where(keep)
+    return valid.withColumns(typed_fields(line)).drop("line")
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:

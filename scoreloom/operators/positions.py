@@ -1,26 +1,50 @@
 """Where lines stand in their files, although a large file is read in splits by many tasks."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.ordered import SUM, cumulate
 from scoreloom.operators.summaries import summarize
-from scoreloom.storage.scratch import materialize
+from scoreloom.storage.scratch import Materialized, materialize
+
+_SPLIT = ("file_name", "split_start")
+
+
+@dataclass(frozen=True)
+class StoredLines:
+    """Lines that came straight from a scan, and a summary of the splits that they were read in.
+
+    Attributes:
+        placed: The lines, each with its ``place`` in the scan.
+        splits: Each split's ``first`` place, its ``weight`` in lines, and any further measures.
+    """
+
+    placed: Materialized
+    splits: Materialized
+
+    @classmethod
+    def of(cls, lines: DataFrame, *measures: Column) -> "StoredLines":
+        placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+        sizes = F.min("place").alias("first"), F.count("*").alias("weight")
+        return cls(placed, materialize(placed.frame.groupBy(*_SPLIT).agg(*sizes, *measures)))
 
 
-def with_line_numbers(lines: DataFrame, *, per_file: bool) -> DataFrame:
+def with_line_numbers(lines: DataFrame | StoredLines, *, per_file: bool) -> DataFrame:
     """Replace ``split_start`` by ``line_no``, from 1, in lines that come straight from a scan.
 
     Unless they are counted ``per_file``, the files form one log in the order of their names.
     Only the splits are sorted; a line's number is its place in its split plus the lines before.
     """
-    split = ["file_name", "split_start"]
-    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id())).frame
-    sizes = placed.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("weight"))
+    stored = lines if isinstance(lines, StoredLines) else StoredLines.of(lines)
+    placed, sizes = stored.placed.frame, stored.splits
     by = "file_name" if per_file else None
-    order = [name for name in (*split, "first") if name != by]
-    counted = cumulate(sizes, order, {"weight": SUM}, by=by, keep=["weight"])
+    order = [name for name in (*_SPLIT, "first") if name != by]
+    counted = cumulate(
+        sizes.frame, order, {"weight": SUM}, by=by, keep=["weight"], row_count=sizes.rows
+    )
     shift = (F.zeroifnull("weight_before") + 1 - F.col("first")).alias("shift")
-    numbered = summarize(counted.select(*split, "weight", shift), split).join_to(placed)
+    numbered = summarize(counted.select(*_SPLIT, "weight", shift), _SPLIT).join_to(placed)
     line_no = F.col("place") + F.col("shift")
     return numbered.withColumn("line_no", line_no).drop("split_start", "place", "shift")

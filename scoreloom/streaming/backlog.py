@@ -5,18 +5,21 @@ Taking a few files at a time would let the first of them move event time past al
 
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scoreloom.durations import require_positive
+from scoreloom.functions.numbers import sum_where
 from scoreloom.operators.ordered import MAX, cumulate
-from scoreloom.operators.parsing import parse_lines
-from scoreloom.operators.positions import with_line_numbers
-from scoreloom.operators.summaries import summarize
+from scoreloom.operators.parsing import complete_events, parse_lines
+from scoreloom.operators.positions import StoredLines, with_line_numbers
+from scoreloom.operators.summaries import Summary, summarize
 from scoreloom.pane_spec import TEAM_WINDOW_MS
 from scoreloom.schema import SCORE_FIELDS
+from scoreloom.session import shuffle_partitions
 from scoreloom.sources.files import list_files, read_split_lines, stream_parquet, stream_split_lines
 from scoreloom.storage.folders import Folder
 from scoreloom.storage.scratch import materialize
@@ -26,6 +29,9 @@ from scoreloom.streaming.job import KEPT_VERSIONS, StreamJob
 from scoreloom.streaming.sinks import once_per_batch
 from scoreloom.streaming.windows import TeamWindows
 
+# A file that fills less than this of an average shuffle partition is sorted in one piece.
+_LARGE_FILL = 0.25
+
 
 class LogBacklog(TeamWindows):
     """Team totals over server logs that each ascend in time, following the slowest file.
@@ -74,75 +80,115 @@ class LogBacklog(TeamWindows):
         return self.results().join(lost, keys, "full").select(*keys, *sums, "printed")
 
     def _advance(self, batch: DataFrame, load: str) -> None:
-        lines = with_line_numbers(batch, per_file=True)
-        events = materialize(self._windowed(parse_lines(lines, strict=self._strict)))
+        lines = self._parsed(batch)
+        fair_lines = lines.placed.rows / shuffle_partitions(batch.sparkSession)
+        is_large = F.col("weight") >= _LARGE_FILL * fair_lines
+        files = summarize(
+            _per_file(lines.splits.frame), ["file_name"], in_large=sum_where(is_large, "weight")
+        )
+        numbers = replace(files, frame=files.frame.select("file_name", "file_no", "weight"))
+        events = complete_events(with_line_numbers(lines, per_file=True))
         in_order = cumulate(
-            events.frame,
+            numbers.join_to(events),
             ["line_no", *SCORE_FIELDS],
             {"window_start": MAX},
-            by="file_name",
+            by="file_no",
             keep=["window_start"],
-            row_count=events.rows,
+            layout=replace(numbers, frame=numbers.frame.where(is_large)).join_to(events),
+            row_count=files.metrics["in_large"] or 0,
         )
-        if self._parts is not None:
-            self._note_parts(lines, events.frame, load)
-            in_order = self._across_parts(in_order)
+        if self._parts is None:
+            in_order = replace(numbers, keys=["file_no"]).join_to(in_order)
+        else:
+            self._note_parts(files.frame, load)
+            in_order = self._across_parts(in_order, numbers)
         is_straggler = F.col("window_start") < F.col("window_start_so_far")
-        hold_from = self._slowest_start(events.frame.select("file_name").distinct(), load)
-        self._add(in_order.withColumn("is_straggler", is_straggler), load, hold_from)
+        hold_from = self._slowest_start(files.frame.select("file_name", "first_window"), load)
+        judged = in_order.withColumn("is_straggler", is_straggler)
+        self._add(judged, load, hold_from, origin=["file_name", "line_no"])
+
+    def _parsed(self, batch: DataFrame) -> StoredLines:
+        """Every line with its fields, and the first and the latest window of every split."""
+        lines = self._windowed(parse_lines(batch, strict=self._strict, keep_gaps=True))
+        first, last = _first_known("window_start", "place"), F.max("window_start")
+        return StoredLines.of(lines, first.alias("first_window"), last.alias("last_window"))
 
-    def _note_parts(self, lines: DataFrame, events: DataFrame, load: str) -> None:
-        sizes = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
-        ends = events.groupBy("file_name").agg(F.max("window_start").alias("last_window"))
-        self._parts.append(sizes.join(ends, "file_name", "left"), load)
+    def _note_parts(self, files: DataFrame, load: str) -> None:
+        self._parts.append(files.withColumnRenamed("weight", "lines"), load)
 
-    def _across_parts(self, events: DataFrame) -> DataFrame:
+    def _across_parts(self, events: DataFrame, numbers: Summary) -> DataFrame:
         """Carry line numbers and the latest window on from the earlier parts of each log."""
         log = F.regexp_replace("file_name", "/[^/]*$", "")
         by_name = Window.partitionBy(log).orderBy(F.length("file_name"), "file_name")
         earlier = by_name.rowsBetween(Window.unboundedPreceding, -1)
         carried = self._parts.read().select(
             "file_name",
-            F.col("lines").alias("weight"),
             F.sum("lines").over(earlier).alias("lines_before"),
             F.max("last_window").over(earlier).alias("window_before"),
         )
+        just_read = carried.join(numbers.frame, "file_name").withColumn("file_name", log)
         in_log = {
-            "file_name": log,
             "line_no": F.col("line_no") + F.zeroifnull("lines_before"),
             "window_start_so_far": F.greatest("window_start_so_far", "window_before"),
         }
-        joined = summarize(carried, ["file_name"]).join_to(events)
+        joined = summarize(just_read, ["file_no"]).join_to(events)
         return joined.withColumns(in_log).drop("lines_before", "window_before")
 
     def _slowest_start(self, just_read: DataFrame, load: str) -> int | None:
         """Note these files as read, and give the first window that must stay open."""
-        marks = just_read.withColumn("is_new", F.lit(True))
-        files = self._with_new_files(self._files.read()).join(marks, "file_name", "left")
+        marks = just_read.select("file_name").withColumn("is_new", F.lit(True))
+        files = self._with_new_files(self._files.read(), just_read).join(marks, "file_name", "left")
         self._files.replace(files.withColumn("is_read", F.coalesce("is_new", "is_read")), load)
         waiting = F.min(F.when(~F.col("is_read"), F.col("first_window")))
         new = F.min(F.when(F.col("is_new"), F.col("first_window")))
         noted = self._files.read().join(marks, "file_name", "left")
         return noted.agg(F.coalesce(waiting, new)).first()[0]
 
-    def _with_new_files(self, known: DataFrame) -> DataFrame:
-        """Add the files that have turned up, each with the window of its first valid line."""
+    def _with_new_files(self, known: DataFrame, just_read: DataFrame) -> DataFrame:
+        """Add the files that have turned up, each with the window of its first valid line.
+
+        Those just read come with that window, so text is opened only if others are waiting.
+        """
         spark = known.sparkSession
         unknown = list_files(spark, self._path).join(known, "file_name", "left_anti")
-        new = materialize(unknown, since_ms=F.min("changed_ms"))
+        new = materialize(
+            unknown.join(just_read.withColumn("is_new", F.lit(True)), "file_name", "left"),
+            since_ms=F.min(F.when(F.isnull("is_new"), F.col("changed_ms"))),
+        )
         if not new.rows:
             return known
-        lines = read_split_lines(spark, self._path, new.metrics["since_ms"])
+        started = new.frame.withColumn("is_read", F.lit(False))
+        if (since_ms := new.metrics["since_ms"]) is not None:
+            starts = self._starts(read_split_lines(spark, self._path, since_ms))
+            started = started.join(starts, "file_name", "left")
+            started = started.withColumn("first_window", F.coalesce("first_window", "start"))
+        return known.unionByName(started.select(*known.columns))
+
+    def _starts(self, lines: DataFrame) -> DataFrame:
+        """The window of each file's first valid line, as ``start``."""
         placed = lines.withColumn("place", F.monotonically_increasing_id())
-        starts = (
+        return (
             self._windowed(parse_lines(placed, strict=False))
             .groupBy("file_name", "split_start")
-            .agg(F.min_by("window_start", "place").alias("first_window"))
+            .agg(F.min_by("window_start", "place").alias("start"))
             .groupBy("file_name")
-            .agg(F.min_by("first_window", "split_start").alias("first_window"))
+            .agg(F.min_by("start", "split_start").alias("start"))
         )
-        started = new.frame.join(starts, "file_name", "left").withColumn("is_read", F.lit(False))
-        return known.unionByName(started.select(*known.columns))
+
+
+def _per_file(splits: DataFrame) -> DataFrame:
+    """Sum up each file. Its ``file_no`` stands in for its long name while events are sorted."""
+    return splits.groupBy("file_name").agg(
+        F.min("first").alias("file_no"),
+        F.sum("weight").alias("weight"),
+        _first_known("first_window", "split_start").alias("first_window"),
+        F.max("last_window").alias("last_window"),
+    )
+
+
+def _first_known(name: str, order: str) -> Column:
+    """Aggregate: the first value that is not null."""
+    return F.min_by(name, F.when(F.isnotnull(name), F.col(order)))
 
 
 class OrderedBacklog(StreamJob):

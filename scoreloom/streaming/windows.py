@@ -4,6 +4,7 @@
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,18 +82,27 @@ class TeamWindows(WindowJob):
     def _windowed(self, events: DataFrame) -> DataFrame:
         return events.withColumn("window_start", window_start("ts_ms", self._window_ms))
 
-    def _add(self, events: DataFrame, load: str, hold_from: int | None = None) -> None:
-        """Add the events, and close the windows before the latest one and before ``hold_from``."""
+    def _add(
+        self, events: DataFrame, load: str, hold_from: int | None = None, origin: Sequence[str] = ()
+    ) -> None:
+        """Add the events, and close the windows before the latest one and before ``hold_from``.
+
+        Args:
+            origin: Any columns that tell each event from all others. Every straggler then comes
+                out of the sums as a row of its own, and the events need not be computed again.
+        """
         state = self._state.read()
         (open_from,) = state.select("open_from").first() or [MIN_LONG]
         is_late = F.col("is_straggler") | (F.col("window_start") < number(open_from))
+        late = F.when(is_late, F.struct(*origin) if origin else True).alias("late")
         keys = ("team_id", "window_start")
         gains = materialize(
-            total_scores(events, *keys, is_late.alias("is_late"), first=EARLIEST_OF_TEAM),
-            stragglers=F.sum(F.when(F.col("is_late"), F.col("events"))),
+            total_scores(events, *keys, late, first=EARLIEST_OF_TEAM),
+            stragglers=F.sum(F.when(F.isnotnull("late"), F.col("events"))),
             latest=F.max("window_start"),
         )
-        self._stragglers.report(events.where(is_late), gains.metrics["stragglers"], load)
+        stragglers = _late_events(gains.frame) if origin else events.where(is_late)
+        self._stragglers.report(stragglers, gains.metrics["stragglers"], load)
         if not gains.rows:
             return
 
@@ -100,7 +110,7 @@ class TeamWindows(WindowJob):
         first = F.min(F.struct("first_ts_ms", "first_user_id"))
         totals = (
             state.where(~_is_closed())
-            .unionByName(gains.frame.where("NOT is_late"), allowMissingColumns=True)
+            .unionByName(gains.frame.where(F.isnull("late")), allowMissingColumns=True)
             .groupBy(*keys)
             .agg(
                 *(F.sum(name).alias(name) for name in ("score", "events")),
@@ -114,9 +124,8 @@ class TeamWindows(WindowJob):
         self._emit(_is_closed(), load)
 
     def _emit(self, which: Column, load: str) -> None:
-        windows = self._state.read().where(which)
-        self._output.append(windows, load)
-        self._records.append(self._presented(windows), load)
+        self._output.append(self._state.read().where(which), load)
+        self._records.append(self._presented(self._output.read_load(load)), load)
 
     def _drain_and_close(self) -> None:
         # Once the open windows are emitted, another batch would emit some of them again.
@@ -129,6 +138,13 @@ def _is_closed() -> Column:
     return F.col("window_start") < F.col("open_from")
 
 
+def _late_events(gains: DataFrame) -> DataFrame:
+    """The late sums, each of a single event, as those events."""
+    fields = (F.col(f"first_{name}").alias(name) for name in EARLIEST_OF_TEAM.carry)
+    late = gains.where(F.isnotnull("late"))
+    return late.select("late.*", "team_id", "window_start", F.col("score").cast("int"), *fields)
+
+
 class TeamWindowUpdates(ServedTotals):
     """Upserts changed window totals every ``early_ms``, on Spark's own watermark and state store.
 

@@ -16,6 +16,7 @@ from scoreloom.sources.replay import Replay, restore_each_log_file
 from scoreloom.streaming.backlog import LogBacklog
 from scoreloom.streaming.sessions import PlaySessions
 from tests.crashes import crash_at_append, forget_last_commit
+from tests.reads import counting_rows_read
 from tests.samples import Event, frame_of, line_of, random_events, rows_of, scored
 
 # Four servers whose files each ascend over the same stretch of time.
@@ -98,6 +99,35 @@ def test_the_slowest_log_holds_the_clock_through_crashes(spark, inbox, folder):
     ]
 
 
+def test_a_step_goes_over_its_lines_three_times(spark, inbox, folder):
+    for server in range(40):
+        inbox.add_lines(*(f"{server} 7 1 {n}" for n in range(99)), f"{server} 7 1 0")
+    with counting_rows_read(spark) as rows:
+        job = LogBacklog(spark, inbox.path, folder, 2**20, window_ms=50)
+        job.finish()
+    assert 4000 <= rows.value < 3.5 * 4000
+    assert rows_of(job.results(), "window_start", "score") == [(0, 40 * 50), (50, 40 * 49)]
+    assert rows_of(job.stragglers(), "user_id", "line_no") == [(n, 100) for n in range(40)]
+
+
+def test_repeated_stragglers_keep_their_places_among_invalid_lines(spark, inbox, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    late = "-3 7 2147483647 5"
+    inbox.add_lines(*["torn"] * 20, "1 7 1 25", "", late, late, "1 7 1 25", "torn", late, "")
+    inbox.add_lines("torn", "")
+    inbox.add_lines()
+    inbox.add_lines("2 7 4 31", late)
+    job = LogBacklog(session, inbox.path, folder, 2**20, window_ms=10, strict=False)
+    job.catch_up()
+    assert rows_of(job.results()) == []
+    job.finish()
+    assert rows_of(job.results(), "window_start", "score") == [(20, 2), (30, 4)]
+    places = [("part-0", 23), ("part-0", 24), ("part-0", 27), ("part-3", 2)]
+    stragglers = [(Path(name).name, *rest) for name, *rest in rows_of(job.stragglers())]
+    assert stragglers == [(*place, -3, 7, 2147483647, 5, 0) for place in places]
+
+
 def test_the_jobs_on_line_order_are_strict_by_default(spark, inbox, folder):
     inbox.add_lines("1 2 3 4", "torn")
     text_job = streams.fresh_team_scores(spark, streams.LineInput(inbox.path), f"{folder}/text")
