@@ -98,7 +98,8 @@ def fresh_team_scores(
     if not source.feed:
         lines = stream_split_lines(spark, source.path, source.files_per_batch)
         return TextTeamPanes(lines, folder, spec, strict=source.strict, wrapped=wrapped)
-    make_job = partial(RecordedTeamPanes, folder=folder, spec=spec, wrapped=wrapped, as_text=True)
+    options = {"wrapped": wrapped, "as_text": True, "store_batches": True}
+    make_job = partial(RecordedTeamPanes, folder=folder, spec=spec, **options)
     return source.ordered(spark, make_job, folder, ARRIVAL_ORDER)
 
 

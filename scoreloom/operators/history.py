@@ -8,6 +8,7 @@ past it. Those come out of an ordinary aggregation, and every event is then on t
 dropped by whether it arrived before them.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +46,7 @@ class History:
             and ``expired_by_user``). They are null if no event came that far.
         first_arrival_ms, last_arrival_ms: The span of the arrivals; None if there are none.
         high_ms: The largest event time, likewise.
+        sums: The sums over all arrivals that `of_arrivals` was asked to take.
         team_spans: If asked for, each team's first ``arrival_ms`` and ``weight`` in rows for
             every stretch of event time that no window border divides.
     """
@@ -55,7 +57,8 @@ class History:
     first_arrival_ms: int | None
     last_arrival_ms: int | None
     high_ms: int | None
-    team_spans: DataFrame | None = None
+    sums: Mapping[str, int | None]
+    team_spans: Materialized | None = None
 
     @classmethod
     def of_events(cls, events: DataFrame, *specs: PaneSpec, per_team: bool = False) -> "History":
@@ -64,45 +67,54 @@ class History:
 
     @classmethod
     def of_arrivals(
-        cls, arrivals: DataFrame, *specs: PaneSpec, per_team: bool = False
+        cls, arrivals: DataFrame, *specs: PaneSpec, per_team: bool = False, sums: Sequence[str] = ()
     ) -> "History":
         """Find the milestones, in one pass over the arrivals however many specs there are.
 
         Args:
             per_team: Let that pass also gather what `openings` needs, which saves panes a scan.
+            sums: Further columns for that pass to add up.
         """
         spec_set, team_spans = SpecSet(*specs), None
-        parts = arrivals.select(
-            "team_id",
-            _span_start(spec_set).alias("ts_ms"),
-            F.struct(*ARRIVAL_ORDER, "user_id").alias("first"),
-            F.col("arrival_ms").alias("last_arrival_ms"),
-            F.col("ts_ms").alias("high_ms"),
-            F.lit(1).alias("weight"),
-        )
-        merges = {"first": F.min, "last_arrival_ms": F.max, "high_ms": F.max, "weight": F.sum}
-        merged = [merge(name).alias(name) for name, merge in merges.items()]
+        measures = {
+            "first": (F.min, F.struct(*ARRIVAL_ORDER, "user_id")),
+            "last_arrival_ms": (F.max, "arrival_ms"),
+            "high_ms": (F.max, "ts_ms"),
+            "weight": (F.sum, F.lit(1)),
+            **{name: (F.sum, name) for name in sums},
+        }
+        keys = [*["team_id"] * per_team, _span_start(spec_set).alias("ts_ms")]
+        taken = [merge(value).alias(name) for name, (merge, value) in measures.items()]
+        parts = arrivals.groupBy(*keys).agg(*taken)
         if per_team:
-            parts = materialize(parts.groupBy("ts_ms", "team_id").agg(*merged)).frame
-            team_spans = parts.select("team_id", "ts_ms", "first.arrival_ms", "weight")
+            team_spans = materialize(parts)
+            merged = [merge(name).alias(name) for name, (merge, _) in measures.items()]
+            parts = team_spans.frame.groupBy("ts_ms").agg(*merged)
         spans = materialize(
-            parts.groupBy("ts_ms").agg(*merged),
+            parts,
             first_ms=F.min("first.arrival_ms"),
             last_ms=F.max("last_arrival_ms"),
             high_ms=F.max("high_ms"),
-            weight=F.sum("weight"),
+            **{name: F.sum(name) for name in ("weight", *sums)},
         )
         extremes = (spans.metrics[name] for name in ("first_ms", "last_ms", "high_ms"))
-        return cls(arrivals, spec_set, _milestones(spans, spec_set), *extremes, team_spans)
+        summed = {name: spans.metrics[name] for name in sums}
+        return cls(arrivals, spec_set, _milestones(spans, spec_set), *extremes, summed, team_spans)
 
     def openings(self) -> Summary:
         """For every spec, team and window, when its first event arrived, as ``opened_ms``."""
-        parts = self.team_spans
-        if parts is None:
+        if self.team_spans is None:
             parts = self.arrivals.withColumn("weight", F.lit(1))
-        per_window = self.specs.assign_windows(parts).groupBy(*TEAM_WINDOW_KEY)
-        opened = per_window.agg(F.min("arrival_ms"), F.sum("weight"))
-        return summarize(opened.toDF(*TEAM_WINDOW_KEY, "opened_ms", "weight"), TEAM_WINDOW_KEY)
+        else:
+            parts = self.team_spans.frame.select("team_id", "ts_ms", "first.arrival_ms", "weight")
+        parts = self.specs.assign_windows(parts).withColumnRenamed("arrival_ms", "opened_ms")
+        columns = (*TEAM_WINDOW_KEY, "opened_ms", "weight")
+        if self.team_spans is not None and len(_grids(self.specs)) == 1:
+            # Each span is a whole window, so there is nothing left to merge.
+            rows, weight = self.team_spans.rows * len(self.specs), self.milestones.total_weight
+            return Summary(parts.select(*columns), TEAM_WINDOW_KEY, rows, weight)
+        opened = parts.groupBy(*TEAM_WINDOW_KEY).agg(F.min("opened_ms"), F.sum("weight"))
+        return summarize(opened.toDF(*columns), TEAM_WINDOW_KEY)
 
     def windowed_arrivals(self) -> DataFrame:
         """Every arrival once per spec, with its ``spec_no`` and ``window_start``."""
@@ -170,13 +182,18 @@ def _arrives_before(milestone_ms: str, milestone_id: str) -> Column:
     return limit_ms.isNull() | (arrival_ms < limit_ms) | wins_tie
 
 
+def _grids(specs: SpecSet) -> list[tuple[int, int]]:
+    """The steps and phases of the times at which windows close or expire."""
+    return sorted({(s.window_ms, ms % s.window_ms) for s in specs for ms in (0, s.lateness_ms)})
+
+
 def _span_start(specs: SpecSet) -> Column:
     """The latest time, at or before ``ts_ms``, at which some window closes or expires.
 
     Between two such times only the first event to arrive can be a milestone. There are at most
     two spans per window, whether or not the lateness is a multiple of the window.
     """
-    grids = sorted({(s.window_ms, ms % s.window_ms) for s in specs for ms in (0, s.lateness_ms)})
+    grids = _grids(specs)
     offsets = [F.pmod(F.pmod("ts_ms", F.lit(size)) - phase, F.lit(size)) for size, phase in grids]
     return subtract_capped("ts_ms", F.least(*offsets) if len(offsets) > 1 else offsets[0])
 

@@ -63,6 +63,7 @@ class LiveTeamPanes(RecordedTeamPanes):
             trigger_ms=min([trigger_ms, *filter(None, [spec.early_ms, spec.late_ms])]),
             wrapped=wrapped,
             as_text=as_text,
+            store_batches=True,
         )
         self._batches_of_run = 0
 

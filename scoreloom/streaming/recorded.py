@@ -53,6 +53,10 @@ class Clocks(NamedTuple):
             return self
         return Clocks(*map(max, self, (history.last_arrival_ms, history.high_ms)))
 
+    def is_behind(self) -> Column:
+        """Whether an event arrived earlier than the stream has already come."""
+        return F.col("arrival_ms") < number(self.arrival_ms)
+
     def column(self) -> Column:
         return record(arrival_ms=number(self.arrival_ms), high_ms=number(self.high_ms))
 
@@ -112,14 +116,18 @@ class _CarriedWindows(WindowJob):
     def _advance(self, batch: DataFrame, load: str) -> None:
         stored = self._state.read().select("after.*").first()
         before = Clocks(*stored) if stored else Clocks()
-        if (events := self._take(batch, before, load)) is not None:
-            history = self._history(events, before)
+        if (history := self._look_at(batch, before, load)) is not None:
             clocks = {"before": before.column(), "after": before.moved_by(history).column()}
             self._state.replace(self._next_state(history).withColumns(clocks), load)
 
+    def _look_at(self, batch: DataFrame, before: Clocks, load: str) -> History | None:
+        """Report the batch's stragglers and give its `_history`; None if it changes nothing."""
+        events = self._take(batch, before, load)
+        return None if events is None else self._history(events, before)
+
     def _take(self, batch: DataFrame, before: Clocks, load: str) -> DataFrame | None:
         """The batch's events, stored to be read several times; None if it changes nothing."""
-        is_straggler = F.col("arrival_ms") < number(before.arrival_ms)
+        is_straggler = before.is_behind()
         events = batch.select(*self._stragglers.columns)
         stored = materialize(events, behind=F.count_if(is_straggler))
         self._stragglers.report(stored.frame.where(is_straggler), stored.metrics["behind"], load)
@@ -184,6 +192,8 @@ class RecordedTeamPanes(_CarriedWindows):
 
     Args:
         as_text: Also write the printed record of every pane to a text folder.
+        store_batches: Work on a stored copy of each batch instead of reading it twice. That pays
+            if the events are costly to make, as when they are parsed from lines.
     """
 
     _STATE_COLUMNS = TeamPanes.STEP_SCHEMA.replace("event_id BIGINT", f"event_id {_WIDE_ID}")
@@ -198,12 +208,14 @@ class RecordedTeamPanes(_CarriedWindows):
         trigger_ms: int = 0,
         wrapped: bool = False,
         as_text: bool = False,
+        store_batches: bool = False,
     ) -> None:
         super().__init__(events, folder, spec, name, trigger_ms)
         self._output = AppendedTable(self._folder / "panes", _PANES)
         self._records = printed_records(self._folder)
         self._wrapped = wrapped
         self._as_text = as_text
+        self._store_batches = store_batches
 
     def records(self) -> DataFrame:
         """The lines in the job's text folder."""
@@ -212,13 +224,25 @@ class RecordedTeamPanes(_CarriedWindows):
     def _presented(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("printed", printed_team_total(wrapped=self._wrapped))
 
+    def _look_at(self, batch: DataFrame, before: Clocks, load: str) -> History | None:
+        if self._store_batches:
+            return super()._look_at(batch, before, load)
+        history = self._history(batch, before)
+        if history.sums["stragglers"] is None:
+            return None
+        self._stragglers.report(batch.where(before.is_behind()), history.sums["stragglers"], load)
+        return history
+
     def _history(self, batch: DataFrame, before: Clocks) -> History:
+        """Its pass also counts the ``stragglers``, which gives None if the batch has no events."""
         behind_stand_ins = {
             "arrival_ms": F.greatest("arrival_ms", number(before.arrival_ms)),
             "event_id": F.col("event_id").cast(_WIDE_ID),
         }
-        arrivals = as_arrivals(batch.withColumns(behind_stand_ins))
-        return History.of_arrivals(arrivals.unionByName(self._stand_ins()), self._spec)
+        counted = F.when(before.is_behind(), 1).otherwise(0)
+        new = as_arrivals(batch).withColumn("stragglers", counted).withColumns(behind_stand_ins)
+        arrivals = new.unionByName(self._stand_ins(), allowMissingColumns=True)
+        return History.of_arrivals(arrivals, self._spec, per_team=True, sums=["stragglers"])
 
     def _stand_ins(self) -> DataFrame:
         """Two arrivals per open window that act on all later panes as its events would.

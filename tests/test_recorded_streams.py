@@ -1,6 +1,7 @@
 """Streams on the recorded clock are exact however they are cut, stopped or made to crash."""
 
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from scoreloom.sources.files import stream_events
 from scoreloom.streaming.recorded import FinalTeamTotals, RecordedTeamPanes
 from tests.crashes import crash_at_append, forget_last_commit
 from tests.event_by_event import PANE_FIELDS, TOTAL_FIELDS, EventByEvent
+from tests.reads import counting_rows_read
 from tests.samples import MIN_LONG, Event, in_order, random_events, rows_of
 
 
@@ -77,6 +79,35 @@ def test_a_straggler_or_an_empty_batch_cannot_reopen_a_window(spark, inbox, fold
     assert rows_of(job.stragglers()) == batches[2]
 
 
+@pytest.mark.parametrize("store_batches", [False, True])
+def test_panes_take_stragglers_and_skip_batches_without_events(spark, inbox, folder, store_batches):
+    spec = PaneSpec(10, lateness_ms=10, accumulating=True)
+    stream = stream_events(spark, inbox.path)
+    job = RecordedTeamPanes(stream, folder, spec, store_batches=store_batches)
+    incomplete = [Event(3, 1, None, 1, ts_ms=99, arrival_ms=70)]
+    behind = [Event(4, 1, 1, 4, ts_ms=6, arrival_ms=40)] * 2
+    first = [Event(1, 1, 1, 1, ts_ms=5, arrival_ms=50), Event(2, 1, 1, 2, ts_ms=10, arrival_ms=60)]
+    for batch in (incomplete, first, incomplete, [*behind, Event(5, 1, 1, 16, 11, arrival_ms=60)]):
+        inbox.add_rows(batch)
+        job.catch_up()
+    assert len(list(Path(folder).glob("state/version=*"))) == 2
+    job.finish()
+    assert rows_of(job.results(), "window_start", "score") == [(0, 1), (10, 18)]
+    assert rows_of(job.final_totals(), "window_start", "score") == [(0, 9), (10, 18)]
+    assert rows_of(job.stragglers()) == behind
+
+
+def test_a_batch_of_events_is_read_twice(spark, inbox, folder):
+    events = [Event(n, n, n % 3, 1, ts_ms=n // 100, arrival_ms=n // 100) for n in range(4000)]
+    spec = PaneSpec(20, 7, 9, 40, True)
+    inbox.add_rows(events)
+    with counting_rows_read(spark) as rows:
+        job = RecordedTeamPanes(stream_events(spark, inbox.path), folder, spec)
+        job.finish()
+    assert len(events) <= rows.value < 2.5 * len(events)
+    assert rows_of(job.results(), *PANE_FIELDS) == in_order(EventByEvent(events, spec).panes)
+
+
 def test_the_smallest_event_ids_keep_their_order(spark, inbox, folder):
     events = [Event(MIN_LONG, 1, 1, 1, 5, arrival_ms=7), Event(MIN_LONG + 1, 2, 2, 2, 10, 7)]
     job = RecordedTeamPanes(stream_events(spark, inbox.path), folder, PaneSpec(10))
